@@ -25,12 +25,15 @@ def store_cells(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def export_clean_rates(warehouse: Warehouse, files: DataFrame) -> str:
     """Write one clean CSV per workbook, with reports on each file's extent and outer rows. Returns the folder."""
     cells = store_cells(warehouse, files)
-    stored = warehouse.publish_all({"stg_clean_rates": sheets.clean_rows(cells), "rpt_clean_rates": sheets.summarize(cells)})
-    rows = stored["stg_clean_rates"]
-    preview = sampling.head_and_tail(rows, ["sheet_id"], ["rate_date", "row_idx"], PREVIEWED_ROWS)
+    rows = warehouse.publish("stg_clean_rates", sheets.clean_rows(cells))
+    outlines = sheets.outline(rows, cells)
+    reports = {
+        "rpt_clean_rates": sheets.summarize(outlines),
+        "rpt_clean_rates_preview": sampling.head_and_tail(rows, ["sheet_id"], ["rate_date", "row_idx"], PREVIEWED_ROWS),
+    }
     folder, _ = run_concurrently(
         warehouse.spark,
-        lambda: csv_export.export_sheets(warehouse, CLEAN_RATES_EXPORT, rows),
-        lambda: warehouse.publish("rpt_clean_rates_preview", preview),
+        lambda: csv_export.export_sheets(warehouse, CLEAN_RATES_EXPORT, outlines, rows),
+        lambda: warehouse.publish_all(reports),
     )
     return folder

@@ -26,7 +26,7 @@ _SAME_CALENDAR_MONTH = "OVER (PARTITION BY dataset, series_key, month % 12)"
 
 
 def decompose(values: DataFrame) -> DataFrame:
-    """Add to rows with a ``level``: ``steady`` (slips replaced), ``swing`` (trend removed) and ``seasonal``.
+    """Add to rows with a ``level``: ``steady`` (null for a slip), ``swing`` (trend removed) and ``seasonal``.
 
     The trend is the centred 2x12 moving average. ``seasonal`` is the median swing of the row's calendar month, centred
     so that a year's effects add up to nothing. Rows with a null level get an effect but do not influence any.
@@ -42,7 +42,7 @@ def decompose(values: DataFrame) -> DataFrame:
             "*", f"percentile(level, 0.5) {around(2, 2)} AS usual", f"abs(level - lag(level) OVER ({BY_MONTH})) AS step"
         )
         .selectExpr("*", f"{SLIP_STEPS} * nullif(percentile(step, 0.5) {_WHOLE_SERIES}, 0) AS slip")
-        .selectExpr("*", "if(abs(level - usual) > slip, usual, level) AS steady")
+        .selectExpr("*", "if(abs(level - usual) > slip, NULL, level) AS steady")
         .selectExpr("*", f"if(count(steady) {around(6, 6)} >= 11, steady - {trend}, NULL) AS swing")
         .selectExpr("*", f"percentile(swing, 0.5) {_SAME_CALENDAR_MONTH} AS effect")
         .selectExpr("*", f"{one_per_calendar_month} AS share")
@@ -100,8 +100,8 @@ def adjust(values: DataFrame) -> DataFrame:
 def forecast(values: DataFrame, last_known: date, horizon: int = 12) -> DataFrame:
     """Forecast the months after ``last_known`` from each series' history up to it, beside what ``actual``ly followed.
 
-    A forecast is the last value, moved by the median yearly drift and by the seasonal pattern. The pattern counts as
-    far as it repeats from year to year, so series that are already adjusted get next to none.
+    A forecast is the last sound value, moved by the median yearly drift and by the seasonal pattern. The pattern counts
+    as far as it repeats from year to year, so series that are already adjusted get next to none.
     """
     origin = last_known.year * 12 + last_known.month - 1
     known = values.where(f"month <= {origin + horizon}").selectExpr(
@@ -116,7 +116,7 @@ def forecast(values: DataFrame, last_known: date, horizon: int = 12) -> DataFram
     models = paired.groupBy(*SERIES).agg(
         *named(
             known_values="count(level)",
-            last="max(struct(month, steady, seasonal)) FILTER (WHERE level IS NOT NULL)",
+            last="max(struct(steady IS NOT NULL, month, level, seasonal)) FILTER (WHERE level IS NOT NULL)",
             drift="coalesce(percentile(year_change, 0.5) / 12, 0)",
             trust=f"greatest({repetition}, 0)",
             pattern="map_from_entries(collect_set(struct(month % 12, seasonal)))",
@@ -132,6 +132,6 @@ def forecast(values: DataFrame, last_known: date, horizon: int = 12) -> DataFram
         month_from_index(F.col("month")).alias("period_month"),
         *named(
             actual="try_element_at(actuals, month)",
-            forecast=f"last.steady + drift * (month - last.month) + trust * {season}",
+            forecast=f"last.level + drift * (month - last.month) + trust * {season}",
         ),
     )

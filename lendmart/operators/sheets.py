@@ -73,9 +73,9 @@ def kept_series(cells: DataFrame) -> DataFrame:
 
 
 def clean_rows(cells: DataFrame) -> DataFrame:
-    """One row per dated row, with ``quotes``: the ``(col_idx, series, value)`` of each kept series, in sheet order."""
-    quotes = F.transform("kept", lambda series: series.withField("value", to_double(_cell(series["col_idx"]))))
-    return _cleaned(cells).select("sheet_id", "row_idx", "rate_date", quotes.alias("quotes"))
+    """One row per dated row, with its sheet's kept ``series`` in sheet order and its own ``quotes`` for them."""
+    quotes = F.transform(F.transform("kept.col_idx", _cell), to_double)
+    return _cleaned(cells).select("sheet_id", "row_idx", "rate_date", "kept.series", quotes.alias("quotes"))
 
 
 def clean(cells: DataFrame) -> DataFrame:
@@ -102,16 +102,26 @@ def usd_quotes(cells: DataFrame) -> DataFrame:
     return to_wide(cells, {"FXRUSD": RATE_SERIES["FXRUSD"]})
 
 
-def summarize(cells: DataFrame) -> DataFrame:
-    """One row per sheet on what cleaning leaves of it: size, columns and date range."""
-    rows = _rows(cells)
-    extent = named(row_count="count(*)", first_date="min(rate_date)", last_date="max(rate_date)")
-    extents = _body(_dated(rows), _layouts(rows)).groupBy("sheet_id").agg(*extent)
-    sheets = _layouts_with_series(rows).join(extents, "sheet_id", "left")
-    headings = f"if(row_count IS NULL, array(), array_prepend(kept.series, '{DATE_HEADING}'))"
-    return sheets.selectExpr(
+def outline(cleaned_rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row per sheet of ``cells``, even an empty one: the number, kept ``series`` and dates of its cleaned rows."""
+    rows = cleaned_rows.selectExpr("sheet_id", "rate_date", "series")
+    sheets = rows.unionByName(cells.select("sheet_id").distinct(), allowMissingColumns=True).groupBy("sheet_id")
+    return sheets.agg(
+        *named(
+            row_count="count(rate_date)",
+            series="flatten(collect_set(series))",
+            first_date="min(rate_date)",
+            last_date="max(rate_date)",
+        )
+    )
+
+
+def summarize(outlines: DataFrame) -> DataFrame:
+    """The ``outline`` as a report: each sheet's size, columns and date range."""
+    headings = f"if(row_count = 0, array(), array_prepend(series, '{DATE_HEADING}'))"
+    return outlines.selectExpr(
         "sheet_id",
-        "coalesce(row_count, 0) AS row_count",
+        "row_count",
         f"size({headings}) AS column_count",
         f"array_join({headings}, ',') AS column_names",
         "first_date",

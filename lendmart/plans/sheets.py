@@ -81,7 +81,8 @@ def sheet_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each cleaned sheet: its size, columns and date range."""
-    return sheets.summarize(Inputs(spark, data_dir).sheet_cells())
+    cells = Inputs(spark, data_dir).sheet_cells()
+    return sheets.summarize(sheets.outline(sheets.clean_rows(cells), cells))
 
 
 def sheet_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lendmart.functions import delimited
 from lendmart.functions.dates import iso_date
-from lendmart.functions.sql import named
 from lendmart.sources.warehouse import Warehouse
 
 # Makes Spark's CSV writer pass finished lines through untouched.
@@ -36,15 +35,15 @@ def export_table(warehouse: Warehouse, name: str, df: DataFrame, compression: st
     return folder
 
 
-def export_sheets(warehouse: Warehouse, name: str, cleaned_rows: DataFrame) -> str:
+def export_sheets(warehouse: Warehouse, name: str, outlines: DataFrame, cleaned_rows: DataFrame) -> str:
     """Replace the export ``name`` with one file per cleaned sheet, under ``sheet_id=<id>/``, and return its folder.
 
     A file has ``rate_date`` and then its own sheet's series, with rows by ascending date. Since the columns differ
     from file to file, the lines are composed here and not by the writer.
     """
     folder = warehouse.export_path(name)
-    headers = cleaned_rows.groupBy("sheet_id").agg(*named(fields="array_prepend(any_value(quotes.series), 'rate_date')"))
-    values = F.array_prepend(F.col("quotes.value").cast("array<string>"), iso_date("rate_date"))
+    headers = outlines.selectExpr("sheet_id", "array_prepend(series, 'rate_date') AS fields")
+    values = F.array_prepend(F.col("quotes").cast("array<string>"), iso_date("rate_date"))
     days = cleaned_rows.select("sheet_id", "rate_date", "row_idx", values.alias("fields"))
     # A series name may hold a line break, which the writer accepts only as the end of a line.
     line = F.posexplode(F.split(delimited.join_fields(F.col("fields")), "\n")).alias("part", "line")
