@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendmart.functions.columns import column_function
 
+
+@column_function
 def mean(value: Column) -> Column:
     """The mean of decimals as a double.
 
@@ -15,6 +18,7 @@ def mean(value: Column) -> Column:
     return F.coalesce(F.try_avg(value).cast("double"), F.avg(value.cast("double")))
 
 
+@column_function
 def correlation(x: Column, y: Column) -> Column:
     """Pearson's correlation of complete pairs; null when either side is constant."""
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))

@@ -5,11 +5,10 @@ Month arithmetic uses a month index, ``12 * year + month - 1``, so that lags and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendmart.functions.columns import column_function
 from lendmart.functions.numbers import is_number, to_int
 
 # Accepted date texts, tried in order: what the text must look like, and how its first group is read.
@@ -26,57 +25,65 @@ SERIAL_ORIGIN = "1899-12-30"
 PLAUSIBLE_YEARS = (1678, 2261)
 
 
-def month_floor(day: Column | str) -> Column:
+@column_function
+def month_floor(day: Column) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")
 
 
-def is_month_start(day: Column | str) -> Column:
+@column_function
+def is_month_start(day: Column) -> Column:
     return F.dayofmonth(day) == 1
 
 
-def iso_date(day: Column | str) -> Column:
+@column_function
+def iso_date(day: Column) -> Column:
     """A date or timestamp as ``YYYY-MM-DD``."""
     return F.to_date(day).cast("string")
 
 
-def month_index(day: Column | str) -> Column:
+@column_function
+def month_index(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+@column_function
 def month_from_index(index: Column) -> Column:
     """The first day of the month with that index."""
     return F.add_months(F.expr("DATE '0001-01-01'"), index - 12)
 
 
+@column_function
 def month_from_parts(year: Column, month: Column) -> Column:
     """The first day of a month. Months outside 1-12 roll into neighbouring years; null outside years 1-9999."""
     index = year.cast("bigint") * 12 + month - 1
     return F.when(index.between(12, 10_000 * 12 - 1), month_from_index(index.cast("int")))
 
 
-def period_year(freq: Column, period: Column, annual_only: bool = False) -> Column:
+@column_function
+def period_year(freq: Column, period: Column, *, annual_only: bool = False) -> Column:
     """The year of an annual (``A``, ``2017``) or monthly (``M``, ``2017-03``) period; null for other frequencies."""
     text = F.when(freq == "A", period)
-    return to_int(text if annual_only else text.when(freq == "M", _period_piece(period, 1)))
+    return to_int(text if annual_only else text.when(freq == "M", F.substring_index(period, "-", 1)))
 
 
+@column_function
 def period_month(freq: Column, period: Column) -> Column:
     """The month number of a monthly period, with no range check; null for other frequencies."""
-    return to_int(F.when(freq == "M", _period_piece(period, 2)))
-
-
-def _period_piece(period: Column, position: int) -> Column:
-    return F.split_part(period, F.lit("-"), F.lit(position))
+    # The same as ``split_part(period, '-', 2)``, which runs a regular expression and is several times slower.
+    second_piece = F.substring_index(F.substring_index(F.concat(period, F.lit("-")), "-", 2), "-", -1)
+    return to_int(F.when(freq == "M", second_piece))
 
 
+@column_function
 def strict_month_index(period: Column) -> Column:
     """The month index of a period that is exactly a real ``YYYY-MM``; otherwise null."""
     index = F.substring(period, 1, 4).try_cast("int") * 12 + F.substring(period, 6, 2).try_cast("int") - 1
     return F.when(period.rlike(r"\A(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])\z"), index)
 
 
-def parse_cell_date(kind: Column, text: Column, forms: Sequence[tuple[str, str]] = DATE_FORMS) -> Column:
+@column_function
+def parse_cell_date(kind: Column, text: Column, *, forms: tuple[tuple[str, str], ...] = DATE_FORMS) -> Column:
     """The date in a stripped cell: a serial day for numbers, else the first form that gives a real date."""
     serial = text.try_cast("double")
     days = F.when(is_number(text) & (F.abs(serial) < 1e6), F.floor(serial).cast("int"))

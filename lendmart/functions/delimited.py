@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendmart.functions.columns import column_function
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _QUOTED = r'(?:"[^"]*+")++'
@@ -20,30 +22,36 @@ _FIRST_RECORD = rf"\A(?:\r?\n)*+({_RECORD})(?:\r?\n|\z)"
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
 
+@column_function
 def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
+@column_function
 def is_well_quoted(text: Column) -> Column:
     """Whether every quote either encloses a whole field or is doubled inside one."""
     return text.rlike(_WELL_QUOTED)
 
 
+@column_function
 def first_record(text: Column) -> Column:
     """The first record; null if there is none or its own quoting is broken."""
     return F.get(F.regexp_extract_all(text, F.lit(_FIRST_RECORD), 1), 0)
 
 
+@column_function
 def split_records(text: Column) -> Column:
     """The records of a well-quoted text."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+@column_function
 def count_fields(record: Column) -> Column:
     bare = F.regexp_replace(record, _QUOTED, "")
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
+@column_function
 def split_fields(record: Column) -> Column:
     """A record's values. A bare empty field is null, a quoted empty one is ``''``, and nothing is trimmed."""
 
@@ -54,11 +62,13 @@ def split_fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), value)
 
 
+@column_function
 def split_headings(record: Column) -> Column:
     """A header record's values, with ``''`` for an empty one."""
     return F.transform(split_fields(record), lambda heading: F.coalesce(heading, F.lit("")))
 
 
+@column_function
 def join_fields(values: Column) -> Column:
     """The record for an array of texts, quoted only where needed; the inverse of ``split_fields``."""
 

@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendmart.functions.columns import column_function
+
 _DIGITS = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"(?:[eE][+-]?+[0-9]++)?+"
 _NUMBER = rf"\A *+[+-]?+{_DIGITS}{_EXPONENT} *+\z"
@@ -18,6 +20,7 @@ _VANISHING = rf"\A *+[+-]?+(?:{_ZERO_WITH_EXPONENT}|{_DIGITS}[eE]-[0-9]++) *+\z"
 _UNITS_PER_ONE = 10**10
 
 
+@column_function
 def is_number(text: Column) -> Column:
     """Whether space-trimmed text is ASCII digits with optional sign, point and exponent.
 
@@ -26,24 +29,28 @@ def is_number(text: Column) -> Column:
     return text.rlike(_NUMBER)
 
 
-def to_decimal(text: Column, precision: int = 38, scale: int = 10) -> Column:
+@column_function
+def to_decimal(text: Column, *, precision: int = 38, scale: int = 10) -> Column:
     """Read a number, rounding half away from zero. Other text, or a number that does not fit, gives null."""
     digits = F.when(text.rlike(_CASTABLE), text).when(text.rlike(_VANISHING), "0")
     return digits.try_cast(f"decimal({precision},{scale})")
 
 
+@column_function
 def to_int(text: Column) -> Column:
     """Read a number as an int, rounding half away from zero: ``2.5`` gives 3 where a plain cast gives null."""
-    return to_decimal(text, 10, 0).try_cast("int")
+    return to_decimal(text, precision=10, scale=0).try_cast("int")
 
 
+@column_function
 def to_double(text: Column) -> Column:
     """Read a finite number as a double; anything else gives null."""
     number = text.try_cast("double")
     return F.when(is_number(text) & (F.abs(number) < float("inf")), number)
 
 
-def rounded_quotient(numerator: Column, denominator: Column, scale: int) -> Column:
+@column_function
+def rounded_quotient(numerator: Column, denominator: Column, *, scale: int) -> Column:
     """Divide to ``decimal(18, scale)``, rounding half away from zero exactly once.
 
     Decimal ``/`` already rounds, and rounding that again can be off by one in the last place. Truncating one place
@@ -54,6 +61,7 @@ def rounded_quotient(numerator: Column, denominator: Column, scale: int) -> Colu
     return (truncated * F.lit(1 / shift)).cast(f"decimal(18,{scale})")
 
 
+@column_function
 def exact_product(total: Column, rate: Column) -> Column:
     """Multiply a 2-place total by a 10-place rate, keeping all 12 places.
 
@@ -66,17 +74,20 @@ def exact_product(total: Column, rate: Column) -> Column:
     return (billions * (rate * billion).cast("decimal(19,1)")).cast("decimal(37,12)") + rest * rate
 
 
+@column_function
 def to_units(value: Column) -> Column:
     """A 10-place decimal as a whole number of its last place, on which ``+ - *`` are exact. Null from 10^22 up."""
     return F.try_multiply(value, F.lit(_UNITS_PER_ONE)).cast("decimal(38,0)")
 
 
+@column_function
 def percentage(minuend: Column, subtrahend: Column, base: Column) -> Column:
     """``100 * (minuend - subtrahend) / base`` as a double; null for a zero base."""
     return F.try_divide((minuend.cast("double") - subtrahend.cast("double")) * 100, base.cast("double"))
 
 
-def percentage_differs(stated: Column, minuend: Column, subtrahend: Column, base: Column, by: Decimal) -> Column:
+@column_function
+def percentage_differs(stated: Column, minuend: Column, subtrahend: Column, base: Column, *, by: Decimal) -> Column:
     """Whether a stated percentage is more than ``by`` from the one that its 10-place parts imply; base > 0.
 
     Published figures often lie exactly on the tolerance, where doubles would decide at random. So both sides are

@@ -7,30 +7,38 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendmart.functions.columns import column_function
+
 _WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
 
+@column_function
 def strip(text: Column) -> Column:
     """Remove outer white space of every kind; ``trim`` alone leaves tabs and no-break spaces."""
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
+@column_function
 def fold(text: Column) -> Column:
     """The form in which labels are compared when case and padding should not matter."""
     return F.lower(strip(text))
 
 
+@column_function
 def ascii_upper(text: Column) -> Column:
     """Upper-case ASCII letters only, so that identifiers with other letters stay distinct."""
     return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 
+@column_function
 def safe_name(text: Column) -> Column:
     """Turn a heading into a lower snake case name that needs no quoting: ``2016 Area`` gives ``col_2016_area``."""
-    words = F.lower(F.array_join(F.regexp_extract_all(text, F.lit("[0-9A-Za-z]+"), 0), "_"))
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    words = F.array_join(F.regexp_extract_all(lowered, F.lit("[0-9a-z]+"), 0), "_")
     return F.regexp_replace(F.regexp_replace(words, "^(?=[0-9])", "col_"), "^$", "col")
 
 
+@column_function
 def unique_names(names: Column) -> Column:
     """Give each repeat in an array of names the first free suffix: ``a, a, a_2`` gives ``a, a_2, a_2_2``."""
 
@@ -42,6 +50,7 @@ def unique_names(names: Column) -> Column:
     return F.aggregate(names, F.expr("CAST(array() AS array<string>)"), claim)
 
 
+@column_function
 def column_names(headings: Column) -> Column:
     """Safe, unique names for an array of headings: ``MEASURE, Measure`` gives ``measure, measure_2``."""
     return unique_names(F.transform(headings, safe_name))

@@ -22,8 +22,8 @@ def store_cells(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return workbooks.cells(decoded)
 
 
-def export_clean_rates(warehouse: Warehouse, files: DataFrame) -> str:
-    """Write one clean CSV per workbook, with reports on each file's extent and outer rows. Returns the folder."""
+def export_clean_rates(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Write one clean CSV per workbook, with reports on each file's extent and outer rows. Returns their rows."""
     cells = store_cells(warehouse, files)
     rows = warehouse.publish("stg_clean_rates", sheets.clean_rows(cells))
     outlines = sheets.outline(rows, cells)
@@ -31,9 +31,9 @@ def export_clean_rates(warehouse: Warehouse, files: DataFrame) -> str:
         "rpt_clean_rates": sheets.summarize(outlines),
         "rpt_clean_rates_preview": sampling.head_and_tail(rows, ["sheet_id"], ["rate_date", "row_idx"], PREVIEWED_ROWS),
     }
-    folder, _ = run_concurrently(
+    run_concurrently(
         warehouse.spark,
         lambda: csv_export.export_sheets(warehouse, CLEAN_RATES_EXPORT, outlines, rows),
         lambda: warehouse.publish_all(reports),
     )
-    return folder
+    return rows

@@ -87,7 +87,7 @@ def adjust(values: DataFrame) -> DataFrame:
     )
     return decompose(levels).select(
         *SERIES,
-        month_from_index(F.col("month")).alias("period_month"),
+        month_from_index("month").alias("period_month"),
         "obs_value",
         *named(
             method="if(seasonal IS NULL, 'too_short', method)",
@@ -129,7 +129,7 @@ def forecast(values: DataFrame, last_known: date, horizon: int = 12) -> DataFram
     season = "coalesce(try_element_at(pattern, month % 12) - last.seasonal, 0)"
     return ahead.select(
         *SERIES,
-        month_from_index(F.col("month")).alias("period_month"),
+        month_from_index("month").alias("period_month"),
         *named(
             actual="try_element_at(actuals, month)",
             forecast=f"last.level + drift * (month - last.month) + trust * {season}",

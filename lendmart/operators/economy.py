@@ -31,7 +31,7 @@ def regional_labour(labour_dim: DataFrame) -> DataFrame:
     a_year_ago = "OVER (PARTITION BY region_code ORDER BY month RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)"
     return regions.join(one_per_month, "month", "left").select(
         "region_code",
-        month_from_index(F.col("month")).alias("period_month"),
+        month_from_index("month").alias("period_month"),
         *LABOUR_INDICATORS,
         *named(
             year_change=f"unemployment_rate - max(unemployment_rate) {a_year_ago}",
@@ -44,7 +44,7 @@ def industry_means(turnover_dim: DataFrame, measure: str) -> DataFrame:
     """One seasonally adjusted ``value`` of a turnover measure per region, industry and ``month`` index."""
     placed = turnover_dim.where("region_code IS NOT NULL AND industry_code IS NOT NULL")
     rows = with_month(slice_series(placed, {**ADJUSTED_MONTHLY, "measure_label": measure}))
-    return rows.groupBy("region_code", "industry_code", "month").agg(mean(F.col("obs_value")).alias("value"))
+    return rows.groupBy("region_code", "industry_code", "month").agg(mean("obs_value").alias("value"))
 
 
 def weighted_turnover(turnover_dim: DataFrame, structure_dim: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def weighted_turnover(turnover_dim: DataFrame, structure_dim: DataFrame) -> Data
     indexes = industry_means(turnover_dim, datasets.TURNOVER_INDEX)
     in_force = "region_code = region AND industry_code = industry AND month div 12 BETWEEN first_year AND last_year"
     weighted = indexes.join(_business_weights(structure_dim), F.expr(in_force), "left")
-    return weighted.groupBy("region_code", month_from_index(F.col("month")).alias("period_month")).agg(
+    return weighted.groupBy("region_code", month_from_index("month").alias("period_month")).agg(
         *named(
             industries="count(*)",
             plain_index="avg(value)",
@@ -114,5 +114,5 @@ def _lagged(performance: DataFrame, lags: Iterable[int]) -> DataFrame:
 
 
 def _correlate(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    coefficient = correlation(F.col("x"), F.col("y")).alias("correlation")
+    coefficient = correlation("x", "y").alias("correlation")
     return pairs.groupBy(*keys).agg(*named(months="int(count(x))"), coefficient)

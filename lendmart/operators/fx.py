@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.functions.columns import column_function
 from lendmart.functions.dates import month_floor
 from lendmart.functions.numbers import exact_product, rounded_quotient
 from lendmart.functions.sql import named
@@ -27,33 +28,34 @@ CONVERSION_COLUMNS = ["aud_to_usd", "usd_to_aud", *(f"{amount}_aud" for amount i
 RATE_SCALE = 10
 
 
+@column_function
 def non_zero(rate: Column) -> Column:
     """``rate``, failing the job on a zero: it has no inverse, and would silently distort its month's mean."""
     return F.when(rate == 0, F.raise_error("An exchange rate of zero cannot be inverted.")).otherwise(rate)
 
 
+@column_function
 def reciprocal(rate: Column) -> Column:
     """A quote seen from the other currency, to 10 places."""
-    return rounded_quotient(F.lit(1), non_zero(rate), RATE_SCALE)
+    return rounded_quotient(F.lit(1), non_zero(rate), scale=RATE_SCALE)
 
 
 def stage_rates(daily: DataFrame) -> DataFrame:
     """Add each day's inverse USD rate and its month, passing all other series through."""
     others = [column for column in daily.columns if column not in ("rate_date", "aud_to_usd")]
-    added = daily.withColumns({"usd_to_aud": reciprocal(F.col("aud_to_usd")), "rate_month": month_floor("rate_date")})
+    added = daily.withColumns({"usd_to_aud": reciprocal("aud_to_usd"), "rate_month": month_floor("rate_date")})
     return added.selectExpr("rate_date", "aud_to_usd", "usd_to_aud", *others, "rate_month")
 
 
 def monthly_rates(daily: DataFrame) -> DataFrame:
     """One row per quoted month: the mean rate, and the inverse of that mean (not the mean of the inverses)."""
     months = daily.groupBy(month_floor("rate_date").alias("rate_month")).agg(
-        F.sum(non_zero(F.col("aud_to_usd"))).alias("total"), F.count("aud_to_usd").alias("quotes")
+        non_zero(F.sum(non_zero("aud_to_usd"))).alias("total"), *named(quotes="nullif(count(aud_to_usd), 0)")
     )
-    total, quotes = F.col("total"), F.expr("nullif(quotes, 0)")
     return months.select(
         "rate_month",
-        rounded_quotient(total, quotes, RATE_SCALE).alias("aud_to_usd"),
-        rounded_quotient(quotes, non_zero(total), RATE_SCALE).alias("usd_to_aud"),
+        rounded_quotient("total", "quotes", scale=RATE_SCALE).alias("aud_to_usd"),
+        rounded_quotient("quotes", "total", scale=RATE_SCALE).alias("usd_to_aud"),
     )
 
 
@@ -83,9 +85,8 @@ def convert_totals(totals: DataFrame, monthly: DataFrame, amounts: Iterable[str]
     All loans of a month share a rate and nothing is rounded, so this equals the sum of the converted loans while
     multiplying once per group instead of once per loan.
     """
-    rate = F.col("usd_to_aud")
     return attach_rates(totals, monthly).withColumns(
-        {f"total_{amount}_aud": exact_product(F.col(f"total_{amount}_usd"), rate) for amount in amounts}
+        {f"total_{amount}_aud": exact_product(f"total_{amount}_usd", "usd_to_aud") for amount in amounts}
     )
 
 

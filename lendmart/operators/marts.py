@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendmart import datasets
 from lendmart.functions.aggregates import mean
 from lendmart.functions.dates import month_from_parts
-from lendmart.functions.sql import named
+from lendmart.functions.sql import literal, named
 from lendmart.operators.frames import without_audit
 from lendmart.operators.fx import AMOUNTS, RATE_FOUND, RATE_MISSING, convert_totals
 from lendmart.operators.observations import slice_series
@@ -86,13 +86,13 @@ def portfolio_from_fact(fact: DataFrame) -> DataFrame:
 
 def measure_columns(measures: Mapping[str, str], aggregate: Callable[[Column], Column]) -> list[Column]:
     """One aggregate of ``obs_value`` per measure label. Unlike ``pivot`` this needs a single shuffle."""
-    label, value = F.col("measure_label"), F.col("obs_value")
-    return [aggregate(F.when(label == text, value)).alias(name) for name, text in measures.items()]
+    values = {name: F.expr(f"if(measure_label = {literal(label)}, obs_value, NULL)") for name, label in measures.items()}
+    return [aggregate(value).alias(name) for name, value in values.items()]
 
 
 def pivot_measures(dim: DataFrame, measures: Mapping[str, str], aggregate: Callable[[Column], Column]) -> DataFrame:
     """One row per month and one column per measure; a month that has only other measures gives nulls."""
-    month = month_from_parts(F.col("period_year"), F.col("period_month"))
+    month = month_from_parts("period_year", "period_month")
     return dim.groupBy(month.alias("period_month")).agg(*measure_columns(measures, aggregate))
 
 

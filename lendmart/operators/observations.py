@@ -21,12 +21,11 @@ def stage(raw: DataFrame, dataset: Dataset, carry: Iterable[str] = ()) -> DataFr
     renames = {"structure_id": "dataflow_id", "structure_name": "dataflow_name", "obs_value": "obs_value_raw"}
     for pair in (*dataset.series, *dataset.units, STATUS, *dataset.trailing):
         renames |= {pair.code: f"{pair.name}_code", pair.label: f"{pair.name}_label"}
-    freq, period = F.col("freq_code"), F.col("time_period")
     typed = raw.withColumnsRenamed(renames).withColumns(
         {
-            "period_year": period_year(freq, period, annual_only=dataset.annual),
-            "period_month": period_month(freq, period),
-            "obs_value": to_decimal(F.col("obs_value_raw")),
+            "period_year": period_year("freq_code", "time_period", annual_only=dataset.annual),
+            "period_month": period_month("freq_code", "time_period"),
+            "obs_value": to_decimal("obs_value_raw"),
         }
     )
     return typed.selectExpr(*carry, *staged_columns(dataset))

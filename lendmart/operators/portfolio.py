@@ -62,7 +62,7 @@ def trends(loans: DataFrame) -> DataFrame:
 
     last_year = "OVER (ORDER BY month ROWS 11 PRECEDING)"
     return months.select(
-        month_from_index(F.col("month")).alias("period_month"),
+        month_from_index("month").alias("period_month"),
         *named(
             loan_count="coalesce(loan_count, 0)",
             amount_usd="CAST(amount_usd AS decimal(38,2))",

@@ -56,28 +56,27 @@ def frequency_counts(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def raw_report(raw: DataFrame) -> DataFrame:
     """One row on a raw table: its columns, size, period range, and missing or non-numeric values."""
-    text = F.col("obs_value")
     row_count, *period_range = profiling.coverage_measures("time_period")
     return raw.agg(
         F.lit(",".join(raw.columns)).alias("column_names"),
         row_count,
         F.lit(frequency_column(raw)).cast("string").alias("freq_column"),
         *period_range,
-        F.count_if(text.isNull()).alias("null_values"),
-        (F.count(text) - F.count(to_decimal(text, 38, 0))).alias("non_numeric_values"),
+        *named(null_values="count_if(obs_value IS NULL)"),
+        (F.count("obs_value") - F.count(to_decimal("obs_value", scale=0))).alias("non_numeric_values"),
     )
 
 
 def coercion_preview(raw: DataFrame, size: int = 5) -> DataFrame:
     """A few different raw values beside their reading as whole numbers."""
     values = sample_distinct(raw.where("obs_value IS NOT NULL"), "obs_value", size)
-    return values.withColumn("whole_number", to_decimal(F.col("obs_value"), 38, 0))
+    return values.withColumn("whole_number", to_decimal("obs_value", scale=0))
 
 
 def coercion_failures(staged: DataFrame) -> DataFrame:
     """Each text that staging could not turn into a number, with the cause and the rows that hold it."""
     texts = staged.where(COERCION_FAILED).groupBy("obs_value_raw").agg(*named(row_count="count(*)"))
-    reason = F.when(is_number(F.col("obs_value_raw")), "overflow").otherwise("not_a_number")
+    reason = F.when(is_number("obs_value_raw"), "overflow").otherwise("not_a_number")
     return texts.select("obs_value_raw", reason.alias("reason"), "row_count")
 
 
@@ -89,8 +88,8 @@ def period_readings(staged: DataFrame) -> DataFrame:
 
 def irregular_periods(staged: DataFrame) -> DataFrame:
     """The monthly periods that are not exactly a real ``YYYY-MM``, with the ``mart_month`` that they count towards."""
-    periods = period_readings(staged.where("freq_code = 'M'")).where(strict_month_index(F.col("time_period")).isNull())
-    month = month_from_parts(F.col("period_year"), F.col("period_month"))
+    periods = period_readings(staged.where("freq_code = 'M'")).where(strict_month_index("time_period").isNull())
+    month = month_from_parts("period_year", "period_month")
     return periods.select("time_period", month.alias("mart_month"), "row_count")
 
 
@@ -151,7 +150,7 @@ def code_label_catalog(staged: DataFrame, dataset: Dataset) -> DataFrame:
 def label_spellings(staged: DataFrame, dataset: Dataset) -> DataFrame:
     """Labels that are written in several ways which differ only in case or padding."""
     labels = _label_counts(staged, dataset).where("label IS NOT NULL")
-    folded = labels.groupBy("dimension", fold(F.col("label")).alias("folded_label"))
+    folded = labels.groupBy("dimension", fold("label").alias("folded_label"))
     return folded.agg(*named(spellings="count(DISTINCT label)", row_count="sum(row_count)")).where("spellings > 1")
 
 

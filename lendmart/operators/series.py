@@ -29,7 +29,7 @@ CHANGE_TOLERANCE = Decimal("0.25")
 
 def with_month(observations: DataFrame) -> DataFrame:
     """The monthly rows whose period is exactly a real ``YYYY-MM``, with its index in ``month``."""
-    monthly = observations.where("freq_code = 'M'").withColumn("month", strict_month_index(F.col("time_period")))
+    monthly = observations.where("freq_code = 'M'").withColumn("month", strict_month_index("time_period"))
     return monthly.where("month IS NOT NULL")
 
 
@@ -70,7 +70,7 @@ def outliers(values: DataFrame, reach: int = 6, min_values: int = 7, spreads: in
         *SERIES,
         "month",
         "obs_value",
-        to_units(F.col("obs_value")).alias("units"),
+        to_units("obs_value").alias("units"),
         F.transform("exact", to_units).alias("exact"),
         *named(
             local_median="median_x2 / 2",
@@ -82,7 +82,7 @@ def outliers(values: DataFrame, reach: int = 6, min_values: int = 7, spreads: in
     judged = _with_deviations(suspects, "exact", "units")
     return judged.where(f"if({fits}, spread_x4 > 0 AND distance_x4 > {spreads} * spread_x4, rough_verdict)").select(
         *SERIES,
-        month_from_index(F.col("month")).alias("period_month"),
+        month_from_index("month").alias("period_month"),
         "obs_value",
         "local_median",
         *named(local_spread=f"if({fits}, double(spread_x4) / 4e10, rough_spread)"),
@@ -113,9 +113,9 @@ def labour_identity_breaks(labour: DataFrame) -> DataFrame:
         "labour_force": datasets.LABOUR_FORCE_PERSONS,
     }
     figures = _greatest_measures(labour, keys, measures).where("labour_force > 0")
-    published, employed, force = map(F.col, measures)
-    broken = figures.where(percentage_differs(published, force, employed, force, RATE_TOLERANCE))
-    return broken.withColumn("implied_rate", percentage(force, employed, force))
+    parts = ("labour_force", "employed", "labour_force")
+    broken = figures.where(percentage_differs("published_rate", *parts, by=RATE_TOLERANCE))
+    return broken.withColumn("implied_rate", percentage(*parts))
 
 
 def turnover_change_breaks(turnover: DataFrame) -> DataFrame:
@@ -126,13 +126,13 @@ def turnover_change_breaks(turnover: DataFrame) -> DataFrame:
     figures = _greatest_measures(with_month(turnover), [*keys, "month"], measures).withColumn(
         "previous", F.expr(f"if(lag(month) {in_order} = month - 1, lag(level) {in_order}, NULL)")
     )
-    level, published, previous = map(F.col, [*measures, "previous"])
-    broken = figures.where((previous > 0) & percentage_differs(published, level, previous, previous, CHANGE_TOLERANCE))
+    parts = ("level", "previous", "previous")
+    broken = figures.where("previous > 0").where(percentage_differs("published_change", *parts, by=CHANGE_TOLERANCE))
     return broken.select(
         *keys,
-        month_from_index(F.col("month")).alias("period_month"),
-        published,
-        percentage(level, previous, previous).alias("implied_change"),
+        month_from_index("month").alias("period_month"),
+        "published_change",
+        percentage(*parts).alias("implied_change"),
     )
 
 

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.functions.columns import column_function
 from lendmart.functions.dates import iso_date, parse_cell_date
 from lendmart.functions.numbers import to_decimal, to_double
 from lendmart.functions.sql import identifier, literal, named
@@ -50,8 +51,8 @@ def unmapped_series(cells: DataFrame, series: Mapping[str, str] = RATE_SERIES) -
 def date_readings(cells: DataFrame) -> DataFrame:
     """Each different first cell with the rows that hold it, and the ISO date that it is read as, if any."""
     texts = cells.where("col_idx = 0").groupBy("kind", "value").agg(*named(row_count="count(*)"))
-    stripped = texts.withColumn("text", strip(F.col("value")))
-    return stripped.withColumn("iso_date", iso_date(parse_cell_date(F.col("kind"), F.col("text")))).drop("text")
+    stripped = texts.withColumn("text", strip("value"))
+    return stripped.withColumn("iso_date", iso_date(parse_cell_date("kind", "text"))).drop("text")
 
 
 def classify_rows(cells: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def coerce_values(cells: DataFrame) -> DataFrame:
     """Every quote cell of a dated row: its ``text``, and its ``value`` if that is a number. Nothing is imputed."""
     rows = _rows(cells)
     quotes = _quote_cells(_body(_dated(rows), _layouts(rows)))
-    return quotes.select("sheet_id", "row_idx", "col_idx", "text", to_double(F.col("text")).alias("value"))
+    return quotes.select("sheet_id", "row_idx", "col_idx", "text", to_double("text").alias("value"))
 
 
 def kept_series(cells: DataFrame) -> DataFrame:
@@ -78,10 +79,15 @@ def clean_rows(cells: DataFrame) -> DataFrame:
     return _cleaned(cells).select("sheet_id", "row_idx", "rate_date", "kept.series", quotes.alias("quotes"))
 
 
+def to_long(cleaned_rows: DataFrame) -> DataFrame:
+    """One row per cleaned row and kept series, with a null ``value`` for a blank."""
+    return cleaned_rows.selectExpr("sheet_id", "rate_date", "inline(arrays_zip(series, quotes)) AS (series, value)")
+
+
 def clean(cells: DataFrame) -> DataFrame:
     """One row per dated row and kept series. In a sheet that keeps none, each dated row appears once with nulls."""
     quotes = _cleaned(cells).selectExpr("sheet_id", "row_idx", "rate_date", "cells", "inline_outer(kept)")
-    return quotes.withColumn("value", to_double(_cell(F.col("col_idx")))).drop("cells")
+    return quotes.withColumn("text", _cell("col_idx")).withColumn("value", to_double("text")).drop("cells", "text")
 
 
 def to_wide(cells: DataFrame, series: Mapping[str, str] = RATE_SERIES) -> DataFrame:
@@ -91,7 +97,7 @@ def to_wide(cells: DataFrame, series: Mapping[str, str] = RATE_SERIES) -> DataFr
     layouts = _layouts(rows).selectExpr(
         "*", f"transform(array({wanted}), name -> int(array_position(names, name)) - 1) AS places"
     )
-    quotes = F.transform(F.transform("places", _cell), lambda text: to_decimal(text, 18, 6))
+    quotes = F.transform(F.transform("places", _cell), lambda text: to_decimal(text, precision=18, scale=6))
     columns = [f"quotes[{place}] AS {identifier(column)}" for place, column in enumerate(series.values())]
     body = _body(_dated(rows), layouts).withColumn("quotes", quotes)
     return body.selectExpr("sheet_id", "row_idx", "rate_date", *columns)
@@ -131,10 +137,10 @@ def summarize(outlines: DataFrame) -> DataFrame:
 
 def _rows(cells: DataFrame, first_column_only: bool = False) -> DataFrame:
     """One row per sheet row: ``cells`` maps a column to its stripped text, and the first cell gives the date."""
-    day = F.when(F.expr("col_idx = 0"), parse_cell_date(F.col("kind"), F.col("text")))
+    day = F.when(F.expr("col_idx = 0"), parse_cell_date("kind", "text"))
     # The later joins imply this filter on some branches only. Stating it lets all branches share one shuffle.
     placed = cells.where("sheet_id IS NOT NULL AND row_idx IS NOT NULL")
-    read = placed.withColumn("text", strip(F.col("value"))).withColumn("day", day)
+    read = placed.withColumn("text", strip("value")).withColumn("day", day)
     packing = "collect_list(struct(col_idx, text, day))" + (" FILTER (WHERE col_idx = 0)" if first_column_only else "")
     packed = read.groupBy("sheet_id", "row_idx").agg(*named(packed=packing))
     rows = packed.selectExpr(
@@ -148,7 +154,7 @@ def _rows(cells: DataFrame, first_column_only: bool = False) -> DataFrame:
 
 def _layouts(rows: DataFrame) -> DataFrame:
     """One row per sheet: where its header is, and ``names``, the name of each column from the first."""
-    is_marker = f"lower(try_element_at(cells, 0)) = '{HEADER_MARKER}'"
+    is_marker = rf"try_element_at(cells, 0) RLIKE r'(?i)\A{HEADER_MARKER}\z'"
     outlines = skew.summarize_groups(
         rows,
         _SHEET,
@@ -160,19 +166,22 @@ def _layouts(rows: DataFrame) -> DataFrame:
             last_column="max(array_max(map_keys(cells)))",
         ),
     )
+    header = named(
+        header_row=f"coalesce(marker_row, {DEFAULT_HEADER_ROW})",
+        marker_found="marker_row IS NOT NULL",
+        header="coalesce(marked_header, usual_header)",
+    )
+    return outlines.select("*", *header).withColumn("names", _column_names("header", "last_column"))
 
-    def heading(col_idx: Column) -> Column:
-        text = F.try_element_at(F.coalesce("marked_header", "usual_header"), col_idx)
+
+@column_function
+def _column_names(header: Column, last_column: Column) -> Column:
+    def name(col_idx: Column) -> Column:
+        text = F.try_element_at(header, col_idx)
         unnamed = F.concat_ws("_", F.lit("col"), col_idx)
         return F.when(col_idx == 0, DATE_HEADING).when(~text.isin(*BLANK_HEADINGS), text).otherwise(unnamed)
 
-    return outlines.select(
-        "sheet_id",
-        skew.STRIPE,
-        "last_row",
-        *named(header_row=f"coalesce(marker_row, {DEFAULT_HEADER_ROW})", marker_found="marker_row IS NOT NULL"),
-        unique_names(F.transform(F.expr("sequence(0, greatest(last_column, 0))"), heading)).alias("names"),
-    )
+    return unique_names(F.transform(F.sequence(F.lit(0), last_column), name))
 
 
 def _layouts_with_series(rows: DataFrame) -> DataFrame:
@@ -180,7 +189,7 @@ def _layouts_with_series(rows: DataFrame) -> DataFrame:
 
     That is so exactly if the column's last dated number lies below the header, which needs no join of the rows.
     """
-    numbers = _quote_cells(_dated(rows)).where(to_double(F.col("text")).isNotNull())
+    numbers = _quote_cells(_dated(rows)).where(to_double("text").isNotNull())
     columns = numbers.groupBy("sheet_id", "col_idx").agg(*named(last_number="max(row_idx)"))
     filled = columns.groupBy("sheet_id").agg(*named(filled="sort_array(collect_list(struct(col_idx, last_number)))"))
     kept = """
@@ -208,5 +217,6 @@ def _quote_cells(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("sheet_id", "row_idx", "explode(cells) AS (col_idx, text)").where("col_idx > 0")
 
 
+@column_function
 def _cell(col_idx: Column) -> Column:
     return F.try_element_at("cells", col_idx)

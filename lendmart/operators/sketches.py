@@ -71,7 +71,7 @@ def active_profiles(loans: DataFrame) -> DataFrame:
         trailing_profiles=merged("11"),
         cumulative_profiles=merged("UNBOUNDED"),
     )
-    return months.select(month_from_index(F.col("month")).alias("period_month"), "loan_count", *estimates)
+    return months.select(month_from_index("month").alias("period_month"), "loan_count", *estimates)
 
 
 def frequent_profiles(loans: DataFrame, share: float = 0.005) -> DataFrame:

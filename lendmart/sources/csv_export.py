@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions import delimited
@@ -35,8 +35,8 @@ def export_table(warehouse: Warehouse, name: str, df: DataFrame, compression: st
     return folder
 
 
-def export_sheets(warehouse: Warehouse, name: str, outlines: DataFrame, cleaned_rows: DataFrame) -> str:
-    """Replace the export ``name`` with one file per cleaned sheet, under ``sheet_id=<id>/``, and return its folder.
+def export_sheets(warehouse: Warehouse, name: str, outlines: DataFrame, cleaned_rows: DataFrame) -> None:
+    """Replace the export ``name`` with one file per cleaned sheet, under ``sheet_id=<id>/``.
 
     A file has ``rate_date`` and then its own sheet's series, with rows by ascending date. Since the columns differ
     from file to file, the lines are composed here and not by the writer.
@@ -46,21 +46,8 @@ def export_sheets(warehouse: Warehouse, name: str, outlines: DataFrame, cleaned_
     values = F.array_prepend(F.col("quotes").cast("array<string>"), iso_date("rate_date"))
     days = cleaned_rows.select("sheet_id", "rate_date", "row_idx", values.alias("fields"))
     # A series name may hold a line break, which the writer accepts only as the end of a line.
-    line = F.posexplode(F.split(delimited.join_fields(F.col("fields")), "\n")).alias("part", "line")
+    line = F.posexplode(F.split(delimited.join_fields("fields"), "\n")).alias("part", "line")
     lines = days.unionByName(headers, allowMissingColumns=True).select("sheet_id", "rate_date", "row_idx", line)
     tasks = max(warehouse.spark.sparkContext.defaultParallelism, cleaned_rows.rdd.getNumPartitions())
     ordered = lines.repartition(tasks, "sheet_id").sortWithinPartitions("sheet_id", "rate_date", "row_idx", "part")
     ordered.select("sheet_id", "line").write.partitionBy("sheet_id").options(**_VERBATIM).csv(folder, mode="overwrite")
-    return folder
-
-
-def read_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """What the files of ``export_sheets`` hold: one row per sheet, dated row and series."""
-    files = spark.read.schema("value string, sheet_id bigint").text(folder, wholetext=True)
-    records = files.select("sheet_id", delimited.split_records(F.col("value")).alias("records"))
-    headed = records.withColumn("headings", delimited.split_headings(F.get("records", 0)))
-    days = headed.selectExpr("sheet_id", "headings", "explode(slice(records, 2, size(records))) AS record")
-    fields = days.withColumn("fields", delimited.split_fields(F.col("record")))
-    dated = fields.withColumn("rate_date", F.expr("date(fields[0])"))
-    quotes = dated.selectExpr("*", "inline(slice(arrays_zip(headings, fields), 2, size(fields))) AS (series, text)")
-    return quotes.selectExpr("sheet_id", "rate_date", "series", "double(text) AS value")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lendmart.datasets import DATASETS, Dataset
 from lendmart.functions import delimited
+from lendmart.functions.columns import column_function
 from lendmart.functions.sql import identifier, literal, named
 from lendmart.functions.text import column_names
 
@@ -23,13 +24,11 @@ OTHER_FIELDS = "_other_fields"
 
 def with_headers(files: DataFrame) -> DataFrame:
     """Add each file's ``status``, its ``headings`` as written and the safe, unique ``column_names`` they become."""
-    content = F.col("content")
-    header = delimited.first_record(content)
-    status = F.when(~delimited.is_well_quoted(content), MALFORMED).when(header.isNull(), EMPTY).otherwise(OK)
     return (
-        files.withColumn("content", delimited.without_byte_order_mark(content))
-        .withColumns({"status": status, "headings": delimited.split_headings(header)})
-        .withColumn("column_names", column_names(F.col("headings")))
+        files.withColumn("content", delimited.without_byte_order_mark("content"))
+        .withColumn("header", delimited.first_record("content"))
+        .withColumns({"status": _status("content", "header"), "headings": delimited.split_headings("header")})
+        .withColumn("column_names", column_names("headings"))
     )
 
 
@@ -50,7 +49,7 @@ def read_records(
     ``carry`` columns come first. With ``keep_others``, fields of unlisted columns are kept, as JSON, in ``_other_fields``.
     """
     files = _with_places(with_headers(files), columns)
-    records = files.select(*carry, "places", "other_places", F.explode(data_records()).alias("record"))
+    records = files.select(*carry, "places", "other_places", F.explode(_data_records()).alias("record"))
     return _to_columns(records, columns, carry, keep_others)
 
 
@@ -72,7 +71,7 @@ def audit(files: DataFrame) -> DataFrame:
         "dataset",
         "status",
         *named(names=f"if(status = '{OK}', column_names, NULL)"),
-        F.transform(data_records(), delimited.count_fields).alias("widths"),
+        F.transform(_data_records(), delimited.count_fields).alias("widths"),
     )
     return files.selectExpr(
         "file_id",
@@ -88,14 +87,20 @@ def audit(files: DataFrame) -> DataFrame:
 def ragged_records(files: DataFrame) -> DataFrame:
     """The records with fewer or more fields than their header; ``record_number`` counts data records from 1."""
     described = with_headers(files).withColumn("header_fields", F.size("headings"))
-    records = described.select("file_id", "header_fields", F.posexplode(data_records()).alias("place", "record"))
-    counted = records.withColumn("fields", delimited.count_fields(F.col("record"))).where("fields <> header_fields")
+    records = described.select("file_id", "header_fields", F.posexplode(_data_records()).alias("place", "record"))
+    counted = records.withColumn("fields", delimited.count_fields("record")).where("fields <> header_fields")
     return counted.selectExpr("file_id", "place + 1 AS record_number", "header_fields", "fields", "record")
 
 
-def data_records() -> Column:
+@column_function
+def _status(content: Column, header: Column) -> Column:
+    return F.when(~delimited.is_well_quoted(content), MALFORMED).when(header.isNull(), EMPTY).otherwise(OK)
+
+
+@column_function
+def _data_records() -> Column:
     """On ``with_headers``: the records after the header, or null for a file that cannot be loaded."""
-    records = delimited.split_records(F.col("content"))
+    records = delimited.split_records("content")
     return F.when(F.col("status") == OK, F.slice(records, 2, F.octet_length("content")))
 
 
@@ -111,11 +116,11 @@ def _with_places(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _to_columns(records: DataFrame, columns: Sequence[str], carry: Sequence[str], keep_others: bool) -> DataFrame:
-    values = [f"get(fields, places[{place}]) AS {identifier(column)}" for place, column in enumerate(columns)]
+    values = [f"get(fields, get(places, {place})) AS {identifier(column)}" for place, column in enumerate(columns)]
     if keep_others:
         others = "to_json(transform_values(other_places, (name, place) -> get(fields, place)))"
         values.append(f"if(size(other_places) > 0, {others}, NULL) AS {OTHER_FIELDS}")
-    return records.withColumn("fields", delimited.split_fields(F.col("record"))).selectExpr(*carry, *values)
+    return records.withColumn("fields", delimited.split_fields("record")).selectExpr(*carry, *values)
 
 
 def _array(texts: Sequence[str]) -> str:

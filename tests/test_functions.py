@@ -51,7 +51,7 @@ def test_quotients_are_rounded_once(check):
     pairs = [(generator.randint(-30, 30), Decimal(generator.randint(1, 10**9)).scaleb(-6)) for _ in range(300)]
     pairs += [(1, Decimal("20000000000")), (-1, Decimal("20000000000")), (1, Decimal("20000000000.000001"))]
     cases = [(n, d, WIDE.quantize(WIDE.divide(n, d), Decimal("1e-10"))) for n, d in pairs]
-    check(lambda n, d: numbers.rounded_quotient(n, d, 10), "n bigint, d decimal(28,6)", cases)
+    check(lambda n, d: numbers.rounded_quotient(n, d, scale=10), "n bigint, d decimal(28,6)", cases)
 
 
 def test_products_keep_all_places(check):
@@ -69,7 +69,7 @@ def test_a_percentage_exactly_on_the_tolerance_does_not_differ(check):
     ]
     assert [case[-1] for case in cases] == [False, True, False, True]
     check(
-        lambda rate, base, rest: numbers.percentage_differs(rate, base, rest, base, Decimal("0.1")),
+        lambda rate, base, rest: numbers.percentage_differs(rate, base, rest, base, by=Decimal("0.1")),
         "rate decimal(38,10), base decimal(38,10), rest decimal(38,10)",
         cases,
     )
