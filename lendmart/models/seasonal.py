@@ -18,7 +18,7 @@ from lendmart.operators.observations import series_key
 from lendmart.operators.series import BY_MONTH, SERIES, with_month
 
 MIN_VALUES = 24
-# A value this many typical monthly steps from its neighbours' median is a slip, and is left out of the fit.
+# A value this many typical monthly steps from all four of its neighbours is a slip, and is left out of the fit.
 SLIP_STEPS = 15
 
 _WHOLE_SERIES = "OVER (PARTITION BY dataset, series_key)"
@@ -32,18 +32,19 @@ def decompose(values: DataFrame) -> DataFrame:
     so that a year's effects add up to nothing. Rows with a null level get an effect but do not influence any.
     """
 
-    def around(before: int, after: int) -> str:
-        return f"OVER ({BY_MONTH} RANGE BETWEEN {before} PRECEDING AND {after} FOLLOWING)"
+    def around(function: str, reach: int) -> str:
+        return f"{function}(steady) OVER ({BY_MONTH} RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
 
-    trend = f"(avg(steady) {around(6, 5)} + avg(steady) {around(5, 6)}) / 2"
+    def step(offset: int) -> str:
+        return f"abs(level - lag(level, {offset}) OVER ({BY_MONTH}))"
+
+    trend = f"({around('sum', 6)} + {around('sum', 5)}) / ({around('count', 6)} + {around('count', 5)})"
+    is_slip = f"least_step > {SLIP_STEPS} * nullif(percentile(step, 0.5) {_WHOLE_SERIES}, 0)"
     one_per_calendar_month = f"if(effect IS NULL, NULL, 1 / count(*) {_SAME_CALENDAR_MONTH})"
     return (
-        values.selectExpr(
-            "*", f"percentile(level, 0.5) {around(2, 2)} AS usual", f"abs(level - lag(level) OVER ({BY_MONTH})) AS step"
-        )
-        .selectExpr("*", f"{SLIP_STEPS} * nullif(percentile(step, 0.5) {_WHOLE_SERIES}, 0) AS slip")
-        .selectExpr("*", "if(abs(level - usual) > slip, NULL, level) AS steady")
-        .selectExpr("*", f"if(count(steady) {around(6, 6)} >= 11, steady - {trend}, NULL) AS swing")
+        values.selectExpr("*", f"{step(1)} AS step", f"least({', '.join(map(step, (-2, -1, 1, 2)))}) AS least_step")
+        .selectExpr("*", f"if({is_slip}, NULL, level) AS steady")
+        .selectExpr("*", f"if({around('count', 6)} >= 11, steady - {trend}, NULL) AS swing")
         .selectExpr("*", f"percentile(swing, 0.5) {_SAME_CALENDAR_MONTH} AS effect")
         .selectExpr("*", f"{one_per_calendar_month} AS share")
         .selectExpr(

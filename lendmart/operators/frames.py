@@ -34,6 +34,12 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(df.selectExpr(f"{literal(name)} AS {label}", "*") for name, df in frames.items())
 
 
+def column_list(df: DataFrame) -> DataFrame:
+    """One row per ``column_name``. Added to per-column findings, it keeps every column of an empty table in view."""
+    names = ", ".join(map(literal, df.columns))
+    return df.sparkSession.sql(f"SELECT explode(array({names})) AS column_name")
+
+
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """Combine one-row frames with different columns into one row."""
     rows = union_all(single_rows)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.sql import identifier, literal, named
-from lendmart.operators.frames import without_audit
+from lendmart.operators.frames import column_list, union_all, without_audit
 from lendmart.operators.sampling import top_per_group
 
 
@@ -64,13 +64,9 @@ def column_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: its exact number of different non-null values, and of rows that are null or ``''``."""
-    names = ", ".join(map(literal, df.columns))
-    every_column = df.sparkSession.range(0, 1, 1, 1).selectExpr(
-        f"explode(array({names})) AS column_name", "string(NULL) AS value", "0L AS row_count"
-    )
-    values = column_values(df, df.columns).unionByName(every_column)
+    values = union_all([column_values(df, df.columns), column_list(df)])
     return values.groupBy("column_name").agg(
-        *named(distinct_count="count(value)", blank_count="sum(if(value <> '', 0, row_count))")
+        *named(distinct_count="count(value)", blank_count="coalesce(sum(if(value <> '', 0, row_count)), 0)")
     )
 
 

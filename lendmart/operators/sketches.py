@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_from_index, month_index
 from lendmart.functions.sql import identifier, literal, named
+from lendmart.operators.frames import column_list, union_all
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -22,22 +23,25 @@ _MERGE_GROUP = "spark_partition_id() % 256 AS merge_group"
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: exact counts of rows and of blanks, and an estimate of its different non-null values."""
-    partial, final = {"row_count": "count(*)"}, []
+    measured, summaries = {}, []
     for place, (name, data_type) in enumerate(df.dtypes):
         column = identifier(name)
         # Hashing lets the sketch take every type, and count the empty string, which it would otherwise skip.
-        hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
-        partial[f"sketch_{place}"] = f"hll_sketch_agg({hashed}, {DISTINCT_PRECISION})"
-        partial[f"filled_{place}"] = f"count_if({column} <> '')" if data_type == "string" else f"count({column})"
-        final.append(
-            f"""struct(
-                {literal(name)} AS column_name,
-                coalesce(sum(row_count), 0) AS row_count,
-                coalesce(sum(row_count - filled_{place}), 0) AS blank_count,
-                hll_sketch_estimate(hll_union_agg(sketch_{place})) AS approx_distinct)"""
+        measured[f"hash_{place}"] = f"if({column} IS NULL, NULL, xxhash64({column}))"
+        measured[f"filled_{place}"] = f"{column} <> ''" if data_type == "string" else f"{column} IS NOT NULL"
+        summaries.append(f"{literal(name)}, count_if(filled_{place}), hll_sketch_agg(hash_{place}, {DISTINCT_PRECISION})")
+    summary = ", ".join(f"struct({fields})" for fields in summaries)
+    groups = df.select(*named(**measured)).groupBy(F.expr(_MERGE_GROUP)).agg(
+        *named(row_count="count(*)", summaries=f"array({summary})")
+    )
+    parts = groups.selectExpr("row_count", "inline(summaries) AS (column_name, filled, sketch)")
+    return union_all([parts, column_list(df)]).groupBy("column_name").agg(
+        *named(
+            row_count="coalesce(sum(row_count), 0)",
+            blank_count="coalesce(sum(row_count - filled), 0)",
+            approx_distinct="hll_sketch_estimate(hll_union_agg(sketch))",
         )
-    groups = df.groupBy(F.expr(_MERGE_GROUP)).agg(*named(**partial))
-    return groups.agg(*named(columns=f"array({', '.join(final)})")).selectExpr("inline(columns)")
+    )
 
 
 def quantiles(df: DataFrame, key: str, metrics: Sequence[str], percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
