@@ -53,6 +53,11 @@ class Dataset:
         """The staged columns that identify a series."""
         return [f"{pair.name}_code" for pair in self.series]
 
+    @property
+    def raw_series_codes(self) -> list[str]:
+        """The raw columns that identify a series."""
+        return [pair.code for pair in self.series]
+
     @property
     def raw_columns(self) -> list[str]:
         """The raw table's columns, in the order in which they are published."""
@@ -106,6 +111,7 @@ LABOUR_FORCE = Dataset(
 
 DATASETS = (BUSINESS_STRUCTURE, BUSINESS_TURNOVER, LABOUR_FORCE)
 MONTHLY_DATASETS = (BUSINESS_TURNOVER, LABOUR_FORCE)
+CODES_PER_SERIES = 6
 
 # Every raw column of any dataset: the layout for records of mixed deliveries.
 ALL_RAW_COLUMNS = """

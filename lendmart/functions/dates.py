@@ -5,6 +5,8 @@ Month arithmetic uses a month index, ``12 * year + month - 1``, so that lags and
 
 from __future__ import annotations
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,8 +80,10 @@ def period_month(freq: Column, period: Column) -> Column:
 @column_function
 def strict_month_index(period: Column) -> Column:
     """The month index of a period that is exactly a real ``YYYY-MM``; otherwise null."""
-    index = F.substring(period, 1, 4).try_cast("int") * 12 + F.substring(period, 6, 2).try_cast("int") - 1
-    return F.when(period.rlike(r"\A(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])\z"), index)
+    year, month = F.substring(period, 1, 4), F.substring(period, 6, 2)
+    is_shaped = (F.btrim(period, F.lit(digits)) == "-") & (F.instr(period, "-") == 5) & (F.octet_length(period) == 7)
+    is_real = is_shaped & (year != "0000") & month.between("01", "12")
+    return F.when(is_real, year.try_cast("int") * 12 + month.try_cast("int") - 1)
 
 
 @column_function

@@ -1,8 +1,11 @@
 """The CSV dialect of delivered files, as column expressions.
 
 Fields are separated by commas. Double quotes around a whole field protect commas, line breaks and doubled quotes.
-Records end in LF, CRLF or the end of the text, and empty lines are ignored. All quantifiers are possessive, so
-matching takes linear time and constant stack on texts of any length.
+Records end in LF, CRLF or the end of the text, and empty lines are ignored.
+
+A text is first *masked*: its quotes, and the commas and line feeds between them, become escapes. Every comma and line
+feed that is left is then a separator, so records and fields come from plain splits. No pattern here backtracks, so
+texts of any length take linear time and constant stack.
 """
 
 from __future__ import annotations
@@ -14,12 +17,12 @@ from lendmart.functions.columns import column_function
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_QUOTED = r'(?:"[^"]*+")++'
-_WHOLE_QUOTED_FIELD = rf"(?<![^,\n]){_QUOTED}(?=,|\r?\n|\z)"
-_WELL_QUOTED = rf'\A(?:[^"]++|{_WHOLE_QUOTED_FIELD})*+\z'
-_RECORD = rf'(?:[^"\r\n]++|{_WHOLE_QUOTED_FIELD}|\r(?!\n))++'
-_FIRST_RECORD = rf"\A(?:\r?\n)*+({_RECORD})(?:\r?\n|\z)"
-_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
+# Every escape starts with a quote, and a masked text has no other quotes, so no data can be mistaken for one.
+_COMMA, _LINE_FEED, _QUOTE = '"c', '"n', '"q'
+
+_WHOLE_QUOTED_FIELD = r'(?<![^,\n])(?:"(?>[^"]*)")++(?=,|\r?\n|\z)'
+_WELL_QUOTED = rf'\A(?>[^"]+|{_WHOLE_QUOTED_FIELD})*+\z'
+_FIRST_RECORD = rf'\A(?:\r?\n)*+((?>[^"\r\n]+|{_WHOLE_QUOTED_FIELD}|\r(?!\n))++)(?:\r?\n|\z)'
 
 
 @column_function
@@ -40,26 +43,48 @@ def first_record(text: Column) -> Column:
 
 
 @column_function
-def split_records(text: Column) -> Column:
-    """The records of a well-quoted text."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+def mask(text: Column) -> Column:
+    """A well-quoted text with escapes for all that its quotes protect, and with LF for every line end."""
+
+    def masked(piece: Column, quotes_before: Column) -> Column:
+        protected = _replace(_replace(piece, ",", _COMMA), "\n", _LINE_FEED)
+        return F.when(quotes_before % 2 == 1, protected).otherwise(_replace(piece, "\r\n", "\n"))
+
+    return F.array_join(F.transform(F.split(text, '"'), masked), _QUOTE)
 
 
 @column_function
-def count_fields(record: Column) -> Column:
-    bare = F.regexp_replace(record, _QUOTED, "")
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
+def unmask(masked: Column) -> Column:
+    """A masked record or field as it was written."""
+    return _replace(_replace(_replace(masked, _COMMA, ","), _LINE_FEED, "\n"), _QUOTE, '"')
 
 
 @column_function
-def split_fields(record: Column) -> Column:
+def masked_records(text: Column) -> Column:
+    """The records of a well-quoted text, still masked."""
+    return F.array_remove(F.split(mask(text), "\n"), "")
+
+
+@column_function
+def count_fields(masked_record: Column) -> Column:
+    return F.octet_length(masked_record) - F.octet_length(_replace(masked_record, ",", "")) + 1
+
+
+@column_function
+def field_values(masked_record: Column) -> Column:
     """A record's values. A bare empty field is null, a quoted empty one is ``''``, and nothing is trimmed."""
 
     def value(field: Column) -> Column:
-        unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unquoted).when(F.octet_length(field) > 0, field)
+        enclosed = F.substring(field, len(_QUOTE) + 1, F.length(field) - 2 * len(_QUOTE))
+        return F.when(field.startswith('"'), _replace(unmask(enclosed), '""', '"')).when(field != "", field)
+
+    return F.transform(F.split(masked_record, ","), value)
+
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), value)
+@column_function
+def split_fields(record: Column) -> Column:
+    """The ``field_values`` of one well-quoted record as it was written."""
+    return field_values(mask(record))
 
 
 @column_function
@@ -73,7 +98,11 @@ def join_fields(values: Column) -> Column:
     """The record for an array of texts, quoted only where needed; the inverse of ``split_fields``."""
 
     def field(value: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        quoted = F.concat(F.lit('"'), _replace(value, '"', '""'), F.lit('"'))
         return F.when(value.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(value)
 
     return F.array_join(F.transform(values, field), ",", "")
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

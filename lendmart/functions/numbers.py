@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -32,21 +33,27 @@ def is_number(text: Column) -> Column:
 @column_function
 def to_decimal(text: Column, *, precision: int = 38, scale: int = 10) -> Column:
     """Read a number, rounding half away from zero. Other text, or a number that does not fit, gives null."""
-    digits = F.when(text.rlike(_CASTABLE), text).when(text.rlike(_VANISHING), "0")
+    digits = F.when(_is_plain(text) | text.rlike(_CASTABLE), text).when(text.rlike(_VANISHING), "0")
     return digits.try_cast(f"decimal({precision},{scale})")
 
 
 @column_function
 def to_int(text: Column) -> Column:
     """Read a number as an int, rounding half away from zero: ``2.5`` gives 3 where a plain cast gives null."""
-    return to_decimal(text, precision=10, scale=0).try_cast("int")
+    rounded = to_decimal(text, precision=10, scale=0)
+    return F.when(_is_plain(text, string.digits), text.try_cast("int")).otherwise(rounded.try_cast("int"))
 
 
 @column_function
 def to_double(text: Column) -> Column:
     """Read a finite number as a double; anything else gives null."""
     number = text.try_cast("double")
-    return F.when(is_number(text) & (F.abs(number) < float("inf")), number)
+    return F.when((_is_plain(text) | is_number(text)) & (F.abs(number) < float("inf")), number)
+
+
+def _is_plain(text: Column, characters: str = string.digits + ".-") -> Column:
+    """Whether text has only characters on which a cast is strict. Most has, and this is far cheaper than a pattern."""
+    return F.ltrim(text, F.lit(characters)) == ""
 
 
 @column_function

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,25 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """An array of text values, which may be empty."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"
+
+
+def places_in(names: str, wanted: str) -> str:
+    """Where each element of the array ``wanted`` stands in the array ``names``, counting from 0; -1 if nowhere.
+
+    ``names`` is bound to a variable first. Otherwise Spark would compute its formula anew for every wanted element.
+    """
+    return f"transform(array({names}), bound -> transform({wanted}, name -> int(array_position(bound, name)) - 1))[0]"
+
+
+def fingerprint(columns: Iterable[str], seed: int = 0) -> str:
+    """A 64-bit hash of a row's values. Spark's hash skips nulls, so where those stand is hashed as well."""
+    values = [identifier(column) for column in columns]
+    return f"xxhash64({', '.join([str(seed), *values, *(f'{value} IS NULL' for value in values)])})"
+
+
 def named(**expressions: str) -> list[Column]:
     """One column per keyword: ``named(loans="count(*)")`` is ``count(*) AS loans``."""
     return [F.expr(f"{expression} AS {identifier(name)}") for name, expression in expressions.items()]

@@ -27,14 +27,14 @@ def fold(text: Column) -> Column:
 @column_function
 def ascii_upper(text: Column) -> Column:
     """Upper-case ASCII letters only, so that identifiers with other letters stay distinct."""
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.upper(text)).otherwise(F.translate(text, ascii_lowercase, ascii_uppercase))
 
 
 @column_function
 def safe_name(text: Column) -> Column:
     """Turn a heading into a lower snake case name that needs no quoting: ``2016 Area`` gives ``col_2016_area``."""
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    words = F.array_join(F.regexp_extract_all(lowered, F.lit("[0-9a-z]+"), 0), "_")
+    words = F.lower(F.array_join(F.regexp_extract_all(text, F.lit("[0-9A-Za-z]+"), 0), "_"))
     return F.regexp_replace(F.regexp_replace(words, "^(?=[0-9])", "col_"), "^$", "col")
 
 
@@ -47,7 +47,12 @@ def unique_names(names: Column) -> Column:
         free = F.when(F.array_contains(taken, name), F.get(F.array_except(suffixed, taken), 0)).otherwise(name)
         return F.array_append(taken, free)
 
-    return F.aggregate(names, F.expr("CAST(array() AS array<string>)"), claim)
+    def settle(wanted: Column) -> Column:
+        claimed = F.aggregate(wanted, F.expr("CAST(array() AS array<string>)"), claim)
+        return F.when(F.size(F.array_distinct(wanted)) < F.size(wanted), claimed).otherwise(wanted)
+
+    # Passed through a one-element array, so that the formula for ``names`` is computed once and not at each use.
+    return F.transform(F.array(names), settle)[0]
 
 
 @column_function

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendmart.datasets import BUSINESS_TURNOVER, DATASETS, LABOUR_FORCE, Dataset
 from lendmart.operators import fx, marts, observations, profiling, quality, sampling
-from lendmart.operators.frames import side_by_side, stack, with_audit
+from lendmart.operators.frames import stack, with_audit
 from lendmart.operators.loans import split_by_validity, with_lineage
 from lendmart.schemas import LOAN_COLUMNS
 from lendmart.sources.warehouse import Warehouse
@@ -81,20 +81,20 @@ def build_dimensions(warehouse: Warehouse) -> DataFrame:
 
 def reconcile(warehouse: Warehouse, raw: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Count each dataset in the raw, staged and published tables, and report whether the counts agree."""
-    reports = {
-        dataset.name: quality.reconcile_layers(df, warehouse.read(dataset.staged_table), warehouse.read(dataset.dim_table))
-        for dataset, df in raw.items()
-    }
+    reports = {}
+    for dataset, records in raw.items():
+        staged, dim = warehouse.read(dataset.staged_table), warehouse.read(dataset.dim_table)
+        reports[dataset.name] = quality.reconcile_layers(records, staged, dim)
     return warehouse.publish("rpt_reconciliation", stack(reports, "dataset"))
 
 
 def quarantine_loans(warehouse: Warehouse, loans: DataFrame) -> DataFrame:
     """Store the valid and the faulty loans apart and return the faulty ones. Fails unless they add up to the input."""
-    valid, quarantined = warehouse.publish_all(dict(zip((VALID_LOANS, QUARANTINED_LOANS), split_by_validity(loans)))).values()
-    tables = {"input_rows": loans, "valid_rows": valid, "quarantined_rows": quarantined}
-    counts = side_by_side(*(df.agg(F.count("*").alias(name)) for name, df in tables.items()))
-    quality.require(counts, "input_rows = valid_rows + quarantined_rows")
-    return quarantined
+    valid, faulty = split_by_validity(loans)
+    stored = warehouse.publish_all({VALID_LOANS: valid, QUARANTINED_LOANS: faulty})
+    counts = profiling.row_counts(loans=loans, valid=stored[VALID_LOANS], quarantined=stored[QUARANTINED_LOANS])
+    quality.require(counts, "loans = valid + quarantined")
+    return stored[QUARANTINED_LOANS]
 
 
 def store_loan_fact(warehouse: Warehouse, loans: DataFrame, daily_rates: DataFrame) -> DataFrame:
@@ -122,9 +122,10 @@ def store_mart(warehouse: Warehouse, table: str, mart: DataFrame) -> DataFrame:
 
 def build_marts(warehouse: Warehouse) -> DataFrame:
     """Publish the three marts from the stored fact and observation tables, and return the executive mart."""
+    turnover, labour = warehouse.read(BUSINESS_TURNOVER.dim_table), warehouse.read(LABOUR_FORCE.dim_table)
     sides = {
         PORTFOLIO_MART: marts.portfolio_from_fact(warehouse.read(LOAN_FACT)),
-        MACRO_MART: marts.macro_mart(warehouse.read(BUSINESS_TURNOVER.dim_table), warehouse.read(LABOUR_FORCE.dim_table)),
+        MACRO_MART: marts.macro_mart(turnover, labour),
     }
     stored = warehouse.publish_all({table: with_audit(mart, "mart_loaded_at") for table, mart in sides.items()})
     portfolio, macro = stored[PORTFOLIO_MART], stored[MACRO_MART]

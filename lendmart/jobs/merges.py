@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.jobs.layers import FACT_PARTITION, LOAN_FACT, PORTFOLIO_MART, fact_partition, store_mart
-from lendmart.operators import fx, loans, marts, quotes, revisions
+from lendmart.operators import fx, loans, marts, profiling, quality, quotes, revisions
 from lendmart.operators.frames import distinct_values, join_null_safe, with_audit, without_audit
 from lendmart.schemas import LOAN_COLUMNS
 from lendmart.sources.storage import checkpoint
@@ -32,7 +32,12 @@ def merge_loans(warehouse: Warehouse, updates: DataFrame, daily_rates: DataFrame
     converted = with_audit(fx.convert_loans(changes, fx.monthly_rates(daily_rates)), "fx_enriched_at")
     converted = converted.withColumn(FACT_PARTITION, fact_partition("issue_month"))
     touched = fact.where(F.col(FACT_PARTITION).isin(years))
-    return warehouse.rewrite(LOAN_FACT, loans.replace_loans(touched, converted), years)
+
+    def loses_no_loan(rewritten: DataFrame) -> None:
+        counts = profiling.row_counts(stored=touched, added=changes.where("previous_year IS NULL"), rewritten=rewritten)
+        quality.require(counts, "stored + added = rewritten")
+
+    return warehouse.rewrite(LOAN_FACT, loans.replace_loans(touched, converted), years, check=loses_no_loan)
 
 
 def backfill_rates(warehouse: Warehouse, late_monthly_rates: DataFrame) -> DataFrame:
@@ -46,7 +51,12 @@ def backfill_rates(warehouse: Warehouse, late_monthly_rates: DataFrame) -> DataF
     fact = warehouse.read(LOAN_FACT)
     years = distinct_values(of_late_months(fact).where(F.col("fx_match_status") == fx.RATE_MISSING), FACT_PARTITION)
     if years:
-        fact = warehouse.rewrite(LOAN_FACT, loans.backfill(fact.where(F.col(FACT_PARTITION).isin(years)), rates), years)
+        touched = fact.where(F.col(FACT_PARTITION).isin(years))
+
+        def keeps_every_loan(rewritten: DataFrame) -> None:
+            quality.require(profiling.row_counts(stored=touched, rewritten=rewritten), "stored = rewritten")
+
+        fact = warehouse.rewrite(LOAN_FACT, loans.backfill(touched, rates), years, check=keeps_every_loan)
     return of_late_months(fact)
 
 
@@ -60,7 +70,8 @@ def refresh_portfolio(warehouse: Warehouse, book: DataFrame, updates: DataFrame,
     replaced = book.join(latest, "loan_key", "left_semi")
     is_touched = _is_in("issue_month", distinct_values(replaced.unionByName(latest), "issue_month"))
 
-    recomputed = marts.portfolio_mart(loans.replace_loans(book.where(is_touched), latest), fx.monthly_rates(daily_rates))
+    merged = loans.replace_loans(book.where(is_touched), latest)
+    recomputed = marts.portfolio_mart(merged, fx.monthly_rates(daily_rates))
     kept = before.where(~F.coalesce(is_touched, F.lit(False)))
     after = kept.withColumn("refreshed", F.lit(False)).unionByName(recomputed.withColumn("refreshed", F.lit(True)))
     previous = before.selectExpr(

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 
 from pyspark.sql import DataFrame
 
+from lendmart.concurrency import run_concurrently
 from lendmart.datasets import DATASETS
 from lendmart.jobs import layers, loading
 from lendmart.operators import quality
 from lendmart.sources import storage
 from lendmart.sources.warehouse import Warehouse
 
-LAYERS = ("raw", "staging", "dimensions", "loan_fact", "marts")
-
 log = logging.getLogger(__name__)
 
 
@@ -32,7 +32,7 @@ def rebuild(
     """
     spark, progress = warehouse.spark, f"{warehouse.root}/_rebuild.json"
     finished = json.loads(storage.read_marker(spark, progress) or "[]")
-    if not resume or tuple(finished) == LAYERS:
+    if not resume or "marts" in finished:
         finished = []
         storage.write_marker(spark, progress, "[]")
 
@@ -50,9 +50,17 @@ def rebuild(
         "loan_fact": lambda: layers.build_loan_fact(warehouse, loans, daily_rates),
         "marts": lambda: layers.build_marts(warehouse),
     }
-    for layer in LAYERS[len(finished) :]:
-        log.info("Building the %s layer at %s", layer, warehouse.root)
-        builds[layer]()
-        finished.append(layer)
-        storage.write_marker(spark, progress, json.dumps(finished))
+    recording = threading.Lock()
+
+    def build(*in_order: str) -> None:
+        for layer in [layer for layer in in_order if layer not in finished]:
+            log.info("Building the %s layer at %s", layer, warehouse.root)
+            builds[layer]()
+            with recording:
+                finished.append(layer)
+                storage.write_marker(spark, progress, json.dumps(finished))
+
+    # The statistics and the loans meet only in the marts.
+    run_concurrently(spark, lambda: build("raw", "staging", "dimensions"), lambda: build("loan_fact"))
+    build("marts")
     return layers.inventory(warehouse)

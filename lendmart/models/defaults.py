@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.sql import literal, named
+from lendmart.functions.sql import named
 from lendmart.operators.credit import COMPLETE_APPLICATION, RESOLVED, VALID_RATIO, VALID_SCORE
+from lendmart.sources.storage import checkpoint
 
 INTERCEPT = "intercept"
 
@@ -27,10 +29,9 @@ SCORECARD_INPUTS = {
 }
 # Just enough to settle inputs that never vary in training.
 SCORECARD_PENALTY = 1e-5
-# A purpose's bad rate is shrunk as if it had this many more loans at the book's rate. The most common purposes get
-# such a rate; any others are scored at the book's.
+# A purpose's bad rate is shrunk as if it had this many more loans at the book's rate.
 PURPOSE_PRIOR_LOANS = 100
-RATED_PURPOSES = 500
+MAX_BROADCAST_PURPOSES = 1_000_000
 
 MACRO_TERMS = {
     "fico_score": "fico_score",
@@ -60,33 +61,27 @@ def fit_logistic(loans: DataFrame, terms: Mapping[str, str], penalty: float = 0.
 def score_later_loans(loans: DataFrame, first_scored: date) -> DataFrame:
     """Learn from resolved loans issued before ``first_scored`` and give every later loan a ``default_probability``."""
     training = loans.where(F.col("issue_month") < first_scored).where(RESOLVED)
-    book_rate, purpose_risk = _purpose_risk(training)
-    terms = {"purpose": purpose_risk}
+    book_rate, purpose_risks = _purpose_risks(training)
+    terms = {"purpose": "coalesce(purpose_risk, 0)"}
     for name, value in SCORECARD_INPUTS.items():
         terms |= {name: f"coalesce({value}, 0)", f"{name}_unknown": f"int({value} IS NULL)"}
-    coefficients, _ = fit_logistic(training, terms, SCORECARD_PENALTY)
+    coefficients, _ = fit_logistic(training.join(purpose_risks, "loan_purpose_key", "left"), terms, SCORECARD_PENALTY)
 
     probability = F.lit(book_rate).cast("double")
     if coefficients:
         log_odds = " + ".join(f"{weight!r}D * {terms.get(name, '1')}" for name, weight in coefficients.items())
         probability = F.expr(f"1 / (1 + exp(-({log_odds})))")
-    later = loans.where(F.col("issue_month") >= first_scored)
+    later = loans.where(F.col("issue_month") >= first_scored).join(purpose_risks, "loan_purpose_key", "left")
     return later.select("loan_key", "issue_month", "default_flag", probability.alias("default_probability"))
 
 
-def _purpose_risk(training: DataFrame) -> tuple[float | None, str]:
-    """The book's bad rate, and SQL for how far a loan's purpose lies above it, in units of ten percentage points."""
-    counts = training.groupBy("loan_purpose_key").agg(*named(loans="count(*)", bad="sum(default_flag)"))
-    purposes = counts.orderBy(F.desc("loans"), "loan_purpose_key").limit(RATED_PURPOSES).collect()
-    if not purposes:
-        return None, "0"
-    book_rate = sum(purpose.bad for purpose in purposes) / sum(purpose.loans for purpose in purposes)
-    excess = ", ".join(
-        f"{key}L, {10 * (bad - loans * book_rate) / (loans + PURPOSE_PRIOR_LOANS)!r}D"
-        for key, loans, bad in purposes
-        if key is not None
-    )
-    return book_rate, f"coalesce(try_element_at(map({excess}), loan_purpose_key), 0)" if excess else "0"
+def _purpose_risks(training: DataFrame) -> tuple[float | None, DataFrame]:
+    """The book's bad rate, and each purpose's ``purpose_risk``: its excess over that, in tens of percentage points."""
+    counts = checkpoint(training.groupBy("loan_purpose_key").agg(*named(loans="count(*)", bad="sum(default_flag)")))
+    purposes, book_rate = counts.selectExpr("count(*)", "sum(bad) / sum(loans)").first()
+    excess = 10 * (F.col("bad") - F.col("loans") * book_rate) / (F.col("loans") + PURPOSE_PRIOR_LOANS)
+    risks = counts.select("loan_purpose_key", excess.alias("purpose_risk"))
+    return book_rate, F.broadcast(risks) if purposes <= MAX_BROADCAST_PURPOSES else risks
 
 
 def unemployment_effect(loans: DataFrame, labour_indicators: DataFrame) -> DataFrame:
@@ -96,8 +91,6 @@ def unemployment_effect(loans: DataFrame, labour_indicators: DataFrame) -> DataF
         one_per_month, F.expr("issue_month = period_month")
     )
     coefficients, loan_count = fit_logistic(usable, MACRO_TERMS)
-    rows = ", ".join(
-        f"({literal(term)}, {f'double({literal(repr(coefficients[term]))})' if coefficients else 'double(NULL)'})"
-        for term in (INTERCEPT, *MACRO_TERMS)
-    )
-    return loans.sparkSession.sql(f"SELECT *, {loan_count}L AS loan_count FROM VALUES {rows} AS fit(term, coefficient)")
+    terms = [INTERCEPT, *MACRO_TERMS]
+    fit = pa.table({"term": terms, "coefficient": pa.array(map(coefficients.get, terms), pa.float64())})
+    return loans.sparkSession.createDataFrame(fit).withColumn("loan_count", F.lit(loan_count).cast("bigint"))

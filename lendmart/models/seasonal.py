@@ -1,99 +1,72 @@
 """Classical seasonal decomposition of monthly series, and the adjustment and forecasts that follow from it.
 
-All series are fitted at once by window functions over one value per series and month.
+Spark reduces the observations to one value per series and month, and packs each series into one row of ``points``,
+which the calendar bounds. The tasks then fit their series with numpy, an Arrow batch at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart import datasets
 from lendmart.datasets import Dataset
 from lendmart.functions.dates import month_from_index
 from lendmart.functions.sql import named
+from lendmart.operators.frames import group_by_text
 from lendmart.operators.observations import series_key
-from lendmart.operators.series import BY_MONTH, SERIES, with_month
+from lendmart.operators.series import SERIES, series_columns, with_month
+from lendmart.shipping import ship_with_tasks
 
 MIN_VALUES = 24
 # A value this many typical monthly steps from all four of its neighbours is a slip, and is left out of the fit.
 SLIP_STEPS = 15
-
-_WHOLE_SERIES = "OVER (PARTITION BY dataset, series_key)"
-_SAME_CALENDAR_MONTH = "OVER (PARTITION BY dataset, series_key, month % 12)"
-
-
-def decompose(values: DataFrame) -> DataFrame:
-    """Add to rows with a ``level``: ``steady`` (null for a slip), ``swing`` (trend removed) and ``seasonal``.
-
-    The trend is the centred 2x12 moving average. ``seasonal`` is the median swing of the row's calendar month, centred
-    so that a year's effects add up to nothing. Rows with a null level get an effect but do not influence any.
-    """
-
-    def around(function: str, reach: int) -> str:
-        return f"{function}(steady) OVER ({BY_MONTH} RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
-
-    def step(offset: int) -> str:
-        return f"abs(level - lag(level, {offset}) OVER ({BY_MONTH}))"
-
-    trend = f"({around('sum', 6)} + {around('sum', 5)}) / ({around('count', 6)} + {around('count', 5)})"
-    is_slip = f"least_step > {SLIP_STEPS} * nullif(percentile(step, 0.5) {_WHOLE_SERIES}, 0)"
-    one_per_calendar_month = f"if(effect IS NULL, NULL, 1 / count(*) {_SAME_CALENDAR_MONTH})"
-    return (
-        values.selectExpr("*", f"{step(1)} AS step", f"least({', '.join(map(step, (-2, -1, 1, 2)))}) AS least_step")
-        .selectExpr("*", f"if({is_slip}, NULL, level) AS steady")
-        .selectExpr("*", f"if({around('count', 6)} >= 11, steady - {trend}, NULL) AS swing")
-        .selectExpr("*", f"percentile(swing, 0.5) {_SAME_CALENDAR_MONTH} AS effect")
-        .selectExpr("*", f"{one_per_calendar_month} AS share")
-        .selectExpr(
-            *values.columns,
-            "steady",
-            "swing",
-            f"effect - sum(effect * share) {_WHOLE_SERIES} / sum(share) {_WHOLE_SERIES} AS seasonal",
-        )
-    )
-
-
-def unadjusted_values(observations: DataFrame, dataset: Dataset) -> DataFrame:
-    """One value per month of each 'Original' series of which no seasonally adjusted version is published."""
-    family = [code for code in dataset.series_codes if code != "adjustment_type_code"]
-    numbers = with_month(observations).where("obs_value IS NOT NULL")
-    months = numbers.groupBy(*(F.expr(f"coalesce({code}, '') AS {code}") for code in dataset.series_codes), "month").agg(
-        *named(
-            obs_value="max(obs_value)",
-            original=f"bool_or(adjustment_type_label <=> '{datasets.UNADJUSTED}')",
-            adjusted=f"bool_or(adjustment_type_label <=> '{datasets.SEASONALLY_ADJUSTED}')",
-        )
+# The trend is the centred 2x12 moving average, wherever it has at least this many of its thirteen months.
+TREND_WEIGHTS = (1, *[2] * 11, 1)
+MIN_TREND_MONTHS = 11
+
+_POINTS = "sort_array(collect_list(struct(month, double(obs_value) AS level, obs_value)))"
+
+
+def unadjusted_series(observations: DataFrame, dataset: Dataset) -> DataFrame:
+    """The ``points`` of each 'Original' series of which no seasonally adjusted version is published."""
+    family = series_key(code for code in dataset.series_codes if code != "adjustment_type_code").alias("family")
+    # Of an adjusted series it only matters that it exists, so all its months are folded into one null month.
+    month = F.expr(f"if(adjustment_type_label = '{datasets.SEASONALLY_ADJUSTED}', NULL, month) AS month")
+    is_original = f"bool_or(adjustment_type_label = '{datasets.UNADJUSTED}')"
+    months = with_month(observations).groupBy(*series_columns(dataset), family, month)
+    values = months.agg(*named(obs_value="max(obs_value)", original=is_original)).where("obs_value IS NOT NULL")
+    series = group_by_text(values, *SERIES, "family").agg(
+        *named(points=_POINTS, original="bool_or(original)", adjusted="bool_or(month IS NULL)")
     )
-    is_original = f"bool_or(original) OVER (PARTITION BY {', '.join(family)}, adjustment_type_code)"
-    has_adjusted_twin = f"bool_or(adjusted) OVER (PARTITION BY {', '.join(family)})"
-    wanted = months.withColumn("wanted", F.expr(f"{is_original} AND NOT {has_adjusted_twin}")).where("wanted")
-    return wanted.select(F.lit(dataset.name).alias("dataset"), series_key(dataset), "month", "obs_value")
+    twinned = series.withColumn("adjusted", F.expr("bool_or(adjusted) OVER (PARTITION BY family)"))
+    return twinned.where("original AND NOT adjusted").select(*SERIES, "points")
 
 
-def adjust(values: DataFrame) -> DataFrame:
-    """Each value with its seasonal pattern removed.
+def adjust(series: DataFrame) -> DataFrame:
+    """One row per point of each series, with its seasonal pattern removed.
 
     An all-positive series is divided by its ``seasonal_factor`` (``multiplicative``), and from any other the factor
     is subtracted (``additive``). Where the history is ``too_short`` to show the pattern, nothing is made up.
     """
-    method = f"""
-        CASE WHEN count(*) {_WHOLE_SERIES} < {MIN_VALUES} THEN NULL
-             WHEN min(obs_value) {_WHOLE_SERIES} > 0 THEN 'multiplicative'
-             ELSE 'additive' END AS method"""
-    levels = values.selectExpr("*", method).selectExpr(
-        "*", "CASE method WHEN 'multiplicative' THEN ln(obs_value) WHEN 'additive' THEN double(obs_value) END AS level"
-    )
-    return decompose(levels).select(
+    scaled = series.withColumn("additive", F.expr("array_min(points.level) <= 0"))
+    levels = F.expr("if(additive, points.level, transform(points.level, level -> ln(level)))")
+    fitted = scaled.withColumn("pattern", _per_series(_pattern)("points.month", levels))
+    points = fitted.selectExpr(*SERIES, "additive", "pattern", "inline(points)")
+    return points.withColumn("effect", F.expr("nanvl(pattern[month % 12], NULL)")).select(
         *SERIES,
         month_from_index("month").alias("period_month"),
         "obs_value",
         *named(
-            method="if(seasonal IS NULL, 'too_short', method)",
-            seasonal_factor="if(method = 'additive', seasonal, exp(seasonal))",
-            adjusted_value="if(method = 'additive', level - seasonal, exp(level - seasonal))",
+            method="CASE WHEN effect IS NULL THEN 'too_short' WHEN additive THEN 'additive' ELSE 'multiplicative' END",
+            seasonal_factor="if(additive, effect, exp(effect))",
+            adjusted_value="if(additive, level - effect, level / exp(effect))",
         ),
     )
 
@@ -105,34 +78,91 @@ def forecast(values: DataFrame, last_known: date, horizon: int = 12) -> DataFram
     as far as it repeats from year to year, so series that are already adjusted get next to none.
     """
     origin = last_known.year * 12 + last_known.month - 1
-    known = values.where(f"month <= {origin + horizon}").selectExpr(
-        "*", f"if(month <= {origin}, double(obs_value), NULL) AS level"
-    )
-    a_year_ago = f"OVER ({BY_MONTH} RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING)"
-    paired = decompose(known).selectExpr(
-        "*", f"steady - max(steady) {a_year_ago} AS year_change", f"max(swing) {a_year_ago} AS previous_swing"
-    )
-    paired_swings = "FILTER (WHERE swing + previous_swing IS NOT NULL)"
-    repetition = f"try_divide(2 * sum(swing * previous_swing), sum(pow(swing, 2) + pow(previous_swing, 2)) {paired_swings})"
-    models = paired.groupBy(*SERIES).agg(
+    series = group_by_text(values.where(f"month <= {origin + horizon}"), *SERIES).agg(*named(points=_POINTS))
+    split = series.select(
+        *SERIES,
         *named(
-            known_values="count(level)",
-            last="max(struct(steady IS NOT NULL, month, level, seasonal)) FILTER (WHERE level IS NOT NULL)",
-            drift="coalesce(percentile(year_change, 0.5) / 12, 0)",
-            trust=f"greatest({repetition}, 0)",
-            pattern="map_from_entries(collect_set(struct(month % 12, seasonal)))",
-            actuals=f"map_from_entries(collect_list(struct(month, obs_value)) FILTER (WHERE month > {origin}))",
-        )
-    )
-    ahead = models.where(f"known_values >= {MIN_VALUES}").selectExpr(
-        "*", f"explode(sequence({origin + 1}, {origin + horizon})) AS month"
+            history=f"filter(points, point -> point.month <= {origin})",
+            later=f"filter(points, point -> point.month > {origin})",
+        ),
     )
-    season = "coalesce(try_element_at(pattern, month % 12) - last.seasonal, 0)"
-    return ahead.select(
+    project = _per_series(partial(_project, ahead=np.arange(origin + 1, origin + horizon + 1)))
+    forecasts = F.posexplode(project("history.month", "history.level")).alias("step", "forecast")
+    steps = split.where(f"size(history) >= {MIN_VALUES}").select(*SERIES, "later", forecasts)
+    return steps.withColumn("month", F.col("step") + origin + 1).select(
         *SERIES,
         month_from_index("month").alias("period_month"),
-        *named(
-            actual="try_element_at(actuals, month)",
-            forecast=f"last.level + drift * (month - last.month) + trust * {season}",
-        ),
+        *named(actual="try_element_at(map_from_arrays(later.month, later.obs_value), month)"),
+        "forecast",
     )
+
+
+def _per_series(fit: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Callable[..., Column]:
+    """A Spark function that applies ``fit`` to the ascending months and the levels of each series."""
+
+    def fit_batch(months: pa.Array, levels: pa.Array) -> pa.Array:
+        fits = [fit(own.values.to_numpy(), values.values.to_numpy()) for own, values in zip(months, levels)]
+        return pa.array(fits, pa.list_(pa.float64()))
+
+    ship_with_tasks(__name__)
+    return F.arrow_udf(fit_batch, "array<double>")
+
+
+def _pattern(months: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The twelve seasonal effects from January on; NaN where there is too little history."""
+    if len(months) < MIN_VALUES:
+        return np.full(12, np.nan)
+    return _effects(_swings(_on_calendar(*_without_slips(months, levels))))
+
+
+def _project(months: np.ndarray, levels: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    months, levels = _without_slips(months, levels)
+    calendar = _on_calendar(months, levels)
+    swings = _swings(calendar)
+    effects = _effects(swings)
+    drift = np.nan_to_num(_median(calendar[12:] - calendar[:-12])) / 12
+    season = np.nan_to_num(effects[ahead % 12] - effects[months[-1] % 12])
+    return levels[-1] + drift * (ahead - months[-1]) + _repetition(swings) * season
+
+
+def _without_slips(months: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    typical_step = _median(np.abs(np.diff(levels)))
+    neighbours = np.lib.stride_tricks.sliding_window_view(np.r_[np.inf, np.inf, levels, np.inf, np.inf], 5)
+    least_step = np.abs(neighbours[:, [0, 1, 3, 4]] - levels[:, None]).min(axis=1)
+    is_sound = (least_step <= SLIP_STEPS * typical_step) | (typical_step == 0)
+    return months[is_sound], levels[is_sound]
+
+
+def _on_calendar(months: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The levels laid out over whole years, with NaN for a month that has none."""
+    first_year, last_year = months[0] // 12, months[-1] // 12
+    calendar = np.full(12 * (last_year - first_year + 1), np.nan)
+    calendar[months - 12 * first_year] = levels
+    return calendar
+
+
+def _swings(calendar: np.ndarray) -> np.ndarray:
+    """Each month's distance from the trend."""
+    known = ~np.isnan(calendar)
+    has_trend = np.convolve(known, np.ones(len(TREND_WEIGHTS)), "same") >= MIN_TREND_MONTHS
+    weights = np.where(has_trend, np.convolve(known, TREND_WEIGHTS, "same"), np.nan)
+    return calendar - np.convolve(np.where(known, calendar, 0), TREND_WEIGHTS, "same") / weights
+
+
+def _effects(swings: np.ndarray) -> np.ndarray:
+    """The median swing of each calendar month, centred so that a year's effects add up to nothing."""
+    effects = np.array([_median(same_month) for same_month in swings.reshape(-1, 12).T])
+    return effects if np.isnan(effects).all() else effects - np.nanmean(effects)
+
+
+def _repetition(swings: np.ndarray) -> float:
+    """From 0 to 1, how closely the swings repeat those of a year before."""
+    now, before = swings[12:], swings[:-12]
+    energy = np.nansum(now**2 + before**2)
+    return max(2 * np.nansum(now * before) / energy, 0) if energy else 0
+
+
+def _median(values: np.ndarray) -> float:
+    """The median of the known values, or NaN. On arrays this short, ``np.nanmedian`` takes ten times as long."""
+    known = np.sort(values[~np.isnan(values)])
+    return (known[(len(known) - 1) // 2] + known[len(known) // 2]) / 2 if len(known) else np.nan

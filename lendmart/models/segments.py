@@ -26,7 +26,7 @@ def segment_loans(loans: DataFrame, segments: int = 6, seed: int = DEFAULT_SEED)
     """One row per loan with its ``segment``, null for a loan with a missing or absurd coordinate."""
     points = _standardize(loans.select("loan_key", *named(usable=COMPLETE_APPLICATION, **COORDINATES)))
     usable = points.where("usable")
-    sample = np.array(sample_rows(usable, "loan_key", SEED_LOANS, seed).select(*COORDINATES).collect())
+    sample = np.array(sorted(sample_rows(usable, "loan_key", SEED_LOANS, seed).select(*COORDINATES).collect()))
     if not sample.size:
         return loans.selectExpr("loan_key", "int(NULL) AS segment")
     centres = _refine(usable, _starting_centres(sample, segments, np.random.default_rng(seed)))
@@ -37,7 +37,9 @@ def _standardize(points: DataFrame) -> DataFrame:
     # Rounded, like the centres, so that the order in which partial sums arrive cannot change a segment.
     moments = {name: f"array(round(avg({name}), 9), round(stddev_pop({name}), 9))" for name in COORDINATES}
     scales = points.where("usable").agg(*named(**moments)).first().asDict()
-    scaled = {name: f"({name} - {mean!r}D) / {spread!r}D" if spread else "0D" for name, (mean, spread) in scales.items()}
+    scaled = {
+        name: f"({name} - {mean!r}D) / {spread!r}D" if spread else "0D" for name, (mean, spread) in scales.items()
+    }
     return points.select("loan_key", "usable", *named(**scaled))
 
 
@@ -50,7 +52,9 @@ def _assign(points: DataFrame, centres: np.ndarray, column: str) -> DataFrame:
     least = f"least({', '.join(distances)}, double('inf'))"
     nearest = " ".join(f"WHEN {distance} THEN {number}" for number, distance in enumerate(distances))
     measured = points.select("*", *named(**distances))
-    return measured.selectExpr(*points.columns, f"CASE {least} {nearest} END AS {column}", f"{least} AS {column}_distance")
+    return measured.selectExpr(
+        *points.columns, f"CASE {least} {nearest} END AS {column}", f"{least} AS {column}_distance"
+    )
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:

@@ -79,7 +79,7 @@ def _business_weights(structure_dim: DataFrame) -> DataFrame:
 
 
 def macro_correlations(performance: DataFrame, macro: DataFrame, max_lag: int = 12, min_months: int = 3) -> DataFrame:
-    """The correlation of each monthly lending metric with each national indicator of up to ``max_lag`` months before."""
+    """Each monthly lending metric's correlation with each national indicator of up to ``max_lag`` months before."""
 
     def by_name(columns: Iterable[str]) -> str:
         return "explode(map(" + ", ".join(f"{literal(column)}, double({column})" for column in columns) + "))"

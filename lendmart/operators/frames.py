@@ -6,10 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lendmart.functions.sql import identifier, literal, named
+from lendmart.functions.sql import identifier, literal, named, text_array
 
 AUDIT_COLUMNS = ("staged_at", "dwh_loaded_at", "fx_enriched_at", "mart_loaded_at")
 
@@ -36,8 +36,7 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def column_list(df: DataFrame) -> DataFrame:
     """One row per ``column_name``. Added to per-column findings, it keeps every column of an empty table in view."""
-    names = ", ".join(map(literal, df.columns))
-    return df.sparkSession.sql(f"SELECT explode(array({names})) AS column_name")
+    return df.sparkSession.sql(f"SELECT explode({text_array(df.columns)}) AS column_name")
 
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
@@ -53,6 +52,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def group_by_text(df: DataFrame, *keys: str) -> GroupedData:
+    """``groupBy`` for long text keys and aggregates that make Spark sort, such as the greatest of some structs.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows only on a tie. Texts that start alike
+    always tie, so their hash is put in front, as the column ``_key_hash``.
+    """
+    return df.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
+
+
 def distinct_values(df: DataFrame, column: Column | str) -> list:
     """Fetch the values of a column whose domain is known to be small, such as years or partition numbers."""
     return [row[0] for row in df.select(column).distinct().collect()]

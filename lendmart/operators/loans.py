@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.sql import named
+from lendmart.functions.sql import fingerprint, named
 from lendmart.functions.text import ascii_upper
 from lendmart.operators.fx import CONVERSION_COLUMNS, RATE_FOUND, RATE_MISSING, convert_loans
 from lendmart.schemas import LOAN_COLUMNS
@@ -40,10 +40,10 @@ def split_by_validity(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
 def repeated_ids(loans: DataFrame) -> DataFrame:
     """One row per lender's number, ignoring case and padding, that several loans hold, and what the extras add.
 
-    The copies are ``conflicting`` if the least of their details differs from the greatest. That needs no list of
-    the copies, so one number may be repeated any number of times.
+    The copies are ``conflicting`` if the fingerprints of their details are not all the same. That needs no list of the
+    copies, so one number may be repeated any number of times, and the details themselves are not shuffled.
     """
-    details = f"struct({', '.join(column for column in _DETAILS if column != 'loan_id')})"
+    details = fingerprint(column for column in _DETAILS if column != "loan_id")
     numbered = loans.where("trim(loan_id) <> ''").withColumn("normalized_id", ascii_upper(F.trim("loan_id")))
     groups = numbered.groupBy("normalized_id").agg(
         *named(

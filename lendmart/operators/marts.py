@@ -86,8 +86,8 @@ def portfolio_from_fact(fact: DataFrame) -> DataFrame:
 
 def measure_columns(measures: Mapping[str, str], aggregate: Callable[[Column], Column]) -> list[Column]:
     """One aggregate of ``obs_value`` per measure label. Unlike ``pivot`` this needs a single shuffle."""
-    values = {name: F.expr(f"if(measure_label = {literal(label)}, obs_value, NULL)") for name, label in measures.items()}
-    return [aggregate(value).alias(name) for name, value in values.items()]
+    values = {name: f"if(measure_label = {literal(label)}, obs_value, NULL)" for name, label in measures.items()}
+    return [aggregate(F.expr(value)).alias(name) for name, value in values.items()]
 
 
 def pivot_measures(dim: DataFrame, measures: Mapping[str, str], aggregate: Callable[[Column], Column]) -> DataFrame:

@@ -61,10 +61,10 @@ def slice_series(observations: DataFrame, labels: Mapping[str, str]) -> DataFram
     return observations.where(matches(labels))
 
 
-def series_key(dataset: Dataset) -> Column:
-    """One text for a series: its codes joined with ``|``, null written as nothing."""
-    codes = ", ".join(f"coalesce({code}, '')" for code in dataset.series_codes)
-    return F.expr(f"concat_ws('|', {codes}) AS series_key")
+def series_key(codes: Iterable[str]) -> Column:
+    """One text for a series: its code columns joined with ``|``, null written as nothing."""
+    parts = ", ".join(f"coalesce({code}, '')" for code in codes)
+    return F.expr(f"concat_ws('|', {parts}) AS series_key")
 
 
 def _pair_columns(pairs: Iterable[Pair]) -> list[str]:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.functions.sql import identifier, literal, named
-from lendmart.operators.frames import column_list, union_all, without_audit
+from lendmart.functions.sql import fingerprint, identifier, literal, named, text_array
+from lendmart.operators.frames import column_list, side_by_side, union_all, without_audit
 from lendmart.operators.sampling import top_per_group
 
 
@@ -18,6 +18,11 @@ def summarize(df: DataFrame) -> DataFrame:
     return df.agg(*named(column_names=names, column_count=str(len(df.columns)), row_count="count(*)"))
 
 
+def row_counts(**tables: DataFrame) -> DataFrame:
+    """One row with each table's size under its keyword."""
+    return side_by_side(*(df.agg(F.count("*").alias(name)) for name, df in tables.items()))
+
+
 def coverage_measures(column: str) -> list[Column]:
     """Aggregates for a table's size and the range of a date, or of period text by code point."""
     period = identifier(column)
@@ -58,8 +63,7 @@ def column_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     values = ", ".join(f"string({identifier(column)})" for column in columns)
     counts = df.selectExpr(f"posexplode(array({values})) AS (place, value)").groupBy("place", "value").count()
-    names = ", ".join(map(literal, columns))
-    return counts.selectExpr(f"array({names})[place] AS column_name", "value", "count AS row_count")
+    return counts.selectExpr(f"{text_array(columns)}[place] AS column_name", "value", "count AS row_count")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -76,10 +80,15 @@ def top_values(df: DataFrame, columns: Sequence[str], size: int = 10) -> DataFra
     return top_per_group(column_values(df, columns), ["column_name"], order, size)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each different row with its number of ``copies``. Audit stamps are ignored and null equals null."""
-    payload = without_audit(df)
-    return payload.groupBy(*map(identifier, payload.columns)).agg(*named(copies="count(*)"))
+def distinct_rows(df: DataFrame, *keep: Column | str) -> DataFrame:
+    """The number of ``copies`` of each different row, beside what to ``keep`` of it. Audit stamps are ignored.
+
+    Rows are told apart by a 128-bit fingerprint, so 16 bytes of each are shuffled and not its whole width. The chance
+    that any two of a trillion different rows share one is about 1 in 10^15.
+    """
+    payload = without_audit(df).columns
+    halves = named(_high=fingerprint(payload, seed=1), _low=fingerprint(payload, seed=2))
+    return df.groupBy(*halves, *keep).agg(*named(copies="count(*)")).drop("_high", "_low")
 
 
 def duplicate_counts(df: DataFrame) -> DataFrame:

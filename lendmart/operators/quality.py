@@ -95,13 +95,14 @@ def irregular_periods(staged: DataFrame) -> DataFrame:
 
 def staging_report(staged: DataFrame) -> DataFrame:
     """One row on a staged table: size, period range, missing values, failed coercions and surplus copies."""
-    return profiling.distinct_rows(staged).agg(
+    flags = named(is_null="obs_value IS NULL", failed=COERCION_FAILED)
+    return profiling.distinct_rows(staged, "time_period", *flags).agg(
         *named(
             row_count="coalesce(sum(copies), 0)",
             min_period="min(time_period)",
             max_period="max(time_period)",
-            null_values="coalesce(sum(copies) FILTER (WHERE obs_value IS NULL), 0)",
-            coercion_failures=f"coalesce(sum(copies) FILTER (WHERE {COERCION_FAILED}), 0)",
+            null_values="coalesce(sum(copies) FILTER (WHERE is_null), 0)",
+            coercion_failures="coalesce(sum(copies) FILTER (WHERE failed), 0)",
             duplicate_rows="coalesce(sum(copies - 1), 0)",
         )
     )

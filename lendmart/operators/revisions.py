@@ -12,24 +12,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.datasets import Dataset
+from lendmart.functions.numbers import to_decimal
 from lendmart.functions.sql import named
-from lendmart.operators.frames import join_null_safe
+from lendmart.operators.frames import group_by_text, join_null_safe
 from lendmart.operators.observations import series_key
 from lendmart.operators.ranking import ROWS_PER_TASK, with_total_before
 
 OBSERVATION = ["dataset", "series_key", "time_period"]
 DELIVERY = ["delivered_at", "file_id"]
 REVISED_STATUS = "r"
+# The raw columns, besides the series codes, that tell what a record says about its observation.
+VALUE_COLUMNS = ["time_period", "obs_status", "obs_value"]
 
 
-def keyed_values(staged: DataFrame, dataset: Dataset) -> DataFrame:
-    """Each staged row as an observation with its value. Rows that came from no file have a null delivery."""
-    if "file_id" not in staged.columns:
-        staged = staged.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS delivered_at", "bigint(NULL) AS file_id")
-    revised = F.expr(f"obs_status_code <=> '{REVISED_STATUS}' AS revised")
-    return staged.select(
-        F.lit(dataset.name).alias("dataset"), series_key(dataset), "time_period", *DELIVERY, revised, "obs_value"
-    )
+def keyed_values(records: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Each raw record of a ``dataset`` as an observation with its value. One from no file has a null delivery."""
+    if "file_id" not in records.columns:
+        records = records.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS delivered_at", "bigint(NULL) AS file_id")
+    revised = F.expr(f"obs_status <=> '{REVISED_STATUS}' AS revised")
+    value = to_decimal("obs_value").alias("obs_value")
+    return records.select("dataset", series_key(codes), "time_period", *DELIVERY, revised, value)
 
 
 def conflicts(values: DataFrame) -> DataFrame:
@@ -50,18 +52,20 @@ def current_values(values: DataFrame) -> DataFrame:
     The result has the layout of the input, so it can be merged with later values in any order, any number of times.
     """
     precedence = ", ".join([*DELIVERY, "revised", "obs_value"])
-    return values.groupBy(*OBSERVATION).agg(*named(best=f"max(struct({precedence}))")).select(*OBSERVATION, "best.*")
+    winners = group_by_text(values, *OBSERVATION).agg(*named(best=f"max(struct({precedence}))"))
+    return winners.select(*OBSERVATION, "best.*")
 
 
 def newest_records(staged: DataFrame, dataset: Dataset, wanted: Column, columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of those ``wanted`` records that come from the newest file holding their observation.
 
-    A record that is not wanted still hides older ones, but only its key is shuffled.
+    A record that is not wanted still hides older ones, but only its key is shuffled. Records are listed per file and
+    all but the newest list are dropped as they meet, so no task holds more of an observation than one file does.
     """
     observation = [*dataset.series_codes, "time_period"]
     records = F.collect_list(F.when(wanted, F.struct(*columns))).alias("records")
-    per_file = staged.groupBy(*observation, *DELIVERY).agg(records)
-    newest = per_file.groupBy(*observation).agg(F.max_by("records", F.struct(*DELIVERY)).alias("records"))
+    per_file = group_by_text(staged, *observation, *DELIVERY).agg(records)
+    newest = group_by_text(per_file, *observation).agg(F.max_by("records", F.struct(*DELIVERY)).alias("records"))
     return newest.select(F.inline("records"))
 
 

@@ -1,14 +1,14 @@
 """Checks on monthly statistical series.
 
-Copies are reduced to one value per series and month before any window runs, so a task holds at most a calendar's
-worth of rows for a series, however often the series was loaded.
+Copies are reduced to one per series and month before a series is brought together, so a task holds at most a
+calendar's worth of a series, however often it was loaded.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart import datasets
@@ -20,7 +20,8 @@ from lendmart.operators.marts import measure_columns
 from lendmart.operators.observations import series_key
 
 SERIES = ["dataset", "series_key"]
-BY_MONTH = "PARTITION BY dataset, series_key ORDER BY month"
+# Series keys start alike, and with their hash in front Spark can sort them without comparing whole rows.
+BY_MONTH = "PARTITION BY xxhash64(series_key), dataset, series_key ORDER BY month"
 
 # How far, in percentage points, a published figure may be from what its own parts imply.
 RATE_TOLERANCE = Decimal("0.1")
@@ -35,22 +36,33 @@ def with_month(observations: DataFrame) -> DataFrame:
 
 def monthly_values(observations: DataFrame, dataset: Dataset) -> DataFrame:
     """One ``obs_value`` per series and ``month`` index: the greatest, if the month was loaded more than once."""
-    months = with_month(observations).groupBy(F.lit(dataset.name).alias("dataset"), series_key(dataset), "month")
+    months = with_month(observations).groupBy(*series_columns(dataset), "month")
     return months.agg(*named(obs_value="max(obs_value)")).where("obs_value IS NOT NULL")
 
 
-def coverage(values: DataFrame) -> DataFrame:
-    """Each series' span, its holes and its latest value."""
-    holes = values.withColumn("hole", F.expr(f"coalesce(month - lag(month) OVER ({BY_MONTH}) - 1, 0)"))
-    return holes.groupBy(*SERIES).agg(
-        month_from_index(F.min("month")).alias("first_month"),
-        month_from_index(F.max("month")).alias("last_month"),
+def series_columns(dataset: Dataset) -> list[Column]:
+    """The ``SERIES`` columns of a dataset's staged rows."""
+    return [F.lit(dataset.name).alias("dataset"), series_key(dataset.series_codes)]
+
+
+def coverage(observations: DataFrame, dataset: Dataset) -> DataFrame:
+    """Each series' span, its holes and its latest value. A task shuffles only one set of months per series."""
+    points = named(
+        months="sort_array(collect_set(if(obs_value IS NULL, NULL, month)))",
+        latest="max(struct(obs_value IS NOT NULL, month, obs_value))",
+    )
+    series = with_month(observations).groupBy(*series_columns(dataset)).agg(*points).where("size(months) > 0")
+    holes = series.selectExpr("*", "transform(months, (month, at) -> month - get(months, at - 1) - 1) AS holes")
+    return holes.select(
+        *SERIES,
+        month_from_index(F.array_min("months")).alias("first_month"),
+        month_from_index(F.array_max("months")).alias("last_month"),
         *named(
-            months_present="int(count(*))",
-            months_missing="int(sum(hole))",
-            gaps="int(count_if(hole > 0))",
-            longest_gap="max(hole)",
-            latest_value="max_by(obs_value, month)",
+            months_present="size(months)",
+            months_missing="array_max(months) - array_min(months) + 1 - size(months)",
+            gaps="size(filter(holes, hole -> hole > 0))",
+            longest_gap="coalesce(array_max(holes), 0)",
+            latest_value="latest.obs_value",
         ),
     )
 
@@ -58,29 +70,25 @@ def coverage(values: DataFrame) -> DataFrame:
 def outliers(values: DataFrame, reach: int = 6, min_values: int = 7, spreads: int = 10) -> DataFrame:
     """The values more than ``spreads`` median absolute deviations from the median of the ``reach`` months around.
 
-    Doubles, with a safe margin, dismiss the ordinary values cheaply. The few others are judged exactly in whole
-    numbers, unless a neighbour is as large as 10^22; then the doubles decide.
+    Ordinary values are dismissed cheaply in doubles. The few others are judged exactly in whole numbers, unless a
+    neighbour is as large as 10^22; then the doubles decide.
     """
     around = f"OVER ({BY_MONTH} RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
-    neighbourhoods = values.selectExpr("*", "double(obs_value) AS value").selectExpr(
-        "*", f"collect_list(value) {around} AS rough", f"collect_list(obs_value) {around} AS exact"
-    )
-    rough = _with_deviations(neighbourhoods.where(f"size(rough) >= {min_values}"), "rough", "value")
-    suspects = rough.where(f"distance_x4 + 1e-9 * (abs(median_x2) + spread_x4) > {spreads} * spread_x4").select(
+    points = values.selectExpr(*SERIES, "month", "struct(double(obs_value) AS rough, obs_value AS exact) AS point")
+    neighbourhoods = points.selectExpr("*", f"collect_list(point) {around} AS neighbours")
+    suspects = _suspects(neighbourhoods.where(f"size(neighbours) >= {min_values}"), reach, spreads)
+
+    verdict = f"spread_x4 > 0 AND distance_x4 > {spreads} * spread_x4"
+    estimated = _with_deviations(suspects, "neighbours.rough", "point.rough").select(
         *SERIES,
         "month",
-        "obs_value",
-        to_units("obs_value").alias("units"),
-        F.transform("exact", to_units).alias("exact"),
-        *named(
-            local_median="median_x2 / 2",
-            rough_spread="spread_x4 / 4",
-            rough_verdict=f"spread_x4 > 0 AND distance_x4 > {spreads} * spread_x4",
-        ),
+        to_units("point.exact").alias("units"),
+        F.transform("neighbours.exact", to_units).alias("exact"),
+        *named(obs_value="point.exact", local_median="median_x2 / 2", rough_spread="spread_x4 / 4", roughly=verdict),
     )
     fits = "NOT exists(exact, units -> units IS NULL)"
-    judged = _with_deviations(suspects, "exact", "units")
-    return judged.where(f"if({fits}, spread_x4 > 0 AND distance_x4 > {spreads} * spread_x4, rough_verdict)").select(
+    judged = _with_deviations(estimated, "exact", "units").where(f"if({fits}, {verdict}, roughly)")
+    return judged.select(
         *SERIES,
         month_from_index("month").alias("period_month"),
         "obs_value",
@@ -89,19 +97,33 @@ def outliers(values: DataFrame, reach: int = 6, min_values: int = 7, spreads: in
     )
 
 
+def _suspects(neighbourhoods: DataFrame, reach: int, spreads: int) -> DataFrame:
+    """Rule out values without working out their spread, with a margin that is far wider than any rounding.
+
+    Half of a neighbourhood lies within one spread of its median, so its narrowest half is at most two spreads wide.
+    """
+    widths = [f"get(ordered, {at} + shiftright(size(ordered) - 1, 1)) - get(ordered, {at})" for at in range(reach + 1)]
+    narrowest, median_x2 = f"least({', '.join(widths)})", _twice_the_median("ordered")
+    margin = f"1e-9 * (abs({median_x2}) + abs(point.rough))"
+    ordered = _with_sorted(neighbourhoods, "neighbours.rough", "ordered")
+    return ordered.where(f"abs(2 * point.rough - {median_x2}) + {margin} > {spreads} * {narrowest}").drop("ordered")
+
+
 def _with_deviations(df: DataFrame, neighbours: str, value: str) -> DataFrame:
     """Add the median of an array, its median deviation and the value's deviation, scaled so that nothing is halved."""
+    centred = _with_sorted(df, neighbours, "ordered").selectExpr("*", f"{_twice_the_median('ordered')} AS median_x2")
+    return _with_sorted(centred, "transform(ordered, x -> abs(2 * x - median_x2))", "gaps").selectExpr(
+        "*", f"{_twice_the_median('gaps')} AS spread_x4", f"2 * abs(2 * {value} - median_x2) AS distance_x4"
+    )
 
-    def twice_the_median(ordered: str) -> str:
-        return f"{ordered}[shiftright(size({ordered}) - 1, 1)] + {ordered}[shiftright(size({ordered}), 1)]"
 
+def _with_sorted(df: DataFrame, array: str, name: str) -> DataFrame:
     # A generator is computed once per row, whereas a later filter would repeat a plain column's formula at each use.
-    ordered = df.selectExpr("*", f"explode(array(sort_array({neighbours}))) AS ordered")
-    centred = ordered.selectExpr("*", f"{twice_the_median('ordered')} AS median_x2")
-    spread = centred.selectExpr("*", "explode(array(sort_array(transform(ordered, x -> abs(2 * x - median_x2))))) AS gaps")
-    return spread.selectExpr(
-        "*", f"{twice_the_median('gaps')} AS spread_x4", f"2 * abs(2 * {value} - median_x2) AS distance_x4"
-    )
+    return df.selectExpr("*", f"explode(array(sort_array({array}))) AS {name}")
+
+
+def _twice_the_median(ordered: str) -> str:
+    return f"({ordered}[shiftright(size({ordered}) - 1, 1)] + {ordered}[shiftright(size({ordered}), 1)])"
 
 
 def labour_identity_breaks(labour: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendmart.functions.columns import column_function
 from lendmart.functions.dates import iso_date, parse_cell_date
 from lendmart.functions.numbers import to_decimal, to_double
-from lendmart.functions.sql import identifier, literal, named
+from lendmart.functions.sql import identifier, named, places_in, text_array
 from lendmart.functions.text import strip, unique_names
 from lendmart.operators import skew
 from lendmart.schemas import RATE_SERIES
@@ -93,10 +93,7 @@ def clean(cells: DataFrame) -> DataFrame:
 def to_wide(cells: DataFrame, series: Mapping[str, str] = RATE_SERIES) -> DataFrame:
     """One row per dated row in the layout of the daily rate table; ``series`` maps exact series IDs to columns."""
     rows = _rows(cells)
-    wanted = ", ".join(map(literal, series))
-    layouts = _layouts(rows).selectExpr(
-        "*", f"transform(array({wanted}), name -> int(array_position(names, name)) - 1) AS places"
-    )
+    layouts = _layouts(rows).withColumn("places", F.expr(places_in("names", text_array(series))))
     quotes = F.transform(F.transform("places", _cell), lambda text: to_decimal(text, precision=18, scale=6))
     columns = [f"quotes[{place}] AS {identifier(column)}" for place, column in enumerate(series.values())]
     body = _body(_dated(rows), layouts).withColumn("quotes", quotes)

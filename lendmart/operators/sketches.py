@@ -29,7 +29,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
         # Hashing lets the sketch take every type, and count the empty string, which it would otherwise skip.
         measured[f"hash_{place}"] = f"if({column} IS NULL, NULL, xxhash64({column}))"
         measured[f"filled_{place}"] = f"{column} <> ''" if data_type == "string" else f"{column} IS NOT NULL"
-        summaries.append(f"{literal(name)}, count_if(filled_{place}), hll_sketch_agg(hash_{place}, {DISTINCT_PRECISION})")
+        sketch = f"hll_sketch_agg(hash_{place}, {DISTINCT_PRECISION})"
+        summaries.append(f"{literal(name)}, count_if(filled_{place}), {sketch}")
     summary = ", ".join(f"struct({fields})" for fields in summaries)
     groups = df.select(*named(**measured)).groupBy(F.expr(_MERGE_GROUP)).agg(
         *named(row_count="count(*)", summaries=f"array({summary})")

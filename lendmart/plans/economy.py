@@ -70,4 +70,4 @@ def indicator_forecast(spark: SparkSession, data_dir: str, last_known: date = da
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonally adjust the monthly series that are published without an adjusted version."""
     inputs = Inputs(spark, data_dir)
-    return seasonal.adjust(union_all(seasonal.unadjusted_values(inputs.staged(ds), ds) for ds in MONTHLY_DATASETS))
+    return seasonal.adjust(union_all(seasonal.unadjusted_series(inputs.staged(ds), ds) for ds in MONTHLY_DATASETS))

@@ -44,6 +44,6 @@ def files_to_macro_mart(spark: SparkSession, data_dir: str, warehouse_dir: str |
         records = revisions.newest_records(monthly, dataset, observations.matches(labels), columns)
         return records.where("obs_value IS NOT NULL")
 
-    mart = marts.macro_mart(newest(BUSINESS_TURNOVER, marts.NATIONAL_TURNOVER), newest(LABOUR_FORCE, marts.NATIONAL_LABOUR))
-    stored = layers.store_mart(Warehouse(spark, warehouse_dir), layers.MACRO_MART, mart.where("period_month IS NOT NULL"))
-    return without_audit(stored)
+    turnover, labour = newest(BUSINESS_TURNOVER, marts.NATIONAL_TURNOVER), newest(LABOUR_FORCE, marts.NATIONAL_LABOUR)
+    mart = marts.macro_mart(turnover, labour).where("period_month IS NOT NULL")
+    return without_audit(layers.store_mart(Warehouse(spark, warehouse_dir), layers.MACRO_MART, mart))

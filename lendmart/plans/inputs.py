@@ -5,25 +5,37 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendmart.datasets import BUSINESS_TURNOVER, DATASETS, LABOUR_FORCE, MONTHLY_DATASETS, Dataset
+from lendmart.datasets import BUSINESS_TURNOVER, CODES_PER_SERIES, DATASETS, LABOUR_FORCE, MONTHLY_DATASETS, Dataset
 from lendmart.operators import fx, marts, observations, revisions, series
 from lendmart.operators.frames import stack, union_all
+from lendmart.session import tune
 from lendmart.sources import csv_files
-from lendmart.sources.deliveries import STATISTICS, WORKBOOKS, read_deliveries
-from lendmart.sources.tables import read_table, read_table_as_stored
+from lendmart.sources.deliveries import STATISTICS, WORKBOOKS, Delivery, read_deliveries, stream_deliveries
+from lendmart.sources.tables import read_table, read_table_as_stored, stream_table
+
+# A stream works off a backlog in batches of this size, so that a failure costs one batch and not the backlog.
+BATCH_LIMIT = {"maxBytesPerTrigger": 256 * 2**30}
 
 
 class Inputs:
-    """The tables and deliveries in one data folder."""
+    """The tables and deliveries in one data folder. Opening it fills in the session's unset ``TUNING`` settings."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        tune(spark)
         self.spark = spark
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def table_stream(self, name: str) -> DataFrame:
+        return stream_table(self.spark, self.data_dir, name, **BATCH_LIMIT)
+
+    def delivery_stream(self, kind: Delivery) -> DataFrame:
+        return stream_deliveries(self.spark, self.data_dir, kind, **BATCH_LIMIT)
+
     def loans(self) -> DataFrame:
         return self.table("loans")
 
@@ -54,7 +66,8 @@ class Inputs:
 
     def loaded_values(self) -> DataFrame:
         """Every row of the raw tables as an observation with its value."""
-        return union_all(revisions.keyed_values(self.staged(dataset), dataset) for dataset in DATASETS)
+        records = {ds: self.table(ds.raw_table).withColumn("dataset", F.lit(ds.name)) for ds in DATASETS}
+        return union_all(revisions.keyed_values(raw, dataset.raw_series_codes) for dataset, raw in records.items())
 
     def monthly_rates(self) -> DataFrame:
         return fx.monthly_rates(self.daily_rates())
@@ -81,5 +94,9 @@ def staged_from_files(files: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def delivered_values(files: DataFrame) -> DataFrame:
-    """Every delivered record of a known dataset as an observation with its value."""
-    return union_all(revisions.keyed_values(staged_from_files(files, dataset), dataset) for dataset in DATASETS)
+    """Every delivered record of a known dataset as an observation with its value, from one scan of the files."""
+    layouts = {dataset.name: [*dataset.raw_series_codes, *revisions.VALUE_COLUMNS] for dataset in DATASETS}
+    codes = [f"code_{place}" for place in range(CODES_PER_SERIES)]
+    columns = [*codes, *revisions.VALUE_COLUMNS]
+    records = csv_files.read_aligned(files, layouts, columns, carry=["dataset", *revisions.DELIVERY])
+    return revisions.keyed_values(records, codes)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.datasets import BUSINESS_STRUCTURE, BUSINESS_TURNOVER, LABOUR_FORCE
+from lendmart.datasets import BUSINESS_STRUCTURE, BUSINESS_TURNOVER, LABOUR_FORCE, MONTHLY_DATASETS
 from lendmart.operators import revisions, series
+from lendmart.operators.frames import union_all
 from lendmart.plans.inputs import Inputs
 
 
@@ -46,7 +47,8 @@ def observation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the span, holes and latest value of every monthly series."""
-    return series.coverage(Inputs(spark, data_dir).monthly_series())
+    inputs = Inputs(spark, data_dir)
+    return union_all(series.coverage(inputs.staged(dataset), dataset) for dataset in MONTHLY_DATASETS)
 
 
 def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ task that read them, and without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendmart.datasets import DATASETS, Dataset
 from lendmart.functions import delimited
 from lendmart.functions.columns import column_function
-from lendmart.functions.sql import identifier, literal, named
+from lendmart.functions.sql import identifier, literal, named, places_in, text_array
 from lendmart.functions.text import column_names
 
 OK, EMPTY, MALFORMED = "ok", "empty", "malformed"
@@ -46,11 +46,16 @@ def read_records(
     """One all-text row per data record, with each field in the column that its own file's header names.
 
     Short records are padded with nulls and surplus fields are dropped; a malformed file gives no rows. The file's
-    ``carry`` columns come first. With ``keep_others``, fields of unlisted columns are kept, as JSON, in ``_other_fields``.
+    ``carry`` columns come first. ``keep_others`` keeps the fields of unlisted columns, as JSON, in ``_other_fields``.
     """
-    files = _with_places(with_headers(files), columns)
-    records = files.select(*carry, "places", "other_places", F.explode(_data_records()).alias("record"))
-    return _to_columns(records, columns, carry, keep_others)
+    return _read(files, text_array(columns), columns, carry, keep_others)
+
+
+def read_aligned(
+    files: DataFrame, layouts: Mapping[str, Sequence[str]], columns: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """The records of several datasets from one scan. ``layouts`` lists each dataset's own names for the ``columns``."""
+    return _read(files.where(F.col("dataset").isin(*layouts)), _by_dataset(layouts), columns, carry)
 
 
 def read_dataset(files: DataFrame, dataset: Dataset, carry: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +70,7 @@ def rejected(described: DataFrame) -> DataFrame:
 
 def audit(files: DataFrame) -> DataFrame:
     """One row per file: its status and, if it can be loaded, its ragged records and the expected columns it lacks."""
-    expected = " ".join(f"WHEN '{dataset.name}' THEN {_array(dataset.raw_columns)}" for dataset in DATASETS)
+    expected = _by_dataset({dataset.name: dataset.raw_columns for dataset in DATASETS})
     files = with_headers(files).select(
         "file_id",
         "dataset",
@@ -80,7 +85,7 @@ def audit(files: DataFrame) -> DataFrame:
         "bigint(array_size(widths)) AS records",
         "bigint(array_size(filter(widths, width -> width < size(names)))) AS short_records",
         "bigint(array_size(filter(widths, width -> width > size(names)))) AS long_records",
-        f"array_join(array_except(CASE dataset {expected} ELSE array() END, names), ',') AS missing_columns",
+        f"array_join(array_except({expected}, names), ',') AS missing_columns",
     )
 
 
@@ -89,7 +94,8 @@ def ragged_records(files: DataFrame) -> DataFrame:
     described = with_headers(files).withColumn("header_fields", F.size("headings"))
     records = described.select("file_id", "header_fields", F.posexplode(_data_records()).alias("place", "record"))
     counted = records.withColumn("fields", delimited.count_fields("record")).where("fields <> header_fields")
-    return counted.selectExpr("file_id", "place + 1 AS record_number", "header_fields", "fields", "record")
+    written = counted.withColumn("record", delimited.unmask("record"))
+    return written.selectExpr("file_id", "place + 1 AS record_number", "header_fields", "fields", "record")
 
 
 @column_function
@@ -99,29 +105,29 @@ def _status(content: Column, header: Column) -> Column:
 
 @column_function
 def _data_records() -> Column:
-    """On ``with_headers``: the records after the header, or null for a file that cannot be loaded."""
-    records = delimited.split_records("content")
+    """On ``with_headers``: the masked records after the header, or null for a file that cannot be loaded."""
+    records = delimited.masked_records("content")
     return F.when(F.col("status") == OK, F.slice(records, 2, F.octet_length("content")))
 
 
-def _with_places(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Look up, once per file, where each wanted column stands (-1 if nowhere) and where the others do."""
-    wanted = _array(columns)
-    place = "int(array_position(column_names, name)) - 1"
-    return files.selectExpr(
+def _read(
+    files: DataFrame, wanted: str, columns: Sequence[str], carry: Sequence[str], keep_others: bool = False
+) -> DataFrame:
+    """Read the fields that the SQL array ``wanted`` names into ``columns``. Their places are found once per file."""
+    others = f"array_except(column_names, {wanted})"
+    placed = with_headers(files).select(
         "*",
-        f"transform({wanted}, name -> {place}) AS places",
-        f"map_from_entries(transform(array_except(column_names, {wanted}), name -> (name, {place}))) AS other_places",
+        *named(places=places_in("column_names", wanted), others=others, other_places=places_in("column_names", others)),
     )
-
-
-def _to_columns(records: DataFrame, columns: Sequence[str], carry: Sequence[str], keep_others: bool) -> DataFrame:
+    records = placed.select(*carry, "places", "others", "other_places", F.explode(_data_records()).alias("record"))
     values = [f"get(fields, get(places, {place})) AS {identifier(column)}" for place, column in enumerate(columns)]
     if keep_others:
-        others = "to_json(transform_values(other_places, (name, place) -> get(fields, place)))"
-        values.append(f"if(size(other_places) > 0, {others}, NULL) AS {OTHER_FIELDS}")
-    return records.withColumn("fields", delimited.split_fields("record")).selectExpr(*carry, *values)
+        other_fields = "to_json(map_from_arrays(others, transform(other_places, place -> get(fields, place))))"
+        values.append(f"if(size(others) > 0, {other_fields}, NULL) AS {OTHER_FIELDS}")
+    return records.withColumn("fields", delimited.field_values("record")).selectExpr(*carry, *values)
 
 
-def _array(texts: Sequence[str]) -> str:
-    return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"
+def _by_dataset(layouts: Mapping[str, Sequence[str]]) -> str:
+    """SQL for the names listed for a file's dataset, and for none if it is not listed."""
+    cases = " ".join(f"WHEN {literal(dataset)} THEN {text_array(names)}" for dataset, names in layouts.items())
+    return f"CASE dataset {cases} ELSE {text_array([])} END"

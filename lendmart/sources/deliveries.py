@@ -21,9 +21,14 @@ from lendmart.sources import storage
 from lendmart.sources.tables import read_table, stream_table, table_path
 
 MANIFEST_SUFFIX = "_manifest.csv"
+# A Parquet row group holds hundreds of packed files and is read by one task. A table with less than this for each core
+# has too few row groups to keep them all busy, so its files are dealt out before they are parsed.
+PACKED_BYTES_PER_CORE = 4 * 2**20
 
 _FILE_NAME = "url_decode(replace(encoded_name, '+', '%2B'))"
-_MODIFIED_IN_UTC = "timestampadd(MILLISECOND, unix_millis(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01')"
+_MODIFIED_IN_UTC = (
+    "timestampadd(MILLISECOND, unix_millis(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01')"
+)
 _DATASET_NAMES = "|".join(dataset.name for dataset in DATASETS)
 _DATASET_IN_NAME = f"coalesce(nullif(regexp_extract(lower(file_name), '{_DATASET_NAMES}', 0), ''), 'unknown')"
 
@@ -59,14 +64,17 @@ WORKBOOKS = Delivery(
 def read_deliveries(spark: SparkSession, data_dir: str, kind: Delivery) -> DataFrame:
     """The files in the landing folder or, without one, in the packed table."""
     folder = _landing_folder(spark, data_dir, kind)
-    return read_folder(spark, folder, kind) if folder else spread(read_table(spark, data_dir, kind.name))
+    if folder:
+        return read_folder(spark, folder, kind)
+    files, size = read_table(spark, data_dir, kind.name), storage.size_in_bytes(spark, table_path(data_dir, kind.name))
+    return _deal_out(files) if size < PACKED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism else files
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str, kind: Delivery, **options: object) -> DataFrame:
     """The same files as a stream that picks up each new one, with file source ``options``."""
     folder = _landing_folder(spark, data_dir, kind)
     if not folder:
-        return stream_table(spark, data_dir, kind.name, **options)
+        return _deal_out(stream_table(spark, data_dir, kind.name, **options))
     return _identify(_load(spark.readStream.options(**options), folder, kind), kind)
 
 
@@ -96,10 +104,9 @@ def read_folder(spark: SparkSession, folder: str, kind: Delivery, manifest: Data
     return stated.select([F.col(name).cast(data_type) for name, data_type in files.dtypes])
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Share packed files among all cores if they compress so well that Spark would read them in fewer tasks."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, files.columns[0]) if files.rdd.getNumPartitions() < cores else files
+def _deal_out(files: DataFrame) -> DataFrame:
+    file_id = files.columns[0]
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, file_id)
 
 
 def _landing_folder(spark: SparkSession, data_dir: str, kind: Delivery) -> str | None:
@@ -115,7 +122,9 @@ def _landing_folder(spark: SparkSession, data_dir: str, kind: Delivery) -> str |
 def _load(reader, folder: str, kind: Delivery) -> DataFrame:
     files = reader.format(kind.file_format).schema(kind.file_schema).option("wholetext", True).load(folder)
     return files.selectExpr(
-        "_metadata.file_name AS encoded_name", f"{_MODIFIED_IN_UTC} AS delivered_at", f"{kind.content_column} AS content"
+        "_metadata.file_name AS encoded_name",
+        f"{_MODIFIED_IN_UTC} AS delivered_at",
+        f"{kind.content_column} AS content",
     )
 
 

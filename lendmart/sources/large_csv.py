@@ -27,8 +27,8 @@ def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
     is null. Broken quoting fails the job.
     """
     lines = _lines(spark, path)
-    outline = lines.agg(*named(odd_lines="sum(odd)", first="min(if(text IN ('', '\\r'), NULL, (split, line_no, text)))"))
-    odd_lines, header = outline.first()
+    first_line = "min(if(text IN ('', '\\r'), NULL, (split, line_no, text)))"
+    odd_lines, header = lines.selectExpr("sum(odd)", first_line).first()
     if header is None:
         raise ValueError(f"{path} has no header.")
     if odd_lines % 2:

@@ -51,6 +51,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def read_marker(spark: SparkSession, location: str) -> str | None:
     """The text of a marker file, or None if there is none."""
     file_system, path = _resolve(spark, location)

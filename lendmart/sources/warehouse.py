@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,16 +81,23 @@ class Warehouse:
         return dict(zip(tables, stored))
 
     def rewrite(
-        self, table: str, df: DataFrame, partitions: Collection[int] = (), batch_id: int | None = None
+        self,
+        table: str,
+        df: DataFrame,
+        partitions: Collection[int] = (),
+        batch_id: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Replace a table, or just the named partitions of a partitioned one, with rows computed from it.
 
-        The rows are stored aside before the table is touched. A stop before that changes nothing, and after a later
-        stop the next ``read`` finishes the swap, so no row is ever held only by a running job.
+        The rows are stored aside, and shown to ``check``, before the table is touched. A failure up to then changes
+        nothing, and after a later stop the next ``read`` finishes the swap, so no row is held only by a running job.
         """
         marker = self._marker(table)
         with storage.work_folder(self.spark, f"{self.root}/_pending", table) as folder:
             df.write.parquet(folder, partitionBy=marker["partition_by"])
+            if check:
+                check(self.spark.read.schema(marker["schema"]).parquet(folder))
             pending = {"folder": folder, "partitions": sorted(partitions)}
             self._mark(table, {**marker, "pending": pending, "batch_id": batch_id})
             return self.read(table)

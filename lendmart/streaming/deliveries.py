@@ -11,10 +11,11 @@ from lendmart.functions.sql import named
 from lendmart.operators import observations, quotes, sheets
 from lendmart.operators.frames import stack, with_audit
 from lendmart.operators.quality import COERCION_FAILED
+from lendmart.plans.inputs import Inputs
 from lendmart.sources import csv_files, workbooks
-from lendmart.sources.deliveries import STATISTICS, WORKBOOKS, spread, stream_deliveries
+from lendmart.sources.deliveries import STATISTICS, WORKBOOKS
 from lendmart.sources.warehouse import Warehouse
-from lendmart.streaming.runner import BATCH_LIMIT, StreamJob, add_counts, append_unseen, fold_into
+from lendmart.streaming.runner import StreamJob, add_counts, append_unseen, fold_into
 
 SET_ASIDE_FILES = "raw_malformed_files"
 SET_ASIDE_WORKBOOKS = "raw_unreadable_workbooks"
@@ -23,6 +24,7 @@ SET_ASIDE_WORKBOOKS = "raw_unreadable_workbooks"
 def statistics_job(warehouse: Warehouse, files: DataFrame) -> StreamJob:
     """Append each file's records to its staged table and keep running quality counts. Resent files load once."""
     table = "rpt_staged_by_year"
+    flags = named(row_count="1", null_values="int(obs_value IS NULL)", coercion_failures=f"int({COERCION_FAILED})")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         digest = F.expr("concat(sha2(content, 256), dataset)")
@@ -36,7 +38,6 @@ def statistics_job(warehouse: Warehouse, files: DataFrame) -> StreamJob:
         def stage(dataset: Dataset) -> DataFrame:
             staged = observations.stage(csv_files.read_dataset(sound, dataset), dataset)
             appended = warehouse.append_batch(dataset.staged_table, with_audit(staged, "staged_at"), batch_id)
-            flags = named(row_count="1", null_values="int(obs_value IS NULL)", coercion_failures=f"int({COERCION_FAILED})")
             return appended.select("period_year", *flags)
 
         sound = with_status(csv_files.OK)
@@ -48,7 +49,7 @@ def statistics_job(warehouse: Warehouse, files: DataFrame) -> StreamJob:
         by_dataset = stack({dataset.name: rows for dataset, rows in zip(DATASETS, counts)}, "dataset")
         add_counts(warehouse, table, by_dataset, ["dataset", "period_year"], batch_id)
 
-    return StreamJob(warehouse, table, files, lambda batch, batch_id: apply_batch(spread(batch), batch_id))
+    return StreamJob(warehouse, table, files, apply_batch)
 
 
 def quotes_job(warehouse: Warehouse, files: DataFrame) -> StreamJob:
@@ -59,7 +60,7 @@ def quotes_job(warehouse: Warehouse, files: DataFrame) -> StreamJob:
         return quotes.latest_quotes(reported).withColumn(partition, F.year("rate_date"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = warehouse.append_batch("raw_streamed_workbook_cells", workbooks.decode(spread(batch)), batch_id)
+        decoded = warehouse.append_batch("raw_streamed_workbook_cells", workbooks.decode(batch), batch_id)
         reported = quotes.with_delivery(sheets.clean(workbooks.cells(decoded)), batch)
         run_concurrently(
             warehouse.spark,
@@ -72,12 +73,12 @@ def quotes_job(warehouse: Warehouse, files: DataFrame) -> StreamJob:
 
 def stream_statistics_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the newly arrived statistics files, and return the running quality counts by dataset and year."""
-    files = stream_deliveries(spark, data_dir, STATISTICS, **BATCH_LIMIT)
+    files = Inputs(spark, data_dir).delivery_stream(STATISTICS)
     return statistics_job(Warehouse(spark, warehouse_dir), files).catch_up()
 
 
 def stream_workbook_rates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Clean the newly arrived workbooks, and return the current quote of every day and series."""
-    files = stream_deliveries(spark, data_dir, WORKBOOKS, **BATCH_LIMIT)
+    files = Inputs(spark, data_dir).delivery_stream(WORKBOOKS)
     current = quotes_job(Warehouse(spark, warehouse_dir), files).catch_up()
     return current.select("rate_date", "series", "value", "workbook_id")

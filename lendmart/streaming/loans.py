@@ -11,10 +11,10 @@ from lendmart.jobs.layers import PORTFOLIO_MART, store_mart
 from lendmart.operators import fx, marts
 from lendmart.operators.frames import union_all, without_audit
 from lendmart.operators.loans import latest_updates
+from lendmart.plans.inputs import Inputs
 from lendmart.schemas import LOAN_COLUMNS
-from lendmart.sources.tables import read_table, stream_table
 from lendmart.sources.warehouse import Warehouse
-from lendmart.streaming.runner import BATCH_LIMIT, StreamJob, add_counts, append_unseen, fold_into
+from lendmart.streaming.runner import StreamJob, add_counts, append_unseen, fold_into
 
 # Current loans are stored in runs of neighbouring keys, so a batch of changes to recent loans rewrites few of them.
 KEY_BLOCK = "key_block"
@@ -27,7 +27,8 @@ def portfolio_job(warehouse: Warehouse, loans: DataFrame, daily_rates: DataFrame
     def apply_batch(totals: DataFrame, _: int) -> None:
         store_mart(warehouse, PORTFOLIO_MART, marts.portfolio_from_totals(totals, fx.monthly_rates(daily_rates)))
 
-    return StreamJob(warehouse, PORTFOLIO_MART, marts.portfolio_totals(loans), apply_batch, "complete", state_partitions=4)
+    running_totals = marts.portfolio_totals(loans)
+    return StreamJob(warehouse, PORTFOLIO_MART, running_totals, apply_batch, "complete", state_partitions=4)
 
 
 def conversion_job(warehouse: Warehouse, updates: DataFrame, daily_rates: DataFrame) -> StreamJob:
@@ -52,7 +53,9 @@ def loan_state_job(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changes = append_unseen(warehouse, "stg_loan_changes", batch, "update_id", batch_id)
-        states = changes.select("*", *named(update_count="1L", first_default_at="if(default_flag = 1, changed_at, NULL)"))
+        states = changes.selectExpr(
+            "*", "1L AS update_count", "if(default_flag = 1, changed_at, NULL) AS first_default_at"
+        )
         fold_into(warehouse, table, combine(states), combine, batch_id, KEY_BLOCK)
 
     return StreamJob(warehouse, table, updates, apply_batch)
@@ -81,28 +84,24 @@ def feed_monitor_job(warehouse: Warehouse, updates: DataFrame, daily_rates: Data
 
 def stream_portfolio_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add the newly arrived loans to the stored portfolio mart, and return the mart."""
-    loans = stream_table(spark, data_dir, "loans", **BATCH_LIMIT)
-    job = portfolio_job(Warehouse(spark, warehouse_dir), loans, read_table(spark, data_dir, "fx_daily"))
-    return without_audit(job.catch_up())
+    warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
+    return without_audit(portfolio_job(warehouse, inputs.table_stream("loans"), inputs.daily_rates()).catch_up())
 
 
 def stream_fx_enrich(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Convert the newly arrived loan changes to AUD, and return all converted changes."""
-    rates = read_table(spark, data_dir, "fx_daily")
-    return conversion_job(Warehouse(spark, warehouse_dir), _feed(spark, data_dir), rates).catch_up()
+    warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
+    return conversion_job(warehouse, inputs.table_stream("loan_updates"), inputs.daily_rates()).catch_up()
 
 
 def stream_loan_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply the newly arrived changes, in whatever order they came, and return each loan's latest state."""
-    state = loan_state_job(Warehouse(spark, warehouse_dir), _feed(spark, data_dir)).catch_up()
+    warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
+    state = loan_state_job(warehouse, inputs.table_stream("loan_updates")).catch_up()
     return state.selectExpr(*LOAN_COLUMNS, "update_id", "changed_at", "update_count", "first_default_at")
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the newly arrived changes, and return the feed's totals by day and source."""
-    rates = read_table(spark, data_dir, "fx_daily")
-    return feed_monitor_job(Warehouse(spark, warehouse_dir), _feed(spark, data_dir), rates).catch_up()
-
-
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "loan_updates", **BATCH_LIMIT)
+    warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
+    return feed_monitor_job(warehouse, inputs.table_stream("loan_updates"), inputs.daily_rates()).catch_up()

@@ -14,8 +14,6 @@ from lendmart.operators.frames import distinct_values
 from lendmart.sources.storage import checkpoint
 from lendmart.sources.warehouse import BATCH_COLUMN, Warehouse
 
-# A backlog is worked off in batches of this size, so that a failure costs one batch and not the backlog.
-BATCH_LIMIT = {"maxBytesPerTrigger": 256 * 2**30}
 MAX_BROADCAST_KEYS = 1_000_000
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -85,15 +83,20 @@ def fold_into(
 
     ``combine`` reduces stored rows and ``delta`` rows, which have the same layout, to one row per key.
     """
+
+    def clustered(rows: DataFrame) -> DataFrame:
+        """Without this, every task would write a small file into every partition. Large partitions are still split."""
+        return rows.hint("rebalance", partition_by) if partition_by else rows
+
     if not warehouse.has(table):
-        warehouse.publish(table, delta, partition_by, batch_id)
+        warehouse.publish(table, clustered(delta), partition_by, batch_id)
     elif warehouse.last_batch(table) < batch_id:
         stored, touched = warehouse.read(table), []
         if partition_by:
             delta = checkpoint(delta)
             touched = distinct_values(delta, partition_by)
             stored = stored.where(F.col(partition_by).isin(touched))
-        warehouse.rewrite(table, combine(stored.unionByName(delta)), touched, batch_id)
+        warehouse.rewrite(table, clustered(combine(stored.unionByName(delta))), touched, batch_id)
 
 
 def add_counts(warehouse: Warehouse, table: str, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:

@@ -8,7 +8,8 @@ from decimal import Decimal
 from tests.made_up import labour, loan, period, rate, sheet, stat_file, structure, turnover, update
 
 LARGEST_AMOUNT = Decimal("9999999999999999.99")
-NUMBER_TEXTS = [" 7 ", "7.", ".5", "+1e3", "1E-12", "-0.00000000005", "\t7", "7\n", "１２", "1e28", "0x10", "1 0", "--1"]
+NUMBER_TEXTS = [" 7 ", "7.", ".5", "+1e3", "1E-12", "-0.00000000005"]
+NUMBER_TEXTS += ["\t7", "7\n", "１２", "1e28", "0x10", "1 0", "--1"]
 PERIODS = ["2015-13", "2015-00", "0000-01", "9999-13", "2015-2.5", " 2015-03", "99999999999-01", "-", "", None]
 
 LOANS = [

@@ -74,7 +74,7 @@ def test_random_texts_are_read_like_the_slow_reader(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.lists(st.none() | st.text('a ,"\r\n\\é'), min_size=1, max_size=5), min_size=10, max_size=40))
+@given(st.lists(st.lists(st.none() | st.text('acnq ,"\r\n\\é'), min_size=1, max_size=5), min_size=10, max_size=40))
 def test_splitting_undoes_joining(spark, records):
     df = spark.createDataFrame([(record,) for record in records], "fields array<string>")
     assert [row[0] for row in df.select(delimited.split_fields(delimited.join_fields(df.fields))).collect()] == records

@@ -40,7 +40,8 @@ def test_quantiles(spark, data_root):
     for year, metric, p, n, estimate in estimates:
         ordered = values[year, metric]
         assert n == len(ordered)
-        assert ordered[max(math.floor(n * (p - 0.5) / 100), 1) - 1] <= estimate <= ordered[math.ceil(n * (p + 0.5) / 100) - 1]
+        low, high = max(math.floor(n * (p - 0.5) / 100), 1), math.ceil(n * (p + 0.5) / 100)
+        assert ordered[low - 1] <= estimate <= ordered[high - 1]
 
 
 def test_active_profiles(spark, data_root):

@@ -31,7 +31,7 @@ def test_decimals_are_read_strictly(check):
     numeric = {" 7 ": "7", "1e3": "1000", "5.": "5", "-.5": "-0.5", "+1E-2": "0.01", "0.00000000005": "1e-10"}
     numeric |= {"-0.00000000005": "-1e-10", "0e99": "0", "1e-999999999": "0", "1e27": "1e27", "1e+00000002": "100"}
     other = ["", " ", "np", "NaN", "Infinity", "12d", "1,234", "−1", "\t7", "7\n", "１２", ".", "1e", "1e29", None]
-    other += ["1e999999999999", "9" * 28 + ".99999999995"]
+    other += ["1e999999999999", "9" * 28 + ".99999999995", "-", "..", "1.2.3", "--1", "1-", "-."]
     cases = [(source, Decimal(value)) for source, value in numeric.items()] + [(source, None) for source in other]
     check(numbers.to_decimal, "text string", cases)
 
@@ -88,6 +88,13 @@ def test_periods_are_read_by_frequency(check):
     check(lambda f, p: F.array(dates.period_year(f, p), dates.period_month(f, p)), "f string, p string", cases)
 
 
+def test_only_a_real_year_and_month_has_a_strict_index(check):
+    real = [("2015-03", 2015 * 12 + 2), ("0001-01", 12), ("9999-12", 9999 * 12 + 11)]
+    other = ["2015-13", "2015-00", "0000-01", "2015-3", "2015/03", " 2015-03", "2015-03\n", "201-503", "-015-03"]
+    other += ["2015-0-", "2015--3", "+015-03", "2015-03-01", "２015-03", "", None]
+    check(dates.strict_month_index, "period string", real + [(period, None) for period in other])
+
+
 def test_months_roll_into_neighbouring_years(check):
     cases = [(2015, 13, date(2016, 1, 1)), (2015, 0, date(2014, 12, 1)), (1, 1, date(1, 1, 1)), (1, 0, None)]
     check(dates.month_from_parts, "y int, m int", [*cases, (9999, 13, None), (2**31 - 1, 1, None), (None, 1, None)])

@@ -62,7 +62,8 @@ def test_indicators_are_blended_and_joined_by_month(spark, tmp_path):
 
 def test_a_monthly_row_of_an_annual_dataset_has_no_year(spark, tmp_path):
     data_dir = write_inputs(tmp_path, raw_business_structure=[structure("2019-03", 1, frequency="M")])
-    assert rows(statistics.stage_business_structure(spark, data_dir).select("period_year", "period_month")) == [(None, 3)]
+    staged = statistics.stage_business_structure(spark, data_dir)
+    assert rows(staged.select("period_year", "period_month")) == [(None, 3)]
 
 
 def test_blank_means_null_or_empty(spark):
@@ -75,6 +76,11 @@ def test_copies_are_counted_despite_nulls_and_stamps(spark):
     assert rows(profiling.duplicate_counts(df)) == [(3, 1, 2)]
 
 
+def test_rows_differ_by_where_their_values_and_nulls_stand(spark):
+    different = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("ab", "c"), ("a", "bc"), ("", ""), (None, None)]
+    assert rows(profiling.duplicate_counts(spark.createDataFrame(different, "a string, b string"))) == [(8, 8, 0)]
+
+
 @pytest.mark.parametrize(
     "query, size, count",
     [

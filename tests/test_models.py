@@ -62,8 +62,8 @@ def test_default_scores_beat_the_credit_score_on_later_loans(spark, small_dir, t
     assert auc(judged.default_probability, is_bad) >= auc(-judged.fico_score, is_bad) + 0.02
     assert judged.default_probability.mean() == pytest.approx(is_bad.mean(), abs=0.06)
 
-    later_keys = set(later.loan_key)
-    all_bad = [row | {"default_flag": 1} if row["loan_key"] in later_keys else row for row in read_rows(small_dir, "loans")]
+    later_keys, book = set(later.loan_key), read_rows(small_dir, "loans")
+    all_bad = [row | {"default_flag": 1} if row["loan_key"] in later_keys else row for row in book]
     rescored = credit.default_model_scores(spark, write_inputs(tmp_path, loans=all_bad))
     assert_same(rescored.drop("default_flag"), scores.drop("default_flag"))
 
@@ -109,13 +109,15 @@ def test_forecasts_beat_repeating_the_last_value(spark, small_dir):
     assert list(result.actual) == [followed.get(key) for key in zip(result.series_key, result.period_month)]
 
     actual = result.actual.astype(float)
-    assert (result.forecast / actual - 1).abs().median() < 0.9 * (result.series_key.map(last) / actual - 1).abs().median()
+    repeated = result.series_key.map(last)
+    assert (result.forecast / actual - 1).abs().median() < 0.9 * (repeated / actual - 1).abs().median()
 
 
 def test_a_forecast_follows_trend_and_season_and_sees_neither_slips_nor_the_future(spark, tmp_path):
     truth = {month: 100 + month / 2 + SEASON[month % 12] for month in range(150, 246)}
     loaded = truth | {233: truth[233] * 10} | dict.fromkeys(range(234, 246), -1)
-    data_dir = write_inputs(tmp_path, raw_labour_force=[labour(period(month), value) for month, value in loaded.items()])
+    records = [labour(period(month), value) for month, value in loaded.items()]
+    data_dir = write_inputs(tmp_path, raw_labour_force=records)
     forecasts = [row[-1] for row in rows(economy.indicator_forecast(spark, data_dir))]
     assert forecasts == pytest.approx([truth[month] for month in range(234, 246)], abs=0.5)
 
@@ -137,3 +139,16 @@ def test_seasonal_adjustment_removes_a_planted_pattern(spark, tmp_path):
     assert adjusted["multiplicative"] == pytest.approx([200 * 1.002**m for m in months], rel=1e-3)
     assert adjusted["additive"] == pytest.approx([-m / 10 for m in months], abs=0.05)
     assert len(adjusted["too_short"]) == 10 and np.isnan(adjusted["too_short"]).all()
+
+
+def test_awkward_histories_still_give_finite_forecasts(spark, tmp_path):
+    histories = {
+        "FLAT": dict.fromkeys(range(200, 234), 0),
+        "SPARSE": {month: month for month in range(0, 234, 9)},
+        "HUGE": {month: f"{(-1) ** month * 9}e27" for month in range(200, 234)},
+        "SHORT": dict.fromkeys(range(211, 240), 1),
+    }
+    records = [labour(period(m), value, region=name) for name, own in histories.items() for m, value in own.items()]
+    result = economy.indicator_forecast(spark, write_inputs(tmp_path, raw_labour_force=records)).toPandas()
+    assert len(result) == 36 and np.isfinite(result.forecast).all()
+    assert not result.series_key.str.contains("SHORT").any()

@@ -16,10 +16,11 @@ from lendmart.operators.components import lowest_connected
 from lendmart.operators.ranking import with_total_before
 from lendmart.plans import credit as credit_plans
 from lendmart.plans import economy as economy_plans
-from lendmart.plans import files, portfolio, sheets, statistics
+from lendmart.plans import files, portfolio, quality, sheets, statistics
 from lendmart.plans.inputs import Inputs, delivered_values
+from lendmart.session import TUNING
 from tests import odd_rows
-from tests.made_up import labour, stat_file
+from tests.made_up import labour, period, stat_file
 from tests.support import assert_same, expected, read_rows, rows, write_inputs
 
 
@@ -61,7 +62,8 @@ def test_history_stitched_from_eras(spark, tmp_path):
 
 def test_components_of_long_chains_and_hubs(spark):
     chain = random.Random(7).sample(range(300), 300)
-    links = [("chain", max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [("hub", 999, n) for n in range(5, 50)]
+    links = [("chain", max(pair), min(pair)) for pair in zip(chain, chain[1:])]
+    links += [("hub", 999, n) for n in range(5, 50)]
     found = lowest_connected(spark.createDataFrame(links, "scope string, node int, parent int"), ["scope"])
     wanted = [("chain", node, 0) for node in range(1, 300)] + [("hub", node, 5) for node in [*range(6, 50), 999]]
     assert rows(found) == wanted
@@ -83,7 +85,8 @@ def test_a_side_that_is_constant_over_the_shared_months_gives_no_link(spark):
     }
     values = [("R", name, month, value) for name, points in series.items() for month, value in points.items()]
     df = spark.createDataFrame(values, "region_code string, industry_code string, month int, value double")
-    assert [row[1:] for row in rows(comovement_groups(df))] == [("a", "a", 2), ("b", "b", 1), ("c", "a", 2), ("d", "d", 1)]
+    groups = [row[1:] for row in rows(comovement_groups(df))]
+    assert groups == [("a", "a", 2), ("b", "b", 1), ("c", "a", 2), ("d", "d", 1)]
 
 
 def test_a_dominant_group_is_joined_in_many_tasks(spark):
@@ -124,3 +127,29 @@ def test_cleaning_scans_the_cells_once(spark, tiny_dir):
     cleaned = sheets.sheet_clean(spark, tiny_dir)
     cleaned.collect()
     assert plan_of(cleaned).partition("== Initial Plan ==")[0].count("Scan parquet") == 1
+
+
+def test_counting_copies_shuffles_only_fingerprints(spark, tiny_dir):
+    plan = plan_of(quality.check_staged_duplicates(spark, tiny_dir))
+    assert max(map(int, re.findall(r"\(\d+\) Exchange\nInput \[(\d+)\]", plan))) == 3
+
+
+def test_no_outlier_is_dismissed_early(spark, tmp_path):
+    generator = random.Random(9)
+    records = [
+        labour(period(month), f"{base + scale * round(generator.paretovariate(0.7)):.2f}", region=f"R{number}")
+        for number, (base, scale) in enumerate([(0, 1), (0, -0.01), (10**9, 0.01), (-5, 3)] * 5)
+        for month in range(120)
+        if generator.random() < 0.75
+    ]
+    data_dir = write_inputs(tmp_path, raw_labour_force=records)
+    wanted = expected(data_dir, "series_outliers")
+    assert wanted.num_rows > 100
+    assert_same(statistics.series_outliers(spark, data_dir), wanted)
+
+
+def test_tuning_leaves_chosen_settings_alone(spark, tiny_dir):
+    session, (chosen, unset) = spark.newSession(), TUNING
+    session.conf.set(chosen, "7m")
+    Inputs(session, tiny_dir)
+    assert (session.conf.get(chosen), session.conf.get(unset)) == ("7m", TUNING[unset])

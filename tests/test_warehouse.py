@@ -116,6 +116,14 @@ def test_a_loan_merge_rewrites_only_touched_years(spark, tmp_path, warehouse_dir
     assert not data_files(f"{warehouse_dir}/_pending")
 
 
+def test_a_merge_that_would_lose_loans_leaves_the_fact_alone(spark, tiny_dir, warehouse_dir, monkeypatch):
+    monkeypatch.setattr("lendmart.operators.loans.replace_loans", lambda stored, _: stored.limit(1))
+    with pytest.raises(QualityError, match="rewritten"):
+        merges.loan_fact_upsert(spark, tiny_dir, warehouse_dir)
+    fact = Warehouse(spark, warehouse_dir).read(layers.LOAN_FACT)
+    assert_same(fact.select(layers.FACT_COLUMNS), expected(tiny_dir, "loans_in_aud"))
+
+
 def test_a_backfill_leaves_all_other_loans_alone(spark, tmp_path, warehouse_dir):
     loans = [loan(key, month) for key, month in enumerate(["2015-01-01", "2015-02-01", "2015-03-01", "2015-03-15"])]
     report = sheet(1, {0: ["Series ID", "FXRUSD"], **{month: [date(2015, month, 2), 0.25] for month in (1, 2, 3)}})

@@ -86,7 +86,8 @@ def _compound_file(stream: bytes) -> bytes:
         return pack(f"<{len(ids)}I", *ids).ljust(size, b"\xff")
 
     def entry(name: str, kind: int, child: int, start: int, size: int) -> bytes:
-        return pack("<64sHBB3I36xIQ", name.encode("utf-16-le"), 2 * len(name) + 2, kind, 1, _FREE, _FREE, child, start, size)
+        title = pack("<64sH", name.encode("utf-16-le"), 2 * len(name) + 2)
+        return title + pack("<BB3I36xIQ", kind, 1, _FREE, _FREE, child, start, size)
 
     sectors, is_small = -(-len(stream) // 512), len(stream) < 4096
     tables = (sectors + 2) // 127 + 1
