@@ -107,8 +107,9 @@ def build_loan_fact(warehouse: Warehouse, loans: DataFrame, daily_rates: DataFra
     """Stage the rates, publish the loans in AUD and return them. Fails if conversion changed the number of loans."""
     staged_rates = warehouse.publish(STAGED_RATES, with_audit(fx.stage_rates(daily_rates), "staged_at"))
     fact = store_loan_fact(warehouse, loans, staged_rates).selectExpr(*FACT_COLUMNS)
+    counts = profiling.row_counts(rows_before=loans, rows_after=fact)
     reports = {
-        "rpt_loan_grain": quality.grain_report(loans, fact),
+        "rpt_loan_grain": counts.selectExpr("*", "rows_before = rows_after AS grain_kept"),
         "rpt_fx_coverage": quality.fx_report(staged_rates, fact),
         "rpt_loan_sample": sampling.sample_rows(fact, "loan_key", SAMPLED_LOANS),
     }

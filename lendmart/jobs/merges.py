@@ -19,12 +19,13 @@ from lendmart.sources.warehouse import Warehouse
 RATE_TABLE = "fct_daily_rates"
 CURRENT_OBSERVATIONS = "fct_current_observations"
 OBSERVATION_PARTITION = "period_year"
+MAX_BROADCAST_UPDATES = 1_000_000
 
 
 def merge_loans(warehouse: Warehouse, updates: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """Apply late and corrected loans to the stored AUD fact and return it. An older update never undoes a newer one."""
     fact = warehouse.read(LOAN_FACT)
-    changes = warehouse.publish("stg_loan_merge", loans.pending_changes(fact, updates))
+    changes = warehouse.publish("stg_loan_merge", loans.pending_changes(_candidates(fact, updates), updates))
     years = distinct_values(changes, F.explode(F.array(fact_partition("issue_month"), F.col("previous_year"))))
     if not years:
         return fact
@@ -40,6 +41,13 @@ def merge_loans(warehouse: Warehouse, updates: DataFrame, daily_rates: DataFrame
     return warehouse.rewrite(LOAN_FACT, loans.replace_loans(touched, converted), years, check=loses_no_loan)
 
 
+def _candidates(fact: DataFrame, updates: DataFrame) -> DataFrame:
+    """The stored loans to compare a feed with. An ordinary feed picks out its own, so the others are never shuffled."""
+    if updates.count() > MAX_BROADCAST_UPDATES:
+        return fact
+    return fact.join(F.broadcast(updates.select("loan_key")), "loan_key", "left_semi")
+
+
 def backfill_rates(warehouse: Warehouse, late_monthly_rates: DataFrame) -> DataFrame:
     """Convert the stored loans that were waiting for these months' rates, and return all loans of those months."""
     rates = checkpoint(late_monthly_rates)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from lendmart.functions.sql import named
 from lendmart.operators.credit import COMPLETE_APPLICATION
-from lendmart.operators.sampling import DEFAULT_SEED, sample_rows
+from lendmart.operators.sampling import DEFAULT_SEED, draw
 
 COORDINATES = {
     "score": "double(fico_score)",
@@ -26,7 +26,7 @@ def segment_loans(loans: DataFrame, segments: int = 6, seed: int = DEFAULT_SEED)
     """One row per loan with its ``segment``, null for a loan with a missing or absurd coordinate."""
     points = _standardize(loans.select("loan_key", *named(usable=COMPLETE_APPLICATION, **COORDINATES)))
     usable = points.where("usable")
-    sample = np.array(sorted(sample_rows(usable, "loan_key", SEED_LOANS, seed).select(*COORDINATES).collect()))
+    sample = np.array(draw(usable, "loan_key", SEED_LOANS, seed).select(*COORDINATES).collect())
     if not sample.size:
         return loans.selectExpr("loan_key", "int(NULL) AS segment")
     centres = _refine(usable, _starting_centres(sample, segments, np.random.default_rng(seed)))

@@ -18,6 +18,14 @@ VALID_RATIO = "debt_to_income_ratio BETWEEN 0 AND 100"
 COMPLETE_APPLICATION = f"{VALID_SCORE} AND {VALID_RATIO} AND annual_income_usd > 0 AND loan_amount_usd > 0"
 RESOLVED = "default_flag IN (0, 1)"
 
+# The lower bound of the band that each trait of a loan falls in; null for a placeholder.
+BANDS = {
+    "fico_score": f"if({VALID_SCORE}, fico_score - fico_score % 20, NULL)",
+    "debt_to_income_ratio": f"if({VALID_RATIO}, int(int(debt_to_income_ratio) div 10 * 10), NULL)",
+    "loan_amount_usd": "if(loan_amount_usd > 0, int(least(loan_amount_usd div 5000, 8) * 5000), NULL)",
+    "annual_income_usd": "if(annual_income_usd > 0, int(least(annual_income_usd div 25000, 8) * 25000), NULL)",
+}
+
 _PROFILE_SALTS = 256
 _EXPOSURE_BAND_USD = 1000
 _RATIO_BANDS_PER_E_FOLD = 4096
@@ -25,10 +33,7 @@ _RATIO_BANDS_PER_E_FOLD = 4096
 
 def band_performance(loans: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     """Volume, bad rate and estimated margin per issue year, 20-point score band and 10-point debt-to-income band."""
-    bands = named(
-        fico_band=f"if({VALID_SCORE}, fico_score - fico_score % 20, NULL)",
-        dti_band=f"if({VALID_RATIO}, int(int(debt_to_income_ratio) div 10 * 10), NULL)",
-    )
+    bands = named(fico_band=BANDS["fico_score"], dti_band=BANDS["debt_to_income_ratio"])
     totals = loan_totals(loans, "issue_month", *bands, margin="sum(estimated_revenue_usd - estimated_risk_amount_usd)")
     measures = ("loan_count", "bad_rate", "total_loan_amount_usd", "total_loan_amount_aud")
     return (
@@ -38,6 +43,34 @@ def band_performance(loans: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     )
 
 
+def population_stability(loans: DataFrame) -> DataFrame:
+    """Per issue year and trait, the population stability index against the year before; 0.25 is a major shift.
+
+    Placeholders form a band of their own. Half a loan is added to every band that either year uses, so that a band
+    which is empty in one of them does not make the index infinite.
+    """
+    traits = ", ".join(f"'{trait}', {band}" for trait, band in BANDS.items())
+    banded = loans.where("issue_month IS NOT NULL").selectExpr(
+        "year(issue_month) AS year", f"stack({len(BANDS)}, {traits}) AS (trait, band)"
+    )
+    counts = banded.groupBy("year", "trait", "band").agg(*named(loans="count(*)"))
+    sides = counts.selectExpr("*", "stack(2, year, loans, 0L, year + 1, 0L, loans) AS (issue_year, now, before)")
+    bands = sides.groupBy("issue_year", "trait", "band").agg(*named(now="sum(now)", before="sum(before)"))
+
+    def share(side: str) -> str:
+        return f"({side} + 0.5D) / sum({side} + 0.5D) OVER (PARTITION BY issue_year, trait) AS {side}_share"
+
+    shares = bands.selectExpr("*", share("now"), share("before"))
+    years = shares.groupBy("issue_year", "trait").agg(
+        *named(
+            loan_count="sum(now)",
+            previous_loan_count="sum(before)",
+            stability_index="sum((now_share - before_share) * ln(now_share / before_share))",
+        )
+    )
+    return years.where("loan_count > 0 AND previous_loan_count > 0")
+
+
 def top_risks(loans: DataFrame, monthly_rates: DataFrame, size: int = 10) -> DataFrame:
     """Each issue month's loans with the largest estimated risk, and their share of that month's risk."""
     risk = "estimated_risk_amount_usd"

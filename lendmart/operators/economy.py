@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lendmart import datasets
 from lendmart.functions.aggregates import correlation, mean
-from lendmart.functions.dates import month_from_index, month_index
+from lendmart.functions.dates import month_from_index, month_from_parts, month_index
 from lendmart.functions.sql import literal, named
-from lendmart.operators.marts import ADJUSTED_MONTHLY, INDICATORS, LABOUR_INDICATORS, measure_columns
+from lendmart.operators.marts import ADJUSTED_MONTHLY, INDICATORS, LABOUR_INDICATORS, NATIONAL_LABOUR, measure_columns
 from lendmart.operators.observations import slice_series
 from lendmart.operators.series import SERIES, with_month
 
@@ -40,6 +40,21 @@ def regional_labour(labour_dim: DataFrame) -> DataFrame:
     )
 
 
+def age_band_bias(labour_dim: DataFrame) -> DataFrame:
+    """The months in which a labour indicator of the macro mart is one age band's figure and not that of all ages.
+
+    The mart takes the greatest value over all bands, which for a rate is usually not the published total.
+    """
+    measured = labour_dim.where(F.col("measure_label").isin(*LABOUR_INDICATORS.values()))
+    month = month_from_parts("period_year", "period_month").alias("period_month")
+    values = named(
+        mart_value="max(obs_value)", all_ages_value=f"max(obs_value) FILTER (WHERE age_code = '{datasets.TOTAL_CODE}')"
+    )
+    months = slice_series(measured, NATIONAL_LABOUR).groupBy(month, "measure_label").agg(*values)
+    biased = months.where("period_month IS NOT NULL AND NOT mart_value <=> all_ages_value")
+    return biased.withColumn("overstatement", F.expr("double(mart_value) - double(all_ages_value)"))
+
+
 def industry_means(turnover_dim: DataFrame, measure: str) -> DataFrame:
     """One seasonally adjusted ``value`` of a turnover measure per region, industry and ``month`` index."""
     placed = turnover_dim.where("region_code IS NOT NULL AND industry_code IS NOT NULL")

@@ -67,9 +67,22 @@ def repeated_ids(loans: DataFrame) -> DataFrame:
 
 def latest_updates(updates: DataFrame, **aggregates: str) -> DataFrame:
     """Each loan's latest update, beside any SQL ``aggregates`` over all its updates. Resends change nothing."""
-    image = ", ".join([*UPDATE_ORDER, *_DETAILS])
+    details = [column for column in _DETAILS if column in updates.columns]
+    image = ", ".join([*UPDATE_ORDER, *details])
     latest = updates.groupBy("loan_key").agg(*named(latest=f"max(struct({image}))", **aggregates))
-    return latest.selectExpr("loan_key", *(f"latest.{column}" for column in (*_DETAILS, *UPDATE_ORDER)), *aggregates)
+    return latest.selectExpr("loan_key", *(f"latest.{column}" for column in (*details, *UPDATE_ORDER)), *aggregates)
+
+
+def outcome_migration(book: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per issue year, how the feed moves loans between outcomes. A loan that the book lacks was ``absent`` before."""
+    outcome = "CASE default_flag WHEN 1 THEN 'bad' WHEN 0 THEN 'good' ELSE 'unresolved' END"
+    before = book.selectExpr("loan_key", f"{outcome} AS booked", "loan_amount_usd AS booked_amount")
+    latest = latest_updates(updates.select("loan_key", *UPDATE_ORDER, "issue_month", "loan_amount_usd", "default_flag"))
+    moves = named(issue_year="year(issue_month)", outcome_before="coalesce(booked, 'absent')", outcome_after=outcome)
+    totals = named(
+        loan_count="count(*)", amount_before_usd="sum(booked_amount)", amount_after_usd="sum(loan_amount_usd)"
+    )
+    return latest.join(before, "loan_key", "left").groupBy(*moves).agg(*totals)
 
 
 def with_lineage(loans: DataFrame) -> DataFrame:

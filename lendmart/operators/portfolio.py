@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart import datasets
-from lendmart.functions.dates import month_from_index, month_index
+from lendmart.functions.dates import month_floor, month_from_index, month_index
 from lendmart.functions.numbers import exact_product
 from lendmart.functions.sql import named
 from lendmart.operators.fx import convert_totals, monthly_cross_rates
@@ -126,6 +126,25 @@ def translation_effect(loans: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     )
 
 
+def rate_sensitivity(loans: DataFrame, monthly_rates: DataFrame, daily_rates: DataFrame) -> DataFrame:
+    """What each converted month's lending would be in AUD at that month's highest, lowest and last quote.
+
+    Loans carry only their month of issue, so these bound the error of converting them at the month's mean.
+    """
+    extremes = named(
+        highest="max(aud_to_usd)", lowest="min(aud_to_usd)", last="max(struct(rate_date, aud_to_usd)).aud_to_usd"
+    )
+    quotes = daily_rates.where("aud_to_usd > 0").groupBy(month_floor("rate_date").alias("issue_month")).agg(*extremes)
+    totals = convert_totals(loan_totals(loans, "issue_month"), monthly_rates)
+    amounts = {
+        f"aud_at_{quote}_quote": f"double(total_loan_amount_usd) / double({quote})"
+        for quote in ("highest", "lowest", "last")
+    }
+    return totals.join(F.broadcast(quotes), "issue_month").select(
+        "issue_month", "total_loan_amount_usd", "total_loan_amount_aud", *named(**amounts)
+    )
+
+
 def annual_with_structure(loans: DataFrame, monthly_rates: DataFrame, structure_dim: DataFrame) -> DataFrame:
     """Each year's lending beside that year's national business counts, which are published only annually."""
     totals = convert_totals(loan_totals(loans.where("issue_month IS NOT NULL"), "issue_month"), monthly_rates)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lendmart.sources.storage import checkpoint
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 50_000
+# Beyond this many, the ranges grow instead of their number.
+MAX_RANGES = 50_000
 
 
 def with_total_before(
@@ -28,7 +31,7 @@ def with_total_before(
         return df.withColumn("total_before", sum_before(weight, Window.orderBy(*order)))
 
     # The ranges come from a sample, so they are fixed before they are read twice.
-    ranges = -(-max_rows // rows_per_task)
+    ranges = min(math.ceil(max_rows / rows_per_task), MAX_RANGES)
     ranged = checkpoint(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_total"))
     offsets = totals.select("_range", sum_before(F.col("_total"), Window.orderBy("_range")).alias("_offset"))

@@ -11,28 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.functions.sql import identifier
 from lendmart.operators.frames import stack
 
 DEFAULT_SEED = 42
 
 
+def draw(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw ``size`` rows without replacement, or all if there are fewer. ``key`` must be unique."""
+    return df.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+
+
 def sample_rows(df: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw ``size`` rows without replacement, or all if there are fewer. ``key`` must be unique and never null.
+    """The same ``draw`` from a wide table whose key is never null.
 
-    The draw reads only the keys, so of all the other columns just the drawn rows are ever put together.
+    Only the keys are read in full. The few drawn ones then filter the scan, which skips what does not hold them.
     """
-    drawn = F.broadcast(_draw(df.select(key), key, size, seed))
-    return df.join(drawn, key, "left_semi").selectExpr(*map(identifier, df.columns))
+    keys = [row[key] for row in draw(df.select(key), key, size, seed).collect()]
+    return df.where(F.col(key).isin(keys))
 
 
 def sample_distinct(df: DataFrame, column: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw ``size`` different values, null included, however many rows hold each."""
-    return _draw(df.select(column).distinct(), column, size, seed)
-
-
-def _draw(keys: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    return keys.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+    return draw(df.select(column).distinct(), column, size, seed)
 
 
 def first_rows(df: DataFrame, order: Sequence[str], size: int) -> DataFrame:

@@ -31,6 +31,17 @@ def credit_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.band_performance(inputs.loans(), inputs.monthly_rates())
 
 
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each year's mix of scores, indebtedness, sizes and incomes has shifted from the year before."""
+    return credit.population_stability(Inputs(spark, data_dir).loans())
+
+
+def loan_outcome_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview how merging the feed would move loans and volume between good, bad and unresolved."""
+    inputs = Inputs(spark, data_dir)
+    return loans.outcome_migration(inputs.loans(), inputs.table("loan_updates"))
+
+
 def top_risk_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each issue month's ten loans with the largest estimated risk."""
     inputs = Inputs(spark, data_dir)

@@ -33,6 +33,11 @@ def macro_context_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).macro_mart()
 
 
+def labour_age_band_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the macro mart's greatest-of-all-ages labour figures depart from the published totals."""
+    return economy.age_band_bias(Inputs(spark, data_dir).dimension(LABOUR_FORCE))
+
+
 def regional_labour_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the labour indicators of every region, with the yearly change and the gap to the national rate."""
     return economy.regional_labour(Inputs(spark, data_dir).dimension(LABOUR_FORCE))

@@ -34,6 +34,16 @@ def header_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.header_columns(Inputs(spark, data_dir).statistics_files())
 
 
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the different headers that each dataset has come with, and the columns that they lack or add."""
+    return csv_files.header_layouts(Inputs(spark, data_dir).statistics_files())
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that were delivered more than once, whose records a full load would repeat."""
+    return csv_files.resends(Inputs(spark, data_dir).statistics_files())
+
+
 def files_to_macro_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the macro mart straight from the files, using only the newest delivery of each observation."""
     files = Inputs(spark, data_dir).statistics_files()

@@ -58,6 +58,12 @@ def fx_translation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.translation_effect(inputs.loans(), inputs.monthly_rates())
 
 
+def fx_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bound how far each month's AUD lending could be off for being converted at the monthly mean rate."""
+    inputs = Inputs(spark, data_dir)
+    return portfolio.rate_sensitivity(inputs.loans(), inputs.monthly_rates(), inputs.daily_rates())
+
+
 def fx_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of months without a usable rate, and the lending left unconverted in each."""
     inputs = Inputs(spark, data_dir)

@@ -1,5 +1,4 @@
-SELECT dataset, count(*) AS row_count, min(time_period) AS min_period, max(time_period) AS max_period,
+SELECT dataset, count(obs_value) AS row_count, min(time_period) AS min_period, max(time_period) AS max_period,
        0::BIGINT AS null_values
-FROM ${staged_rows}
-WHERE obs_value IS NOT NULL
+FROM ${dataset_names} LEFT JOIN (FROM ${staged_rows} WHERE obs_value IS NOT NULL) USING (dataset)
 GROUP BY dataset

@@ -5,6 +5,6 @@ SELECT loan_key,
            if(day(issue_month) > 1, 'mid_month', NULL),
            if(loan_amount_usd > 0, NULL, 'bad_amount'),
            if(default_flag < 0 OR default_flag > 1, 'bad_flag', NULL),
-           if(default_flag + is_defaulted::INTEGER = 1, 'flag_conflict', NULL)) AS reasons
+           if(default_flag = 1 - is_defaulted::INTEGER, 'flag_conflict', NULL)) AS reasons
 FROM loans
 WHERE reasons <> ''

@@ -15,8 +15,17 @@ WITH metrics AS (
         SELECT issue_month, COLUMNS(['unemployment_rate', 'business_turnover_index', 'total_loan_amount_aud']) IS NULL
         FROM ${portfolio_with_macro}
     ) UNPIVOT (missing FOR metric IN (COLUMNS(* EXCLUDE (issue_month))))
+),
+checked AS (
+    SELECT 'portfolio' AS mart,
+           unnest(['total_loan_amount_aud', 'avg_applied_usd_to_aud', 'bad_loan_count', 'avg_dti']) AS metric
+    UNION ALL
+    SELECT 'macro', unnest(['business_turnover_index', 'business_turnover_pct_change', 'unemployment_rate',
+                            'participation_rate', 'employed_persons', 'labour_force_persons'])
+    UNION ALL
+    SELECT 'executive', unnest(['unemployment_rate', 'business_turnover_index', 'total_loan_amount_aud'])
 )
-SELECT mart, metric, count(*) FILTER (missing) AS null_count, count(*) AS row_count,
+SELECT mart, metric, count(*) FILTER (missing) AS null_count, count(missing) AS row_count,
        min(month) AS min_month, max(month) AS max_month
-FROM metrics
+FROM checked LEFT JOIN metrics USING (mart, metric)
 GROUP BY ALL

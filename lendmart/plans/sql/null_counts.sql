@@ -1,3 +1 @@
-SELECT table_name, column_name, count(*) - count(value) AS null_count
-FROM ${input_values}
-GROUP BY ALL
+SELECT table_name, column_name, null_count FROM ${input_column_statistics}

@@ -1,4 +1,3 @@
-SELECT table_name, count(*) AS row_count, min(value) AS min_period, max(value) AS max_period
-FROM ${input_values}
+SELECT table_name, row_count, least_value AS min_period, greatest_value AS max_period
+FROM ${input_column_statistics}
 WHERE column_name IN ('issue_month', 'rate_date', 'time_period')
-GROUP BY ALL

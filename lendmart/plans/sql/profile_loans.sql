@@ -1,4 +1 @@
-SELECT column_name, count(DISTINCT value) AS distinct_count, count(*) FILTER (coalesce(value, '') = '') AS blank_count
-FROM ${input_values}
-WHERE table_name = 'loans'
-GROUP BY ALL
+SELECT column_name, distinct_count, blank_count FROM ${input_column_statistics} WHERE table_name = 'loans'

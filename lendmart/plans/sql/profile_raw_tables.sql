@@ -1,5 +1,3 @@
-SELECT table_name, column_name, count(DISTINCT value) AS distinct_count,
-       count(*) FILTER (coalesce(value, '') = '') AS blank_count
-FROM ${input_values}
+SELECT table_name, column_name, distinct_count, blank_count
+FROM ${input_column_statistics}
 WHERE table_name LIKE 'raw%'
-GROUP BY ALL

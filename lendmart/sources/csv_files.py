@@ -21,6 +21,8 @@ from lendmart.functions.text import column_names
 OK, EMPTY, MALFORMED = "ok", "empty", "malformed"
 OTHER_FIELDS = "_other_fields"
 
+_RAW_LAYOUTS = {dataset.name: dataset.raw_columns for dataset in DATASETS}
+
 
 def with_headers(files: DataFrame) -> DataFrame:
     """Add each file's ``status``, its ``headings`` as written and the safe, unique ``column_names`` they become."""
@@ -70,7 +72,7 @@ def rejected(described: DataFrame) -> DataFrame:
 
 def audit(files: DataFrame) -> DataFrame:
     """One row per file: its status and, if it can be loaded, its ragged records and the expected columns it lacks."""
-    expected = _by_dataset({dataset.name: dataset.raw_columns for dataset in DATASETS})
+    expected = _by_dataset(_RAW_LAYOUTS)
     files = with_headers(files).select(
         "file_id",
         "dataset",
@@ -89,6 +91,34 @@ def audit(files: DataFrame) -> DataFrame:
     )
 
 
+def header_layouts(files: DataFrame) -> DataFrame:
+    """Each different header that a dataset's sound files came with: when, and how it departs from the raw table."""
+    sound = with_headers(files).where(F.col("status") == OK)
+    layouts = sound.groupBy("dataset", F.col("column_names").alias("names")).agg(
+        *named(files="count(*)", first_delivered_at="min(delivered_at)", last_delivered_at="max(delivered_at)")
+    )
+    expected = _by_dataset(_RAW_LAYOUTS)
+    return layouts.selectExpr(
+        "dataset",
+        "array_join(names, ',') AS column_names",
+        "files",
+        "first_delivered_at",
+        "last_delivered_at",
+        f"array_join(array_except({expected}, names), ',') AS missing_columns",
+        f"array_join(array_except(names, {expected}), ',') AS extra_columns",
+    )
+
+
+def resends(files: DataFrame) -> DataFrame:
+    """Each file that was delivered again unchanged, by its first delivery. A batch load takes every copy."""
+    copies = files.groupBy("dataset", F.sha2("content", 256)).agg(
+        *named(first="min(struct(delivered_at, file_id, file_name))", copies="count(*)", last="max(delivered_at)")
+    )
+    return copies.where("copies > 1").selectExpr(
+        "first.file_id", "dataset", "first.file_name", "first.delivered_at", "copies", "last AS last_resent_at"
+    )
+
+
 def ragged_records(files: DataFrame) -> DataFrame:
     """The records with fewer or more fields than their header; ``record_number`` counts data records from 1."""
     described = with_headers(files).withColumn("header_fields", F.size("headings"))

@@ -106,13 +106,17 @@ class Warehouse:
         """Add a stream's micro-batch as its own partition and return it. A replayed batch replaces itself."""
         marker = self._marker(table)
         if not marker:
-            self.publish(table, df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), BATCH_COLUMN)
-        elif marker["partition_by"] != BATCH_COLUMN:
+            first_batch = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            return self.publish(table, first_batch, BATCH_COLUMN).drop(BATCH_COLUMN)
+        if marker["partition_by"] != BATCH_COLUMN:
             raise ValueError(f"{table} at {self.root} is built by a batch job, so a stream cannot append to it.")
+        partition = f"{BATCH_COLUMN}={batch_id}"
+        df.write.parquet(f"{self.path(table)}/{partition}", mode="overwrite")
+        if self.spark.catalog.tableExists(self.sql_name(table)):
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS PARTITION ({partition})")
         else:
-            df.write.parquet(f"{self.path(table)}/{BATCH_COLUMN}={batch_id}", mode="overwrite")
             self.register(table)
-        return self.read(table).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
+        return self.spark.read.schema(df.schema).parquet(f"{self.path(table)}/{partition}")
 
     def register(self, table: str) -> str:
         """Bring the catalog up to date with a stored table, as a new session needs, and return its SQL name."""

@@ -6,11 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from lendmart import crosscheck
 from lendmart.operators import profiling
 from lendmart.operators.fx import RATE_FOUND, RATE_MISSING
 from lendmart.plans import economy, portfolio, quality, statistics
 from tests.made_up import labour, loan, rate, structure, turnover
-from tests.support import rows, write_inputs
+from tests.support import assert_same, expected, rows, write_inputs
 
 
 def test_the_inverse_is_that_of_the_mean(spark, tmp_path):
@@ -96,4 +97,8 @@ def test_rows_differ_by_where_their_values_and_nulls_stand(spark):
     ],
 )
 def test_reports_on_empty_tables_give_zeros(spark, tmp_path, query, size, count):
-    assert rows(query(spark, write_inputs(tmp_path)).select(count)) == [(0,)] * size
+    data_dir = write_inputs(tmp_path)
+    report = query(spark, data_dir).toArrow()
+    assert rows(report.select([count])) == [(0,)] * size
+    if query.__name__ in crosscheck.statement_names():
+        assert_same(report, expected(data_dir, query.__name__))

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from lendmart.datasets import BUSINESS_TURNOVER, TURNOVER_CHANGE
 from lendmart.models.comovement import comovement_groups
-from lendmart.operators import credit, economy, revisions, skew
+from lendmart.operators import credit, economy, quotes, revisions, skew
 from lendmart.operators.components import lowest_connected
 from lendmart.operators.ranking import with_total_before
 from lendmart.plans import credit as credit_plans
 from lendmart.plans import economy as economy_plans
-from lendmart.plans import files, portfolio, quality, sheets, statistics
+from lendmart.plans import files, merges, portfolio, quality, sheets, statistics
 from lendmart.plans.inputs import Inputs, delivered_values
 from lendmart.session import TUNING
 from tests import odd_rows
@@ -60,6 +60,17 @@ def test_history_stitched_from_eras(spark, tmp_path):
     assert_same(history, expected(data_dir, "observation_revisions"))
 
 
+def test_reconciling_with_a_rate_table_too_large_to_broadcast(spark, small_dir):
+    daily = Inputs(spark, small_dir).daily_rates()
+    report = quotes.reconcile(sheets.sheet_to_wide(spark, small_dir), daily, max_broadcast_days=0)
+    assert_same(report, expected(small_dir, "rate_reconciliation"))
+
+
+def test_merging_a_feed_too_large_to_broadcast(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr("lendmart.jobs.merges.MAX_BROADCAST_UPDATES", 0)
+    assert_same(merges.loan_fact_upsert(spark, tiny_dir), expected(tiny_dir, "loan_fact_upsert"))
+
+
 def test_components_of_long_chains_and_hubs(spark):
     chain = random.Random(7).sample(range(300), 300)
     links = [("chain", max(pair), min(pair)) for pair in zip(chain, chain[1:])]
@@ -114,6 +125,10 @@ def test_the_macro_mart_reads_only_the_national_series(spark, tiny_dir):
     assert plan.count("EqualTo(region_2,Australia)") == 2 and "obs_comment" not in plan
 
 
+def test_sampled_loans_are_fetched_by_key(spark, tiny_dir):
+    assert "PushedFilters: [In(loan_key" in plan_of(quality.sample_enriched_loans(spark, tiny_dir))
+
+
 def test_top_loans_are_cut_before_the_shuffle(spark, tiny_dir):
     assert "10, Partial" in plan_of(credit_plans.top_risk_loans(spark, tiny_dir))
 
