@@ -6,7 +6,7 @@ reports, from what was stored and not from what was meant to be.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def fact_partition(month: Column | str) -> Column:
 def inspect_raw(warehouse: Warehouse, raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Report on raw tables before they are staged: a summary, frequency codes, and samples of periods and values."""
 
-    def per_table(report) -> DataFrame:
+    def per_table(report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return stack({name: report(raw) for name, raw in raw_tables.items()}, "table_name")
 
     reports = {

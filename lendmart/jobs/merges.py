@@ -13,10 +13,10 @@ from lendmart.jobs.layers import FACT_PARTITION, LOAN_FACT, PORTFOLIO_MART, fact
 from lendmart.operators import fx, loans, marts, profiling, quality, quotes, revisions
 from lendmart.operators.frames import distinct_values, join_null_safe, with_audit, without_audit
 from lendmart.schemas import LOAN_COLUMNS
-from lendmart.sources.storage import checkpoint
 from lendmart.sources.warehouse import Warehouse
 
 RATE_TABLE = "fct_daily_rates"
+LATE_RATES = "stg_late_monthly_rates"
 CURRENT_OBSERVATIONS = "fct_current_observations"
 OBSERVATION_PARTITION = "period_year"
 MAX_BROADCAST_UPDATES = 1_000_000
@@ -48,9 +48,9 @@ def _candidates(fact: DataFrame, updates: DataFrame) -> DataFrame:
     return fact.join(F.broadcast(updates.select("loan_key")), "loan_key", "left_semi")
 
 
-def backfill_rates(warehouse: Warehouse, late_monthly_rates: DataFrame) -> DataFrame:
-    """Convert the stored loans that were waiting for these months' rates, and return all loans of those months."""
-    rates = checkpoint(late_monthly_rates)
+def backfill_rates(warehouse: Warehouse) -> DataFrame:
+    """Convert the stored loans that were waiting for the staged late rates, and return all loans of those months."""
+    rates = warehouse.read(LATE_RATES)
 
     def of_late_months(fact: DataFrame) -> DataFrame:
         same_month = F.expr(f"issue_month = rate_month AND {FACT_PARTITION} = year(rate_month)")

@@ -106,7 +106,8 @@ def track_record(loans: DataFrame) -> DataFrame:
         "prior_bad_rate": f"try_divide(sum(bad_loans) {earlier}, sum(resolved_loans) {earlier})",
         "previous_issue_month": f"max(issue_month) {earlier}",
     }
-    return salted.join(totals.select(*keys, *named(**history)), keys, "left").select("loan_key", *history)
+    records = totals.select(*keys, *named(**history))
+    return salted.join(records.hint("merge"), keys, "left").select("loan_key", *history)
 
 
 def concentration(loans: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ the unpartitioned windows, works on tables whose size is set by the calendar and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart import datasets
@@ -36,7 +36,7 @@ ROLLED_UP = {
 }
 
 
-def loan_totals(loans: DataFrame, *keys, **more: str) -> DataFrame:
+def loan_totals(loans: DataFrame, *keys: Column | str, **more: str) -> DataFrame:
     """Counts, USD volume and outcomes per group, with any ``more`` SQL aggregates."""
     return loans.groupBy(*keys).agg(*named(**_ADDITIVE, **more))
 

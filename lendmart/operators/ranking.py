@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendmart.sources.storage import checkpoint
@@ -24,7 +24,7 @@ def with_total_before(
     is summed on its own, and only the ranges' totals meet in one place.
     """
 
-    def sum_before(value: Column, window) -> Column:
+    def sum_before(value: Column, window: WindowSpec) -> Column:
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
 
     if max_rows <= rows_per_task:

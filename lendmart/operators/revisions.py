@@ -85,7 +85,8 @@ def history(values: DataFrame, files: DataFrame, files_per_task: int = ROWS_PER_
 
 
 def _versions(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(DELIVERY)})"
+    group = ", ".join(keys)
+    in_order = f"OVER (PARTITION BY xxhash64({group}), {group} ORDER BY {', '.join(DELIVERY)})"
     changed = F.expr(f"row_number() {in_order} = 1 OR NOT obs_value <=> lag(obs_value) {in_order}")
     changes = reports.withColumn("changed", changed).where("changed")
     return changes.selectExpr(

@@ -193,7 +193,7 @@ def _layouts_with_series(rows: DataFrame) -> DataFrame:
         transform(
             filter(coalesce(filled, array()), c -> c.last_number > header_row),
             c -> struct(c.col_idx AS col_idx, names[c.col_idx] AS series))"""
-    return _layouts(rows).join(filled, "sheet_id", "left").withColumn("kept", F.expr(kept))
+    return _layouts(rows).join(filled.hint("merge"), "sheet_id", "left").withColumn("kept", F.expr(kept))
 
 
 def _cleaned(cells: DataFrame) -> DataFrame:

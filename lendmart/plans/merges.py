@@ -24,9 +24,11 @@ def loan_fact_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def fx_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Convert the stored loans of months that only the report sheets have rates for, and return those loans."""
     warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
-    ensure_loan_fact(warehouse, inputs)
-    late_rates = quotes.late_monthly_rates(sheets.usd_quotes(inputs.sheet_cells()), inputs.daily_rates())
-    return merges.backfill_rates(warehouse, late_rates).selectExpr("loan_key", "issue_month", *fx.CONVERSION_COLUMNS)
+    late = quotes.late_monthly_rates(sheets.usd_quotes(inputs.sheet_cells()), inputs.daily_rates())
+    run_concurrently(
+        spark, lambda: ensure_loan_fact(warehouse, inputs), lambda: warehouse.publish(merges.LATE_RATES, late)
+    )
+    return merges.backfill_rates(warehouse).selectExpr("loan_key", "issue_month", *fx.CONVERSION_COLUMNS)
 
 
 def portfolio_incremental_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

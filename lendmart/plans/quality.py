@@ -7,11 +7,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmart.concurrency import map_concurrently
 from lendmart.datasets import DATASETS
 from lendmart.jobs.layers import SAMPLED_LOANS, SAMPLED_PERIODS
 from lendmart.operators import fx, marts, profiling, quality, sampling, sketches
 from lendmart.operators.frames import stack
 from lendmart.plans.inputs import Inputs, per_dataset
+from lendmart.sources.storage import checkpoint
 
 # The tables of records among the inputs, and the column that places each record in time.
 PERIOD_COLUMNS = {
@@ -193,7 +195,8 @@ def sample_enriched_loans(spark: SparkSession, data_dir: str, seed: int = sampli
 def mart_qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each mart's size and month range, and how often its key metrics are null."""
     inputs = Inputs(spark, data_dir)
-    portfolio, macro = inputs.portfolio_mart(), inputs.macro_mart()
+    # Each of these small tables is used twice, and its large inputs should be read only once.
+    portfolio, macro = map_concurrently(spark, checkpoint, [inputs.portfolio_mart(), inputs.macro_mart()])
     return quality.mart_report(portfolio, macro, marts.executive_mart(portfolio, macro))
 
 

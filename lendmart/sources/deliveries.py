@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lendmart.datasets import DATASETS
 from lendmart.sources import storage
@@ -87,12 +89,15 @@ def read_folder(spark: SparkSession, folder: str, kind: Delivery, manifest: Data
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder of {kind.name} at {folder}.")
     loaded = _load(spark.read, folder, kind)
-    # Spark lists empty files but does not read them. They are deliveries all the same.
-    listed = spark.createDataFrame([(path.rpartition("/")[2],) for path in loaded.inputFiles()], "encoded_name string")
+    names = [path.rpartition("/")[2] for path in loaded.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"encoded_name": pa.array(names, pa.string())}))
     filled = spark.read.format("binaryFile").load(folder).selectExpr("_metadata.file_name AS encoded_name")
-    nothing = F.lit("").cast(loaded.schema["content"].dataType)
-    empty = listed.join(filled, "encoded_name", "left_anti").withColumn("content", nothing)
-    files = _identify(loaded.unionByName(empty, allowMissingColumns=True), kind)
+    # Spark lists empty files but does not read them. They are deliveries all the same.
+    if filled.count() < len(names):
+        nothing = F.lit("").cast(loaded.schema["content"].dataType)
+        empty = listed.join(filled, "encoded_name", "left_anti").withColumn("content", nothing)
+        loaded = loaded.unionByName(storage.checkpoint(empty), allowMissingColumns=True)
+    files = _identify(loaded, kind)
 
     manifest = _stored_manifest(spark, folder) if manifest is None else manifest
     if manifest is None:
@@ -119,7 +124,7 @@ def _landing_folder(spark: SparkSession, data_dir: str, kind: Delivery) -> str |
     raise FileNotFoundError(f"There are no {kind.name}: neither {folder} nor {packed} exists.")
 
 
-def _load(reader, folder: str, kind: Delivery) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, folder: str, kind: Delivery) -> DataFrame:
     files = reader.format(kind.file_format).schema(kind.file_schema).option("wholetext", True).load(folder)
     return files.selectExpr(
         "_metadata.file_name AS encoded_name",

@@ -24,6 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location that means the same everywhere. The catalog would take a relative one as inside its own folders."""
+    file_system, path = _resolve(spark, location)
+    return path.toString() if path.isAbsolute() else file_system.makeQualified(path).toUri().getPath()
+
+
 def fresh_path(parent: str, prefix: str) -> str:
     """A path inside ``parent`` that nothing else uses."""
     return f"{parent}/{prefix}_{uuid.uuid4().hex}"

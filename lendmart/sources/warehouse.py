@@ -27,7 +27,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else storage.fresh_path(storage.shared_folder(spark), "lendmart")
+        self.root = storage.absolute(spark, str(root or storage.fresh_path(storage.shared_folder(spark), "lendmart")))
 
     def path(self, table: str) -> str:
         return f"{self.root}/{_layer(table)}/{table}"

@@ -38,10 +38,12 @@ class StreamJob:
             .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.table}")
             .trigger(**trigger)
         )
+        if self.state_partitions is None:
+            return writer.start()
         # A query takes its number of state partitions from the session at the moment when it starts.
         conf = self.warehouse.spark.conf
         usual = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
         try:
             return writer.start()
         finally:

@@ -138,6 +138,11 @@ def test_cleaning_stays_in_the_jvm_and_forms_no_pairs(spark, tiny_dir, query):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan_of(query(spark, tiny_dir)))
 
 
+@pytest.mark.parametrize("query", [sheets.sheet_clean, sheets.sheet_to_wide, credit_plans.profile_track_record])
+def test_sides_that_grow_with_the_data_are_never_broadcast(spark, tiny_dir, query):
+    assert "Broadcast" not in plan_of(query(spark, tiny_dir))
+
+
 def test_cleaning_scans_the_cells_once(spark, tiny_dir):
     cleaned = sheets.sheet_clean(spark, tiny_dir)
     cleaned.collect()

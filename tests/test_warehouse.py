@@ -1,5 +1,6 @@
 """Publishing, rebuilding and merging, including runs that are stopped half way."""
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -30,6 +31,12 @@ def test_publishing_replaces_and_is_readable_by_name(spark, warehouse_dir):
     assert rows(spark.table(Warehouse(spark, warehouse_dir).register("mart_x"))) == [(0, 0), (1, 1)]
 
 
+def test_a_warehouse_may_be_named_by_a_relative_path(spark, warehouse_dir):
+    warehouse = Warehouse(spark, os.path.relpath(f"{warehouse_dir} b") + "/")
+    assert rows(warehouse.publish("mart_x", spark.range(2))) == rows(spark.table(warehouse.register("mart_x")))
+    assert data_files(f"{warehouse_dir} b/marts/mart_x")
+
+
 def test_a_failed_write_is_not_taken_for_a_table(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.publish("mart_x", spark.range(3))
