@@ -11,11 +11,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.concurrency import map_concurrently
 from lendmart.datasets import BUSINESS_TURNOVER, DATASETS, LABOUR_FORCE, Dataset
 from lendmart.operators import fx, marts, observations, profiling, quality, sampling
 from lendmart.operators.frames import stack, with_audit
 from lendmart.operators.loans import split_by_validity, with_lineage
 from lendmart.schemas import LOAN_COLUMNS
+from lendmart.sources.storage import checkpoint
 from lendmart.sources.warehouse import Warehouse
 
 STAGED_RATES = "stg_fx_rates"
@@ -118,7 +120,9 @@ def build_loan_fact(warehouse: Warehouse, loans: DataFrame, daily_rates: DataFra
 
 
 def store_mart(warehouse: Warehouse, table: str, mart: DataFrame) -> DataFrame:
-    return warehouse.publish(table, with_audit(mart, "mart_loaded_at"))
+    """Replace a mart. One that people already read stays in place until its successor has been computed."""
+    computed = checkpoint(mart) if warehouse.has(table) else mart
+    return warehouse.publish(table, with_audit(computed, "mart_loaded_at"))
 
 
 def build_marts(warehouse: Warehouse) -> DataFrame:
@@ -128,8 +132,7 @@ def build_marts(warehouse: Warehouse) -> DataFrame:
         PORTFOLIO_MART: marts.portfolio_from_fact(warehouse.read(LOAN_FACT)),
         MACRO_MART: marts.macro_mart(turnover, labour),
     }
-    stored = warehouse.publish_all({table: with_audit(mart, "mart_loaded_at") for table, mart in sides.items()})
-    portfolio, macro = stored[PORTFOLIO_MART], stored[MACRO_MART]
+    portfolio, macro = map_concurrently(warehouse.spark, lambda side: store_mart(warehouse, *side), sides.items())
     executive = store_mart(warehouse, EXECUTIVE_MART, marts.executive_mart(portfolio, macro))
     warehouse.publish_all(
         {

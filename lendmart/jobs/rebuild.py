@@ -5,62 +5,81 @@ from __future__ import annotations
 import json
 import logging
 import threading
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from lendmart.concurrency import run_concurrently
-from lendmart.datasets import DATASETS
+from lendmart.datasets import DATASETS, Dataset
 from lendmart.jobs import layers, loading
 from lendmart.operators import quality
 from lendmart.sources import storage
 from lendmart.sources.warehouse import Warehouse
 
+# The inputs from which each layer is ultimately built.
+LAYER_INPUTS = {
+    "raw": ("stat_files",),
+    "staging": ("stat_files",),
+    "dimensions": ("stat_files",),
+    "loan_fact": ("loans", "fx_daily"),
+    "marts": ("stat_files", "loans", "fx_daily"),
+}
+
 log = logging.getLogger(__name__)
 
 
-def rebuild(
-    warehouse: Warehouse,
-    files: DataFrame,
-    loans: DataFrame,
-    daily_rates: DataFrame,
-    resume: bool = True,
-) -> DataFrame:
-    """Replace every table from the delivered files to the marts, and return the inventory of what is stored.
+class Progress:
+    """The layers that a stopped run finished, and the ``versions`` of the inputs that it built them from.
 
-    Each finished layer is recorded. If the last run stopped early, this one skips its finished layers unless
-    ``resume`` is false, as it should be when the inputs have changed since. After a complete run, all is rebuilt.
+    A layer counts as finished only while those inputs are unchanged. After a complete run, or without ``resume``,
+    none does.
     """
-    spark, progress = warehouse.spark, f"{warehouse.root}/_rebuild.json"
-    finished = json.loads(storage.read_marker(spark, progress) or "[]")
-    if not resume or "marts" in finished:
-        finished = []
-        storage.write_marker(spark, progress, "[]")
 
-    def raw_tables() -> dict:
+    def __init__(self, warehouse: Warehouse, versions: Mapping[str, str], resume: bool = True):
+        self._spark, self._marker = warehouse.spark, f"{warehouse.root}/_rebuild.json"
+        self._current = {layer: [versions[name] for name in names] for layer, names in LAYER_INPUTS.items()}
+        self._lock = threading.Lock()
+        recorded = json.loads(storage.read_marker(self._spark, self._marker) or "{}")
+        if not resume or recorded.keys() == LAYER_INPUTS.keys():
+            recorded = {}
+        self._finished = {layer: seen for layer, seen in recorded.items() if seen == self._current[layer]}
+        self._save()
+
+    def run(self, layer: str, build: Callable[[], object]) -> None:
+        """Build a layer unless it is finished, and record that it is."""
+        if layer in self._finished:
+            log.info("Keeping the finished %s layer", layer)
+            return
+        log.info("Building the %s layer", layer)
+        build()
+        with self._lock:
+            self._finished[layer] = self._current[layer]
+            self._save()
+
+    def _save(self) -> None:
+        storage.write_marker(self._spark, self._marker, json.dumps(self._finished))
+
+
+def rebuild(
+    warehouse: Warehouse, files: DataFrame, loans: DataFrame, daily_rates: DataFrame, progress: Progress
+) -> DataFrame:
+    """Replace every table from the delivered files to the marts, and return the inventory of what is stored."""
+
+    def raw_tables() -> dict[Dataset, DataFrame]:
         return {dataset: warehouse.read(dataset.raw_table) for dataset in DATASETS}
 
     def build_reconciled_dimensions() -> None:
         layers.build_dimensions(warehouse)
         quality.require(layers.reconcile(warehouse, raw_tables()), "staging_lossless AND dim_reconciles")
 
-    builds = {
-        "raw": lambda: loading.load_deliveries(warehouse, files),
-        "staging": lambda: layers.build_staging(warehouse, raw_tables()),
-        "dimensions": build_reconciled_dimensions,
-        "loan_fact": lambda: layers.build_loan_fact(warehouse, loans, daily_rates),
-        "marts": lambda: layers.build_marts(warehouse),
-    }
-    recording = threading.Lock()
-
-    def build(*in_order: str) -> None:
-        for layer in [layer for layer in in_order if layer not in finished]:
-            log.info("Building the %s layer at %s", layer, warehouse.root)
-            builds[layer]()
-            with recording:
-                finished.append(layer)
-                storage.write_marker(spark, progress, json.dumps(finished))
-
-    # The statistics and the loans meet only in the marts.
-    run_concurrently(spark, lambda: build("raw", "staging", "dimensions"), lambda: build("loan_fact"))
-    build("marts")
+    def build_statistics() -> None:
+        progress.run("raw", lambda: loading.load_deliveries(warehouse, files))
+        progress.run("staging", lambda: layers.build_staging(warehouse, raw_tables()))
+        progress.run("dimensions", build_reconciled_dimensions)
+
+    def build_loans() -> None:
+        progress.run("loan_fact", lambda: layers.build_loan_fact(warehouse, loans, daily_rates))
+
+    run_concurrently(warehouse.spark, build_statistics, build_loans)
+    progress.run("marts", lambda: layers.build_marts(warehouse))
     return layers.inventory(warehouse)

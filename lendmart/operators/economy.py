@@ -24,7 +24,10 @@ def regional_labour(labour_dim: DataFrame) -> DataFrame:
         labour_dim.where(r"region_code IS NOT NULL AND unit_multiplier_code RLIKE r'\A[0-9]\z'"),
         {**ADJUSTED_MONTHLY, "sex_label": datasets.ALL_PERSONS, "age_code": datasets.TOTAL_CODE},
     )
-    scaled = with_month(totals).withColumn("obs_value", F.expr("double(concat(obs_value, 'e', unit_multiplier_code))"))
+    # Shifting the point in the text rounds only once. Outside ANSI mode a tiny value's text has an exponent already.
+    shifted = "try_cast(concat(obs_value, 'e', unit_multiplier_code) AS double)"
+    multiplied = "double(obs_value) * pow(10, int(unit_multiplier_code))"
+    scaled = with_month(totals).withColumn("obs_value", F.expr(f"coalesce({shifted}, {multiplied})"))
     regions = scaled.groupBy("region_code", "month").agg(*measure_columns(LABOUR_INDICATORS, F.max))
     national = regions.where(F.col("region_code") == datasets.NATIONAL_REGION_CODE)
     one_per_month = F.broadcast(national.selectExpr("month", "unemployment_rate AS national_rate"))

@@ -8,41 +8,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_from_index, month_index
-from lendmart.functions.sql import identifier, literal, named
+from lendmart.functions.sql import identifier, literal, named, text_array
 from lendmart.operators.frames import column_list, union_all
 
-# 2^14 registers give distinct counts a standard error of 0.8%.
+# 2^14 buckets give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # Quantiles are within 1/2000 of their true rank.
 QUANTILE_ACCURACY = 2000
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
-# Whole-table sketches are merged in this many groups first, so that no task receives one from every other task.
+# A whole-table sketch is merged in this many groups first, so that no task receives one from every other task.
 _MERGE_GROUP = "spark_partition_id() % 256 AS merge_group"
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """One row per column: exact counts of rows and of blanks, and an estimate of its different non-null values."""
-    measured, summaries = {}, []
-    for place, (name, data_type) in enumerate(df.dtypes):
-        column = identifier(name)
-        # Hashing lets the sketch take every type, and count the empty string, which it would otherwise skip.
-        measured[f"hash_{place}"] = f"if({column} IS NULL, NULL, xxhash64({column}))"
-        measured[f"filled_{place}"] = f"{column} <> ''" if data_type == "string" else f"{column} IS NOT NULL"
-        sketch = f"hll_sketch_agg(hash_{place}, {DISTINCT_PRECISION})"
-        summaries.append(f"{literal(name)}, count_if(filled_{place}), {sketch}")
-    summary = ", ".join(f"struct({fields})" for fields in summaries)
-    groups = df.select(*named(**measured)).groupBy(F.expr(_MERGE_GROUP)).agg(
-        *named(row_count="count(*)", summaries=f"array({summary})")
+    """One row per column: exact counts of rows and of blanks, and an estimate of its different non-null values.
+
+    Values are hashed into buckets, and each bucket keeps only its least hash. The more different values there are, the
+    less of the hash range lies below those minima. Unlike Spark's own sketches this is a plain, compiled aggregation,
+    which matters with dozens of columns.
+    """
+    bits, buckets = 64 - DISTINCT_PRECISION, 2**DISTINCT_PRECISION
+    hashes = ", ".join(_value_hash(identifier(name), data_type) for name, data_type in df.dtypes)
+    minima = (
+        df.selectExpr(f"posexplode(array({hashes})) AS (place, hash)")
+        .groupBy("place", F.expr(f"shiftright(hash, {bits})"))
+        .agg(*named(row_count="count(*)", filled="count_if(hash <> 0)", least=f"min(hash & {2**bits - 1}) / {2**bits}"))
+        .selectExpr(f"{text_array(df.columns)}[place] AS column_name", "row_count", "filled", "least")
     )
-    parts = groups.selectExpr("row_count", "inline(summaries) AS (column_name, filled, sketch)")
-    return union_all([parts, column_list(df)]).groupBy("column_name").agg(
-        *named(
-            row_count="coalesce(sum(row_count), 0)",
-            blank_count="coalesce(sum(row_count - filled), 0)",
-            approx_distinct="hll_sketch_estimate(hll_union_agg(sketch))",
-        )
+    # The maximum-likelihood estimate: buckets in use, over the share of the range that no hash has reached.
+    unreached = f"(coalesce(sum(least), 0) + {buckets} - count(least)) / {buckets}"
+    measures = named(
+        row_count="coalesce(sum(row_count), 0)",
+        blank_count="coalesce(sum(row_count - filled), 0)",
+        approx_distinct=f"bigint(round(count(least) / ({unreached})))",
     )
+    return union_all([minima, column_list(df)]).groupBy("column_name").agg(*measures)
+
+
+def _value_hash(column: str, data_type: str) -> str:
+    """Null for null, 0 for the empty string, and an odd number for anything else."""
+    empty = f"WHEN {column} = '' THEN 0L" if data_type == "string" else ""
+    return f"CASE {empty} WHEN {column} IS NOT NULL THEN xxhash64({column}) | 1 END"
 
 
 def quantiles(df: DataFrame, key: str, metrics: Sequence[str], percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

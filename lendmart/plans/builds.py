@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.concurrency import run_concurrently
 from lendmart.datasets import DATASETS, MONTHLY_DATASETS, Dataset
 from lendmart.jobs import layers, loading
-from lendmart.jobs.rebuild import rebuild
+from lendmart.jobs.rebuild import LAYER_INPUTS, Progress, rebuild
 from lendmart.operators.frames import without_audit
 from lendmart.operators.observations import stage
 from lendmart.plans.inputs import Inputs
@@ -23,9 +23,10 @@ def rebuild_warehouse(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, resume: bool = True
 ) -> DataFrame:
     """Rebuild every layer from the delivered files, resuming a stopped run, and list the published tables."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse(spark, warehouse_dir)
-    return rebuild(warehouse, inputs.statistics_files(), inputs.loans(), inputs.daily_rates(), resume)
+    warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
+    sources = inputs.statistics_files(), inputs.loans(), inputs.daily_rates()
+    versions = {name: inputs.version(name) for name in LAYER_INPUTS["marts"]}
+    return rebuild(warehouse, *sources, Progress(warehouse, versions, resume))
 
 
 def load_statistics_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

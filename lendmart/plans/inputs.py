@@ -11,8 +11,8 @@ from lendmart.datasets import BUSINESS_TURNOVER, CODES_PER_SERIES, DATASETS, LAB
 from lendmart.operators import fx, marts, observations, revisions, series
 from lendmart.operators.frames import stack, union_all
 from lendmart.session import tune
-from lendmart.sources import csv_files
-from lendmart.sources.deliveries import STATISTICS, WORKBOOKS, Delivery, read_deliveries, stream_deliveries
+from lendmart.sources import csv_files, deliveries, storage
+from lendmart.sources.deliveries import MANIFEST_SUFFIX, STATISTICS, WORKBOOKS, Delivery
 from lendmart.sources.tables import read_table, read_table_as_stored, stream_table
 
 # A stream works off a backlog in batches of this size, so that a failure costs one batch and not the backlog.
@@ -30,11 +30,16 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def version(self, name: str) -> str:
+        """A text that changes when an input does, be it a table, a landing folder or that folder's manifest."""
+        endings = (".parquet", "", MANIFEST_SUFFIX)
+        return ",".join(storage.change_stamp(self.spark, f"{self.data_dir}/{name}{ending}") for ending in endings)
+
     def table_stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.data_dir, name, **BATCH_LIMIT)
 
     def delivery_stream(self, kind: Delivery) -> DataFrame:
-        return stream_deliveries(self.spark, self.data_dir, kind, **BATCH_LIMIT)
+        return deliveries.stream_deliveries(self.spark, self.data_dir, kind, **BATCH_LIMIT)
 
     def loans(self) -> DataFrame:
         return self.table("loans")
@@ -46,10 +51,10 @@ class Inputs:
         return self.table("sheet_cells")
 
     def statistics_files(self) -> DataFrame:
-        return read_deliveries(self.spark, self.data_dir, STATISTICS)
+        return deliveries.read_deliveries(self.spark, self.data_dir, STATISTICS)
 
     def workbooks(self) -> DataFrame:
-        return read_deliveries(self.spark, self.data_dir, WORKBOOKS)
+        return deliveries.read_deliveries(self.spark, self.data_dir, WORKBOOKS)
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """The raw tables by name, with whatever columns they are stored with."""

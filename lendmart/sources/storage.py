@@ -62,6 +62,14 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def change_stamp(spark: SparkSession, location: str) -> str:
+    """The total size and the modification time of a file or folder; ``''`` if there is none."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return ""
+    return f"{size_in_bytes(spark, location)}@{file_system.getFileStatus(path).getModificationTime()}"
+
+
 def read_marker(spark: SparkSession, location: str) -> str | None:
     """The text of a marker file, or None if there is none."""
     file_system, path = _resolve(spark, location)

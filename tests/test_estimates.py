@@ -25,6 +25,13 @@ def test_column_profile(spark, small_dir):
     assert rows(quality.approx_column_profile(spark, small_dir)) == [(*row[:4], near(row[4])) for row in rows(exact)]
 
 
+def test_distinct_estimates_hold_from_one_value_to_far_more_than_the_buckets(spark):
+    counts = [1, 2, 40, 41, 700, 9000, 16_384, 50_000, 400_000]
+    df = spark.range(400_000).selectExpr(*(f"string(id % {count}) AS of_{count}" for count in counts))
+    estimates = dict(rows(sketches.profile_columns(df).select("column_name", "approx_distinct")))
+    assert estimates == {f"of_{count}": near(count) for count in counts}
+
+
 def test_quantiles(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     metrics = "COLUMNS(['loan_amount_usd', 'loan_amount_aud', 'annual_income_usd', 'debt_to_income_ratio'])"

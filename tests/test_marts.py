@@ -61,6 +61,16 @@ def test_indicators_are_blended_and_joined_by_month(spark, tmp_path):
     assert rows(executive) == [(date(2015, 3, 1), 105, 12), (date(2015, 4, 1), None, None)]
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_regional_figures_are_scaled_to_whole_units(spark, tmp_path, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    values = {"2015-01": "0", "2015-02": "1.005"}
+    records = [labour(month, value, "Employed persons", unit_mult="3") for month, value in values.items()]
+    mart = economy.regional_labour_mart(session, write_inputs(tmp_path, raw_labour_force=records))
+    assert rows(mart.select("employed_persons")) == [(0,), (1005,)]
+
+
 def test_a_monthly_row_of_an_annual_dataset_has_no_year(spark, tmp_path):
     data_dir = write_inputs(tmp_path, raw_business_structure=[structure("2019-03", 1, frequency="M")])
     staged = statistics.stage_business_structure(spark, data_dir)

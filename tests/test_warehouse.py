@@ -3,14 +3,17 @@
 import os
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from lendmart.jobs import layers, loading
+from lendmart.jobs.rebuild import Progress
 from lendmart.operators import fx
 from lendmart.operators.quality import QualityError
 from lendmart.plans import builds, credit, merges
+from lendmart.plans.inputs import Inputs
 from lendmart.sources.warehouse import Warehouse
 from tests.made_up import loan, rate, sheet, update
 from tests.support import Stopped, assert_same, expected, read_rows, rows, stop, write_inputs, write_rows
@@ -69,6 +72,32 @@ def test_a_rebuild_resumes_after_its_finished_layers(spark, tiny_dir, warehouse_
         builds.rebuild_warehouse(spark, tiny_dir, warehouse_dir)
 
 
+def test_a_resumed_rebuild_redoes_the_layers_whose_inputs_changed(spark, tmp_path, warehouse_dir):
+    inputs, built = Inputs(spark, write_inputs(tmp_path / "in")), []
+
+    def run_and_stop(resume=True):
+        versions = {name: inputs.version(name) for name in ("stat_files", "loans", "fx_daily")}
+        progress = Progress(Warehouse(spark, warehouse_dir), versions, resume)
+        for layer in ("raw", "loan_fact"):
+            progress.run(layer, partial(built.append, layer))
+
+    run_and_stop()
+    run_and_stop()
+    write_rows(tmp_path / "in", "fx_daily", [rate("2015-03-02", 0.5)], "late")
+    run_and_stop()
+    run_and_stop(resume=False)
+    assert built == ["raw", "loan_fact", "loan_fact", "raw", "loan_fact"]
+
+
+def test_a_failed_build_leaves_the_last_mart_readable(spark, tmp_path, warehouse_dir):
+    data_dir = write_inputs(tmp_path / "in", loans=[loan(1)], fx_daily=[rate("2015-03-02", 0.5)])
+    before = rows(builds.publish_portfolio_mart(spark, data_dir, warehouse_dir))
+    write_rows(tmp_path / "in", "fx_daily", [rate("2015-03-03", 0)], "late")
+    with pytest.raises(Exception, match="rate of zero"):
+        builds.publish_portfolio_mart(spark, data_dir, warehouse_dir)
+    assert rows(Warehouse(spark, warehouse_dir).read(layers.PORTFOLIO_MART).drop("mart_loaded_at")) == before
+
+
 def test_a_conversion_that_multiplies_loans_fails_the_build(spark, tiny_dir, monkeypatch):
     monthly_rates = fx.monthly_rates
     monkeypatch.setattr(fx, "monthly_rates", lambda daily: monthly_rates(daily).union(monthly_rates(daily)))
