@@ -68,10 +68,12 @@ def load_manifest(warehouse: Warehouse, manifest: Iterable[tuple[str, str]]) ->
 
     The columns are whatever the headers name. Unlike a delivery, a bulk file with broken quoting fails the load.
     """
-    spark, entries = warehouse.spark, list(manifest)
-    loaded = map_concurrently(spark, lambda path: read_large_csv(spark, path), [path for path, _ in entries])
-    parts = defaultdict(list)
-    for (_, table), records in zip(entries, loaded):
-        parts[table].append(records)
-    stored = warehouse.publish_all({table: union_all(records) for table, records in parts.items()})
-    return stack({table: df.agg(*named(row_count="count(*)")) for table, df in stored.items()}, "table_name")
+    paths = defaultdict(list)
+    for path, table in manifest:
+        paths[table].append(path)
+
+    def load(table: str) -> DataFrame:
+        stored = warehouse.publish(table, read_large_csv(warehouse.spark, *paths[table]))
+        return stored.agg(*named(row_count="count(*)"))
+
+    return stack(dict(zip(paths, map_concurrently(warehouse.spark, load, paths))), "table_name")

@@ -1,86 +1,187 @@
-"""Read one CSV file of any size as an all-text table, in parallel even when fields hold line breaks.
+"""Read CSV files of any size as one all-text table, in parallel even when fields hold line breaks.
 
-Spark's ``multiLine`` mode gives such a file to a single task. Here the file is read as lines, in splits. A record
-that spans lines opens on one line with an odd number of quotes and closes on the next such line, so a running count
-of those lines tells every split which of its lines belong together.
+Spark's ``multiLine`` mode gives such a file to a single task. Here files are read as lines, in splits. A record that
+spans lines opens on an *odd* line, one with an odd number of quotes, and closes on the next. A first pass counts each
+split's odd lines, which tells every split whether it starts or ends inside a record. A task then joins the records
+that lie within its split, and only the lines of those that cross a border are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.functions import delimited
-from lendmart.functions.sql import named
+from lendmart.functions.columns import column_function
+from lendmart.functions.sql import identifier, named
 from lendmart.functions.text import column_names
+from lendmart.shipping import ship_with_tasks
 from lendmart.sources import storage
 
-LINES_PER_TASK = 1_000_000
-_ORDER = ["split", "line_no"]
-_BLOCK = ["split", "block"]
+MAX_BROADCAST_SPLITS = 2_000_000
+# A record that is still open after this many bytes is taken for a stray quote.
+MAX_RECORD_BYTES = 256 * 2**20
+
+_SPLIT = ["file", "split"]
+_LAYOUTS = "path string, file bigint, places array<int>"
+_RECORDS = "file bigint, part int, text string"
+# A line's ``part`` of its file is the sign of its place relative to the header's first line.
+_HEADER, _BODY = "part = 0", "part > 0"
 
 
-def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a plain or gzip-compressed file, in columns named from its header.
+def read_large_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """The records of plain or gzip-compressed files, each field in the column that its own file's header names.
 
     The dialect is that of delivered files: short records are padded, surplus fields dropped, and a bare empty field
     is null. Broken quoting fails the job.
     """
-    lines = _lines(spark, path)
-    first_line = "min(if(text IN ('', '\\r'), NULL, (split, line_no, text)))"
-    odd_lines, header = lines.selectExpr("sum(odd)", first_line).first()
-    if header is None:
-        raise ValueError(f"{path} has no header.")
-    if odd_lines % 2:
-        raise ValueError(f"{path} has an unclosed quote.")
-    if odd_lines:
-        lines = _join_broken_records(storage.checkpoint(lines), path)
-    is_header = (F.col("split") == header.split) & (F.col("line_no") == header.line_no)
-    if header.text.count('"') % 2:
-        header = lines.where(is_header).first()
-
-    headings = delimited.split_headings(_record(F.lit(header.text), path))
-    names = spark.range(1).select(column_names(headings)).first()[0]
-    records = lines.where(~is_header & ~F.col("text").isin("", "\r"))
-    fields = records.select(delimited.split_fields(_record(F.col("text"), path)).alias("fields"))
-    return fields.selectExpr(*(f"get(fields, {place}) AS `{name}`" for place, name in enumerate(names)))
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """The file's lines with their order, and ``odd`` set to 1 where a line has an odd number of quotes."""
-    source = spark.read.text(path, lineSep="\n")
-    if len(source.inputFiles()) != 1:
-        raise ValueError(f"{path} is not a single file.")
-    # The low 33 bits of this ID count the rows of a task, and a task reads one split.
-    line_no = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    lines = source.select(F.expr("_metadata.file_block_start AS split"), line_no.alias("line_no"), "value")
-    value = F.col("value")
-    text = F.when(F.expr("split = 0 AND line_no = 0"), delimited.without_byte_order_mark(value)).otherwise(value)
-    return lines.select(
-        *_ORDER, text.alias("text"), *named(odd="(octet_length(value) - octet_length(replace(value, '\"'))) % 2")
+    lines = _lines(spark, paths)
+    splits = storage.checkpoint(_outline(lines))
+    files = splits.where("split = 0")
+    findings = _check(files, len(paths))
+
+    placed = _place(lines, splits, findings["splits"])
+    records = _join_broken_records(placed) if findings["broken_records"] else placed.select("file", "part", "text")
+    headers = records.where(_HEADER) if findings["broken_headers"] else files.select("file", "header.text")
+    columns, layouts = _layouts(spark, headers.join(files.select("file", "path"), "file"))
+
+    body = records.where(_BODY).where(~F.col("text").isin("", "\r"))
+    if any(path.endswith(".gz") for path in paths):  # One task must unpack such a file, but need not parse it too.
+        body = body.repartition(spark.sparkContext.defaultParallelism)
+    fields = delimited.split_fields(_sound("text", "path"))
+    parsed = F.broadcast(layouts).join(body, "file").withColumn("fields", fields)
+    return parsed.selectExpr(*(f"get(fields, places[{at}]) AS {identifier(name)}" for at, name in enumerate(columns)))
+
+
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files' lines with their order, and ``odd`` set to 1 where a line has an odd number of quotes."""
+    # Both passes must see the same splits, even if executors come or go in between. So their size is fixed here.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        reader.conf.set(setting, spark.conf.get(setting))
+    source = reader.read.text(list(paths), lineSep="\n")
+    if len(source.inputFiles()) != len(paths):
+        raise ValueError(f"Each path must name a different single file, unlike in {list(paths)}.")
+    return source.selectExpr(
+        "_metadata.file_path AS path",
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS split",
+        f"monotonically_increasing_id() & {2**33 - 1} AS line_no",  # These bits count the rows of a task.
+        "value AS text",
+        "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS odd",
     )
 
 
-def _join_broken_records(lines: DataFrame, path: str) -> DataFrame:
-    """Put the lines of each multi-line record together, at the place of its first line."""
-    lines = lines.withColumn("block", F.expr(f"line_no div {LINES_PER_TASK}"))
-    blocks = lines.groupBy(*_BLOCK).agg(F.sum("odd").alias("odd"))
-    earlier = blocks.select(*_BLOCK, (F.sum("odd").over(Window.orderBy(*_BLOCK)) - F.col("odd")).alias("earlier"))
-    so_far = F.col("earlier") + F.sum("odd").over(Window.partitionBy(*_BLOCK).orderBy("line_no"))
-    counted = lines.join(earlier, _BLOCK).withColumn("so_far", so_far)
+def _outline(lines: DataFrame) -> DataFrame:
+    """One row per split: its odd lines, those before it, and where its file's ``header`` starts."""
+    is_filled = ~delimited.without_byte_order_mark("text").isin("", "\r")
+    splits = lines.groupBy(*_SPLIT, "path").agg(
+        F.min(F.when(is_filled, F.struct("split", "line_no", "text"))).alias("header"),
+        *named(
+            odd_lines="sum(odd)",
+            first_odd="min(line_no) FILTER (WHERE odd = 1)",
+            last_odd="max(line_no) FILTER (WHERE odd = 1)",
+        ),
+    )
+    return splits.withColumns(
+        {
+            "header": F.expr("min(header) OVER (PARTITION BY file)"),
+            "odd_before": F.expr("sum(odd_lines) OVER (PARTITION BY file ORDER BY split) - odd_lines"),
+            "odd_in_file": F.expr("sum(odd_lines) OVER (PARTITION BY file)"),
+            "splits_in_file": F.expr("count(*) OVER (PARTITION BY file)"),
+        }
+    )
 
-    is_piece = F.expr("odd = 1 OR so_far % 2 = 1")
-    # Each piece is checked alone, with its open ends closed, so two stray quotes cannot gather half the file.
-    closed = F.expr("concat(repeat('\"', int((so_far - odd) % 2)), text, repeat('\"', int(so_far % 2)))")
-    pieces = counted.where(is_piece).withColumn("text", F.when(_record(closed, path).isNotNull(), F.col("text")))
-    joined = pieces.groupBy(F.expr("(so_far + 1) div 2")).agg(
-        *named(pieces="sort_array(collect_list(struct(split, line_no, text)))")
+
+def _check(files: DataFrame, listed: int) -> dict:
+    """Fail on a file without a header or with an unclosed quote, and tell what reading the others will take."""
+    findings = files.agg(
+        *named(
+            headers="count(header)",
+            unclosed="min(path) FILTER (WHERE odd_in_file % 2 = 1)",
+            splits="sum(splits_in_file)",
+            broken_records="bool_or(odd_in_file > 0)",
+            broken_headers="bool_or(regexp_count(header.text, '\"') % 2 = 1)",
+        )
+    ).first()
+    if findings.headers < listed:
+        raise ValueError(f"{listed - findings.headers} of the {listed} files have no header.")
+    if findings.unclosed:
+        raise ValueError(f"{findings.unclosed} has an unclosed quote.")
+    return findings.asDict()
+
+
+def _place(lines: DataFrame, splits: DataFrame, split_count: int) -> DataFrame:
+    """Add each line's ``part``, and whether its record ``came_in`` from an earlier split or ``goes_on`` in a later.
+
+    The lines of a split stay together and in order.
+    """
+    outlines = splits.select(*_SPLIT, "odd_before", "odd_lines", "first_odd", "last_odd", "header")
+    outlines = outlines.withColumn("header", F.col("header").dropFields("text"))
+    if split_count <= MAX_BROADCAST_SPLITS:
+        joined = lines.join(F.broadcast(outlines), _SPLIT)
+    else:
+        joined = lines.join(outlines, _SPLIT).repartition(*_SPLIT).sortWithinPartitions(*_SPLIT, "line_no")
+    return joined.select(
+        "*",
+        *named(
+            part="int((split, line_no) > header) - int((split, line_no) < header)",
+            came_in="odd_before % 2 = 1 AND (odd_lines = 0 OR line_no <= first_odd)",
+            goes_on="(odd_before + odd_lines) % 2 = 1 AND odd_lines > 0 AND line_no >= last_odd",
+        ),
     )
-    whole = joined.selectExpr("pieces[0].split", "pieces[0].line_no", "array_join(pieces.text, '\\n')")
-    return counted.where(~is_piece).select(*_ORDER, "text").union(whole)
 
 
-def _record(text: Column, path: str) -> Column:
+def _join_broken_records(lines: DataFrame) -> DataFrame:
+    """One row per record, in the ``part`` of its first line."""
+    ship_with_tasks(__name__)
+    within = lines.where("NOT (came_in OR goes_on)").select("file", "part", "text", "odd")
+
+    # Each piece is checked alone, with its open ends closed, so two stray quotes cannot gather half the file.
+    closed = F.expr("""concat(if(goes_on AND odd = 1, '', '"'), text, if(came_in AND odd = 1, '', '"'))""")
+    pieces = lines.where("came_in OR goes_on")
+    pieces = pieces.withColumn("text", F.when(_sound(closed, "path").isNotNull(), F.col("text")))
+    crossing = pieces.groupBy("file", F.expr("if(came_in, odd_before, odd_before + odd_lines)")).agg(
+        *named(pieces="sort_array(collect_list(struct(split, line_no, part, text)))")
+    )
+    whole = crossing.selectExpr("file", "pieces[0].part", "array_join(pieces.text, '\\n')")
+    return within.mapInArrow(_join_lines, _RECORDS).union(whole)
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join a task's lines, which come in file order, into records."""
+    open_lines = None
+    for batch in batches:
+        lines = pa.concat_batches([open_lines, batch]) if open_lines else batch
+        bounds = np.r_[0, np.flatnonzero(np.cumsum(lines["odd"].to_numpy()) % 2 == 0) + 1]
+        open_lines = lines.slice(bounds[-1])
+        if open_lines.nbytes > MAX_RECORD_BYTES:
+            raise ValueError("A file has a stray quote.")
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["text"]), "\n")
+        yield lines.select(["file", "part"]).take(bounds[:-1]).append_column("text", texts)
+
+
+def _layouts(spark: SparkSession, headers: DataFrame) -> tuple[list[str], DataFrame]:
+    """All the files' columns, and one row per listed file with the ``places`` where it has them; -1 if nowhere."""
+    headings = delimited.split_headings(_sound(delimited.without_byte_order_mark("text"), "path"))
+    files = sorted(headers.select("path", "file", column_names(headings).alias("names")).collect())
+    columns = list(dict.fromkeys(name for file in files for name in file.names))
+    layouts = [
+        {"path": path, "file": file, "places": [names.index(name) if name in names else -1 for name in columns]}
+        for path, file, names in files
+    ]
+    return columns, spark.createDataFrame(pa.Table.from_pylist(layouts), _LAYOUTS)
+
+
+@column_function
+def _sound(text: Column, path: Column) -> Column:
     """The text without the CR of its line end; fails the job if its quoting is broken."""
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return F.when(delimited.is_well_quoted(record), record).otherwise(F.raise_error(f"{path} has a stray quote."))
+    failure = F.raise_error(F.concat(path, F.lit(" has a stray quote.")))
+    return F.when(delimited.is_well_quoted(record), record).otherwise(failure)

@@ -133,6 +133,39 @@ def test_a_large_file_is_read_in_splits(small_splits, tmp_path, name, line_break
     assert sorted(rows(table), key=repr) == sorted((padded(record, 3) for record in read_slowly(text)[1:]), key=repr)
 
 
+@pytest.mark.parametrize("max_broadcast_splits", [0, 10_000])
+def test_files_with_different_headers_form_one_table(small_splits, tmp_path, monkeypatch, max_broadcast_splits):
+    monkeypatch.setattr("lendmart.sources.large_csv.MAX_BROADCAST_SPLITS", max_broadcast_splits)
+    generator, wanted = random.Random(5), []
+    values = ["", "x", '"a,b"', '"\n"', '"p\n""q""\n,\r\nr"', '"' + "long\n" * 400 + '"']
+    headers = [["a", "b", "c"], ["c", "a"], ["b", "d"], ["a"]]
+    for number, (header, size) in enumerate(zip(headers, [400, 3, 150, 0])):
+        lines = [",".join(generator.choices(values, [20, 20, 20, 9, 9, 1], k=len(header))) for _ in range(size)]
+        text = "\n".join([",".join(header), *lines])
+        (tmp_path / f"{number}.csv").write_bytes(("\ufeff" + text).encode())
+        wanted += [tuple(map(dict(zip(header, record)).get, "abcd")) for record in read_slowly(text)[1:]]
+
+    small_splits.conf.set("spark.sql.files.openCostInBytes", 1)
+    table = read_large_csv(small_splits, *map(str, tmp_path.glob("*.csv")))
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 1100)
+    small_splits.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    assert table.columns == list("abcd")
+    assert sorted(rows(table), key=repr) == sorted(wanted, key=repr)
+
+
+def test_stray_quotes_in_different_splits_fail_a_bulk_load(small_splits, tmp_path):
+    (tmp_path / "bulk.csv").write_text('a,b\n1,5"\n' + "2,3\n" * 1000 + '4,6"\n')
+    with pytest.raises(SparkRuntimeException, match="bulk.csv has a stray quote"):
+        read_large_csv(small_splits, str(tmp_path / "bulk.csv")).collect()
+
+
+@pytest.mark.parametrize("text", ["", "\ufeff\r\n\n"])
+def test_a_bulk_file_needs_a_header(spark, tmp_path, text):
+    (tmp_path / "bulk.csv").write_bytes(text.encode())
+    with pytest.raises(ValueError, match="no header"):
+        read_large_csv(spark, str(tmp_path / "bulk.csv"))
+
+
 @pytest.mark.parametrize("body", ['1,"bad"x\n', '1,"unclosed\n2,3\n', '1,a"b\n2,3\n4,c"d\n'])
 def test_broken_quoting_fails_a_bulk_load(spark, tmp_path, body):
     (tmp_path / "bulk.csv").write_text("a,b\n" + body)
