@@ -33,11 +33,6 @@ def month_floor(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
-@column_function
-def is_month_start(day: Column) -> Column:
-    return F.dayofmonth(day) == 1
-
-
 @column_function
 def iso_date(day: Column) -> Column:
     """A date or timestamp as ``YYYY-MM-DD``."""

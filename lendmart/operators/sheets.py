@@ -81,7 +81,8 @@ def clean_rows(cells: DataFrame) -> DataFrame:
 
 def to_long(cleaned_rows: DataFrame) -> DataFrame:
     """One row per cleaned row and kept series, with a null ``value`` for a blank."""
-    return cleaned_rows.selectExpr("sheet_id", "rate_date", "inline(arrays_zip(series, quotes)) AS (series, value)")
+    others = cleaned_rows.drop("series", "quotes").columns
+    return cleaned_rows.selectExpr(*others, "inline(arrays_zip(series, quotes)) AS (series, value)")
 
 
 def clean(cells: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def summarize_groups(striped: DataFrame, keys: Sequence[str], *aggregates: Colum
 def join_summaries(striped: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each row the summary of its group. Rows with a null key have none and are left out."""
     copies = summaries.withColumn(STRIPE, F.explode_outer(STRIPE))
-    # Both sides grow with the data, but Spark would judge them by their compressed files and broadcast one.
+    # Both sides grow with the data, but Spark would size them by their compressed files and broadcast one.
     return striped.join(copies.hint("merge"), [*keys, STRIPE]).drop(STRIPE)
 
 

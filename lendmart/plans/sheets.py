@@ -21,7 +21,7 @@ def workbook_scan(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def clean_rate_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write one load-ready CSV per workbook, and return what those files hold, in long form."""
     written = workbooks.export_clean_rates(Warehouse(spark, warehouse_dir), Inputs(spark, data_dir).workbooks())
-    return sheets.to_long(written).withColumnRenamed("sheet_id", "workbook_id")
+    return sheets.to_long(written.drop("row_idx")).withColumnRenamed("sheet_id", "workbook_id")
 
 
 def workbooks_to_portfolio(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

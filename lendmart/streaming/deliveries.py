@@ -61,7 +61,7 @@ def quotes_job(warehouse: Warehouse, files: DataFrame) -> StreamJob:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = warehouse.append_batch("raw_streamed_workbook_cells", workbooks.decode(batch), batch_id)
-        reported = quotes.with_delivery(sheets.clean(workbooks.cells(decoded)), batch)
+        reported = sheets.to_long(quotes.with_delivery(sheets.clean_rows(workbooks.cells(decoded)), batch))
         run_concurrently(
             warehouse.spark,
             lambda: fold_into(warehouse, table, combine(reported), combine, batch_id, partition),

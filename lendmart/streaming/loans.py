@@ -14,7 +14,7 @@ from lendmart.operators.loans import latest_updates
 from lendmart.plans.inputs import Inputs
 from lendmart.schemas import LOAN_COLUMNS
 from lendmart.sources.warehouse import Warehouse
-from lendmart.streaming.runner import StreamJob, add_counts, append_unseen, fold_into
+from lendmart.streaming.runner import StreamJob, add_counts, append_unseen, first_arrivals, fold_into
 
 # Current loans are stored in runs of neighbouring keys, so a batch of changes to recent loans rewrites few of them.
 KEY_BLOCK = "key_block"
@@ -34,11 +34,13 @@ def portfolio_job(warehouse: Warehouse, loans: DataFrame, daily_rates: DataFrame
 def conversion_job(warehouse: Warehouse, updates: DataFrame, daily_rates: DataFrame) -> StreamJob:
     """Append each loan change once, converted at the rate of its loan's issue month."""
     table = "fct_loan_changes_aud"
-    columns = ["update_id", "changed_at", "loan_key", "issue_month", "loan_amount_usd", *fx.CONVERSION_COLUMNS]
+    kept = ["update_id", "changed_at", "loan_key", "issue_month", "loan_amount_usd"]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        converted = fx.convert_loans(batch, fx.monthly_rates(daily_rates)).selectExpr(*columns)
-        append_unseen(warehouse, table, converted, "update_id", batch_id)
+        amounts = batch.select(*kept, "estimated_revenue_usd", "estimated_risk_amount_usd")
+        changes = first_arrivals(warehouse, table, amounts, "update_id", batch_id)
+        converted = fx.convert_loans(changes, fx.monthly_rates(daily_rates))
+        warehouse.append_batch(table, converted.selectExpr(*kept, *fx.CONVERSION_COLUMNS), batch_id)
 
     return StreamJob(warehouse, table, updates, apply_batch)
 

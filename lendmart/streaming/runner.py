@@ -58,7 +58,12 @@ class StreamJob:
 
 
 def append_unseen(warehouse: Warehouse, table: str, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-    """Append one row for each ``key`` that no earlier batch has added to the table, and return those rows.
+    """Append a batch's ``first_arrivals`` to the table, and return them."""
+    return warehouse.append_batch(table, first_arrivals(warehouse, table, rows, key, batch_id), batch_id)
+
+
+def first_arrivals(warehouse: Warehouse, table: str, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
+    """One row for each ``key`` that no earlier batch has added to the table.
 
     Only the key column of the history is read, and only within the batch's range of keys. For a batch of ordinary
     size the history is filtered where it lies; only a very large batch has it shuffled.
@@ -70,7 +75,7 @@ def append_unseen(warehouse: Warehouse, table: str, rows: DataFrame, key: str, b
         if size <= MAX_BROADCAST_KEYS:
             earlier = F.broadcast(earlier.join(F.broadcast(rows.select(key)), key, "left_semi").select(key))
         unseen = unseen.join(earlier, key, "left_anti").select(*rows.columns)
-    return warehouse.append_batch(table, unseen, batch_id)
+    return unseen
 
 
 def fold_into(

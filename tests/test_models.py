@@ -1,7 +1,6 @@
 """Fitted models, judged against brute force, planted patterns and held-out data."""
 
 from datetime import date
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
