@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.concurrency import map_concurrently
+from lendmart.concurrency import map_concurrently, run_concurrently
 from lendmart.datasets import DATASETS
 from lendmart.functions.sql import named
 from lendmart.operators.frames import stack, union_all
@@ -31,16 +32,21 @@ def load_deliveries(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     A malformed file loads nothing and is listed in ``rpt_rejected_files``. Nothing else is lost: headings beyond the
     expected ones add columns, and files of unknown datasets go to ``raw_other_datasets``.
     """
-    delivered = warehouse.publish(DELIVERED_FILES, csv_files.with_headers(files).drop("content"))
+    described = csv_files.with_headers(files).withColumn("bytes", F.octet_length("content"))
+    delivered = warehouse.publish(DELIVERED_FILES, described.drop("content"))
     is_known = F.col("dataset").isin([dataset.name for dataset in DATASETS])
-    headings = _common_headings(delivered.where(is_known))
+    headings, (largest,) = run_concurrently(
+        warehouse.spark,
+        lambda: _common_headings(delivered.where(is_known)),
+        lambda: delivered.selectExpr("coalesce(max(bytes), 0)").first(),
+    )
+    read = partial(csv_files.read_records, keep_others=True, share_large=largest > csv_files.LARGE_FILE_BYTES)
 
     tables = {REJECTED_FILES: csv_files.rejected(delivered)}
     for dataset in DATASETS:
         columns = list(dict.fromkeys([*dataset.raw_columns, *headings[dataset.name]]))
-        own_files = files.where(F.col("dataset") == dataset.name)
-        tables[dataset.raw_table] = csv_files.read_records(own_files, columns, keep_others=True)
-    tables[OTHER_DATASETS] = csv_files.read_records(files.where(~is_known), [], ["dataset"], keep_others=True)
+        tables[dataset.raw_table] = read(files.where(F.col("dataset") == dataset.name), columns)
+    tables[OTHER_DATASETS] = read(files.where(~is_known), [], carry=["dataset"])
     stored = warehouse.publish_all(tables)
 
     known_rows = stack({dataset.name: stored[dataset.raw_table].select() for dataset in DATASETS}, "dataset")

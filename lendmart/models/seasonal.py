@@ -19,7 +19,6 @@ from lendmart import datasets
 from lendmart.datasets import Dataset
 from lendmart.functions.dates import month_from_index
 from lendmart.functions.sql import named
-from lendmart.operators.frames import group_by_text
 from lendmart.operators.observations import series_key
 from lendmart.operators.series import SERIES, series_columns, with_month
 from lendmart.shipping import ship_with_tasks
@@ -42,7 +41,7 @@ def unadjusted_series(observations: DataFrame, dataset: Dataset) -> DataFrame:
     is_original = f"bool_or(adjustment_type_label = '{datasets.UNADJUSTED}')"
     months = with_month(observations).groupBy(*series_columns(dataset), family, month)
     values = months.agg(*named(obs_value="max(obs_value)", original=is_original)).where("obs_value IS NOT NULL")
-    series = group_by_text(values, *SERIES, "family").agg(
+    series = values.groupBy(*SERIES, "family").agg(
         *named(points=_POINTS, original="bool_or(original)", adjusted="bool_or(month IS NULL)")
     )
     twinned = series.withColumn("adjusted", F.expr("bool_or(adjusted) OVER (PARTITION BY family)"))
@@ -78,7 +77,7 @@ def forecast(values: DataFrame, last_known: date, horizon: int = 12) -> DataFram
     as far as it repeats from year to year, so series that are already adjusted get next to none.
     """
     origin = last_known.year * 12 + last_known.month - 1
-    series = group_by_text(values.where(f"month <= {origin + horizon}"), *SERIES).agg(*named(points=_POINTS))
+    series = values.where(f"month <= {origin + horizon}").groupBy(*SERIES).agg(*named(points=_POINTS))
     split = series.select(
         *SERIES,
         *named(

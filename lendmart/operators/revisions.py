@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendmart.datasets import Dataset
 from lendmart.functions.numbers import to_decimal
 from lendmart.functions.sql import named
-from lendmart.operators.frames import group_by_text, join_null_safe
+from lendmart.operators.frames import join_null_safe
 from lendmart.operators.observations import series_key
 from lendmart.operators.ranking import ROWS_PER_TASK, with_total_before
 
@@ -52,7 +52,7 @@ def current_values(values: DataFrame) -> DataFrame:
     The result has the layout of the input, so it can be merged with later values in any order, any number of times.
     """
     precedence = ", ".join([*DELIVERY, "revised", "obs_value"])
-    winners = group_by_text(values, *OBSERVATION).agg(*named(best=f"max(struct({precedence}))"))
+    winners = values.groupBy(*OBSERVATION).agg(*named(best=f"max(struct({precedence}))"))
     return winners.select(*OBSERVATION, "best.*")
 
 
@@ -64,8 +64,8 @@ def newest_records(staged: DataFrame, dataset: Dataset, wanted: Column, columns:
     """
     observation = [*dataset.series_codes, "time_period"]
     records = F.collect_list(F.when(wanted, F.struct(*columns))).alias("records")
-    per_file = group_by_text(staged, *observation, *DELIVERY).agg(records)
-    newest = group_by_text(per_file, *observation).agg(F.max_by("records", F.struct(*DELIVERY)).alias("records"))
+    per_file = staged.groupBy(*observation, *DELIVERY).agg(records)
+    newest = per_file.groupBy(*observation).agg(F.max_by("records", F.struct(*DELIVERY)).alias("records"))
     return newest.select(F.inline("records"))
 
 
@@ -85,8 +85,7 @@ def history(values: DataFrame, files: DataFrame, files_per_task: int = ROWS_PER_
 
 
 def _versions(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    group = ", ".join(keys)
-    in_order = f"OVER (PARTITION BY xxhash64({group}), {group} ORDER BY {', '.join(DELIVERY)})"
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(DELIVERY)})"
     changed = F.expr(f"row_number() {in_order} = 1 OR NOT obs_value <=> lag(obs_value) {in_order}")
     changes = reports.withColumn("changed", changed).where("changed")
     return changes.selectExpr(

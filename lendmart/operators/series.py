@@ -20,8 +20,6 @@ from lendmart.operators.marts import measure_columns
 from lendmart.operators.observations import series_key
 
 SERIES = ["dataset", "series_key"]
-# Series keys start alike, and with their hash in front Spark can sort them without comparing whole rows.
-BY_MONTH = "PARTITION BY xxhash64(series_key), dataset, series_key ORDER BY month"
 
 # How far, in percentage points, a published figure may be from what its own parts imply.
 RATE_TOLERANCE = Decimal("0.1")
@@ -73,7 +71,8 @@ def outliers(values: DataFrame, reach: int = 6, min_values: int = 7, spreads: in
     Ordinary values are dismissed cheaply in doubles. The few others are judged exactly in whole numbers, unless a
     neighbour is as large as 10^22; then the doubles decide.
     """
-    around = f"OVER ({BY_MONTH} RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
+    by_month = f"PARTITION BY {', '.join(SERIES)} ORDER BY month"
+    around = f"OVER ({by_month} RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
     points = values.selectExpr(*SERIES, "month", "struct(double(obs_value) AS rough, obs_value AS exact) AS point")
     neighbourhoods = points.selectExpr("*", f"collect_list(point) {around} AS neighbours")
     suspects = _suspects(neighbourhoods.where(f"size(neighbours) >= {min_values}"), reach, spreads)

@@ -1,8 +1,8 @@
 """Parse delivered CSV files, given as a table with one file per row and its text in ``content``.
 
 Spark's CSV reader applies one header to all files, lets an unclosed quote swallow later records unnoticed, and cannot
-reject a single file. Deliveries need all three, so files are split here with column expressions: in the JVM, in the
-task that read them, and without a shuffle.
+reject a single file. Deliveries need all three, so files are split here with column expressions: in the JVM and,
+unless a large file is to be shared out, in the task that read them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from lendmart.functions.text import column_names
 
 OK, EMPTY, MALFORMED = "ok", "empty", "malformed"
 OTHER_FIELDS = "_other_fields"
+LARGE_FILE_BYTES = 8 * 2**20
 
 _RAW_LAYOUTS = {dataset.name: dataset.raw_columns for dataset in DATASETS}
 
@@ -43,21 +44,35 @@ def header_columns(files: DataFrame) -> DataFrame:
 
 
 def read_records(
-    files: DataFrame, columns: Sequence[str], carry: Sequence[str] = (), keep_others: bool = False
+    files: DataFrame,
+    columns: Sequence[str],
+    carry: Sequence[str] = (),
+    keep_others: bool = False,
+    share_large: bool = False,
 ) -> DataFrame:
     """One all-text row per data record, with each field in the column that its own file's header names.
 
     Short records are padded with nulls and surplus fields are dropped; a malformed file gives no rows. The file's
     ``carry`` columns come first. ``keep_others`` keeps the fields of unlisted columns, as JSON, in ``_other_fields``.
+    ``share_large`` deals the records of large files out to all cores, at the price of a second scan of the files.
     """
-    return _read(files, text_array(columns), columns, carry, keep_others)
+    wanted = text_array(columns)
+    if share_large:
+        is_large = F.octet_length("content") > LARGE_FILE_BYTES
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        shared = _records(files.where(is_large), wanted, carry).repartition(cores, "record_no")
+        records = _records(files.where(~is_large), wanted, carry).union(shared)
+    else:
+        records = _records(files, wanted, carry)
+    return _to_columns(records, columns, carry, keep_others)
 
 
 def read_aligned(
     files: DataFrame, layouts: Mapping[str, Sequence[str]], columns: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
     """The records of several datasets from one scan. ``layouts`` lists each dataset's own names for the ``columns``."""
-    return _read(files.where(F.col("dataset").isin(*layouts)), _by_dataset(layouts), columns, carry)
+    records = _records(files.where(F.col("dataset").isin(*layouts)), _by_dataset(layouts), carry)
+    return _to_columns(records, columns, carry)
 
 
 def read_dataset(files: DataFrame, dataset: Dataset, carry: Sequence[str] = ()) -> DataFrame:
@@ -140,16 +155,21 @@ def _data_records() -> Column:
     return F.when(F.col("status") == OK, F.slice(records, 2, F.octet_length("content")))
 
 
-def _read(
-    files: DataFrame, wanted: str, columns: Sequence[str], carry: Sequence[str], keep_others: bool = False
-) -> DataFrame:
-    """Read the fields that the SQL array ``wanted`` names into ``columns``. Their places are found once per file."""
+def _records(files: DataFrame, wanted: str, carry: Sequence[str]) -> DataFrame:
+    """One row per data record, with the places of the names in the SQL array ``wanted``, found once per file."""
     others = f"array_except(column_names, {wanted})"
-    placed = with_headers(files).select(
-        "*",
-        *named(places=places_in("column_names", wanted), others=others, other_places=places_in("column_names", others)),
-    )
-    records = placed.select(*carry, "places", "others", "other_places", F.explode(_data_records()).alias("record"))
+    layout = {
+        "places": places_in("column_names", wanted),
+        "others": others,
+        "other_places": places_in("column_names", others),
+    }
+    placed = with_headers(files).select("*", *named(**layout))
+    return placed.select(*carry, *layout, F.posexplode(_data_records()).alias("record_no", "record"))
+
+
+def _to_columns(
+    records: DataFrame, columns: Sequence[str], carry: Sequence[str], keep_others: bool = False
+) -> DataFrame:
     values = [f"get(fields, get(places, {place})) AS {identifier(column)}" for place, column in enumerate(columns)]
     if keep_others:
         other_fields = "to_json(map_from_arrays(others, transform(other_places, place -> get(fields, place))))"

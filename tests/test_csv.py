@@ -112,6 +112,18 @@ def test_loading_keeps_every_field_and_reports_rejected_files(spark, tmp_path, w
     assert rows(warehouse.read("rpt_rejected_files").select("file_id")) == [(3,)]
 
 
+def test_a_dominant_file_is_loaded_by_many_tasks(spark, tmp_path, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    dominant = stat_file(1, "OBS_COMMENT,OBS_VALUE\n" + '"a,\nb",1\n' * 5000)
+    data_dir = write_inputs(tmp_path / "in", stat_files=[dominant, stat_file(2, "OBS_VALUE\n2\n")])
+    builds.load_statistics_files(spark, data_dir, warehouse_dir)
+
+    loaded = Warehouse(spark, warehouse_dir).read("raw_labour_force")
+    assert rows(loaded.groupBy("obs_value", "obs_comment").count()) == [("1", "a,\nb", 5000), ("2", None, 1)]
+    fullest = max(count for _, count in rows(loaded.select("_metadata.file_name").groupBy("file_name").count()))
+    assert fullest < 1.5 * 5000 / spark.sparkContext.defaultParallelism
+
+
 @pytest.fixture
 def small_splits(spark):
     session = spark.newSession()

@@ -173,3 +173,24 @@ def test_tuning_leaves_chosen_settings_alone(spark, tiny_dir):
     session.conf.set(chosen, "7m")
     Inputs(session, tiny_dir)
     assert (session.conf.get(chosen), session.conf.get(unset)) == ("7m", TUNING[unset])
+
+
+def lose_executor(spark) -> None:
+    """Forget every cached block and shuffle output, as if the machine that held them had died."""
+    context = spark.sparkContext._jsc
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+def test_results_outlive_the_executor_that_computed_them(spark, tiny_dir):
+    results = {
+        "risk_estimate_backtest": credit.risk_backtest(Inputs(spark, tiny_dir).loans(), rows_per_task=100),
+        "industry_comovement_groups": economy_plans.industry_comovement_groups(spark, tiny_dir),
+        "mart_qa_report": quality.mart_qa_report(spark, tiny_dir),
+    }
+    for name, result in results.items():
+        result.collect()
+        lose_executor(spark)
+        assert_same(result, expected(tiny_dir, name))
