@@ -11,18 +11,23 @@ import pyarrow.compute as pc
 from lendmart.shipping import ship_with_tasks
 
 # Working arrays take some tens of bytes for each byte of text, so tasks work on this much text at a time.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with at most ``limit`` bytes of ``text``. A longer row goes alone."""
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with at most ``SLICE_BYTES`` of ``text``. A longer row goes alone."""
     for batch in batches:
-        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
-        first = 0
-        while first < batch.num_rows:
-            end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
-            yield batch.slice(first, end - first)
-            first = end
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy())
+
+
+def slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose ``sizes`` add up to at most ``SLICE_BYTES``. A larger row goes alone."""
+    offsets = offsets_of(sizes)
+    first = 0
+    while first < batch.num_rows:
+        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        yield batch.slice(first, end - first)
+        first = end
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -34,6 +34,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
+def join_by_row(rows: DataFrame, table: DataFrame, entries: int, how: str) -> DataFrame:
+    """Join on ``row_key`` to a table that holds ``entries`` narrow entries, without moving ``rows`` if those are few."""
+    return rows.join(table.hint("broadcast" if entries <= BROADCAST_ROWS else "merge"), "row_key", how)
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
     """Inner-join ``rows`` to a checkpointed ``table`` that has one narrow row per ``key``.
 

@@ -6,14 +6,13 @@ time quadratic in the length of a text or in its number of spans.
 
 from __future__ import annotations
 
+import codecs
 import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Used directly inside a lambda, it would be evaluated for every element."""
@@ -76,6 +75,12 @@ def findings(text: Column, kind: str, pattern: str, is_valid: Callable[[Column],
     return F.transform(found, lambda match: finding(match["start"], match["end"], kind))
 
 
+def by_start(spans: Column) -> Column:
+    """Sort spans by their start alone; those that start together stay in their order."""
+    ranked = F.transform(spans, lambda span, at: F.struct(span["start"], at.alias("at"), span.alias("span")))
+    return F.sort_array(ranked)["span"]
+
+
 def uncovered(extra: Column, known: Column) -> Column:
     """Those ``extra`` findings that lie within no ``known`` one, nor within an extra one that is longer or earlier."""
 
@@ -102,8 +107,9 @@ def fixed_width(text: Column) -> Column:
 
 def excerpt(wide: Column, start: Column, end: Column) -> Column:
     """The code points from ``start`` to ``end`` of a ``fixed_width`` text."""
-    # The decoder swallows one leading mark, so it is given one that is not the text's own.
-    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+    # The decoder swallows a leading byte order mark, so it is given one that is not the text's own.
+    marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+    return F.decode(marked, "UTF-32")
 
 
 def replace_findings(text: Column, found: Column) -> Column:

@@ -7,15 +7,18 @@ that a task has not met before, and the ids are exactly those that it gives for
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import zlib
-from itertools import pairwise, repeat
+from collections.abc import Callable
+from itertools import chain, count, pairwise, repeat
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -27,9 +30,17 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # Whether a cut is made depends on no more than this many characters on either side of it.
 CUT_CONTEXT = 2
 # A task forgets the segments that it has met once they take about this many bytes.
-MEMORY_BYTES = 80 << 20
-_BYTES_PER_ENTRY = 140
-_SEGMENTS_PER_CALL = 512
+MEMORY_BYTES = 100 << 20
+_BYTES_PER_ENTRY = 130
+_SEGMENTS_PER_CALL = 64
+
+# Latin and Cyrillic letters, on which all versions of Unicode agree. A segment like this is one pre-token.
+_ONE_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+# No UTF-8 text holds this byte, so no merge rule reaches across it.
+_SEPARATOR = b"\xff"
+# A byte-level vocabulary writes a visible Latin-1 byte as itself, and the others as the characters from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
+_BYTE_SPELLINGS = "".join(chr(0x100 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
 
 _LETTER, _VISIBLE, _NEVER_BLANK, _STOP, _SPACE, _NEWLINE = (1 << bit for bit in range(6))
 # The first UTF-8 bytes of the white space characters beyond ASCII.
@@ -80,6 +91,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         or not splitter.get("use_regex", True)
         or any(config[step] for step in ("normalizer", "truncation", "padding"))
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(token["content"].strip().isalpha() for token in added)
         or len(cut_points(data, offsets)) > len(offsets)
     ):
         raise ValueError("Only byte-level BPE tokenizers that leave the text as it is are supported.")
@@ -105,7 +117,9 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         vocabulary = self._tokenizer.get_vocab()
+        self._separator_id = vocabulary[_BYTE_SPELLINGS[_SEPARATOR[0]]]
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
@@ -127,27 +141,33 @@ class Encoder:
         """Where different segments stand in the memory, after adding those that are new."""
         if _BYTES_PER_ENTRY * len(self._known) + 2 * self._ids.nbytes > MEMORY_BYTES:
             self._forget()
-        strings = segments.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._known.get, strings, repeat(-1)), np.int64, len(strings))
-        new = strings[entries < 0].tolist()
-        if new:
-            places = range(len(self._known), len(self._known) + len(new))
-            sizes = np.diff(utf8_bytes(segments)[1])[entries < 0]
-            self._remember(new, sizes)
-            self._known.update(zip(new, places))
-            entries[entries < 0] = np.arange(places.start, places.stop)
+        keys = segments.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        entries = np.fromiter(map(self._known.get, keys, repeat(-1)), np.int64, len(keys))
+        missing = np.flatnonzero(entries < 0)
+        is_word = pc.match_substring_regex(segments.take(missing), _ONE_WORD).to_numpy(zero_copy_only=False)
+        for new, encode in ((missing[is_word], self._encode_words), (missing[~is_word], self._encode_any)):
+            entries[new] = len(self._known) + np.arange(len(new))
+            self._remember(keys[new].tolist(), encode)
         return entries
 
-    def _remember(self, segments: list[str], sizes: np.ndarray) -> None:
-        ids: list[int] = []
-        for at in range(0, len(segments), _SEGMENTS_PER_CALL):
-            part = [segments[at : at + _SEGMENTS_PER_CALL]]
-            ids += self._tokenizer.encode_batch_fast(part, is_pretokenized=True, add_special_tokens=False)[0].ids
-        new_ids = np.array(ids, "<u4")
-        ends = np.searchsorted(np.cumsum(self._token_bytes[new_ids]), np.cumsum(sizes), "right")
+    def _remember(self, segments: list[bytes], encode: Callable[[list[bytes]], list[int]]) -> None:
+        calls = (segments[at : at + _SEGMENTS_PER_CALL] for at in range(0, len(segments), _SEGMENTS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(encode, calls)), "<u4")
+        ids = ids[ids != self._separator_id]
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(list(map(len, segments))), "right")
         used = self._offsets[len(self._known)]
-        self._ids = _put(self._ids, used, new_ids)
+        self._ids = _put(self._ids, used, ids)
         self._offsets = _put(self._offsets, len(self._known) + 1, used + ends)
+        self._known.update(zip(segments, count(len(self._known))))
+
+    def _encode_words(self, words: list[bytes]) -> list[int]:
+        """Hand whole pre-tokens straight to the merge rules, as splitting takes most of the library's time."""
+        spelled, _ = codecs.charmap_decode(_SEPARATOR.join(words), "strict", _BYTE_SPELLINGS)
+        return [token.id for token in self._model.tokenize(spelled)]
+
+    def _encode_any(self, segments: list[bytes]) -> list[int]:
+        texts = [segment.decode() for segment in segments]
+        return self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False).ids
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}

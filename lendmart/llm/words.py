@@ -15,8 +15,6 @@ from lendmart.shipping import ship_with_tasks
 # Beyond ASCII, punctuation becomes a space, and each character of a script without spaces becomes a word.
 _SET_APART = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\pL\pN\pM\x00-\x7f]"
 _IS_WORD_BYTE = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256))
-# An odd constant, 2^64 over the golden ratio, that spreads one hash before the next is added.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
@@ -26,9 +24,6 @@ class Words(NamedTuple):
     uses: np.ndarray
     offsets: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        return hash_strings(self.vocabulary).take(self.uses)
-
 
 def split_words(texts: pa.Array) -> Words:
     """Words are runs of letters, marks and digits."""
@@ -48,14 +43,4 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, values), np.uint64, len(values))
 
 
-def shingle_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """One hash for each run of ``length`` words."""
-    count = max(len(hashes) - length + 1, 0)
-    shingles = hashes[:count].copy()
-    for ahead in range(1, length):
-        shingles *= _MULTIPLIER
-        shingles += hashes[ahead : ahead + count]
-    return shingles
-
-
 ship_with_tasks(__name__)
