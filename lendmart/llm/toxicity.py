@@ -1,7 +1,7 @@
 """Score texts for toxicity with a classifier that is taught not to blame the mere mention of a group.
 
-It is a logistic regression on *cues*: words and word beginnings. A cue counts as often as it occurs in the passage
-that has most of it, and weights are never negative, so harmless text around an insult does not dilute it.
+It is a logistic regression on how densely a text uses *cues*: words and word beginnings. A long text is cut into
+passages and takes the score of its worst, so harmless pages around an abusive one do not hide it.
 
 Abuse often names its target, from which a plain classifier learns that the name is abusive. Here each labelled
 sentence with an identity term is rewritten with other terms, and any change of score between the two is penalised
@@ -37,9 +37,12 @@ IDENTITY_TERMS = (
      "christian", "jewish", "hindu", "buddhist", "sikh", "gay", "lesbian", "bisexual", "queer", "transgender",
      "female", "male", "disabled", "deaf", "blind", "elderly"),
 )
-PASSAGE_WORDS = 256
+PASSAGE_WORDS = 400
 BEGINNINGS = (4, 5, 6)
 
+# A density is in uses per this many words, of a text padded so that one word of a very short one is not overwhelming.
+_PER_WORDS, _PADDING_WORDS = 300, 100
+_FAMILY_WORDS = 5
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _STEPS = 400
 
@@ -48,16 +51,18 @@ _STEPS = 400
 class Training:
     """The fit sees at most ``max_rows`` labelled rows, chosen by a hash, each reduced to at most ``max_cues`` counts.
 
-    ``pairing`` weighs the squared score changes under swaps, and ``sparsity`` and ``shrinkage`` the sum and the
-    squares of the weights, against the summed log loss.
+    A cue needs a log likelihood ratio of ``min_evidence``. Against the summed log loss, in which a toxic example counts
+    ``toxic_weight`` times, ``pairing`` weighs the squared score changes under swaps, and ``sparsity`` and
+    ``shrinkage`` the sum and the squares of the weights.
     """
 
     max_rows: int = 40_000
-    max_cues: int = 2048
-    min_toxic_documents: int = 2
-    pairing: float = 5.0
-    sparsity: float = 0.5
-    shrinkage: float = 0.05
+    max_cues: int = 1024
+    min_evidence: float = 3.0
+    toxic_weight: float = 4.0
+    pairing: float = 1.0
+    sparsity: float = 0.1
+    shrinkage: float = 0.3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -70,8 +75,14 @@ class ToxicityModel:
     bias: float
 
     def scores(self, strings: pa.Array) -> np.ndarray:
-        rows, columns, values = _features(split_words(strings), self.cues)
-        return _sigmoid(self.bias + np.bincount(rows, self.weights[columns] * values, len(strings)))
+        words = split_words(strings)
+        n_words = np.diff(words.offsets)
+        n_passages = np.maximum(n_words // PASSAGE_WORDS, 1)
+        text, number = np.repeat(np.arange(len(strings)), n_passages), ranges(0 * n_passages, n_passages)
+        starts = words.offsets[text] + number * n_words[text] // n_passages[text]
+        rows, columns, values = _features(words._replace(offsets=np.append(starts, words.offsets[-1])), self.cues)
+        logits = self.bias + np.bincount(rows, self.weights[columns] * values, len(starts))
+        return _sigmoid(np.maximum.reduceat(logits, offsets_of(n_passages)[:-1]))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -86,7 +97,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row: ``doc_id`` and a ``score`` from 0 to 1 that depends on the text alone. No text scores lowest."""
+    """For each row: ``doc_id`` and a ``score`` from 0 to 1 that depends on the text alone; lowest if it is empty."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -121,65 +132,56 @@ def _cue_hashes(words: Words) -> Iterator[np.ndarray]:
 
 def _features(words: Words, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A sparse matrix of texts by cues as (rows, columns, values), in order of rows."""
-    n_words, n_cues = np.diff(words.offsets), len(cues) + 1
-    n_passages = n_words // PASSAGE_WORDS + 1
-    passages = ranges(PASSAGE_WORDS * offsets_of(n_passages)[:-1], n_words) // PASSAGE_WORDS
-    hits = []
+    n_words, width = np.diff(words.offsets), len(cues) + 1
+    text_of_word, hits = np.repeat(np.arange(len(n_words)), n_words), []
     for hashes in _cue_hashes(words):
-        columns = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy().take(words.uses)
-        hits.append(passages[columns >= 0] * n_cues + columns[columns >= 0])
-    in_passages, counts = np.unique(np.concatenate(hits), return_counts=True)
-    rows = np.repeat(np.arange(len(n_words)), n_passages)[in_passages // n_cues]
-    cells, cell_of_count = np.unique(rows * n_cues + in_passages % n_cues, return_inverse=True)
-    peaks = np.zeros(len(cells), np.int64)
-    np.maximum.at(peaks, cell_of_count, counts)
-    return cells // n_cues, cells % n_cues, np.log2(1 + peaks)
+        cue_of_word = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy().take(words.uses)
+        hits.append(text_of_word[cue_of_word >= 0] * width + cue_of_word[cue_of_word >= 0])
+    cells, counts = np.unique(np.concatenate(hits), return_counts=True)
+    rows, columns = np.divmod(cells, width)
+    return rows, columns, counts * _PER_WORDS / (n_words[rows] + _PADDING_WORDS)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The sample's (text, toxic), with one text for each least shingle hash."""
+    """The sample's (family, toxic, text). A family is named by a least shingle hash, which near copies share."""
     known = labels.select(document_id(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     present = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts(docs), "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
     def least_shingle(words: Column) -> Column:
-        return F.array_min(F.transform(words, lambda _, at: F.when(F.size(words) - at >= 5, shingle(words, at))))
+        first_words = F.slice(words, 1, F.greatest(F.size(words) - _FAMILY_WORDS, F.lit(0)) + 1)
+        return F.array_min(F.transform(first_words, lambda _, at: F.xxhash64(F.slice(words, at + 1, _FAMILY_WORDS))))
 
-    def shingle(words: Column, at: Column) -> Column:
-        return F.xxhash64(F.slice(words, at + 1, 5))
-
-    family = F.coalesce(let(F.split("text", " "), least_shingle), F.xxhash64("text"))
+    family = let(F.split("text", " "), least_shingle)
     labelled = texts(docs).join(F.broadcast(sample), "doc_id").withColumn("family", family)
     return labelled.groupBy("family", "toxic").agg(F.min("text").alias("text"))
 
 
 def _choose_cues(examples: DataFrame, training: Training) -> np.ndarray:
-    """The cues that toxic examples use most clearly more often than the others, by a likelihood ratio test."""
+    """The cues that occur in most clearly more toxic examples than their size explains, by a likelihood ratio test."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = split_words(batch["text"])
-            rows = np.repeat(np.arange(batch.num_rows), np.diff(words.offsets))
-            is_toxic = batch["toxic"].to_numpy()[rows] == 1
+            words, labels = split_words(batch["text"]), batch["toxic"].to_numpy()
+            text_of_word = np.repeat(np.arange(len(labels)), np.diff(words.offsets))
             for hashes in _cue_hashes(words):
                 cues, cue_of_word = np.unique(hashes, return_inverse=True)
-                uses = cue_of_word[words.uses]
-                in_documents = np.unique(uses[is_toxic] * batch.num_rows + rows[is_toxic]) // batch.num_rows
-                tallies = {"toxic": uses[is_toxic], "clean": uses[~is_toxic], "documents": in_documents}
-                columns = {name: np.bincount(values, minlength=len(cues)) for name, values in tallies.items()}
-                yield pa.record_batch({"cue": cues.view(np.int64)} | columns)
-
-    counted = examples.mapInArrow(count, "cue long, toxic long, clean long, documents long")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "clean", "documents")]
+                cells = np.sort(cue_of_word[words.uses] * len(labels) + text_of_word)
+                cue, text = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(labels))
+                clean, toxic = np.bincount(2 * cue + labels[text], minlength=2 * len(cues)).reshape(-1, 2).T
+                yield pa.record_batch({"cue": cues.view(np.int64), "toxic": toxic, "clean": clean})
+
+    sums = (F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counted = examples.mapInArrow(count, "cue long, toxic long, clean long").where("cue != 0")
     totals = checkpoint(counted.groupBy("cue").agg(*sums))
-    all_toxic, all_clean, _ = (total or 0 for total in totals.agg(*sums).first())
+    all_toxic, all_clean = (total or 0 for total in totals.agg(*sums).first())
     share = (all_toxic + 1) / (all_toxic + all_clean + 2)
 
     toxic, clean = F.col("toxic"), F.col("clean")
-    surprise = toxic * F.log(toxic / (share * (toxic + clean)))
-    surprise += F.coalesce(clean * F.log(clean / ((1 - share) * (toxic + clean))), F.lit(0))
-    is_telling = (toxic * (1 - share) > 2 * clean * share) & (F.col("documents") >= training.min_toxic_documents)
-    best = totals.where(is_telling & (F.col("cue") != 0)).orderBy(surprise.desc(), "cue").limit(training.max_cues)
+    evidence = toxic * F.log(toxic / (share * (toxic + clean)))
+    evidence += F.coalesce(clean * F.log(clean / ((1 - share) * (toxic + clean))), F.lit(0))
+    telling = totals.where((toxic * (1 - share) > 2 * clean * share) & (evidence >= training.min_evidence))
+    best = telling.orderBy(evidence.desc(), "cue").limit(training.max_cues)
     return np.sort(np.array([row.cue for row in best.collect()], np.int64).view(np.uint64))
 
 
@@ -225,8 +227,9 @@ def _change_products(pairs: list[tuple[str, str]], cues: np.ndarray) -> pa.Recor
 
 
 def _fit(examples: pa.Table, penalty: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
-    """Minimise the penalised log loss by accelerated projected gradient steps, each weight with its own step size."""
+    """Minimise the penalised log loss over non-negative weights, by accelerated projected gradient steps."""
     labels, n_cues = examples["toxic"].to_numpy(), len(penalty)
+    importance = np.where(labels == 1, training.toxic_weight, 1.0)
     listed = examples["columns"].combine_chunks()
     rows = np.repeat(np.arange(len(labels)), listed.value_lengths())
     columns, values = listed.flatten().to_numpy(), examples["values"].combine_chunks().flatten().to_numpy()
@@ -234,7 +237,7 @@ def _fit(examples: pa.Table, penalty: np.ndarray, training: Training) -> tuple[n
     pairing = 2 * training.pairing * penalty[:, swapped]
 
     # Row sums of a bound on the Hessian make safe step sizes. The last parameter is the bias.
-    row_totals = 1 + np.bincount(rows, values, len(labels))
+    row_totals = importance * (1 + np.bincount(rows, values, len(labels)))
     curvature = np.bincount(columns, values * row_totals[rows], n_cues) / 4 + np.abs(pairing).sum(axis=1)
     curvature = np.append(curvature + 2 * training.shrinkage, row_totals.sum() / 4) + 1
     floor = np.append(np.zeros(n_cues), -np.inf)
@@ -242,7 +245,7 @@ def _fit(examples: pa.Table, penalty: np.ndarray, training: Training) -> tuple[n
     current = ahead = np.zeros(n_cues + 1)
     for step in range(_STEPS):
         weights, bias = ahead[:-1], ahead[-1]
-        errors = _sigmoid(bias + np.bincount(rows, weights[columns] * values, len(labels))) - labels
+        errors = importance * (_sigmoid(bias + np.bincount(rows, weights[columns] * values, len(labels))) - labels)
         slope = np.bincount(columns, errors[rows] * values, n_cues) + pairing @ weights[swapped]
         slope += training.sparsity + 2 * training.shrinkage * weights
         # One imagined harmless text without words keeps the bias defined when there are no examples.
