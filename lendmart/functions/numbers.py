@@ -18,7 +18,9 @@ _ZERO_WITH_EXPONENT = r"(?:0++\.?+0*+|\.0++)[eE][+-]?+[0-9]++"
 _CASTABLE = rf"\A *+[+-]?+(?!{_ZERO_WITH_EXPONENT}){_DIGITS}(?:[eE][+-]?+0*[0-9]{{1,4}})? *+\z"
 _VANISHING = rf"\A *+[+-]?+(?:{_ZERO_WITH_EXPONENT}|{_DIGITS}[eE]-[0-9]++) *+\z"
 
+# A 10-place decimal of 38 digits is three digits in this base, counted in its last place.
 _UNITS_PER_ONE = 10**10
+_LIMB = 10**13
 
 
 @column_function
@@ -81,12 +83,6 @@ def exact_product(total: Column, rate: Column) -> Column:
     return (billions * (rate * billion).cast("decimal(19,1)")).cast("decimal(37,12)") + rest * rate
 
 
-@column_function
-def to_units(value: Column) -> Column:
-    """A 10-place decimal as a whole number of its last place, on which ``+ - *`` are exact. Null from 10^22 up."""
-    return F.try_multiply(value, F.lit(_UNITS_PER_ONE)).cast("decimal(38,0)")
-
-
 @column_function
 def percentage(minuend: Column, subtrahend: Column, base: Column) -> Column:
     """``100 * (minuend - subtrahend) / base`` as a double; null for a zero base."""
@@ -97,11 +93,40 @@ def percentage(minuend: Column, subtrahend: Column, base: Column) -> Column:
 def percentage_differs(stated: Column, minuend: Column, subtrahend: Column, base: Column, *, by: Decimal) -> Column:
     """Whether a stated percentage is more than ``by`` from the one that its 10-place parts imply; base > 0.
 
-    Published figures often lie exactly on the tolerance, where doubles would decide at random. So both sides are
-    multiplied out in whole numbers, and doubles decide only if that overflows (``stated * base`` of 10^18 or more).
+    Published figures often lie exactly on the tolerance, where doubles would decide at random. So doubles settle only
+    the cases that are far beyond their rounding, and the others are multiplied out in whole numbers.
     """
-    base_units = to_units(base)
-    change = F.try_multiply(F.try_subtract(to_units(minuend), to_units(subtrahend)), F.lit(100 * _UNITS_PER_ONE))
-    gap = F.abs(F.try_subtract(change, F.try_multiply(to_units(stated), base_units)))
-    exactly = gap > F.try_multiply(base_units, F.lit(int(by * _UNITS_PER_ONE)))
-    return F.coalesce(exactly, F.abs(percentage(minuend, subtrahend, base) - stated.cast("double")) > float(by))
+    p, m, s, b = (value.cast("double") for value in (stated, minuend, subtrahend, base))
+    excess = F.abs(100 * (m - s) - p * b) - float(by) * b
+    is_clear = F.abs(excess) > 1e-9 * (100 * (F.abs(m) + F.abs(s)) + F.abs(p * b) + b)
+
+    def exactly(limbs: Column) -> Column:
+        def exceeds(sign: int) -> Column:
+            terms = [F.lit(0)] * 5
+            for place in range(3):
+                change = (limbs["m"][place] - limbs["s"][place]) * (sign * 100 * _UNITS_PER_ONE)
+                terms[place] += change - limbs["b"][place] * int(by * _UNITS_PER_ONE)
+                for other in range(3):
+                    terms[place + other] -= sign * limbs["p"][place] * limbs["b"][other]
+            return _is_positive(terms)
+
+        return exceeds(1) | exceeds(-1)
+
+    parts = F.struct(*(_limbs(value).alias(name) for name, value in zip("pmsb", (stated, minuend, subtrahend, base))))
+    return F.when(is_clear, excess > 0).when(~is_clear, F.exists(F.array(parts), exactly))
+
+
+def _limbs(value: Column) -> Column:
+    low = value % (_LIMB // _UNITS_PER_ONE) * _UNITS_PER_ONE
+    middle = F.call_function("div", value % (_LIMB**2 // _UNITS_PER_ONE), F.lit(_LIMB // _UNITS_PER_ONE))
+    high = F.call_function("div", value, F.lit(_LIMB**2 // _UNITS_PER_ONE))
+    return F.array(*(limb.cast("decimal(13,0)") for limb in (low, middle, high)))
+
+
+def _is_positive(terms: list[Column]) -> Column:
+    """Whether terms below 10^28, each worth ``_LIMB`` times the one before, add up to more than zero."""
+    # A total this large outweighs all lower terms, so it need not grow further.
+    decided, total = F.lit(10**17), F.lit(0)
+    for term in reversed(terms):
+        total = F.greatest(-decided, F.least(total, decided)).cast("decimal(18,0)") * _LIMB + term.cast("decimal(28,0)")
+    return total > 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendmart import datasets
 from lendmart.datasets import Dataset
 from lendmart.functions.dates import month_from_index, strict_month_index
-from lendmart.functions.numbers import percentage, percentage_differs, to_units
+from lendmart.functions.numbers import percentage, percentage_differs
 from lendmart.functions.sql import named
 from lendmart.operators.marts import measure_columns
 from lendmart.operators.observations import series_key
@@ -25,6 +25,9 @@ SERIES = ["dataset", "series_key"]
 RATE_TOLERANCE = Decimal("0.1")
 CHANGE_TOLERANCE = Decimal("0.25")
 
+# Sums that would outgrow a decimal are kept as a pair: the ``high`` multiples of this, and a ``low`` rest below it.
+_PAIR_BASE = 10**14
+
 
 def with_month(observations: DataFrame) -> DataFrame:
     """The monthly rows whose period is exactly a real ``YYYY-MM``, with its index in ``month``."""
@@ -68,8 +71,7 @@ def coverage(observations: DataFrame, dataset: Dataset) -> DataFrame:
 def outliers(values: DataFrame, reach: int = 6, min_values: int = 7, spreads: int = 10) -> DataFrame:
     """The values more than ``spreads`` median absolute deviations from the median of the ``reach`` months around.
 
-    Ordinary values are dismissed cheaply in doubles. The few others are judged exactly in whole numbers, unless a
-    neighbour is as large as 10^22; then the doubles decide.
+    Ordinary values are dismissed cheaply in doubles. The few others are judged exactly, however large they are.
     """
     by_month = f"PARTITION BY {', '.join(SERIES)} ORDER BY month"
     around = f"OVER ({by_month} RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
@@ -77,22 +79,21 @@ def outliers(values: DataFrame, reach: int = 6, min_values: int = 7, spreads: in
     neighbourhoods = points.selectExpr("*", f"collect_list(point) {around} AS neighbours")
     suspects = _suspects(neighbourhoods.where(f"size(neighbours) >= {min_values}"), reach, spreads)
 
-    verdict = f"spread_x4 > 0 AND distance_x4 > {spreads} * spread_x4"
-    estimated = _with_deviations(suspects, "neighbours.rough", "point.rough").select(
-        *SERIES,
-        "month",
-        to_units("point.exact").alias("units"),
-        F.transform("neighbours.exact", to_units).alias("exact"),
-        *named(obs_value="point.exact", local_median="median_x2 / 2", rough_spread="spread_x4 / 4", roughly=verdict),
-    )
-    fits = "NOT exists(exact, units -> units IS NULL)"
-    judged = _with_deviations(estimated, "exact", "units").where(f"if({fits}, {verdict}, roughly)")
-    return judged.select(
+    # The median and the deviations are scaled so that nothing is ever halved.
+    pairs = _with_sorted(suspects, f"transform(neighbours.exact, x -> {_as_pair('x')})", "ordered")
+    centred = _with_computed(pairs, own=_as_pair("point.exact"), median_x2=_middle_sum("ordered"))
+    gaps = _with_sorted(centred, f"transform(ordered, x -> {_distance_x2('x')})", "gaps")
+    measured = _with_computed(gaps, spread_x4=_middle_sum("gaps"), distance_x2=_distance_x2("own"))
+    is_far = f"{_weighted_sum({'distance_x2': 2})} > {_weighted_sum({'spread_x4': spreads})}"
+    judged = measured.where(f"spread_x4.high + spread_x4.low > 0 AND {is_far}")
+    return _with_sorted(judged.drop("ordered"), "neighbours.rough", "ordered").select(
         *SERIES,
         month_from_index("month").alias("period_month"),
-        "obs_value",
-        "local_median",
-        *named(local_spread=f"if({fits}, double(spread_x4) / 4e10, rough_spread)"),
+        *named(
+            obs_value="point.exact",
+            local_median=f"{_twice_the_median('ordered')} / 2",
+            local_spread=f"(double(spread_x4.high) * {_PAIR_BASE} + double(spread_x4.low)) / 4",
+        ),
     )
 
 
@@ -108,17 +109,35 @@ def _suspects(neighbourhoods: DataFrame, reach: int, spreads: int) -> DataFrame:
     return ordered.where(f"abs(2 * point.rough - {median_x2}) + {margin} > {spreads} * {narrowest}").drop("ordered")
 
 
-def _with_deviations(df: DataFrame, neighbours: str, value: str) -> DataFrame:
-    """Add the median of an array, its median deviation and the value's deviation, scaled so that nothing is halved."""
-    centred = _with_sorted(df, neighbours, "ordered").selectExpr("*", f"{_twice_the_median('ordered')} AS median_x2")
-    return _with_sorted(centred, "transform(ordered, x -> abs(2 * x - median_x2))", "gaps").selectExpr(
-        "*", f"{_twice_the_median('gaps')} AS spread_x4", f"2 * abs(2 * {value} - median_x2) AS distance_x4"
-    )
+def _pair(high: str, low: str) -> str:
+    """SQL for a pair whose ``low`` has carried into ``high``, so that pairs compare as their numbers do."""
+    rest = f"CAST(pmod({low}, {_PAIR_BASE}) AS decimal(24,10))"
+    return f"struct({high} + ({low} - {rest}) div {_PAIR_BASE} AS high, {rest} AS low)"
+
+
+def _as_pair(decimal: str) -> str:
+    return _pair(f"{decimal} div {_PAIR_BASE}", f"{decimal} % {_PAIR_BASE}")
+
+
+def _weighted_sum(factors: dict[str, int]) -> str:
+    return _pair(*(" + ".join(f"{by} * {pair}.{part}" for pair, by in factors.items()) for part in ("high", "low")))
+
+
+def _middle_sum(ordered: str) -> str:
+    return _weighted_sum({f"{ordered}[shiftright(size({ordered}) - {back}, 1)]": 1 for back in (0, 1)})
+
+
+def _distance_x2(pair: str) -> str:
+    return f"greatest({_weighted_sum({pair: 2, 'median_x2': -1})}, {_weighted_sum({pair: -2, 'median_x2': 1})})"
 
 
 def _with_sorted(df: DataFrame, array: str, name: str) -> DataFrame:
+    return _with_computed(df, **{name: f"sort_array({array})"})
+
+
+def _with_computed(df: DataFrame, **formulas: str) -> DataFrame:
     # A generator is computed once per row, whereas a later filter would repeat a plain column's formula at each use.
-    return df.selectExpr("*", f"explode(array(sort_array({array}))) AS {name}")
+    return df.select("*", F.inline(F.array(F.struct(*named(**formulas)))))
 
 
 def _twice_the_median(ordered: str) -> str:
