@@ -15,7 +15,7 @@ from lendmart.functions.numbers import is_number, to_int
 
 # Accepted date texts, tried in order: what the text must look like, and how its first group is read.
 DATE_FORMS = (
-    (r"(\d{4}-\d\d-\d\d)(?:[T ]\d{1,2}:\d\d.*)?", "yyyy-MM-dd"),
+    (r"(\d{4}-\d\d-\d\d)(?:[T ](?:\d\d?:\d\d.*|(?:\d\d){1,3}(?:[.,]\d+)?(?:Z|[+-][\d:]+)?))?", "yyyy-MM-dd"),
     (r"(\d\d?-[A-Za-z]{3}-\d{4})", "d-MMM-yyyy"),
     (r"(\d\d? [A-Za-z]{3} \d{4})", "d MMM yyyy"),
     (r"(\d\d?/\d\d?/\d{4})", "d/M/yyyy"),
