@@ -5,56 +5,73 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.functions.sql import named
 from lendmart.operators.credit import RESOLVED
-from lendmart.shipping import ship_with_tasks
-
-# The three ways in which a loan is classified, in the order in which a sweep adjusts them.
-CLASSES = {
-    "purpose": "loan_purpose_key",
-    "score": "CASE WHEN fico_score < 680 THEN 0 WHEN fico_score < 720 THEN 1 ELSE 2 END",
-    "debt_ratio": "CASE WHEN debt_to_income_ratio < 15 THEN 0 WHEN debt_to_income_ratio < 25 THEN 1 ELSE 2 END",
-}
+from lendmart.sources.storage import checkpoint
+
+SCORE_CLASS = "CASE WHEN fico_score < 680 THEN 0 WHEN fico_score < 720 THEN 1 ELSE 2 END"
+RATIO_CLASS = "CASE WHEN debt_to_income_ratio < 15 THEN 0 WHEN debt_to_income_ratio < 25 THEN 1 ELSE 2 END"
 SWEEPS = 25
 
+# The combinations of a score class and a ratio class, row by row.
+_GRID = (3, 3)
+_CELLS = range(9)
+_RESULT = pa.schema(
+    {"issue_year": pa.int32(), "loan_count": pa.int64()}
+    | dict.fromkeys(("bad_rate", "adjusted_bad_rate", "effective_loans"), pa.float64())
+)
+
 
 def mix_adjusted_bad_rates(loans: DataFrame) -> DataFrame:
     """Per issue year: the plain bad rate, the rate under the book's mix, and the sample size that the weights leave.
 
-    Loans that agree in all three classes always share a weight, so the sweeps work on counts: nine per year and
-    purpose, whatever the size of the book.
+    A sweep adjusts purposes, then scores, then ratios, so a loan's weight is its purpose's factor times that of its
+    cell of score and ratio. Spark works out the purposes' factors, however many there are, and only nine sums per
+    year come back for the cells' factors.
     """
+    purposes = checkpoint(_counts_by_purpose(loans))
+    counts = _sums_by_year(purposes, "loans[{cell}]", "bad[{cell}]")
+    book = sum((year_counts[0] for year_counts in counts.values()), np.zeros(_GRID))
+    factors = {year: np.ones(_GRID) for year in counts}
+    for _ in range(SWEEPS if counts else 0):
+        by_year = (f"{year}, array({', '.join(f'{x:.17e}D' for x in grid.flat)})" for year, grid in factors.items())
+        total = " + ".join(f"loans[{cell}] * factors[{cell}]" for cell in _CELLS)
+        with_factors = purposes.withColumn("factors", F.expr(f"map({', '.join(by_year)})[issue_year]"))
+        weighted = with_factors.withColumn("factor", F.expr(f"in_book / ({total})"))
+        terms = ("factor * loans[{cell}]", "factor * bad[{cell}]", "pow(factor, 2) * loans[{cell}]")
+        sums = _sums_by_year(weighted, *terms)
+        for year, grid in factors.items():
+            for across in (1, 0):
+                held = (sums[year][0] * grid).sum(axis=across, keepdims=True)
+                grid *= np.divide(book.sum(axis=across, keepdims=True), held, out=np.ones_like(held), where=held > 0)
+
+    rows = []
+    for year, grid in factors.items():
+        n_loans, n_bad = counts[year].sum(axis=(1, 2))
+        weight, bad_weight, squares = (sums[year] * [grid, grid, grid**2]).sum(axis=(1, 2))
+        figures = (year, int(n_loans), n_bad / n_loans, bad_weight / weight, weight**2 / squares)
+        rows.append(dict(zip(_RESULT.names, figures)))
+    return loans.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
+
+
+def _counts_by_purpose(loans: DataFrame) -> DataFrame:
+    """One row per year and purpose: its ``loans`` and ``bad`` loans by cell, and the purpose's loans ``in_book``."""
     needed = ["issue_month", "loan_purpose_key", "fico_score", "debt_to_income_ratio"]
-    cells = (
-        loans.where(RESOLVED)
-        .dropna(subset=needed)
-        .groupBy(*named(issue_year="year(issue_month)", **CLASSES))
-        .agg(*named(loans="count(*)", bad="sum(default_flag)"))
-    )
-    targets = {f"{name}_target": f"sum(loans) OVER (PARTITION BY {name}) / sum(loans) OVER ()" for name in CLASSES}
-    ship_with_tasks(__name__)
-    weighted = cells.select("*", *named(**targets)).groupBy("issue_year")
-    return (
-        weighted.applyInArrow(_rake, "issue_year int, loans bigint, bad bigint, weight double")
-        .groupBy("issue_year")
-        .agg(
-            *named(
-                loan_count="sum(loans)",
-                bad_rate="sum(bad) / sum(loans)",
-                adjusted_bad_rate="sum(weight * bad) / sum(weight * loans)",
-                effective_loans="pow(sum(weight * loans), 2) / sum(weight * weight * loans)",
-            )
-        )
-    )
-
-
-def _rake(cells: pa.Table) -> pa.Table:
-    """One year's cells, each with the weight of its loans."""
-    loans = cells["loans"].to_numpy()
-    members = {name: np.unique(cells[name].to_numpy(), return_inverse=True)[1] for name in CLASSES}
-    weights = np.ones(len(loans))
-    for _ in range(SWEEPS):
-        for name, member in members.items():
-            weights *= cells[f"{name}_target"].to_numpy() * loans.sum() / np.bincount(member, weights * loans)[member]
-    return cells.select(["issue_year", "loans", "bad"]).append_column("weight", pa.array(weights))
+    cell_number = F.expr(f"3 * {SCORE_CLASS} + {RATIO_CLASS}")
+    usable = loans.where(RESOLVED).dropna(subset=needed).withColumn("cell", cell_number)
+    by_cell = {
+        name: "array(" + ", ".join(f"count_if(cell = {cell} AND {condition})" for cell in _CELLS) + ")"
+        for name, condition in (("loans", "true"), ("bad", "default_flag = 1"))
+    }
+    groups = usable.groupBy(F.year("issue_month").alias("issue_year"), "loan_purpose_key")
+    counts = groups.agg(*named(**by_cell, size="count(*)"))
+    return counts.withColumn("in_book", F.expr("sum(size) OVER (PARTITION BY loan_purpose_key)"))
+
+
+def _sums_by_year(purposes: DataFrame, *terms: str) -> dict[int, np.ndarray]:
+    """For each year, one grid of sums per term."""
+    sums = ", ".join(f"double(sum({term.format(cell=cell)}))" for term in terms for cell in _CELLS)
+    years = purposes.groupBy("issue_year").agg(F.expr(f"array({sums})")).collect()
+    return {year: np.reshape(values, (len(terms), *_GRID)) for year, values in years}

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from lendmart.functions.sql import named
 from lendmart.operators.credit import COMPLETE_APPLICATION
-from lendmart.operators.sampling import DEFAULT_SEED, draw
 
 COORDINATES = {
     "score": "double(fico_score)",
@@ -15,21 +14,21 @@ COORDINATES = {
     "log_income": "ln(annual_income_usd)",
     "log_amount": "ln(loan_amount_usd)",
 }
-# Only the starting centres come from a sample. They are then refined on every loan until almost none would move.
-SEED_LOANS = 5000
-SEED_ATTEMPTS = 6
+# The centres are refined until no more than this share of the loans would move.
 SETTLED_SHARE = 0.015
 MAX_PASSES = 100
 
 
-def segment_loans(loans: DataFrame, segments: int = 6, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row per loan with its ``segment``, null for a loan with a missing or absurd coordinate."""
+def segment_loans(loans: DataFrame, segments: int = 6) -> DataFrame:
+    """One row per loan with its ``segment``, null for a loan with a missing or absurd coordinate.
+
+    Every step is an aggregation over all loans and nothing is drawn at random, so the result is repeatable.
+    """
     points = _standardize(loans.select("loan_key", *named(usable=COMPLETE_APPLICATION, **COORDINATES)))
     usable = points.where("usable")
-    sample = np.array(draw(usable, "loan_key", SEED_LOANS, seed).select(*COORDINATES).collect())
-    if not sample.size:
+    if usable.isEmpty():
         return loans.selectExpr("loan_key", "int(NULL) AS segment")
-    centres = _refine(usable, _starting_centres(sample, segments, np.random.default_rng(seed)))
+    centres = _refine(usable, _starting_centres(usable, segments))
     return _assign(points, centres, "nearest").selectExpr("loan_key", "if(usable, nearest, NULL) AS segment")
 
 
@@ -65,7 +64,7 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         summary = named(
             loans="count(*)",
             moved="count_if(segment <> before)",
-            mean="array(" + ", ".join(f"round(avg({name}), 9)" for name in COORDINATES) + ")",
+            mean=_per_coordinate("avg"),
             reach="max(segment_distance)",
         )
         segments = assigned.groupBy("segment").agg(*summary).collect()
@@ -83,26 +82,23 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         if previous is not None and moved <= SETTLED_SHARE * loans:
             return previous
         previous, centres = centres, means
-    return centres
-
+    raise RuntimeError(f"The segments have not settled after {MAX_PASSES} passes.")
 
-def _starting_centres(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The best of a few k-means++ runs on the sample."""
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        squares = (sample**2).sum(axis=1)[:, None] - 2 * sample @ centres.T + (centres**2).sum(axis=1)
-        return squares.clip(min=0)
+def _starting_centres(points: DataFrame, count: int) -> np.ndarray:
+    """Begin with one segment, and keep halving the one with the most spread along a coordinate, across that."""
+    centres = np.zeros((1, len(COORDINATES)))
+    summary = named(loans="count(*)", mean=_per_coordinate("avg"), variances=_per_coordinate("var_pop"))
+    while len(centres) < count:
+        segments = sorted(_assign(points, centres, "segment").groupBy("segment").agg(*summary).collect())
+        for segment in segments:
+            centres[segment.segment] = segment.mean
+        widest = max(segments, key=lambda segment: round(segment.loans * max(segment.variances), 3))
+        step = np.eye(len(COORDINATES))[np.argmax(widest.variances)] * np.sqrt(2 / np.pi * max(widest.variances))
+        centres = np.vstack([centres, centres[widest.segment] + step])
+        centres[widest.segment] -= step
+    return centres.round(9)
 
-    def attempt() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < count:
-            weights = distances(centres).min(axis=1) + 1e-12
-            centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-        for _ in range(40):
-            members = np.eye(count)[distances(centres).argmin(axis=1)]
-            sizes = members.sum(axis=0)[:, None]
-            centres = np.where(sizes > 0, members.T @ sample / sizes.clip(min=1), centres)
-        return centres
 
-    best = min((attempt() for _ in range(SEED_ATTEMPTS)), key=lambda centres: distances(centres).min(axis=1).sum())
-    return best[np.argsort(best[:, 0])].round(9)
+def _per_coordinate(aggregate: str) -> str:
+    return "array(" + ", ".join(f"round({aggregate}({name}), 9)" for name in COORDINATES) + ")"

@@ -42,8 +42,7 @@ def test_segments_are_compact_and_repeatable(spark, small_dir):
     assert distances[np.arange(len(points)), labels].sum() <= 0.55 * (points.to_numpy() ** 2).sum()
 
 
-def test_segments_are_all_used_when_the_sample_is_one_point(spark, monkeypatch):
-    monkeypatch.setattr(segments, "SEED_LOANS", 1)
+def test_segments_are_all_used_when_most_loans_are_one_point(spark):
     book = [loan(key, amount=1000 + max(key, 0) ** 3) for key in range(-300, 30)] + [loan(99, fico_score=9999)]
     found = dict(rows(segments.segment_loans(spark.createDataFrame(book, INPUT_SCHEMAS["loans"]))))
     assert set(found.values()) == {0, 1, 2, 3, 4, 5, None} and found[99] is None
