@@ -42,6 +42,13 @@ def first_record(text: Column) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(_FIRST_RECORD), 1), 0)
 
 
+@column_function
+def chunks(text: Column, *, records: int) -> Column:
+    """A well-quoted text cut into texts of that many records each, but for the last."""
+    record = r'(?>(?:\r?\n)*+(?>[^"\n]++|"[^"]*+")++\n?)'
+    return F.regexp_extract_all(text, F.lit(rf"\G{record}{{1,{records}}}+"), 0)
+
+
 @column_function
 def mask(text: Column) -> Column:
     """A well-quoted text with escapes for all that its quotes protect, and with LF for every line end."""

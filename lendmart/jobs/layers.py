@@ -1,32 +1,37 @@
 """Build each layer of the warehouse from the one before it.
 
 A ``store_*`` function fully replaces a layer's tables. The matching ``build_*`` function also writes the layer's
-reports, from what was stored and not from what was meant to be.
+reports, from what was stored and not from what was meant to be. A build that fails leaves the old tables in place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.concurrency import map_concurrently
+from lendmart.concurrency import map_concurrently, run_concurrently
 from lendmart.datasets import BUSINESS_TURNOVER, DATASETS, LABOUR_FORCE, Dataset
+from lendmart.functions.sql import named
+from lendmart.jobs.loading import DELIVERED_FILES
 from lendmart.operators import fx, marts, observations, profiling, quality, sampling
-from lendmart.operators.frames import stack, with_audit
+from lendmart.operators.frames import stack, union_all, with_audit, without_audit
 from lendmart.operators.loans import split_by_validity, with_lineage
 from lendmart.schemas import LOAN_COLUMNS
-from lendmart.sources.storage import checkpoint
 from lendmart.sources.warehouse import Warehouse
 
 STAGED_RATES = "stg_fx_rates"
 VALID_LOANS, QUARANTINED_LOANS = "stg_valid_loans", "stg_quarantined_loans"
+LATE_RATES = "stg_late_monthly_rates"
+STAGED_FILES = "rpt_received_files"
+RECEIPT_COLUMNS = ("digest", "file_id", "dataset", "file_name", "status")
 LOAN_FACT = "fct_loans_aud"
 PORTFOLIO_MART, MACRO_MART, EXECUTIVE_MART = "mart_portfolio", "mart_macro", "mart_executive"
 
-# The fact is partitioned by year, so that merges rewrite only the years they touch. Undated loans are in year 0.
+# The fact is partitioned by year, so that merges rewrite only the years they touch.
 FACT_PARTITION = "issue_year"
+UNDATED_YEAR = 0
 FACT_COLUMNS = [*LOAN_COLUMNS, *fx.CONVERSION_COLUMNS]
 
 SAMPLED_PERIODS = 8
@@ -35,7 +40,12 @@ PREVIEWED_MONTHS = 20
 
 
 def fact_partition(month: Column | str) -> Column:
-    return F.coalesce(F.year(month), F.lit(0))
+    return F.coalesce(F.year(month), F.lit(UNDATED_YEAR))
+
+
+def sources_table(dataset: Dataset) -> str:
+    """The table that names the delivery behind each observation that was merged in after the build."""
+    return f"stg_{dataset.name}_sources"
 
 
 def inspect_raw(warehouse: Warehouse, raw_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,16 +56,38 @@ def inspect_raw(warehouse: Warehouse, raw_tables: Mapping[str, DataFrame]) -> Da
 
     reports = {
         "rpt_raw_tables": per_table(quality.raw_report),
-        "rpt_raw_frequencies": quality.frequency_counts(raw_tables),
         "rpt_raw_periods": per_table(lambda raw: sampling.sample_distinct(raw, "time_period", SAMPLED_PERIODS)),
         "rpt_raw_values": per_table(quality.coercion_preview),
     }
-    return warehouse.publish_all(reports)["rpt_raw_tables"]
+    stored, _ = run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.publish_all(reports),
+        lambda: warehouse.publish("rpt_raw_frequencies", quality.frequency_counts(raw_tables)),
+    )
+    return stored["rpt_raw_tables"]
+
+
+def audit_tables(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
+    """Profile every column of these stored tables beside each table's size and surplus copies. Nothing is written."""
+
+    def audit(table: str) -> tuple[str, DataFrame]:
+        stored = without_audit(warehouse.read(table))
+        counts = profiling.duplicate_counts(stored).first()
+        totals = named(row_count=f"{counts.total_rows}L", duplicate_rows=f"{counts.duplicate_rows}L")
+        return table, profiling.profile_columns(stored).select("*", *totals)
+
+    return stack(dict(map_concurrently(warehouse.spark, audit, tables)), "table_name")
 
 
 def store_staging(warehouse: Warehouse, raw: Mapping[Dataset, DataFrame]) -> None:
-    staged = {dataset.staged_table: observations.stage(df, dataset) for dataset, df in raw.items()}
-    warehouse.publish_all({table: with_audit(df, "staged_at") for table, df in staged.items()})
+    """Also keeps a receipt for each loaded file that is now staged, so that a stream will not add it again."""
+    tables = {ds.staged_table: with_audit(observations.stage(df, ds), "staged_at") for ds, df in raw.items()}
+    is_restaged = F.col("dataset").isin([dataset.name for dataset in raw])
+    origins = {DELIVERED_FILES: is_restaged, STAGED_FILES: ~is_restaged}
+    receipts = [warehouse.read(table).where(holds) for table, holds in origins.items() if warehouse.has(table)]
+    if raw and receipts:
+        tables[STAGED_FILES] = union_all(receipts).select(*RECEIPT_COLUMNS).dropDuplicates(["digest"])
+    warehouse.publish_all(tables)
 
 
 def build_staging(warehouse: Warehouse, raw: Mapping[Dataset, DataFrame]) -> DataFrame:
@@ -65,9 +97,14 @@ def build_staging(warehouse: Warehouse, raw: Mapping[Dataset, DataFrame]) -> Dat
     return warehouse.publish("rpt_staging", stack(reports, "dataset"))
 
 
+def stamped_dimension(staged: DataFrame, dataset: Dataset) -> DataFrame:
+    return with_audit(observations.to_dimension(staged, dataset), "dwh_loaded_at")
+
+
 def store_dimensions(warehouse: Warehouse, staged: Mapping[Dataset, DataFrame]) -> None:
-    dims = {dataset.dim_table: observations.to_dimension(df, dataset) for dataset, df in staged.items()}
-    warehouse.publish_all({table: with_audit(df, "dwh_loaded_at") for table, df in dims.items()})
+    with warehouse.transaction() as draft:
+        draft.publish_all({dataset.dim_table: stamped_dimension(df, dataset) for dataset, df in staged.items()})
+        draft.retire(*map(sources_table, staged))
 
 
 def build_dimensions(warehouse: Warehouse) -> DataFrame:
@@ -100,46 +137,53 @@ def quarantine_loans(warehouse: Warehouse, loans: DataFrame) -> DataFrame:
 
 
 def store_loan_fact(warehouse: Warehouse, loans: DataFrame, daily_rates: DataFrame) -> DataFrame:
+    """The new fact uses the given rates alone, so the late rates of the old one no longer hold."""
     converted = with_audit(fx.convert_loans(loans, fx.monthly_rates(daily_rates)), "fx_enriched_at")
     fact = with_lineage(converted).withColumn(FACT_PARTITION, fact_partition("issue_month"))
-    return warehouse.publish(LOAN_FACT, fact, FACT_PARTITION)
+    with warehouse.transaction() as draft:
+        draft.retire(LATE_RATES)
+        return draft.publish(LOAN_FACT, fact, FACT_PARTITION)
 
 
 def build_loan_fact(warehouse: Warehouse, loans: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """Stage the rates, publish the loans in AUD and return them. Fails if conversion changed the number of loans."""
-    staged_rates = warehouse.publish(STAGED_RATES, with_audit(fx.stage_rates(daily_rates), "staged_at"))
-    fact = store_loan_fact(warehouse, loans, staged_rates).selectExpr(*FACT_COLUMNS)
-    counts = profiling.row_counts(rows_before=loans, rows_after=fact)
-    reports = {
-        "rpt_loan_grain": counts.selectExpr("*", "rows_before = rows_after AS grain_kept"),
-        "rpt_fx_coverage": quality.fx_report(staged_rates, fact),
-        "rpt_loan_sample": sampling.sample_rows(fact, "loan_key", SAMPLED_LOANS),
-    }
-    quality.require(warehouse.publish_all(reports)["rpt_loan_grain"], "grain_kept")
+    with warehouse.transaction() as draft:
+        staged_rates = draft.publish(STAGED_RATES, with_audit(fx.stage_rates(daily_rates), "staged_at"))
+        fact = store_loan_fact(draft, loans, staged_rates).selectExpr(*FACT_COLUMNS)
+        counts = profiling.row_counts(rows_before=loans, rows_after=fact)
+        reports = {
+            "rpt_loan_grain": counts.selectExpr("*", "rows_before = rows_after AS grain_kept"),
+            "rpt_fx_coverage": quality.fx_report(staged_rates, fact),
+            "rpt_loan_sample": sampling.sample_rows(fact, "loan_key", SAMPLED_LOANS),
+        }
+        quality.require(draft.publish_all(reports)["rpt_loan_grain"], "grain_kept")
     return fact
 
 
+def require_one_row_per_loan(fact: DataFrame) -> None:
+    quality.require(fact.agg(*named(row_count="count(*)", loans="count(DISTINCT loan_key)")), "row_count = loans")
+
+
 def store_mart(warehouse: Warehouse, table: str, mart: DataFrame) -> DataFrame:
-    """Replace a mart. One that people already read stays in place until its successor has been computed."""
-    computed = checkpoint(mart) if warehouse.has(table) else mart
-    return warehouse.publish(table, with_audit(computed, "mart_loaded_at"))
+    return warehouse.publish(table, with_audit(mart, "mart_loaded_at"))
 
 
 def build_marts(warehouse: Warehouse) -> DataFrame:
-    """Publish the three marts from the stored fact and observation tables, and return the executive mart."""
+    """Publish the three marts together from the stored fact and observation tables, and return the executive mart."""
     turnover, labour = warehouse.read(BUSINESS_TURNOVER.dim_table), warehouse.read(LABOUR_FORCE.dim_table)
     sides = {
         PORTFOLIO_MART: marts.portfolio_from_fact(warehouse.read(LOAN_FACT)),
         MACRO_MART: marts.macro_mart(turnover, labour),
     }
-    portfolio, macro = map_concurrently(warehouse.spark, lambda side: store_mart(warehouse, *side), sides.items())
-    executive = store_mart(warehouse, EXECUTIVE_MART, marts.executive_mart(portfolio, macro))
-    warehouse.publish_all(
-        {
-            "rpt_marts": quality.mart_report(portfolio, macro, executive),
-            "rpt_executive_preview": sampling.first_rows(executive, ["issue_month"], PREVIEWED_MONTHS),
-        }
-    )
+    with warehouse.transaction() as draft:
+        portfolio, macro = map_concurrently(draft.spark, lambda side: store_mart(draft, *side), sides.items())
+        executive = store_mart(draft, EXECUTIVE_MART, marts.executive_mart(portfolio, macro))
+        draft.publish_all(
+            {
+                "rpt_marts": quality.mart_report(portfolio, macro, executive),
+                "rpt_executive_preview": sampling.first_rows(executive, ["issue_month"], PREVIEWED_MONTHS),
+            }
+        )
     return executive
 
 

@@ -2,71 +2,76 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.concurrency import map_concurrently, run_concurrently
+from lendmart.concurrency import map_concurrently
 from lendmart.datasets import DATASETS
 from lendmart.functions.sql import named
 from lendmart.operators.frames import stack, union_all
-from lendmart.operators.sampling import top_per_group
-from lendmart.sources import csv_files
+from lendmart.sources import csv_files, storage
 from lendmart.sources.large_csv import read_large_csv
 from lendmart.sources.warehouse import Warehouse
 
 DELIVERED_FILES = "rpt_delivered_files"
 REJECTED_FILES = "rpt_rejected_files"
-OTHER_DATASETS = "raw_other_datasets"
 
-# The most common headings of a dataset become columns. Fields under rarer ones are kept in ``_other_fields``.
-MAX_HEADINGS = 100
+
+def raw_table(dataset: str) -> str:
+    """A dataset's table. A name that has to be changed for it gets a digest, so that no two datasets share one."""
+    plain = re.sub("[^0-9a-z_]+", "_", dataset.lower())[:64]
+    return f"raw_{plain}" if plain == dataset else f"raw_{plain}_{_digest(dataset)[:8]}"
 
 
 def load_deliveries(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Replace each dataset's raw table with the records of its files, and report files and rows per dataset.
 
-    A malformed file loads nothing and is listed in ``rpt_rejected_files``. Nothing else is lost: headings beyond the
-    expected ones add columns, and files of unknown datasets go to ``raw_other_datasets``.
+    A malformed or unreadable file loads nothing and is listed in ``rpt_rejected_files``. Nothing else is lost: every
+    dataset gets a table, and every heading a column. The files are read once, and each record is parsed once.
     """
-    described = csv_files.with_headers(files).withColumn("bytes", F.octet_length("content"))
-    delivered = warehouse.publish(DELIVERED_FILES, described.drop("content"))
-    is_known = F.col("dataset").isin([dataset.name for dataset in DATASETS])
-    headings, (largest,) = run_concurrently(
-        warehouse.spark,
-        lambda: _common_headings(delivered.where(is_known)),
-        lambda: delivered.selectExpr("coalesce(max(bytes), 0)").first(),
-    )
-    read = partial(csv_files.read_records, keep_others=True, share_large=largest > csv_files.LARGE_FILE_BYTES)
-
-    tables = {REJECTED_FILES: csv_files.rejected(delivered)}
-    for dataset in DATASETS:
-        columns = list(dict.fromkeys([*dataset.raw_columns, *headings[dataset.name]]))
-        tables[dataset.raw_table] = read(files.where(F.col("dataset") == dataset.name), columns)
-    tables[OTHER_DATASETS] = read(files.where(~is_known), [], carry=["dataset"])
-    stored = warehouse.publish_all(tables)
-
-    known_rows = stack({dataset.name: stored[dataset.raw_table].select() for dataset in DATASETS}, "dataset")
-    entries = union_all([delivered.select("dataset", "status"), known_rows, stored[OTHER_DATASETS].select("dataset")])
-    counts = named(
-        files_loaded=f"count_if(status <> '{csv_files.MALFORMED}')",
-        files_rejected=f"count_if(status = '{csv_files.MALFORMED}')",
-        row_count="count_if(status IS NULL)",
-    )
-    return warehouse.publish("rpt_raw_load", entries.groupBy("dataset").agg(*counts))
-
-
-def _common_headings(delivered: DataFrame) -> dict[str, list[str]]:
-    names = delivered.where(F.col("status") == csv_files.OK).selectExpr("dataset", "explode(column_names) AS name")
-    counts = names.groupBy("dataset", "name").count()
-    common = top_per_group(counts, ["dataset"], [F.desc("count"), F.asc("name")], MAX_HEADINGS)
-    headings = defaultdict(list)
-    for dataset, name in sorted(common.select("dataset", "name").collect()):
-        headings[dataset].append(name)
-    return headings
+    spark = warehouse.spark
+    cut = csv_files.cut_into_chunks(csv_files.with_digest(files)).withColumn("folder", F.sha2("dataset", 256))
+    with storage.work_folder(spark, f"{warehouse.root}/_work", "chunks") as folder, warehouse.transaction() as draft:
+        cut.write.parquet(folder, partitionBy="folder")
+        chunks = spark.read.schema(cut.schema).parquet(folder)
+        delivered = chunks.where("chunk_no = 0").drop("chunk_no", "chunk", "folder")
+        layouts = _layouts(delivered)
+        raw = {
+            raw_table(dataset): csv_files.parse_chunks(chunks.where(F.col("folder") == _digest(dataset)), columns)
+            for dataset, columns in layouts.items()
+        }
+        stored = draft.publish_all(raw | {DELIVERED_FILES: delivered, REJECTED_FILES: csv_files.rejected(delivered)})
+
+        rows = stack({dataset: stored[raw_table(dataset)].select() for dataset in layouts}, "dataset")
+        counts = named(
+            files_loaded=f"count_if(status <> '{csv_files.MALFORMED}')",
+            files_rejected=f"count_if(status = '{csv_files.MALFORMED}')",
+            row_count="count_if(status IS NULL)",
+        )
+        entries = union_all([stored[DELIVERED_FILES].select("dataset", "status"), rows])
+        return draft.publish("rpt_raw_load", entries.groupBy("dataset").agg(*counts))
+
+
+def report_rejected(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    return warehouse.publish(REJECTED_FILES, csv_files.rejected(csv_files.with_headers(files)))
+
+
+def _layouts(delivered: DataFrame) -> dict[str, list[str]]:
+    """Each dataset's columns: the expected ones, then its sound files' other headings, or else one nameless column."""
+    names = delivered.selectExpr("dataset", f"explode_outer(if(status = '{csv_files.OK}', column_names, NULL)) AS name")
+    layouts = {dataset.name: dataset.raw_columns for dataset in DATASETS}
+    for dataset, headings in names.groupBy("dataset").agg(F.collect_set("name")).collect():
+        layouts[dataset] = list(dict.fromkeys([*layouts.get(dataset, []), *sorted(headings)])) or ["col"]
+    return layouts
+
+
+def _digest(dataset: str) -> str:
+    return hashlib.sha256(dataset.encode()).hexdigest()
 
 
 def load_manifest(warehouse: Warehouse, manifest: Iterable[tuple[str, str]]) -> DataFrame:

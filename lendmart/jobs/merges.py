@@ -1,44 +1,48 @@
 """Bring stored tables up to date without rebuilding them.
 
 Every merge can be repeated, or run again after a stop, and leaves the same table. The large tables are partitioned
-by year, and only the years that a merge touches are rewritten.
+by year. The years that a merge touches are written once, checked, and only then take the place of the old ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.jobs.layers import FACT_PARTITION, LOAN_FACT, PORTFOLIO_MART, fact_partition, store_mart
+from lendmart.jobs.layers import FACT_PARTITION, LATE_RATES, LOAN_FACT, PORTFOLIO_MART, fact_partition, store_mart
 from lendmart.operators import fx, loans, marts, profiling, quality, quotes, revisions
-from lendmart.operators.frames import distinct_values, join_null_safe, with_audit, without_audit
+from lendmart.operators.frames import distinct_values, is_among, join_null_safe, with_audit, without_audit
 from lendmart.schemas import LOAN_COLUMNS
+from lendmart.sources.storage import checkpoint
 from lendmart.sources.warehouse import Warehouse
 
 RATE_TABLE = "fct_daily_rates"
-LATE_RATES = "stg_late_monthly_rates"
+# The issue months in which merges have changed the fact since the marts were last refreshed.
+CHANGED_MONTHS = "stg_changed_months"
 CURRENT_OBSERVATIONS = "fct_current_observations"
 OBSERVATION_PARTITION = "period_year"
 MAX_BROADCAST_UPDATES = 1_000_000
 
 
+def with_late_rates(warehouse: Warehouse, monthly_rates: DataFrame) -> DataFrame:
+    """Add the warehouse's late rates. A month that was converted at one keeps it, so that it never has two."""
+    if not warehouse.has(LATE_RATES):
+        return monthly_rates
+    late = warehouse.read(LATE_RATES)
+    return late.unionByName(monthly_rates.join(late, "rate_month", "left_anti"))
+
+
 def merge_loans(warehouse: Warehouse, updates: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """Apply late and corrected loans to the stored AUD fact and return it. An older update never undoes a newer one."""
-    fact = warehouse.read(LOAN_FACT)
-    changes = warehouse.publish("stg_loan_merge", loans.pending_changes(_candidates(fact, updates), updates))
-    years = distinct_values(changes, F.explode(F.array(fact_partition("issue_month"), F.col("previous_year"))))
-    if not years:
-        return fact
-    years = [year for year in years if year is not None]
-    converted = with_audit(fx.convert_loans(changes, fx.monthly_rates(daily_rates)), "fx_enriched_at")
+    changes = checkpoint(loans.pending_changes(_candidates(warehouse.read(LOAN_FACT), updates), updates))
+    rates = with_late_rates(warehouse, fx.monthly_rates(daily_rates))
+    converted = with_audit(fx.convert_loans(changes, rates), "fx_enriched_at")
     converted = converted.withColumn(FACT_PARTITION, fact_partition("issue_month"))
-    touched = fact.where(F.col(FACT_PARTITION).isin(years))
-
-    def loses_no_loan(rewritten: DataFrame) -> None:
-        counts = profiling.row_counts(stored=touched, added=changes.where("previous_year IS NULL"), rewritten=rewritten)
-        quality.require(counts, "stored + added = rewritten")
-
-    return warehouse.rewrite(LOAN_FACT, loans.replace_loans(touched, converted), years, check=loses_no_loan)
+    months = changes.select("issue_month").union(changes.where("is_stored").select("previous_month"))
+    added = changes.where("is_stored IS NULL")
+    return _rewrite_fact(warehouse, months, lambda stored: loans.replace_loans(stored, converted), added)
 
 
 def _candidates(fact: DataFrame, updates: DataFrame) -> DataFrame:
@@ -48,24 +52,38 @@ def _candidates(fact: DataFrame, updates: DataFrame) -> DataFrame:
     return fact.join(F.broadcast(updates.select("loan_key")), "loan_key", "left_semi")
 
 
-def backfill_rates(warehouse: Warehouse) -> DataFrame:
-    """Convert the stored loans that were waiting for the staged late rates, and return all loans of those months."""
-    rates = warehouse.read(LATE_RATES)
+def backfill_rates(warehouse: Warehouse, late_rates: DataFrame) -> DataFrame:
+    """Keep late monthly rates, convert the stored loans that were waiting for them, and return their months' loans."""
+    with warehouse.transaction() as draft:
+        rates = draft.publish(LATE_RATES, with_late_rates(draft, late_rates))
 
-    def of_late_months(fact: DataFrame) -> DataFrame:
-        same_month = F.expr(f"issue_month = rate_month AND {FACT_PARTITION} = year(rate_month)")
-        return fact.join(F.broadcast(rates), same_month, "left_semi")
+        def of_late_months(fact: DataFrame) -> DataFrame:
+            return fact.join(F.broadcast(rates), F.expr("issue_month = rate_month"), "left_semi")
 
-    fact = warehouse.read(LOAN_FACT)
-    years = distinct_values(of_late_months(fact).where(F.col("fx_match_status") == fx.RATE_MISSING), FACT_PARTITION)
-    if years:
-        touched = fact.where(F.col(FACT_PARTITION).isin(years))
+        years = distinct_values(rates, F.year("rate_month"))
+        waiting = of_late_months(draft.read(LOAN_FACT, years)).where(F.col("fx_match_status") == fx.RATE_MISSING)
+        months = waiting.select("issue_month")
+        _rewrite_fact(draft, months, lambda stored: loans.backfill(stored, rates), added=waiting.limit(0))
+        return of_late_months(draft.read(LOAN_FACT, years))
 
-        def keeps_every_loan(rewritten: DataFrame) -> None:
-            quality.require(profiling.row_counts(stored=touched, rewritten=rewritten), "stored = rewritten")
 
-        fact = warehouse.rewrite(LOAN_FACT, loans.backfill(touched, rates), years, check=keeps_every_loan)
-    return of_late_months(fact)
+def _rewrite_fact(
+    warehouse: Warehouse, months: DataFrame, change: Callable[[DataFrame], DataFrame], added: DataFrame
+) -> DataFrame:
+    """Apply ``change`` to the years of these months, provided that it keeps every loan and adds just the ``added``."""
+    months = checkpoint(months.distinct())
+    years = distinct_values(months, fact_partition("issue_month"))
+    if not years:
+        return warehouse.read(LOAN_FACT)
+    with warehouse.transaction() as draft:
+        stored = draft.read(LOAN_FACT, years)
+        fact = draft.replace_partitions(LOAN_FACT, change(stored), years)
+        counts = profiling.row_counts(stored=stored, added=added, rewritten=draft.read(LOAN_FACT, years))
+        quality.require(counts, "stored + added = rewritten")
+        if draft.has(CHANGED_MONTHS):
+            months = months.union(draft.read(CHANGED_MONTHS)).distinct()
+        draft.publish(CHANGED_MONTHS, months)
+    return fact
 
 
 def refresh_portfolio(warehouse: Warehouse, book: DataFrame, updates: DataFrame, daily_rates: DataFrame) -> DataFrame:
@@ -74,35 +92,30 @@ def refresh_portfolio(warehouse: Warehouse, book: DataFrame, updates: DataFrame,
     Returns the new mart, marking the ``refreshed`` months and giving each month's count and volume from before.
     """
     before = without_audit(warehouse.read(PORTFOLIO_MART))
-    latest = warehouse.publish("stg_portfolio_refresh", loans.latest_updates(updates).selectExpr(*LOAN_COLUMNS))
+    latest = checkpoint(loans.latest_updates(updates).selectExpr(*LOAN_COLUMNS))
     replaced = book.join(latest, "loan_key", "left_semi")
-    is_touched = _is_in("issue_month", distinct_values(replaced.unionByName(latest), "issue_month"))
+    is_touched = is_among("issue_month", distinct_values(replaced.unionByName(latest), "issue_month"))
 
     merged = loans.replace_loans(book.where(is_touched), latest)
-    recomputed = marts.portfolio_mart(merged, fx.monthly_rates(daily_rates))
+    recomputed = marts.portfolio_mart(merged, with_late_rates(warehouse, fx.monthly_rates(daily_rates)))
     kept = before.where(~F.coalesce(is_touched, F.lit(False)))
     after = kept.withColumn("refreshed", F.lit(False)).unionByName(recomputed.withColumn("refreshed", F.lit(True)))
     previous = before.selectExpr(
         "issue_month", "loan_count AS previous_loan_count", "total_loan_amount_usd AS previous_loan_amount_usd"
     )
-    restated = warehouse.publish("rpt_portfolio_restatement", join_null_safe(after, previous, ["issue_month"], "left"))
-    store_mart(warehouse, PORTFOLIO_MART, restated.selectExpr(*marts.PORTFOLIO_COLUMNS))
+    with warehouse.transaction() as draft:
+        restated = draft.publish("rpt_portfolio_restatement", join_null_safe(after, previous, ["issue_month"], "left"))
+        store_mart(draft, PORTFOLIO_MART, restated.selectExpr(*marts.PORTFOLIO_COLUMNS))
     return restated
 
 
-def _is_in(column: str, values: list) -> Column:
-    """A membership test that reaches the scan, and in which null can be one of the values."""
-    test = F.col(column).isin([value for value in values if value is not None])
-    return test | F.col(column).isNull() if None in values else test
-
-
 def store_rate_table(warehouse: Warehouse, daily_rates: DataFrame) -> DataFrame:
     return warehouse.publish(RATE_TABLE, quotes.one_row_per_day(daily_rates))
 
 
 def merge_rates(warehouse: Warehouse, wide_sheets: DataFrame) -> DataFrame:
     """Add the reports' days to the stored rate table, let their quotes correct it, and return it."""
-    return warehouse.rewrite(RATE_TABLE, quotes.merge_rates(warehouse.read(RATE_TABLE), wide_sheets))
+    return warehouse.publish(RATE_TABLE, quotes.merge_rates(warehouse.read(RATE_TABLE), wide_sheets))
 
 
 def store_current_observations(warehouse: Warehouse, values: DataFrame) -> DataFrame:
@@ -111,10 +124,10 @@ def store_current_observations(warehouse: Warehouse, values: DataFrame) -> DataF
 
 def merge_observations(warehouse: Warehouse, values: DataFrame) -> DataFrame:
     """Merge delivered values into the stored current observations, and return those."""
-    incoming = warehouse.publish("stg_observation_merge", _current_by_year(values))
+    incoming = checkpoint(_current_by_year(values))
     years = distinct_values(incoming, OBSERVATION_PARTITION)
-    touched = warehouse.read(CURRENT_OBSERVATIONS).where(F.col(OBSERVATION_PARTITION).isin(years))
-    return warehouse.rewrite(CURRENT_OBSERVATIONS, _current_by_year(touched.unionByName(incoming)), years)
+    merged = _current_by_year(warehouse.read(CURRENT_OBSERVATIONS, years).unionByName(incoming))
+    return warehouse.replace_partitions(CURRENT_OBSERVATIONS, merged, years)
 
 
 def _current_by_year(values: DataFrame) -> DataFrame:

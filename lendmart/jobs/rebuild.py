@@ -39,9 +39,7 @@ class Progress:
         self._spark, self._marker = warehouse.spark, f"{warehouse.root}/_rebuild.json"
         self._current = {layer: [versions[name] for name in names] for layer, names in LAYER_INPUTS.items()}
         self._lock = threading.Lock()
-        recorded = json.loads(storage.read_marker(self._spark, self._marker) or "{}")
-        if not resume or recorded.keys() == LAYER_INPUTS.keys():
-            recorded = {}
+        recorded = json.loads(storage.read_marker(self._spark, self._marker) or "{}") if resume else {}
         self._finished = {layer: seen for layer, seen in recorded.items() if seen == self._current[layer]}
         self._save()
 
@@ -56,6 +54,11 @@ class Progress:
             self._finished[layer] = self._current[layer]
             self._save()
 
+    def complete(self) -> None:
+        """Record that the run has ended, so that the next one starts afresh."""
+        self._finished = {}
+        self._save()
+
     def _save(self) -> None:
         storage.write_marker(self._spark, self._marker, json.dumps(self._finished))
 
@@ -69,8 +72,9 @@ def rebuild(
         return {dataset: warehouse.read(dataset.raw_table) for dataset in DATASETS}
 
     def build_reconciled_dimensions() -> None:
-        layers.build_dimensions(warehouse)
-        quality.require(layers.reconcile(warehouse, raw_tables()), "staging_lossless AND dim_reconciles")
+        with warehouse.transaction() as draft:
+            layers.build_dimensions(draft)
+            quality.require(layers.reconcile(draft, raw_tables()), "staging_lossless AND dim_reconciles")
 
     def build_statistics() -> None:
         progress.run("raw", lambda: loading.load_deliveries(warehouse, files))
@@ -82,4 +86,6 @@ def rebuild(
 
     run_concurrently(warehouse.spark, build_statistics, build_loans)
     progress.run("marts", lambda: layers.build_marts(warehouse))
-    return layers.inventory(warehouse)
+    inventory = layers.inventory(warehouse)
+    progress.complete()
+    return inventory

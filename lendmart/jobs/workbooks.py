@@ -9,7 +9,7 @@ from lendmart.operators import sampling, sheets
 from lendmart.sources import csv_export, workbooks
 from lendmart.sources.warehouse import Warehouse
 
-DECODED_WORKBOOKS = "raw_workbook_cells"
+DECODED_WORKBOOKS = "stg_workbook_rows"
 UNREADABLE_WORKBOOKS = "rpt_unreadable_workbooks"
 CLEAN_RATES_EXPORT = "clean_rates"
 PREVIEWED_ROWS = 3
@@ -17,17 +17,18 @@ PREVIEWED_ROWS = 3
 
 def store_cells(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Decode each workbook once, report the unreadable ones, and return the stored cells."""
-    decoded = warehouse.publish(DECODED_WORKBOOKS, workbooks.decode(files))
+    decoded = _store_rows(warehouse, files)
     warehouse.publish(UNREADABLE_WORKBOOKS, workbooks.unreadable(decoded, files.drop("content")))
     return workbooks.cells(decoded)
 
 
 def export_clean_rates(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Write one clean CSV per workbook, with reports on each file's extent and outer rows. Returns their rows."""
-    cells = store_cells(warehouse, files)
-    rows = warehouse.publish("stg_clean_rates", sheets.clean_rows(cells))
-    outlines = sheets.outline(rows, cells)
+    decoded = _store_rows(warehouse, files)
+    rows = warehouse.publish("stg_clean_rates", sheets.clean_read_rows(workbooks.rows(decoded)))
+    outlines = sheets.outline(rows, workbooks.rows(decoded))
     reports = {
+        UNREADABLE_WORKBOOKS: workbooks.unreadable(decoded, files.drop("content")),
         "rpt_clean_rates": sheets.summarize(outlines),
         "rpt_clean_rates_preview": sampling.head_and_tail(rows, ["sheet_id"], ["rate_date", "row_idx"], PREVIEWED_ROWS),
     }
@@ -37,3 +38,7 @@ def export_clean_rates(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         lambda: warehouse.publish_all(reports),
     )
     return rows
+
+
+def _store_rows(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    return warehouse.publish(DECODED_WORKBOOKS, sheets.with_readings(workbooks.decode(files)))

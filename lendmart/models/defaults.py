@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.sql import named
@@ -67,10 +67,7 @@ def score_later_loans(loans: DataFrame, first_scored: date) -> DataFrame:
         terms |= {name: f"coalesce({value}, 0)", f"{name}_unknown": f"int({value} IS NULL)"}
     coefficients, _ = fit_logistic(training.join(purpose_risks, "loan_purpose_key", "left"), terms, SCORECARD_PENALTY)
 
-    probability = F.lit(book_rate).cast("double")
-    if coefficients:
-        log_odds = " + ".join(f"{weight!r}D * {terms.get(name, '1')}" for name, weight in coefficients.items())
-        probability = F.expr(f"1 / (1 + exp(-({log_odds})))")
+    probability = _probability(coefficients, terms) if coefficients else F.lit(book_rate).cast("double")
     later = loans.where(F.col("issue_month") >= first_scored).join(purpose_risks, "loan_purpose_key", "left")
     return later.select("loan_key", "issue_month", "default_flag", probability.alias("default_probability"))
 
@@ -86,11 +83,40 @@ def _purpose_risks(training: DataFrame) -> tuple[float | None, DataFrame]:
 
 def unemployment_effect(loans: DataFrame, labour_indicators: DataFrame) -> DataFrame:
     """The unpenalised coefficients of unemployment at issue and of the loan's own traits, in their own units."""
-    one_per_month = F.broadcast(labour_indicators.where("unemployment_rate IS NOT NULL"))
-    usable = loans.where(f"{RESOLVED} AND {COMPLETE_APPLICATION}").join(
-        one_per_month, F.expr("issue_month = period_month")
-    )
-    coefficients, loan_count = fit_logistic(usable, MACRO_TERMS)
+    coefficients, loan_count = fit_logistic(_with_unemployment(loans, labour_indicators), MACRO_TERMS)
     terms = [INTERCEPT, *MACRO_TERMS]
     fit = pa.table({"term": terms, "coefficient": pa.array(map(coefficients.get, terms), pa.float64())})
     return loans.sparkSession.createDataFrame(fit).withColumn("loan_count", F.lit(loan_count).cast("bigint"))
+
+
+def stress_unemployment(fact: DataFrame, labour_indicators: DataFrame, shocks: Sequence[int]) -> DataFrame:
+    """Expected bad lending per shock, issue year and purpose, with that many points added to unemployment at issue.
+
+    The model is that of ``unemployment_effect``, fitted once. Nothing is assumed to be recovered, and without both
+    good and bad loans the expectations are null.
+    """
+    usable = _with_unemployment(fact, labour_indicators)
+    coefficients, _ = fit_logistic(usable, MACRO_TERMS)
+    shocked_terms = MACRO_TERMS | {"unemployment_rate": "(double(unemployment_rate) + shock_points)"}
+    probability = _probability(coefficients, shocked_terms) if coefficients else F.lit(None).cast("double")
+    shocked = usable.withColumn("shock_points", F.explode(F.lit(sorted(set(shocks))))).withColumn("chance", probability)
+    return shocked.groupBy("shock_points", F.year("issue_month").alias("issue_year"), "loan_purpose_key").agg(
+        *named(
+            loan_count="count(*)",
+            converted_count="count(loan_amount_aud)",
+            expected_bad_rate="avg(chance)",
+            expected_bad_amount_usd="sum(chance * double(loan_amount_usd))",
+            expected_bad_amount_aud="sum(chance * double(loan_amount_aud))",
+        )
+    )
+
+
+def _with_unemployment(loans: DataFrame, labour_indicators: DataFrame) -> DataFrame:
+    one_per_month = F.broadcast(labour_indicators.where("unemployment_rate IS NOT NULL"))
+    usable = loans.where(f"{RESOLVED} AND {COMPLETE_APPLICATION}")
+    return usable.join(one_per_month, F.expr("issue_month = period_month"))
+
+
+def _probability(coefficients: Mapping[str, float], terms: Mapping[str, str]) -> Column:
+    log_odds = " + ".join(f"{weight!r}D * {terms.get(name, '1')}" for name, weight in coefficients.items())
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from lendmart import datasets
 from lendmart.datasets import Dataset
-from lendmart.functions.dates import month_from_index
+from lendmart.functions.dates import month_from_index, month_from_parts
 from lendmart.functions.sql import named
-from lendmart.operators.observations import series_key
+from lendmart.operators.marts import ADJUSTED_MONTHLY
+from lendmart.operators.observations import matches, series_key
 from lendmart.operators.series import SERIES, series_columns, with_month
 from lendmart.shipping import ship_with_tasks
 
@@ -70,6 +71,25 @@ def adjust(series: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_observations(staged: DataFrame, dataset: Dataset) -> DataFrame:
+    """The published seasonally adjusted observations, and ours of the series that lack them, as ``adjusted_here``.
+
+    Ours carry the codes and labels that most of their series' rows have, so a mart can select both kinds alike.
+    """
+    pairs = [pair for pair in dataset.series if pair != datasets.ADJUSTMENT]
+    names = [f"{pair.name}_{part}" for pair in pairs for part in ("code", "label")]
+    published = staged.where(matches(ADJUSTED_MONTHLY)).select(
+        *names, month_from_parts("period_year", "period_month").alias("period_month"), "obs_value"
+    )
+    original = staged.where(F.col("adjustment_type_label") == datasets.UNADJUSTED)
+    spellings = original.groupBy(series_key(dataset.series_codes), F.struct(*names).alias("names")).count()
+    usual = spellings.groupBy("series_key").agg(F.max_by("names", F.struct("count", "names")).alias("names"))
+    ours = adjust(unadjusted_series(staged, dataset)).join(usual, "series_key")
+    labelled = ours.selectExpr("names.*", "period_month", "try_cast(adjusted_value AS decimal(38,10)) AS obs_value")
+    both = published.withColumn("adjusted_here", F.lit(False)).union(labelled.withColumn("adjusted_here", F.lit(True)))
+    return both.where("period_month IS NOT NULL AND obs_value IS NOT NULL")
+
+
 def forecast(values: DataFrame, last_known: date, horizon: int = 12) -> DataFrame:
     """Forecast the months after ``last_known`` from each series' history up to it, beside what ``actual``ly followed.
 

@@ -9,8 +9,9 @@ from lendmart.functions.sql import named
 from lendmart.operators.frames import join_null_safe
 from lendmart.operators.fx import convert_loans, convert_totals
 from lendmart.operators.portfolio import ROLLED_UP, loan_totals
-from lendmart.operators.ranking import ROWS_PER_TASK, with_total_before
+from lendmart.operators.ranking import with_total_before
 from lendmart.operators.sampling import top_per_group
+from lendmart.operators.skew import STRIPE, with_stripe
 
 # Scores and ratios outside these ranges are placeholders, not measurements.
 VALID_SCORE = "fico_score BETWEEN 300 AND 850"
@@ -26,7 +27,6 @@ BANDS = {
     "annual_income_usd": "if(annual_income_usd > 0, int(least(annual_income_usd div 25000, 8) * 25000), NULL)",
 }
 
-_PROFILE_SALTS = 256
 _EXPOSURE_BAND_USD = 1000
 _RATIO_BANDS_PER_E_FOLD = 4096
 
@@ -90,12 +90,12 @@ def top_risks(loans: DataFrame, monthly_rates: DataFrame, size: int = 10) -> Dat
 def track_record(loans: DataFrame) -> DataFrame:
     """For every loan, the volume and outcomes of its borrower profile's loans of earlier dates.
 
-    The history is accumulated over totals per profile, date and salt, not over loans, and is joined back on all
-    three. So neither a dominant profile nor a dominant month of one profile lands on a single task.
+    The history is accumulated over one row per profile and date, not over loans, and is joined back in stripes. So
+    neither a dominant profile nor a dominant month of one profile lands on a single task.
     """
-    keys = ["borrower_profile_key", "issue_month", "salt"]
-    salted = loans.withColumn("salt", F.expr(f"pmod(hash(loan_key), {_PROFILE_SALTS})"))
-    totals = loan_totals(salted.dropna(subset=keys), *keys)
+    keys = ["borrower_profile_key", "issue_month"]
+    striped = with_stripe(loans, "loan_key")
+    totals = loan_totals(striped.dropna(subset=keys), *keys, stripes=f"collect_set({STRIPE})")
     earlier = (
         "OVER (PARTITION BY borrower_profile_key ORDER BY unix_date(issue_month)"
         " RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -106,8 +106,8 @@ def track_record(loans: DataFrame) -> DataFrame:
         "prior_bad_rate": f"try_divide(sum(bad_loans) {earlier}, sum(resolved_loans) {earlier})",
         "previous_issue_month": f"max(issue_month) {earlier}",
     }
-    records = totals.select(*keys, *named(**history))
-    return salted.join(records.hint("merge"), keys, "left").select("loan_key", *history)
+    records = totals.select(*keys, "stripes", *named(**history)).withColumn(STRIPE, F.explode("stripes"))
+    return striped.join(records.hint("merge"), [*keys, STRIPE], "left").select("loan_key", *history)
 
 
 def concentration(loans: DataFrame) -> DataFrame:
@@ -184,7 +184,7 @@ def score_discrimination(loans: DataFrame) -> DataFrame:
     )
 
 
-def risk_backtest(loans: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def risk_backtest(loans: DataFrame) -> DataFrame:
     """Outcomes in ten exactly equal groups of resolved loans, from the lowest estimated risk per dollar upwards.
 
     The book is not sorted. A first pass counts loans in narrow bands of the ratio, of which there can be no more than
@@ -194,7 +194,7 @@ def risk_backtest(loans: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
     banded = rated.selectExpr("*", "round(estimated_risk_amount_usd / loan_amount_usd, 6) AS ratio").selectExpr(
         "*", f"floor(sign(double(ratio)) * log1p(abs(double(ratio))) * {_RATIO_BANDS_PER_E_FOLD}) AS band"
     )
-    loan_count, band_count, cut_bands, cut_loans = _cut_bands(banded)
+    loan_count, cut_bands = _cut_bands(banded)
     is_cut = F.col("band").isin(cut_bands)
     order = {name: F.when(is_cut, F.col(name)).alias(f"cut_{name}") for name in ("ratio", "loan_key")}
     runs = banded.groupBy("band", *order.values()).agg(
@@ -208,9 +208,7 @@ def risk_backtest(loans: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
             defaulted="sum(if(default_flag = 1, loan_amount_usd, 0))",
         )
     )
-    placed = with_total_before(
-        runs, ["band", "cut_ratio", "cut_loan_key"], F.col("loans"), band_count + cut_loans, rows_per_task
-    )
+    placed = with_total_before(runs, ["band", "cut_ratio", "cut_loan_key"], F.col("loans"))
     return placed.groupBy(F.expr(f"int(1 + 10 * total_before div {max(loan_count, 1)}) AS decile")).agg(
         *named(
             loan_count="sum(loans)",
@@ -223,15 +221,9 @@ def risk_backtest(loans: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
     )
 
 
-def _cut_bands(banded: DataFrame) -> tuple[int, int, list[int], int]:
-    """The numbers of loans and of bands, the bands that span two or more deciles, and the loans in those."""
+def _cut_bands(banded: DataFrame) -> tuple[int, list[int]]:
+    """The number of loans, and the bands that span two or more deciles."""
     bands = banded.groupBy("band").agg(*named(loans="count(*)"))
     placed = bands.selectExpr("*", "sum(loans) OVER (ORDER BY band) AS through", "sum(loans) OVER () AS total")
     is_cut = "10 * (through - loans) div total <> 10 * (through - 1) div total"
-    outline = placed.selectExpr(
-        "coalesce(sum(loans), 0)",
-        "count(*)",
-        f"collect_list(band) FILTER (WHERE {is_cut})",
-        f"coalesce(sum(loans) FILTER (WHERE {is_cut}), 0)",
-    )
-    return tuple(outline.first())
+    return tuple(placed.selectExpr("coalesce(sum(loans), 0)", f"collect_list(band) FILTER (WHERE {is_cut})").first())

@@ -55,3 +55,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def distinct_values(df: DataFrame, column: Column | str) -> list:
     """Fetch the values of a column whose domain is known to be small, such as years or partition numbers."""
     return [row[0] for row in df.select(column).distinct().collect()]
+
+
+def is_among(column: Column | str, values: list) -> Column:
+    """A membership test that reaches the scan, and in which null can be one of the values."""
+    column = F.col(column) if isinstance(column, str) else column
+    test = column.isin([value for value in values if value is not None])
+    return test | column.isNull() if None in values else test

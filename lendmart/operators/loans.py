@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.sql import fingerprint, named
+from lendmart.functions.sql import named
 from lendmart.functions.text import ascii_upper
 from lendmart.operators.fx import CONVERSION_COLUMNS, RATE_FOUND, RATE_MISSING, convert_loans
+from lendmart.operators.versions import number_versions
 from lendmart.schemas import LOAN_COLUMNS
 
 # How a stored row relates to the table as it was first built.
@@ -40,10 +41,10 @@ def split_by_validity(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
 def repeated_ids(loans: DataFrame) -> DataFrame:
     """One row per lender's number, ignoring case and padding, that several loans hold, and what the extras add.
 
-    The copies are ``conflicting`` if the fingerprints of their details are not all the same. That needs no list of the
-    copies, so one number may be repeated any number of times, and the details themselves are not shuffled.
+    The copies are ``conflicting`` if the least and the greatest of their details differ. That needs no list of the
+    copies, so one number may be repeated any number of times.
     """
-    details = fingerprint(column for column in _DETAILS if column != "loan_id")
+    details = f"struct({', '.join(column for column in _DETAILS if column != 'loan_id')})"
     numbered = loans.where("trim(loan_id) <> ''").withColumn("normalized_id", ascii_upper(F.trim("loan_id")))
     groups = numbered.groupBy("normalized_id").agg(
         *named(
@@ -73,6 +74,17 @@ def latest_updates(updates: DataFrame, **aggregates: str) -> DataFrame:
     return latest.selectExpr("loan_key", *(f"latest.{column}" for column in (*details, *UPDATE_ORDER)), *aggregates)
 
 
+def history(book: DataFrame, updates: DataFrame, monthly_rates: DataFrame) -> DataFrame:
+    """One converted row per loan and ``version``: the booked one, and each update that changes any of its columns."""
+    image = f"struct({', '.join(_DETAILS)}) AS image"
+    changes = updates.selectExpr("loan_key", image, "update_id", "changed_at AS valid_from")
+    images = changes.unionByName(book.selectExpr("loan_key", image), allowMissingColumns=True)
+    versions = number_versions(images, ["loan_key"], "update_id", "image").select("*", "image.*")
+    return convert_loans(versions, monthly_rates).select(
+        "loan_key", "version", *_DETAILS, *CONVERSION_COLUMNS, "update_id", "valid_from", "valid_to"
+    )
+
+
 def outcome_migration(book: DataFrame, updates: DataFrame) -> DataFrame:
     """Per issue year, how the feed moves loans between outcomes. A loan that the book lacks was ``absent`` before."""
     outcome = "CASE default_flag WHEN 1 THEN 'bad' WHEN 0 THEN 'good' ELSE 'unresolved' END"
@@ -93,9 +105,11 @@ def with_lineage(loans: DataFrame) -> DataFrame:
 
 
 def pending_changes(fact: DataFrame, updates: DataFrame) -> DataFrame:
-    """The latest updates that are newer than what the fact holds, with ``change_type`` and ``previous_year``."""
+    """The latest updates that are newer than what the fact holds, with ``change_type`` and ``previous_month``."""
     rank = f"struct({', '.join(UPDATE_ORDER)})"
-    stored = fact.selectExpr("loan_key", "issue_year AS previous_year", f"{rank} AS applied", "change_type")
+    stored = fact.selectExpr(
+        "loan_key", "true AS is_stored", "issue_month AS previous_month", f"{rank} AS applied", "change_type"
+    )
     newer = latest_updates(updates).join(stored, "loan_key", "left").where(f"applied IS NULL OR {rank} > applied")
     return newer.withColumn("change_type", F.expr(f"if(change_type <> '{INSERTED}', '{UPDATED}', '{INSERTED}')"))
 

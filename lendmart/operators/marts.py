@@ -11,7 +11,7 @@ from lendmart import datasets
 from lendmart.functions.aggregates import mean
 from lendmart.functions.dates import month_from_parts
 from lendmart.functions.sql import literal, named
-from lendmart.operators.frames import without_audit
+from lendmart.operators.frames import stack, without_audit
 from lendmart.operators.fx import AMOUNTS, RATE_FOUND, RATE_MISSING, convert_totals
 from lendmart.operators.observations import slice_series
 
@@ -111,6 +111,25 @@ def macro_mart(turnover_dim: DataFrame, labour_dim: DataFrame) -> DataFrame:
     return turnover_indicators(turnover_dim).join(labour_indicators(labour_dim), "period_month", "full")
 
 
+def regional_macro_mart(turnover: DataFrame, labour: DataFrame) -> DataFrame:
+    """The indicators per region and month, from observations that say whether they were ``adjusted_here``.
+
+    ``<indicator>_adjusted_here`` marks a mean that such a value takes part in, or a maximum that only one reaches.
+    """
+    sides = {"turnover": turnover, "labour": slice_series(labour, {"sex_label": datasets.ALL_PERSONS})}
+    figures = [F.mode("region_label", deterministic=True).alias("region_label")]
+    for side, indicators in (("turnover", TURNOVER_INDICATORS), ("labour", LABOUR_INDICATORS)):
+        for name, label in indicators.items():
+            is_used = (F.col("side") == side) & (F.col("measure_label") == label)
+            value, is_ours = F.when(is_used, F.col("obs_value")), F.when(is_used, F.col("adjusted_here"))
+            if side == "turnover":
+                figure, marked = mean(value), F.bool_or(is_ours)
+            else:
+                figure, marked = F.max(value), F.max_by(is_ours, F.struct(value, ~is_ours))
+            figures += [figure.alias(name), F.coalesce(marked, F.lit(False)).alias(f"{name}_adjusted_here")]
+    return stack(sides, "side").where("region_code IS NOT NULL").groupBy("region_code", "period_month").agg(*figures)
+
+
 def executive_mart(portfolio: DataFrame, macro: DataFrame) -> DataFrame:
     """Each portfolio month with that month's indicators. ``macro`` is bounded by the calendar, and broadcast."""
     context = F.broadcast(macro.selectExpr("period_month AS issue_month", *INDICATORS))

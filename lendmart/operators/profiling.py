@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.sql import fingerprint, identifier, literal, named, text_array
 from lendmart.operators.frames import column_list, side_by_side, union_all, without_audit
+from lendmart.operators.ranking import with_total_before
 from lendmart.operators.sampling import top_per_group
 
 
@@ -52,8 +53,8 @@ def control_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per value of a code column, with ``position`` 1 for the most frequent; ties go by value, null last."""
     counts = df.groupBy(column).agg(*named(row_count="count(*)"))
-    order = Window.orderBy(F.desc("row_count"), F.asc_nulls_last(column))
-    return counts.withColumn("position", F.row_number().over(order))
+    ranked = with_total_before(counts, [F.desc("row_count"), F.asc_nulls_last(column)], F.lit(1))
+    return ranked.withColumn("position", F.expr("int(total_before + 1)")).drop("total_before")
 
 
 def column_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.concurrency import map_concurrently
 from lendmart.datasets import Dataset
 from lendmart.functions.dates import month_from_parts, strict_month_index
 from lendmart.functions.numbers import is_number, to_decimal
@@ -51,7 +52,9 @@ def frequency_counts(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, raw in raw_tables.items()
         if (column := frequency_column(raw))
     }
-    return stack({name: profiling.value_counts(df, "freq_code") for name, df in codes.items()}, "table_name")
+    spark = next(iter(raw_tables.values())).sparkSession
+    counts = map_concurrently(spark, lambda df: profiling.value_counts(df, "freq_code"), codes.values())
+    return stack(dict(zip(codes, counts)), "table_name")
 
 
 def raw_report(raw: DataFrame) -> DataFrame:

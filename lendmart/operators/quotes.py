@@ -11,14 +11,13 @@ from lendmart.functions.dates import month_floor
 from lendmart.functions.sql import literal, named, text_array
 from lendmart.operators.fx import monthly_rates
 from lendmart.operators.loans import INSERTED, UNTOUCHED, UPDATED
+from lendmart.operators.skew import look_up
 from lendmart.schemas import RATE_COLUMNS
 
 # Which of several quotes for a day is the latest.
 SHEET_ORDER = ("sheet_id", "row_idx")
 WORKBOOK_ORDER = ("delivered_at", "workbook_id", "row_idx")
 
-# Two centuries of business days.
-MAX_BROADCAST_DAYS = 50_000
 _DAY_AND_SERIES = ["rate_date", "place"]
 
 
@@ -75,41 +74,25 @@ def merge_rates(stored: DataFrame, wide: DataFrame) -> DataFrame:
     return stored.join(incoming, "rate_date", "full").selectExpr("rate_date", *quotes, change_type)
 
 
-def reconcile(wide: DataFrame, daily: DataFrame, max_broadcast_days: int = MAX_BROADCAST_DAYS) -> DataFrame:
+def reconcile(wide: DataFrame, daily: DataFrame) -> DataFrame:
     """Per month and series: how many reported quotes agree with a stored one, differ from all, or have none."""
-    measure = _distances_by_lookup if daily.count() <= max_broadcast_days else _distances_by_sorting
+    days = _long(daily).groupBy(*_DAY_AND_SERIES).agg(*named(stored="collect_set(value)"))
+    reported = _long(wide, *SHEET_ORDER)
+    matched = look_up(reported, days, daily.count() * len(RATE_COLUMNS), _DAY_AND_SERIES, F.struct(*SHEET_ORDER))
+    measured = matched.withColumn("distance", F.expr("array_min(transform(stored, other -> abs(value - other)))"))
     series = F.expr(f"{text_array(RATE_COLUMNS)}[place] AS series")
-    months = measure(_long(wide), _long(daily)).groupBy(month_floor("rate_date").alias("rate_month"), series)
-    return months.agg(
+    return measured.groupBy(month_floor("rate_date").alias("rate_month"), series).agg(
         *named(
-            quotes="sum(quotes)",
-            agreeing="sum(if(distance = 0, quotes, 0))",
-            differing="sum(if(distance > 0, quotes, 0))",
-            unstored="sum(if(distance IS NULL, quotes, 0))",
+            quotes="count(*)",
+            agreeing="count_if(distance = 0)",
+            differing="count_if(distance > 0)",
+            unstored="count_if(distance IS NULL)",
             max_difference="max(distance)",
         )
     )
 
 
-def _distances_by_lookup(reported: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each quote's ``distance`` to the nearest stored value, without moving the quotes."""
-    days = stored.groupBy(*_DAY_AND_SERIES).agg(*named(stored="collect_set(value)"))
-    return reported.join(F.broadcast(days), _DAY_AND_SERIES, "left").selectExpr(
-        *_DAY_AND_SERIES, "1L AS quotes", "array_min(transform(stored, other -> abs(value - other))) AS distance"
-    )
-
-
-def _distances_by_sorting(reported: DataFrame, stored: DataFrame) -> DataFrame:
-    """The same for a rate table of any size: in sorted order, the nearest stored value is a neighbouring one."""
-    sides = reported.selectExpr("*", "false AS stored").union(stored.selectExpr("*", "true"))
-    values = sides.groupBy(*_DAY_AND_SERIES, "value").agg(*named(quotes="count_if(NOT stored)", stored="max(stored)"))
-    day = f"PARTITION BY {', '.join(_DAY_AND_SERIES)} ORDER BY value"
-    below = f"max(if(stored, value, NULL)) OVER ({day} ROWS UNBOUNDED PRECEDING)"
-    above = f"min(if(stored, value, NULL)) OVER ({day} DESC ROWS UNBOUNDED PRECEDING)"
-    return values.withColumn("distance", F.expr(f"least(value - {below}, {above} - value)")).where("quotes > 0")
-
-
-def _long(wide: DataFrame) -> DataFrame:
+def _long(wide: DataFrame, *carry: str) -> DataFrame:
     """One row per non-null quote of a table in the layout of the daily rates; ``place`` numbers the series."""
-    quotes = wide.selectExpr("rate_date", f"posexplode(array({', '.join(RATE_COLUMNS)})) AS (place, value)")
+    quotes = wide.selectExpr("rate_date", *carry, f"posexplode(array({', '.join(RATE_COLUMNS)})) AS (place, value)")
     return quotes.where("value IS NOT NULL")

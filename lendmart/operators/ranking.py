@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,31 +9,27 @@ from pyspark.sql import functions as F
 
 from lendmart.sources.storage import checkpoint
 
-ROWS_PER_TASK = 50_000
-# Beyond this many, the ranges grow instead of their number.
-MAX_RANGES = 50_000
+RANGE = "_range"
 
 
-def with_total_before(
-    df: DataFrame, order: Sequence[str], weight: Column, max_rows: int, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def with_range(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut an order into numbered ranges of about equal size, at most one per shuffle partition."""
+    # The ranges come from a sample, so they are fixed before they are read twice.
+    return checkpoint(df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+
+
+def with_total_before(df: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
     """Add ``total_before``, the sum of ``weight`` over all earlier rows. ``order`` must leave no ties.
 
-    ``max_rows`` bounds the size of ``df``. Beyond what one task should sort, the rows are cut into ranges; each range
-    is summed on its own, and only the ranges' totals meet in one place.
+    Each range of the order is summed on its own, and only the ranges' totals meet in one place.
     """
 
     def sum_before(value: Column, window: WindowSpec) -> Column:
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
 
-    if max_rows <= rows_per_task:
-        return df.withColumn("total_before", sum_before(weight, Window.orderBy(*order)))
-
-    # The ranges come from a sample, so they are fixed before they are read twice.
-    ranges = min(math.ceil(max_rows / rows_per_task), MAX_RANGES)
-    ranged = checkpoint(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()))
-    totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_total"))
-    offsets = totals.select("_range", sum_before(F.col("_total"), Window.orderBy("_range")).alias("_offset"))
-    within = ranged.withColumn("total_before", sum_before(weight, Window.partitionBy("_range").orderBy(*order)))
-    placed = within.join(offsets, "_range").withColumn("total_before", F.expr("total_before + _offset"))
-    return placed.drop("_range", "_offset")
+    ranged = with_range(df, order)
+    totals = ranged.groupBy(RANGE).agg(F.sum(weight).alias("_total"))
+    offsets = totals.select(RANGE, sum_before(F.col("_total"), Window.orderBy(RANGE)).alias("_offset"))
+    within = ranged.withColumn("total_before", sum_before(weight, Window.partitionBy(RANGE).orderBy(*order)))
+    placed = within.join(F.broadcast(offsets), RANGE).withColumn("total_before", F.expr("total_before + _offset"))
+    return placed.drop(RANGE, "_offset")

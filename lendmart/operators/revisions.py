@@ -8,15 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.datasets import Dataset
 from lendmart.functions.numbers import to_decimal
 from lendmart.functions.sql import named
-from lendmart.operators.frames import join_null_safe
 from lendmart.operators.observations import series_key
-from lendmart.operators.ranking import ROWS_PER_TASK, with_total_before
+from lendmart.operators.versions import number_versions
 
 OBSERVATION = ["dataset", "series_key", "time_period"]
 DELIVERY = ["delivered_at", "file_id"]
@@ -56,75 +54,9 @@ def current_values(values: DataFrame) -> DataFrame:
     return winners.select(*OBSERVATION, "best.*")
 
 
-def newest_records(staged: DataFrame, dataset: Dataset, wanted: Column, columns: Sequence[str]) -> DataFrame:
-    """The ``columns`` of those ``wanted`` records that come from the newest file holding their observation.
-
-    A record that is not wanted still hides older ones, but only its key is shuffled. Records are listed per file and
-    all but the newest list are dropped as they meet, so no task holds more of an observation than one file does.
-    """
-    observation = [*dataset.series_codes, "time_period"]
-    records = F.collect_list(F.when(wanted, F.struct(*columns))).alias("records")
-    per_file = staged.groupBy(*observation, *DELIVERY).agg(records)
-    newest = per_file.groupBy(*observation).agg(F.max_by("records", F.struct(*DELIVERY)).alias("records"))
-    return newest.select(F.inline("records"))
-
-
-def history(values: DataFrame, files: DataFrame, files_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """One row per observation and ``version``: a new one starts with each delivery that changes its value.
-
-    An observation has one report per file, so ``files`` bounds what a task must put in order. With more files than
-    ``files_per_task``, versions are found within eras of that many files and the eras are then stitched together.
-    """
+def history(values: DataFrame) -> DataFrame:
+    """One row per observation and ``version``: a new one starts with each delivery that changes its value."""
     reports = values.groupBy(*OBSERVATION, *DELIVERY).agg(*named(obs_value="max(obs_value)"))
-    file_count = files.count()
-    if file_count <= files_per_task:
-        return _versions(reports, OBSERVATION)
-    ranked = with_total_before(files.select(*DELIVERY), DELIVERY, F.lit(1), file_count, files_per_task)
-    eras = ranked.selectExpr("file_id", f"total_before div {files_per_task} AS era")
-    return _stitch_eras(_versions(reports.join(eras, "file_id"), [*OBSERVATION, "era"]))
-
-
-def _versions(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(DELIVERY)})"
-    changed = F.expr(f"row_number() {in_order} = 1 OR NOT obs_value <=> lag(obs_value) {in_order}")
-    changes = reports.withColumn("changed", changed).where("changed")
-    return changes.selectExpr(
-        *keys,
-        f"row_number() {in_order} AS version",
-        "obs_value",
-        "file_id",
-        "delivered_at AS valid_from",
-        f"lead(delivered_at) {in_order} AS valid_to",
-    )
-
-
-def _stitch_eras(versions: DataFrame) -> DataFrame:
-    """Renumber versions across eras, dropping an era's first one where it only repeats the value before it."""
-    keys = [*OBSERVATION, "era"]
-    eras = versions.groupBy(*keys).agg(
-        *named(
-            versions="count(*)",
-            opening="min_by(obs_value, version)",
-            closing="max_by(obs_value, version)",
-            first_start="min(valid_from)",
-            second_start="min(valid_to)",
-        )
-    )
-    forwards = Window.partitionBy(*OBSERVATION).orderBy("era")
-    later = Window.partitionBy(*OBSERVATION).orderBy(F.desc("era")).rowsBetween(Window.unboundedPreceding, -1)
-    repeats = (F.row_number().over(forwards) > 1) & F.lag("closing").over(forwards).eqNullSafe(F.col("opening"))
-    seams = eras.withColumn("repeats", repeats.cast("int")).select(
-        *keys,
-        "repeats",
-        (F.sum(F.expr("versions - repeats")).over(forwards) - F.col("versions")).alias("shift"),
-        F.min(F.expr("if(repeats = 1, second_start, first_start)")).over(later).alias("next_start"),
-    )
-    kept = join_null_safe(versions, seams, keys).where("version > repeats")
-    return kept.selectExpr(
-        *OBSERVATION,
-        "int(version + shift) AS version",
-        "obs_value",
-        "file_id",
-        "valid_from",
-        "coalesce(valid_to, next_start) AS valid_to",
-    )
+    dated = reports.withColumnRenamed("delivered_at", "valid_from")
+    numbered = number_versions(dated, OBSERVATION, "file_id", "obs_value")
+    return numbered.select(*OBSERVATION, "version", "obs_value", "file_id", "valid_from", "valid_to")

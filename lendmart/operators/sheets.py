@@ -75,8 +75,23 @@ def kept_series(cells: DataFrame) -> DataFrame:
 
 def clean_rows(cells: DataFrame) -> DataFrame:
     """One row per dated row, with its sheet's kept ``series`` in sheet order and its own ``quotes`` for them."""
+    return clean_read_rows(_rows(cells))
+
+
+def with_readings(rows: DataFrame) -> DataFrame:
+    """Prepare rows that already hold their ``row_cells`` for ``clean_read_rows``, which spares shuffling the cells."""
+    texts = F.transform("row_cells.value", strip)
+    first = rows.selectExpr("*", "inline_outer(filter(row_cells, cell -> cell.col_idx = 0))")
+    read = first.withColumn("value", strip("value")).withColumns(
+        {"cells": F.map_from_arrays("row_cells.col_idx", texts), "rate_date": parse_cell_date("kind", "value")}
+    )
+    return read.drop("col_idx", "kind", "value")
+
+
+def clean_read_rows(rows: DataFrame) -> DataFrame:
+    """What ``clean_rows`` gives, for the stored result of ``with_readings``."""
     quotes = F.transform(F.transform("kept.col_idx", _cell), to_double)
-    return _cleaned(cells).select("sheet_id", "row_idx", "rate_date", "kept.series", quotes.alias("quotes"))
+    return _cleaned(_striped(rows)).select("sheet_id", "row_idx", "rate_date", "kept.series", quotes.alias("quotes"))
 
 
 def to_long(cleaned_rows: DataFrame) -> DataFrame:
@@ -87,7 +102,7 @@ def to_long(cleaned_rows: DataFrame) -> DataFrame:
 
 def clean(cells: DataFrame) -> DataFrame:
     """One row per dated row and kept series. In a sheet that keeps none, each dated row appears once with nulls."""
-    quotes = _cleaned(cells).selectExpr("sheet_id", "row_idx", "rate_date", "cells", "inline_outer(kept)")
+    quotes = _cleaned(_rows(cells)).selectExpr("sheet_id", "row_idx", "rate_date", "cells", "inline_outer(kept)")
     return quotes.withColumn("text", _cell("col_idx")).withColumn("value", to_double("text")).drop("cells", "text")
 
 
@@ -147,6 +162,10 @@ def _rows(cells: DataFrame, first_column_only: bool = False) -> DataFrame:
         "map_from_arrays(packed.col_idx, packed.text) AS cells",
         "array_max(packed.day) AS rate_date",
     )
+    return _striped(rows)
+
+
+def _striped(rows: DataFrame) -> DataFrame:
     return skew.with_stripe(rows, F.expr(f"row_idx div {ROWS_PER_STRIPE}"))
 
 
@@ -197,8 +216,7 @@ def _layouts_with_series(rows: DataFrame) -> DataFrame:
     return _layouts(rows).join(filled.hint("merge"), "sheet_id", "left").withColumn("kept", F.expr(kept))
 
 
-def _cleaned(cells: DataFrame) -> DataFrame:
-    rows = _rows(cells)
+def _cleaned(rows: DataFrame) -> DataFrame:
     return _body(_dated(rows), _layouts_with_series(rows))
 
 

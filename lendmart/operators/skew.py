@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 STRIPES = 1024
 STRIPE = "_stripe"
+# Lookup tables hold a few fixed-width columns, so this many entries take some tens of megabytes.
+MAX_BROADCAST_ENTRIES = 1_000_000
 
 
 def with_stripe(df: DataFrame, spread_by: Column | str) -> DataFrame:
@@ -39,3 +41,14 @@ def with_group_aggregates(
     """The same as ``aggregate.over(Window.partitionBy(*keys))`` for non-null keys, safe for any group size."""
     striped = with_stripe(df, spread_by)
     return join_summaries(striped, summarize_groups(striped, keys, *aggregates), keys)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, entries: int, keys: Sequence[str], spread_by: Column | str, how: str = "left"
+) -> DataFrame:
+    """Join a table with one row per key. It is broadcast if its ``entries`` are few, and else joined in stripes."""
+    if entries <= MAX_BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    striped = with_stripe(rows, spread_by)
+    copies = striped.select(*keys, STRIPE).distinct().join(table.hint("merge"), list(keys))
+    return striped.join(copies.hint("merge"), [*keys, STRIPE], how).drop(STRIPE)

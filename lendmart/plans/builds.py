@@ -37,10 +37,16 @@ def load_statistics_files(spark: SparkSession, data_dir: str, warehouse_dir: str
 def inspect_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the first-look reports on the raw tables, and return the one-row summary of each."""
     warehouse = Warehouse(spark, warehouse_dir)
-    names = [dataset.raw_table for dataset in DATASETS]
-    is_loaded = warehouse.has(*names)
-    raw_tables = {name: warehouse.read(name) for name in names} if is_loaded else Inputs(spark, data_dir).raw_tables()
-    return layers.inspect_raw(warehouse, raw_tables)
+    return layers.inspect_raw(warehouse, raw_tables(warehouse, Inputs(spark, data_dir)))
+
+
+def audit_stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Profile every column of the stored raw and staged tables and count their exact copies, changing none of them."""
+    warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
+    if not warehouse.has(*(dataset.raw_table for dataset in DATASETS)):
+        loading.load_deliveries(warehouse, inputs.statistics_files())
+    _ensure_staging(warehouse, inputs)
+    return layers.audit_tables(warehouse, [table for ds in DATASETS for table in (ds.raw_table, ds.staged_table)])
 
 
 def build_staging(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -101,6 +107,19 @@ def ensure_loan_fact(warehouse: Warehouse, inputs: Inputs) -> None:
         layers.store_loan_fact(warehouse, inputs.loans(), inputs.daily_rates())
 
 
+def raw_tables(warehouse: Warehouse, inputs: Inputs) -> dict[str, DataFrame]:
+    """The raw tables by name with all their columns: those loaded into the warehouse, or else the inputs'."""
+    names = [dataset.raw_table for dataset in DATASETS]
+    return {name: warehouse.read(name) for name in names} if warehouse.has(*names) else inputs.raw_tables()
+
+
+def staged_table(warehouse: Warehouse, inputs: Inputs, dataset: Dataset) -> DataFrame:
+    """The stored staged table, or else what staging would give."""
+    if warehouse.has(dataset.staged_table):
+        return warehouse.read(dataset.staged_table)
+    return stage(_raw(warehouse, inputs, [dataset])[dataset], dataset)
+
+
 def _raw(warehouse: Warehouse, inputs: Inputs, datasets: Iterable[Dataset]) -> dict[Dataset, DataFrame]:
     """The raw tables that were loaded into the warehouse, or else those among the inputs."""
     return {ds: (warehouse.read if warehouse.has(ds.raw_table) else inputs.table)(ds.raw_table) for ds in datasets}
@@ -112,9 +131,5 @@ def _ensure_staging(warehouse: Warehouse, inputs: Inputs) -> None:
 
 
 def _ensure_dimensions(warehouse: Warehouse, inputs: Inputs, datasets: Iterable[Dataset]) -> None:
-    def staged(dataset: Dataset) -> DataFrame:
-        if warehouse.has(dataset.staged_table):
-            return warehouse.read(dataset.staged_table)
-        return stage(_raw(warehouse, inputs, [dataset])[dataset], dataset)
-
-    layers.store_dimensions(warehouse, {ds: staged(ds) for ds in datasets if not warehouse.has(ds.dim_table)})
+    missing = [dataset for dataset in datasets if not warehouse.has(dataset.dim_table)]
+    layers.store_dimensions(warehouse, {dataset: staged_table(warehouse, inputs, dataset) for dataset in missing})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,3 +88,10 @@ def default_macro_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how unemployment at issue relates to default, holding the loan's own traits equal."""
     inputs = Inputs(spark, data_dir)
     return defaults.unemployment_effect(inputs.loans(), marts.labour_indicators(inputs.dimension(LABOUR_FORCE)))
+
+
+def unemployment_stress_test(spark: SparkSession, data_dir: str, shocks: Sequence[int] = (0, 1, 2, 4)) -> DataFrame:
+    """Estimate how much lending would go bad, by issue year and purpose, had unemployment at issue been higher."""
+    inputs = Inputs(spark, data_dir)
+    labour = marts.labour_indicators(inputs.dimension(LABOUR_FORCE))
+    return defaults.stress_unemployment(inputs.loans_in_aud(), labour, shocks)

@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.datasets import BUSINESS_STRUCTURE, BUSINESS_TURNOVER, LABOUR_FORCE, MONTHLY_DATASETS, TURNOVER_CHANGE
+from lendmart.jobs.layers import store_mart
 from lendmart.models import comovement, seasonal
 from lendmart.operators import economy, marts, observations, portfolio
-from lendmart.operators.frames import union_all
+from lendmart.operators.frames import union_all, without_audit
 from lendmart.plans.inputs import Inputs
+from lendmart.sources.warehouse import Warehouse
 
 
 def national_labour_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +78,11 @@ def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonally adjust the monthly series that are published without an adjusted version."""
     inputs = Inputs(spark, data_dir)
     return seasonal.adjust(union_all(seasonal.unadjusted_series(inputs.staged(ds), ds) for ds in MONTHLY_DATASETS))
+
+
+def macro_mart_with_adjusted_series(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish the indicators of the nation and every region, filling in and marking series that were adjusted here."""
+    inputs = Inputs(spark, data_dir)
+    sides = (seasonal.adjusted_observations(inputs.staged(ds), ds) for ds in (BUSINESS_TURNOVER, LABOUR_FORCE))
+    mart = store_mart(Warehouse(spark, warehouse_dir), "mart_regional_macro", marts.regional_macro_mart(*sides))
+    return without_audit(mart)

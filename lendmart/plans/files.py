@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendmart.datasets import ALL_RAW_COLUMNS, BUSINESS_TURNOVER, LABOUR_FORCE, Dataset
+from lendmart.datasets import ALL_RAW_COLUMNS, MONTHLY_DATASETS
 from lendmart.jobs import layers
-from lendmart.operators import marts, observations, revisions
+from lendmart.operators import vintages
 from lendmart.operators.frames import without_audit
-from lendmart.plans.inputs import Inputs, staged_from_files
+from lendmart.operators.versions import in_utc
+from lendmart.plans.inputs import Inputs, monthly_from_files
 from lendmart.sources import csv_files
 from lendmart.sources.warehouse import Warehouse
 
@@ -46,14 +50,15 @@ def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_macro_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the macro mart straight from the files, using only the newest delivery of each observation."""
-    files = Inputs(spark, data_dir).statistics_files()
+    mart = vintages.current_macro_mart(monthly_from_files(Inputs(spark, data_dir).statistics_files()))
+    return without_audit(layers.store_mart(Warehouse(spark, warehouse_dir), layers.MACRO_MART, mart))
 
-    def newest(dataset: Dataset, labels: dict[str, str]) -> DataFrame:
-        monthly = staged_from_files(files, dataset)
-        columns = [*labels, "measure_label", "period_year", "period_month", "obs_value"]
-        records = revisions.newest_records(monthly, dataset, observations.matches(labels), columns)
-        return records.where("obs_value IS NOT NULL")
 
-    turnover, labour = newest(BUSINESS_TURNOVER, marts.NATIONAL_TURNOVER), newest(LABOUR_FORCE, marts.NATIONAL_LABOUR)
-    mart = marts.macro_mart(turnover, labour).where("period_month IS NOT NULL")
-    return without_audit(layers.store_mart(Warehouse(spark, warehouse_dir), layers.MACRO_MART, mart))
+def macro_mart_as_known(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Give the macro mart as it stood at every delivery time, or at one moment in UTC, despite later revisions."""
+    is_monthly = F.col("dataset").isin([dataset.name for dataset in MONTHLY_DATASETS])
+    files = Inputs(spark, data_dir).statistics_files().where(is_monthly)
+    if as_of is None:
+        return vintages.macro_mart_history(monthly_from_files(files), files)
+    known = monthly_from_files(files.where(F.col("delivered_at") <= in_utc(as_of)))
+    return vintages.current_macro_mart(known).select(in_utc(as_of).alias("as_of"), "*")

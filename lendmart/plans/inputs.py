@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.datasets import BUSINESS_TURNOVER, CODES_PER_SERIES, DATASETS, LABOUR_FORCE, MONTHLY_DATASETS, Dataset
-from lendmart.operators import fx, marts, observations, revisions, series
+from lendmart.operators import fx, marts, observations, quotes, revisions, series, sheets
 from lendmart.operators.frames import stack, union_all
-from lendmart.session import tune
 from lendmart.sources import csv_files, deliveries, storage
 from lendmart.sources.deliveries import MANIFEST_SUFFIX, STATISTICS, WORKBOOKS, Delivery
 from lendmart.sources.tables import read_table, read_table_as_stored, stream_table
@@ -20,10 +19,9 @@ BATCH_LIMIT = {"maxBytesPerTrigger": 256 * 2**30}
 
 
 class Inputs:
-    """The tables and deliveries in one data folder. Opening it fills in the session's unset ``TUNING`` settings."""
+    """The tables and deliveries in one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        tune(spark)
         self.spark = spark
         self.data_dir = data_dir
 
@@ -77,6 +75,9 @@ class Inputs:
     def monthly_rates(self) -> DataFrame:
         return fx.monthly_rates(self.daily_rates())
 
+    def late_rates(self) -> DataFrame:
+        return quotes.late_monthly_rates(sheets.usd_quotes(self.sheet_cells()), self.daily_rates())
+
     def loans_in_aud(self) -> DataFrame:
         return fx.convert_loans(self.loans(), self.monthly_rates())
 
@@ -98,6 +99,11 @@ def staged_from_files(files: DataFrame, dataset: Dataset) -> DataFrame:
     return observations.stage(records, dataset, carry=revisions.DELIVERY)
 
 
+def monthly_from_files(files: DataFrame) -> dict[Dataset, DataFrame]:
+    """``staged_from_files`` for the two datasets behind the macro mart."""
+    return {dataset: staged_from_files(files, dataset) for dataset in MONTHLY_DATASETS}
+
+
 def delivered_values(files: DataFrame) -> DataFrame:
     """Every delivered record of a known dataset as an observation with its value, from one scan of the files."""
     layouts = {dataset.name: [*dataset.raw_series_codes, *revisions.VALUE_COLUMNS] for dataset in DATASETS}

@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.concurrency import run_concurrently
 from lendmart.jobs import layers, loading, merges
-from lendmart.operators import fx, quotes, revisions, sheets
-from lendmart.plans.builds import ensure_loan_fact
-from lendmart.plans.inputs import Inputs, delivered_values
-from lendmart.sources import csv_files
+from lendmart.jobs.refresh import refresh
+from lendmart.operators import fx, loans, marts, revisions, sheets, versions
+from lendmart.operators.frames import without_audit
+from lendmart.plans.builds import build_marts, ensure_loan_fact
+from lendmart.plans.inputs import Inputs, delivered_values, monthly_from_files
 from lendmart.sources.warehouse import Warehouse
 
+LOAN_HISTORY = "fct_loan_history"
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Apply late rates, loan changes and delivered statistics to the stored tables, and return the executive mart."""
+    warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
+    if not warehouse.has(layers.EXECUTIVE_MART):
+        build_marts(spark, data_dir, warehouse.root)
+    files = inputs.statistics_files()
+    delivered = monthly_from_files(files)
+    executive, _ = run_concurrently(
+        spark,
+        lambda: refresh(warehouse, inputs.late_rates(), inputs.table("loan_updates"), inputs.daily_rates(), delivered),
+        lambda: loading.report_rejected(warehouse, files),
+    )
+    return without_audit(executive)
+
 
 def loan_fact_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge late and corrected loans into the stored AUD fact; ``change_type`` tells what the feed did to each."""
@@ -24,18 +44,17 @@ def loan_fact_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def fx_backfill(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Convert the stored loans of months that only the report sheets have rates for, and return those loans."""
     warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
-    late = quotes.late_monthly_rates(sheets.usd_quotes(inputs.sheet_cells()), inputs.daily_rates())
-    run_concurrently(
-        spark, lambda: ensure_loan_fact(warehouse, inputs), lambda: warehouse.publish(merges.LATE_RATES, late)
-    )
-    return merges.backfill_rates(warehouse).selectExpr("loan_key", "issue_month", *fx.CONVERSION_COLUMNS)
+    ensure_loan_fact(warehouse, inputs)
+    converted = merges.backfill_rates(warehouse, inputs.late_rates())
+    return converted.selectExpr("loan_key", "issue_month", *fx.CONVERSION_COLUMNS)
 
 
 def portfolio_incremental_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Recompute only the months of the stored portfolio mart that the feed touches, and show how they changed."""
     warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
     if not warehouse.has(layers.PORTFOLIO_MART):
-        layers.store_mart(warehouse, layers.PORTFOLIO_MART, inputs.portfolio_mart())
+        rates = merges.with_late_rates(warehouse, inputs.monthly_rates())
+        layers.store_mart(warehouse, layers.PORTFOLIO_MART, marts.portfolio_mart(inputs.loans(), rates))
     return merges.refresh_portfolio(warehouse, inputs.loans(), inputs.table("loan_updates"), inputs.daily_rates())
 
 
@@ -56,16 +75,24 @@ def observation_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str |
         if not warehouse.has(merges.CURRENT_OBSERVATIONS):
             merges.store_current_observations(warehouse, inputs.loaded_values())
 
-    def report_rejected_files() -> None:
-        warehouse.publish(loading.REJECTED_FILES, csv_files.rejected(csv_files.with_headers(files)))
-
-    run_concurrently(spark, ensure_current_observations, report_rejected_files)
+    run_concurrently(spark, ensure_current_observations, lambda: loading.report_rejected(warehouse, files))
     current = merges.merge_observations(warehouse, delivered_values(files))
     return current.select(*revisions.OBSERVATION, "obs_value", "file_id")
 
 
 def observation_revisions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each observation's versions across deliveries, so a mart can be explained by what was known at the time."""
-    files = Inputs(spark, data_dir).statistics_files()
-    history = revisions.history(delivered_values(files), files)
+    history = revisions.history(delivered_values(Inputs(spark, data_dir).statistics_files()))
     return Warehouse(spark, warehouse_dir).publish("fct_observation_history", history)
+
+
+def loan_fact_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store every version of every loan in AUD with the time that it was valid, so past figures stay auditable."""
+    inputs = Inputs(spark, data_dir)
+    history = loans.history(inputs.loans(), inputs.table("loan_updates"), inputs.monthly_rates())
+    return Warehouse(spark, warehouse_dir).publish(LOAN_HISTORY, history)
+
+
+def loan_fact_as_of(warehouse: Warehouse, moment: datetime) -> DataFrame:
+    """The loans as they were known at a moment in UTC, from the table that ``loan_fact_history`` stored."""
+    return versions.valid_at(warehouse.read(LOAN_HISTORY), moment)

@@ -1,4 +1,4 @@
-"""Profiles, samples and quality reports, computed from the inputs without storing anything."""
+"""Profiles, samples and quality reports, computed without storing anything."""
 
 from __future__ import annotations
 
@@ -12,8 +12,10 @@ from lendmart.datasets import DATASETS
 from lendmart.jobs.layers import SAMPLED_LOANS, SAMPLED_PERIODS
 from lendmart.operators import fx, marts, profiling, quality, sampling, sketches
 from lendmart.operators.frames import stack
+from lendmart.plans.builds import raw_tables, staged_table
 from lendmart.plans.inputs import Inputs, per_dataset
 from lendmart.sources.storage import checkpoint
+from lendmart.sources.warehouse import Warehouse
 
 # The tables of records among the inputs, and the column that places each record in time.
 PERIOD_COLUMNS = {
@@ -51,9 +53,9 @@ def raw_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_table(Inputs(spark, data_dir).raw_tables(), quality.raw_report)
 
 
-def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact distinct and blank counts for every column of the raw tables."""
-    return _per_table(Inputs(spark, data_dir).raw_tables(), profiling.profile_columns)
+def profile_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give exact distinct and blank counts for every column of the raw tables, the warehouse's if it has them."""
+    return _per_table(raw_tables(Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)), profiling.profile_columns)
 
 
 def profile_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,12 +126,12 @@ def staging_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_dataset(lambda dataset: quality.staging_report(inputs.staged(dataset)))
 
 
-def check_staged_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the surplus exact copies in each staged table, removing nothing."""
-    inputs = Inputs(spark, data_dir)
+def check_staged_duplicates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Count the surplus exact copies in each staged table, the warehouse's if it has one, removing nothing."""
+    warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
     # The typed columns follow from the texts, so they cannot tell two rows apart and need not be computed.
     typed = ("period_year", "period_month", "obs_value")
-    return per_dataset(lambda dataset: profiling.duplicate_counts(inputs.staged(dataset).drop(*typed)))
+    return per_dataset(lambda ds: profiling.duplicate_counts(staged_table(warehouse, inputs, ds).drop(*typed)))
 
 
 def dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,4 @@
-WITH late AS (
-    SELECT rate_date, last(aud_to_usd ORDER BY sheet_id, row_idx) AS aud_to_usd
-    FROM ${sheet_to_wide}
-    WHERE aud_to_usd > 0 AND date_trunc('month', rate_date) NOT IN (SELECT date_trunc('month', rate_date) FROM fx_daily)
-    GROUP BY rate_date
-)
+WITH late AS ${late_daily_rates}
 SELECT loan_key, issue_month, COLUMNS('aud'), fx_match_status
 FROM (WITH fx_daily AS (FROM late) FROM ${loans_in_aud})
 WHERE usd_to_aud IS NOT NULL

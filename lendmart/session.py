@@ -14,10 +14,6 @@ SETTINGS = {
     # Recording the Python call site of every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
-}
-
-# Settings that can still be changed on a session that someone else started.
-TUNING = {
     # The statistics take about four bytes a row in Parquet. At Spark's usual lower limits a task would get a million
     # rows while other cores get none. Inputs that fill the cluster anyway are not affected.
     "spark.sql.files.openCostInBytes": "256k",
@@ -28,10 +24,3 @@ TUNING = {
 def session_builder() -> SparkSession.Builder:
     """The master, memory and ``spark.checkpoint.dir`` are left to the cluster's own configuration."""
     return SparkSession.builder.appName("lendmart").config(map=SETTINGS)
-
-
-def tune(spark: SparkSession) -> None:
-    """Apply those ``TUNING`` settings for which neither the cluster nor the caller has chosen a value."""
-    for setting, value in TUNING.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)

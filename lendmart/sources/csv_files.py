@@ -1,8 +1,8 @@
 """Parse delivered CSV files, given as a table with one file per row and its text in ``content``.
 
 Spark's CSV reader applies one header to all files, lets an unclosed quote swallow later records unnoticed, and cannot
-reject a single file. Deliveries need all three, so files are split here with column expressions: in the JVM and,
-unless a large file is to be shared out, in the task that read them.
+reject a single file. Deliveries need all three, so files are split here with column expressions. The task that reads a
+file only checks its quoting and cuts it into chunks of records; those are dealt out to all tasks to be parsed.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from lendmart.functions import delimited
 from lendmart.functions.columns import column_function
 from lendmart.functions.sql import identifier, literal, named, places_in, text_array
 from lendmart.functions.text import column_names
+from lendmart.sources.deliveries import deal_out
 
 OK, EMPTY, MALFORMED = "ok", "empty", "malformed"
-OTHER_FIELDS = "_other_fields"
-LARGE_FILE_BYTES = 8 * 2**20
+RECORDS_PER_CHUNK = 1000
 
 _RAW_LAYOUTS = {dataset.name: dataset.raw_columns for dataset in DATASETS}
 
@@ -35,6 +35,11 @@ def with_headers(files: DataFrame) -> DataFrame:
     )
 
 
+def with_digest(files: DataFrame) -> DataFrame:
+    """Add a ``digest`` that only a file and its resends share. An unreadable file is known by its name."""
+    return files.withColumn("digest", F.expr("concat(coalesce(sha2(content, 256), file_name), dataset)"))
+
+
 def header_columns(files: DataFrame) -> DataFrame:
     """One row per file and heading, with the column name that it becomes. Faults after the header don't matter."""
     fields = with_headers(files).selectExpr("file_id", "posexplode(arrays_zip(headings, column_names))")
@@ -43,36 +48,32 @@ def header_columns(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(
-    files: DataFrame,
-    columns: Sequence[str],
-    carry: Sequence[str] = (),
-    keep_others: bool = False,
-    share_large: bool = False,
-) -> DataFrame:
+def cut_into_chunks(files: DataFrame) -> DataFrame:
+    """The rows of ``with_headers`` with one ``chunk`` each instead of the content; it is null if there is no record."""
+    pieces = F.when(F.col("status") == OK, delimited.chunks("content", records=RECORDS_PER_CHUNK))
+    cut = with_headers(files).select("*", F.posexplode_outer(pieces).alias("chunk_no", "chunk"))
+    return deal_out(cut.drop("content", "header", "headings").fillna(0, "chunk_no"), "file_id", "chunk_no")
+
+
+def parse_chunks(chunks: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """One all-text row per data record, with each field in the column that its own file's header names.
 
     Short records are padded with nulls and surplus fields are dropped; a malformed file gives no rows. The file's
-    ``carry`` columns come first. ``keep_others`` keeps the fields of unlisted columns, as JSON, in ``_other_fields``.
-    ``share_large`` deals the records of large files out to all cores, at the price of a second scan of the files.
+    ``carry`` columns come first.
     """
-    wanted = text_array(columns)
-    if share_large:
-        is_large = F.octet_length("content") > LARGE_FILE_BYTES
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        shared = _records(files.where(is_large), wanted, carry).repartition(cores, "record_no")
-        records = _records(files.where(~is_large), wanted, carry).union(shared)
-    else:
-        records = _records(files, wanted, carry)
-    return _to_columns(records, columns, carry, keep_others)
+    return _parse(chunks, text_array(columns), columns, carry)
+
+
+def read_records(files: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """The records of whole files, as ``parse_chunks`` gives them."""
+    return parse_chunks(cut_into_chunks(files), columns, carry)
 
 
 def read_aligned(
     files: DataFrame, layouts: Mapping[str, Sequence[str]], columns: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
     """The records of several datasets from one scan. ``layouts`` lists each dataset's own names for the ``columns``."""
-    records = _records(files.where(F.col("dataset").isin(*layouts)), _by_dataset(layouts), carry)
-    return _to_columns(records, columns, carry)
+    return _parse(cut_into_chunks(files.where(F.col("dataset").isin(*layouts))), _by_dataset(layouts), columns, carry)
 
 
 def read_dataset(files: DataFrame, dataset: Dataset, carry: Sequence[str] = ()) -> DataFrame:
@@ -87,23 +88,21 @@ def rejected(described: DataFrame) -> DataFrame:
 
 def audit(files: DataFrame) -> DataFrame:
     """One row per file: its status and, if it can be loaded, its ragged records and the expected columns it lacks."""
-    expected = _by_dataset(_RAW_LAYOUTS)
-    files = with_headers(files).select(
+    chunks = cut_into_chunks(files).select(
         "file_id",
         "dataset",
         "status",
         *named(names=f"if(status = '{OK}', column_names, NULL)"),
         F.transform(_data_records(), delimited.count_fields).alias("widths"),
     )
-    return files.selectExpr(
-        "file_id",
-        "status",
-        "array_size(names) AS header_fields",
-        "bigint(array_size(widths)) AS records",
-        "bigint(array_size(filter(widths, width -> width < size(names)))) AS short_records",
-        "bigint(array_size(filter(widths, width -> width > size(names)))) AS long_records",
-        f"array_join(array_except({expected}, names), ',') AS missing_columns",
+    findings = named(
+        header_fields="array_size(names)",
+        records="sum(array_size(widths))",
+        short_records="sum(array_size(filter(widths, width -> width < size(names))))",
+        long_records="sum(array_size(filter(widths, width -> width > size(names))))",
+        missing_columns=f"array_join(array_except({_by_dataset(_RAW_LAYOUTS)}, names), ',')",
     )
+    return chunks.groupBy("file_id", "status", "dataset", "names").agg(*findings).drop("dataset", "names")
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
@@ -126,7 +125,7 @@ def header_layouts(files: DataFrame) -> DataFrame:
 
 def resends(files: DataFrame) -> DataFrame:
     """Each file that was delivered again unchanged, by its first delivery. A batch load takes every copy."""
-    copies = files.groupBy("dataset", F.sha2("content", 256)).agg(
+    copies = with_digest(files).groupBy("dataset", "digest").agg(
         *named(first="min(struct(delivered_at, file_id, file_name))", copies="count(*)", last="max(delivered_at)")
     )
     return copies.where("copies > 1").selectExpr(
@@ -136,44 +135,32 @@ def resends(files: DataFrame) -> DataFrame:
 
 def ragged_records(files: DataFrame) -> DataFrame:
     """The records with fewer or more fields than their header; ``record_number`` counts data records from 1."""
-    described = with_headers(files).withColumn("header_fields", F.size("headings"))
-    records = described.select("file_id", "header_fields", F.posexplode(_data_records()).alias("place", "record"))
+    chunks = cut_into_chunks(files).withColumn("header_fields", F.size("column_names"))
+    records = chunks.select("file_id", "header_fields", "chunk_no", F.posexplode(_data_records()).alias("at", "record"))
     counted = records.withColumn("fields", delimited.count_fields("record")).where("fields <> header_fields")
+    number = f"greatest(chunk_no * {RECORDS_PER_CHUNK}, 1) + at AS record_number"
     written = counted.withColumn("record", delimited.unmask("record"))
-    return written.selectExpr("file_id", "place + 1 AS record_number", "header_fields", "fields", "record")
+    return written.selectExpr("file_id", number, "header_fields", "fields", "record")
 
 
 @column_function
 def _status(content: Column, header: Column) -> Column:
-    return F.when(~delimited.is_well_quoted(content), MALFORMED).when(header.isNull(), EMPTY).otherwise(OK)
+    is_malformed = content.isNull() | ~delimited.is_well_quoted(content)
+    return F.when(is_malformed, MALFORMED).when(header.isNull(), EMPTY).otherwise(OK)
 
 
 @column_function
 def _data_records() -> Column:
-    """On ``with_headers``: the masked records after the header, or null for a file that cannot be loaded."""
-    records = delimited.masked_records("content")
-    return F.when(F.col("status") == OK, F.slice(records, 2, F.octet_length("content")))
+    """A chunk's masked records, without the header that the first one starts with."""
+    first = F.when(F.col("chunk_no") == 0, 2).otherwise(1)
+    return F.slice(delimited.masked_records("chunk"), first, F.octet_length("chunk"))
 
 
-def _records(files: DataFrame, wanted: str, carry: Sequence[str]) -> DataFrame:
-    """One row per data record, with the places of the names in the SQL array ``wanted``, found once per file."""
-    others = f"array_except(column_names, {wanted})"
-    layout = {
-        "places": places_in("column_names", wanted),
-        "others": others,
-        "other_places": places_in("column_names", others),
-    }
-    placed = with_headers(files).select("*", *named(**layout))
-    return placed.select(*carry, *layout, F.posexplode(_data_records()).alias("record_no", "record"))
-
-
-def _to_columns(
-    records: DataFrame, columns: Sequence[str], carry: Sequence[str], keep_others: bool = False
-) -> DataFrame:
+def _parse(chunks: DataFrame, wanted: str, columns: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Fill the ``columns`` from the headings in the SQL array ``wanted``, whose places are found once per chunk."""
+    placed = chunks.select("*", *named(places=places_in("column_names", wanted)))
+    records = placed.select(*carry, "places", F.explode(_data_records()).alias("record"))
     values = [f"get(fields, get(places, {place})) AS {identifier(column)}" for place, column in enumerate(columns)]
-    if keep_others:
-        other_fields = "to_json(map_from_arrays(others, transform(other_places, place -> get(fields, place))))"
-        values.append(f"if(size(others) > 0, {other_fields}, NULL) AS {OTHER_FIELDS}")
     return records.withColumn("fields", delimited.field_values("record")).selectExpr(*carry, *values)
 
 

@@ -5,113 +5,94 @@ Statistics files and workbooks each arrive in one of two forms, and every job ta
 * a landing folder, ``<data_dir>/stat_files/`` or ``<data_dir>/workbooks/``;
 * the same files packed into ``<data_dir>/<name>.parquet``, which spares the cluster millions of small reads.
 
-In a folder, a file's ID is the hash of its name, its delivery time is its modification time, and a statistics file
-belongs to the dataset that its name contains. For batch jobs, a manifest can list the files and state these instead.
+In a folder, a file's name is its path from there, its ID is the hash of that, its delivery time is its modification
+time, and a statistics file belongs to the dataset that its name contains. For batch jobs, a manifest can list the files
+and state these instead. A file that cannot be read has null ``content``, and jobs report it as they do a damaged one.
 """
 
 from __future__ import annotations
 
+import gzip
+import zlib
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lendmart.datasets import DATASETS
+from lendmart.shipping import ship_with_tasks
 from lendmart.sources import storage
 from lendmart.sources.tables import read_table, stream_table, table_path
 
 MANIFEST_SUFFIX = "_manifest.csv"
-# A Parquet row group holds hundreds of packed files and is read by one task. A table with less than this for each core
-# has too few row groups to keep them all busy, so its files are dealt out before they are parsed.
-PACKED_BYTES_PER_CORE = 4 * 2**20
-
-_FILE_NAME = "url_decode(replace(encoded_name, '+', '%2B'))"
-_MODIFIED_IN_UTC = (
-    "timestampadd(MILLISECOND, unix_millis(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01')"
-)
+
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_MODIFIED_IN_UTC = "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
 _DATASET_NAMES = "|".join(dataset.name for dataset in DATASETS)
 _DATASET_IN_NAME = f"coalesce(nullif(regexp_extract(lower(file_name), '{_DATASET_NAMES}', 0), ''), 'unknown')"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A kind of delivered file, and how Spark reads one whole."""
+    """A kind of delivered file. Text files ending in .gz are decompressed as they are read."""
 
     name: str
     derived_columns: tuple[str, ...]
-    file_format: str
-    file_schema: str
-    content_column: str
-
-
-# Text files ending in .gz are decompressed as they are read.
-STATISTICS = Delivery(
-    name="stat_files",
-    derived_columns=("xxhash64(file_name) AS file_id", f"{_DATASET_IN_NAME} AS dataset"),
-    file_format="text",
-    file_schema="value string",
-    content_column="value",
-)
-WORKBOOKS = Delivery(
-    name="workbooks",
-    derived_columns=("xxhash64(file_name) AS workbook_id",),
-    file_format="binaryFile",
-    file_schema="path string, modificationTime timestamp, length bigint, content binary",
-    content_column="content",
-)
+    is_text: bool
+
+
+STATISTICS = Delivery("stat_files", ("xxhash64(file_name) AS file_id", f"{_DATASET_IN_NAME} AS dataset"), is_text=True)
+WORKBOOKS = Delivery("workbooks", ("xxhash64(file_name) AS workbook_id",), is_text=False)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, kind: Delivery) -> DataFrame:
     """The files in the landing folder or, without one, in the packed table."""
     folder = _landing_folder(spark, data_dir, kind)
-    if folder:
-        return read_folder(spark, folder, kind)
-    files, size = read_table(spark, data_dir, kind.name), storage.size_in_bytes(spark, table_path(data_dir, kind.name))
-    return _deal_out(files) if size < PACKED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism else files
+    return read_folder(spark, folder, kind) if folder else read_table(spark, data_dir, kind.name)
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str, kind: Delivery, **options: object) -> DataFrame:
-    """The same files as a stream that picks up each new one, with file source ``options``."""
+    """The same files as a stream that picks up each new one, with file source ``options``.
+
+    A name that starts with ``_`` is taken for a file that is still being written; it arrives when it is renamed.
+    """
     folder = _landing_folder(spark, data_dir, kind)
     if not folder:
-        return _deal_out(stream_table(spark, data_dir, kind.name, **options))
-    return _identify(_load(spark.readStream.options(**options), folder, kind), kind)
+        return stream_table(spark, data_dir, kind.name, **options)
+    return _identify(_load(spark.readStream.options(**options), folder), folder, kind)
 
 
 def read_folder(spark: SparkSession, folder: str, kind: Delivery, manifest: DataFrame | None = None) -> DataFrame:
-    """The files of a folder, or just those that the manifest lists.
+    """The files of a folder and its subfolders, or just those that the manifest lists.
 
     A manifest has ``file_name`` and any of the other columns but ``content``, such as the ``dataset`` that each file
     is for. It defaults to ``<folder>_manifest.csv``, if any. A listed file that is not there fails the read.
     """
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder of {kind.name} at {folder}.")
-    loaded = _load(spark.read, folder, kind)
-    names = [path.rpartition("/")[2] for path in loaded.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"encoded_name": pa.array(names, pa.string())}))
-    filled = spark.read.format("binaryFile").load(folder).selectExpr("_metadata.file_name AS encoded_name")
-    # Spark lists empty files but does not read them. They are deliveries all the same.
-    if filled.count() < len(names):
-        nothing = F.lit("").cast(loaded.schema["content"].dataType)
-        empty = listed.join(filled, "encoded_name", "left_anti").withColumn("content", nothing)
-        loaded = loaded.unionByName(storage.checkpoint(empty), allowMissingColumns=True)
-    files = _identify(loaded, kind)
+    loaded = _load(spark.read, folder)
+    if loaded.count() < storage.count_files(spark, folder):
+        loaded = loaded.unionByName(_passed_over(loaded, folder), allowMissingColumns=True)
+    files = _identify(loaded, folder, kind)
 
     manifest = _stored_manifest(spark, folder) if manifest is None else manifest
     if manifest is None:
         return files
-    absent = manifest.join(listed.selectExpr(f"{_FILE_NAME} AS file_name"), "file_name", "left_anti").first()
+    absent = manifest.join(files, "file_name", "left_anti").first()
     if absent:
         raise FileNotFoundError(f"The manifest lists {absent.file_name}, which is not in {folder}.")
     stated = files.drop(*set(manifest.columns) - {"file_name"}).join(manifest, "file_name")
     return stated.select([F.col(name).cast(data_type) for name, data_type in files.dtypes])
 
 
-def _deal_out(files: DataFrame) -> DataFrame:
-    file_id = files.columns[0]
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, file_id)
+def deal_out(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that take long to decode over all tasks. Going by their stored size, Spark would use too few."""
+    spark = pieces.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return pieces.repartition(tasks, *keys)
 
 
 def _landing_folder(spark: SparkSession, data_dir: str, kind: Delivery) -> str | None:
@@ -124,20 +105,50 @@ def _landing_folder(spark: SparkSession, data_dir: str, kind: Delivery) -> str |
     raise FileNotFoundError(f"There are no {kind.name}: neither {folder} nor {packed} exists.")
 
 
-def _load(reader: DataFrameReader | DataStreamReader, folder: str, kind: Delivery) -> DataFrame:
-    files = reader.format(kind.file_format).schema(kind.file_schema).option("wholetext", True).load(folder)
-    return files.selectExpr(
-        "_metadata.file_name AS encoded_name",
-        f"{_MODIFIED_IN_UTC} AS delivered_at",
-        f"{kind.content_column} AS content",
-    )
+def _load(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.format("binaryFile").schema(_FILES).option("recursiveFileLookup", True).load(folder)
+    return files.selectExpr("_metadata.file_path AS uri", f"{_MODIFIED_IN_UTC} AS delivered_at", "content")
+
 
+def _passed_over(loaded: DataFrame, folder: str) -> DataFrame:
+    """The deliveries that Spark does not read: empty files, and as unreadable those that it skips for their names.
+
+    Hidden files and the ``_SUCCESS`` marks of other jobs are no deliveries.
+    """
+    spark, name = loaded.sparkSession, _name_within(loaded.sparkSession, folder).alias("name")
+    listed = storage.list_files(spark, folder).select("uri", name).where(~F.col("name").rlike(r"(\A|/)(\.|_SUCCESS\z)"))
+    content = F.when(~F.col("name").rlike(r"(\A|/)_|\._COPYING_\z"), F.lit(b"")).alias("content")
+    return storage.checkpoint(listed.join(loaded.select(name), "name", "left_anti").select("uri", content))
 
-def _identify(loaded: DataFrame, kind: Delivery) -> DataFrame:
-    files = loaded.withColumn("file_name", F.expr(_FILE_NAME))
+
+def _name_within(spark: SparkSession, folder: str) -> Column:
+    depth = urlsplit(storage.absolute(spark, folder), allow_fragments=False).path.count("/")
+    encoded = F.regexp_replace("uri", rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def _identify(loaded: DataFrame, folder: str, kind: Delivery) -> DataFrame:
+    files = loaded.withColumn("file_name", _name_within(loaded.sparkSession, folder))
+    if kind.is_text:
+        ship_with_tasks(__name__)
+        is_packed = F.col("file_name").endswith(".gz")
+        unpacked = F.arrow_udf(_decompress, "binary")(F.when(is_packed, F.col("content")))
+        files = files.withColumn("content", F.when(is_packed, unpacked).otherwise(F.col("content")).cast("string"))
     return files.selectExpr(*kind.derived_columns, "file_name", "delivered_at", "content")
 
 
+def _decompress(contents: pa.Array) -> pa.Array:
+    """Null for a damaged file. Spark's own decompression would fail the job, or drop the file without a word."""
+
+    def decompress(content: bytes | None) -> bytes | None:
+        try:
+            return content and gzip.decompress(content)
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            return None
+
+    return pa.array((decompress(content.as_py()) for content in contents), pa.binary())
+
+
 def _stored_manifest(spark: SparkSession, folder: str) -> DataFrame | None:
     path = folder.rstrip("/") + MANIFEST_SUFFIX
     return spark.read.csv(path, header=True, escape='"') if storage.exists(spark, path) else None

@@ -18,17 +18,16 @@ from pyspark.sql import functions as F
 
 from lendmart.functions import delimited
 from lendmart.functions.columns import column_function
-from lendmart.functions.sql import identifier, named
+from lendmart.functions.sql import identifier, named, places_in, text_array
 from lendmart.functions.text import column_names
 from lendmart.shipping import ship_with_tasks
 from lendmart.sources import storage
 
 MAX_BROADCAST_SPLITS = 2_000_000
-# A record that is still open after this many bytes is taken for a stray quote.
-MAX_RECORD_BYTES = 256 * 2**20
 
 _SPLIT = ["file", "split"]
-_LAYOUTS = "path string, file bigint, places array<int>"
+# The start of a record whose last field so far is quoted and goes on in the next line.
+_OPENS_A_FIELD = r'^\x{FEFF}?(?:(?:[^",]*|(?:"[^"]*")+),)*(?:"[^"]*")*"[^"]*$'
 _RECORDS = "file bigint, part int, text string"
 # A line's ``part`` of its file is the sign of its place relative to the header's first line.
 _HEADER, _BODY = "part = 0", "part > 0"
@@ -48,13 +47,14 @@ def read_large_csv(spark: SparkSession, *paths: str) -> DataFrame:
     placed = _place(lines, splits, findings["splits"])
     records = _join_broken_records(placed) if findings["broken_records"] else placed.select("file", "part", "text")
     headers = records.where(_HEADER) if findings["broken_headers"] else files.select("file", "header.text")
-    columns, layouts = _layouts(spark, headers.join(files.select("file", "path"), "file"))
+    columns, layouts = _layouts(headers.join(files.select("file", "path"), "file"))
 
     body = records.where(_BODY).where(~F.col("text").isin("", "\r"))
     if any(path.endswith(".gz") for path in paths):  # One task must unpack such a file, but need not parse it too.
         body = body.repartition(spark.sparkContext.defaultParallelism)
     fields = delimited.split_fields(_sound("text", "path"))
-    parsed = F.broadcast(layouts).join(body, "file").withColumn("fields", fields)
+    is_small = len(paths) * len(columns) <= MAX_BROADCAST_SPLITS
+    parsed = (F.broadcast(layouts) if is_small else layouts).join(body, "file").withColumn("fields", fields)
     return parsed.selectExpr(*(f"get(fields, places[{at}]) AS {identifier(name)}" for at, name in enumerate(columns)))
 
 
@@ -161,22 +161,19 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = pa.concat_batches([open_lines, batch]) if open_lines else batch
         bounds = np.r_[0, np.flatnonzero(np.cumsum(lines["odd"].to_numpy()) % 2 == 0) + 1]
         open_lines = lines.slice(bounds[-1])
-        if open_lines.nbytes > MAX_RECORD_BYTES:
+        if open_lines and not pc.match_substring_regex(open_lines["text"][0], _OPENS_A_FIELD).as_py():
             raise ValueError("A file has a stray quote.")
         texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["text"]), "\n")
         yield lines.select(["file", "part"]).take(bounds[:-1]).append_column("text", texts)
 
 
-def _layouts(spark: SparkSession, headers: DataFrame) -> tuple[list[str], DataFrame]:
+def _layouts(headers: DataFrame) -> tuple[list[str], DataFrame]:
     """All the files' columns, and one row per listed file with the ``places`` where it has them; -1 if nowhere."""
     headings = delimited.split_headings(_sound(delimited.without_byte_order_mark("text"), "path"))
-    files = sorted(headers.select("path", "file", column_names(headings).alias("names")).collect())
-    columns = list(dict.fromkeys(name for file in files for name in file.names))
-    layouts = [
-        {"path": path, "file": file, "places": [names.index(name) if name in names else -1 for name in columns]}
-        for path, file, names in files
-    ]
-    return columns, spark.createDataFrame(pa.Table.from_pylist(layouts), _LAYOUTS)
+    files = storage.checkpoint(headers.select("path", "file", column_names(headings).alias("names")))
+    first_uses = files.selectExpr("path", "posexplode(names)").groupBy("col").agg(F.min(F.struct("path", "pos")))
+    columns = [name for name, _ in sorted(first_uses.collect(), key=lambda use: use[1])]
+    return columns, files.select("path", "file", *named(places=places_in("names", text_array(columns))))
 
 
 @column_function

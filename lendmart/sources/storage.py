@@ -7,11 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FILES_PER_PAGE = 200_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -57,6 +61,37 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def matching(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a small folder that start with ``prefix``."""
+    file_system, path = _resolve(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``uri`` of every file under a folder, also of those that Spark's readers pass over.
+
+    The listing is stored a page at a time, so its length does not matter to the memory of this process.
+    """
+    file_system, root = _resolve(spark, folder)
+
+    def walk(parent) -> Iterator[str]:
+        entries = file_system.listStatusIterator(parent)
+        while entries.hasNext():
+            entry = entries.next()
+            yield from walk(entry.getPath()) if entry.isDirectory() else [entry.getPath().toUri().toString()]
+
+    uris, listing = walk(root), spark.sql("SELECT '' AS uri LIMIT 0")
+    while page := list(islice(uris, _FILES_PER_PAGE)):
+        listing = listing.union(checkpoint(spark.createDataFrame(pa.table({"uri": page}))))
+    return listing
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getFileCount()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     file_system, path = _resolve(spark, location)
     return file_system.getContentSummary(path).getLength()

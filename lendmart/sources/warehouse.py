@@ -1,10 +1,19 @@
-"""The stored warehouse: plain Parquet tables, with one folder and one catalog namespace per layer."""
+"""The stored warehouse: plain Parquet tables, with one folder and one catalog namespace per layer.
+
+Nothing is ever overwritten. Rows are written once, to a new folder, and a small marker file lists the folders that
+make up a table. Switching the marker is the only step that readers can see, so a job that fails or is stopped at any
+point leaves them the last good tables.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
-from collections.abc import Callable, Collection, Mapping
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +25,22 @@ from lendmart.sources import storage
 # The prefix of a table's name, and the layer in which it lives.
 LAYERS = {"raw": "raw", "stg": "staging", "dim": "dimensions", "fct": "facts", "mart": "marts", "rpt": "reports"}
 BATCH_COLUMN = "batch_id"
+# This many appended parts of one generation are merged into one, so a row is rewritten only logarithmically often.
+PARTS_PER_MERGE = 8
 
+_FOLDER_COLUMN = "partition_folder"
 
-class Warehouse:
-    """Tables at ``<root>/<layer>/<table>``, known to SQL as ``<last part of root>_<layer>.<table>``.
 
-    A marker under ``<root>/_tables`` says that a table was written to the end, so a later process can tell a finished
-    table from an interrupted one. A table may have one writer at a time.
-    """
+class Part(NamedTuple):
+    """A folder within a table's, the partition or last batch that it holds, and how often its rows were merged."""
+
+    folder: str
+    value: int = -1
+    generation: int = -1
+
+
+class Warehouse:
+    """Tables under ``<root>/<layer>/<table>``. A table may have one writer at a time, and any number of readers."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -36,121 +53,153 @@ class Warehouse:
         return f"{self.root}/exports/{_plain(name)}"
 
     def namespace(self, table: str) -> str:
-        return re.sub("[^0-9a-z]+", "_", f"{self.root.rpartition('/')[2]}_{_layer(table)}".lower())
+        """The root's last part, a digest that sets it apart from other roots that end alike, and the layer."""
+        digest = hashlib.sha256(self.root.encode()).hexdigest()[:8]
+        return re.sub("[^0-9a-z]+", "_", f"{self.root.rpartition('/')[2]}_{digest}_{_layer(table)}".lower())
 
     def sql_name(self, table: str) -> str:
         return f"{self.namespace(table)}.{table}"
 
     def has(self, *tables: str) -> bool:
-        """Whether all these tables were written to the end."""
         return all(self._marker(table) for table in tables)
 
-    def last_batch(self, table: str) -> int | None:
-        """The micro-batch that last published or rewrote the table, if a stream did."""
-        return self._marker(table)["batch_id"]
+    def is_appended(self, table: str) -> bool:
+        """Whether a stream has added to the table since it was last replaced."""
+        return self._marker(table).get("partition_by") == BATCH_COLUMN
+
+    def last_batch(self, stream: str) -> int | None:
+        return self._marker(f"stream_{stream}").get("batch_id")
 
-    def read(self, table: str) -> DataFrame:
-        """Read a table, first finishing a rewrite that was stopped half way."""
+    def record_batch(self, stream: str, batch_id: int) -> None:
+        self._switch({f"stream_{stream}": {"batch_id": batch_id}})
+
+    def folders(self, table: str) -> list[str]:
+        """The folders that make up a table now. Any other under its ``path`` is superseded."""
+        return [f"{self.path(table)}/{part.folder}" for part in self._parts(table)]
+
+    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as it is now. Later writes do not change the result."""
         marker = self._marker(table)
         if not marker:
             raise FileNotFoundError(f"The warehouse at {self.root} has no finished table {table}.")
-        if "pending" in marker:
-            self._finish_rewrite(table, marker)
-        return self.spark.read.schema(marker["schema"]).parquet(self.path(table))
+        parts = [part for part in map(Part._make, marker["parts"]) if partitions is None or part.value in partitions]
+        return self._read_parts(table, marker["schema"], parts)
 
-    def publish(
-        self, table: str, df: DataFrame, partition_by: str | None = None, batch_id: int | None = None
-    ) -> DataFrame:
-        """Fully replace a table, creating its namespace if absent, and return what was stored.
-
-        ``df`` must not read the table itself; ``rewrite`` is for that.
-        """
-        if self.has(table):
-            self._mark(table, {})
-        self._create_namespace(table)
-        df.write.saveAsTable(
-            self.sql_name(table), format="parquet", mode="overwrite", partitionBy=partition_by, path=self.path(table)
-        )
-        schema = ", ".join(f"{identifier(name)} {data_type}" for name, data_type in df.dtypes)
-        self._mark(table, {"schema": schema, "partition_by": partition_by, "batch_id": batch_id})
-        return self.read(table)
+    @contextmanager
+    def transaction(self) -> Iterator[Warehouse]:
+        """A draft of this warehouse. What is written and checked there is published all together or not at all."""
+        draft = _Draft(self)
+        yield draft
+        self._switch(draft.changes)
+
+    def publish(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Fully replace a table and return what was stored. ``partition_by`` names a non-null integer column."""
+        return self._set_parts(table, df, self._write(table, df, partition_by), partition_by)
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Publish independent tables at the same time."""
-        stored = map_concurrently(self.spark, lambda table: self.publish(table, tables[table]), tables)
-        return dict(zip(tables, stored))
-
-    def rewrite(
-        self,
-        table: str,
-        df: DataFrame,
-        partitions: Collection[int] = (),
-        batch_id: int | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        """Write independent tables at the same time, and publish them together."""
+        with self.transaction() as draft:
+            return dict(zip(tables, map_concurrently(self.spark, lambda one: draft.publish(*one), tables.items())))
+
+    def replace_partitions(self, table: str, df: DataFrame, partitions: Collection[int]) -> DataFrame:
+        """Put ``df``, which may be computed from the table, in the place of those partitions. Returns the table."""
+        partition_by = self._marker(table)["partition_by"]
+        written = self._write(table, df, partition_by)
+        if strays := {part.value for part in written} - set(partitions):
+            raise ValueError(f"Rows for {table} fall in partitions {sorted(strays)}, which are not being replaced.")
+        kept = [part for part in self._parts(table) if part.value not in partitions]
+        return self._set_parts(table, self.read(table, ()), kept + written, partition_by)
+
+    def append_batch(
+        self, table: str, df: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """Replace a table, or just the named partitions of a partitioned one, with rows computed from it.
-
-        The rows are stored aside, and shown to ``check``, before the table is touched. A failure up to then changes
-        nothing, and after a later stop the next ``read`` finishes the swap, so no row is held only by a running job.
-        """
-        marker = self._marker(table)
-        with storage.work_folder(self.spark, f"{self.root}/_pending", table) as folder:
-            df.write.parquet(folder, partitionBy=marker["partition_by"])
-            if check:
-                check(self.spark.read.schema(marker["schema"]).parquet(folder))
-            pending = {"folder": folder, "partitions": sorted(partitions)}
-            self._mark(table, {**marker, "pending": pending, "batch_id": batch_id})
-            return self.read(table)
-
-    def append_batch(self, table: str, df: DataFrame, batch_id: int) -> DataFrame:
-        """Add a stream's micro-batch as its own partition and return it. A replayed batch replaces itself."""
-        marker = self._marker(table)
-        if not marker:
-            first_batch = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            return self.publish(table, first_batch, BATCH_COLUMN).drop(BATCH_COLUMN)
-        if marker["partition_by"] != BATCH_COLUMN:
-            raise ValueError(f"{table} at {self.root} is built by a batch job, so a stream cannot append to it.")
-        partition = f"{BATCH_COLUMN}={batch_id}"
-        df.write.parquet(f"{self.path(table)}/{partition}", mode="overwrite")
-        if self.spark.catalog.tableExists(self.sql_name(table)):
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS PARTITION ({partition})")
-        else:
-            self.register(table)
-        return self.spark.read.schema(df.schema).parquet(f"{self.path(table)}/{partition}")
+        """Add a stream's micro-batch to an unpartitioned table and return it. Parts are compacted through ``merge``."""
+        added = self._write(table, df)[0]._replace(value=batch_id, generation=0)
+        parts = [*self._parts(table), added]
+        while [part.generation for part in parts[-PARTS_PER_MERGE:]] == [parts[-1].generation] * PARTS_PER_MERGE:
+            [merged] = self._write(table, merge(self._read_parts(table, _schema(df), parts[-PARTS_PER_MERGE:])))
+            parts[-PARTS_PER_MERGE:] = [merged._replace(value=batch_id, generation=parts[-1].generation + 1)]
+        self._set_parts(table, df, parts, BATCH_COLUMN)
+        return self._read_parts(table, _schema(df), [added])
+
+    def retire(self, *tables: str) -> None:
+        """Make these tables count as absent. Their files stay."""
+        self._switch({table: {} for table in tables if self.has(table)})
 
     def register(self, table: str) -> str:
-        """Bring the catalog up to date with a stored table, as a new session needs, and return its SQL name."""
+        """Point the catalog at the table as it is now, as a new session needs, and return its SQL name."""
         marker, name = self._marker(table), self.sql_name(table)
-        partitioning = f"PARTITIONED BY ({marker['partition_by']})" if marker["partition_by"] else ""
-        self._create_namespace(table)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({marker['schema']}) USING parquet {partitioning} "
-            f"LOCATION {literal(self.path(table))}"
-        )
-        self.spark.sql(f"{'REPAIR' if partitioning else 'REFRESH'} TABLE {name}")
+        layer_folder = literal(f"{self.root}/{_layer(table)}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(table)} LOCATION {layer_folder}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if not marker:
+            return name
+        column, schema = marker["partition_by"], marker["schema"]
+        places = {value: f"LOCATION {literal(f'{self.path(table)}/{folder}')}" for folder, value, _ in marker["parts"]}
+        if column == BATCH_COLUMN:
+            schema += f", {BATCH_COLUMN} bigint"
+        layout = f"PARTITIONED BY ({column}) LOCATION {literal(self.path(table))}" if column else places.popitem()[1]
+        self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout}")
+        if places:
+            added = " ".join(f"PARTITION ({column} = {value}) {place}" for value, place in places.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD {added}")
         return name
 
-    def _finish_rewrite(self, table: str, marker: dict) -> None:
-        pending, column = marker.pop("pending"), marker["partition_by"]
-        rows = self.spark.read.schema(marker["schema"]).parquet(pending["folder"])
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=column)
-        # A dynamic overwrite does not touch a partition that is left without rows.
-        for value in pending["partitions"]:
-            if not storage.exists(self.spark, f"{pending['folder']}/{column}={value}"):
-                rows.drop(column).limit(0).write.parquet(f"{self.path(table)}/{column}={value}", mode="overwrite")
-        self._mark(table, marker)
-        self.register(table)
+    def _write(self, table: str, df: DataFrame, partition_by: str | None = None) -> list[Part]:
+        version = uuid.uuid4().hex
+        folder = f"{self.path(table)}/{version}"
+        if not partition_by:
+            df.write.parquet(folder)
+            return [Part(version)]
+        # The files keep the column as well, so that folders from different writes can be read as one table.
+        df.withColumn(_FOLDER_COLUMN, F.col(partition_by)).write.parquet(folder, partitionBy=_FOLDER_COLUMN)
+        names = storage.matching(self.spark, folder, f"{_FOLDER_COLUMN}=")
+        return [Part(f"{version}/{name}", int(name.partition("=")[2])) for name in names]
+
+    def _parts(self, table: str) -> list[Part]:
+        return list(map(Part._make, self._marker(table).get("parts", [])))
+
+    def _read_parts(self, table: str, schema: str, parts: list[Part]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path(table)}/{part.folder}" for part in parts))
+
+    def _set_parts(self, table: str, like: DataFrame, parts: list[Part], partition_by: str | None) -> DataFrame:
+        self._switch({table: {"schema": _schema(like), "partition_by": partition_by, "parts": parts}})
+        return self._read_parts(table, _schema(like), parts)
+
+    def _marker(self, name: str) -> dict:
+        stored = json.loads(storage.read_marker(self.spark, f"{self.root}/_tables/{_plain(name)}.json") or "{}")
+        return stored and stored["after" if storage.exists(self.spark, f"{self.root}/{stored['commit']}") else "before"]
+
+    def _switch(self, markers: Mapping[str, dict]) -> None:
+        """Each marker first holds both its states. Creating one commit file then decides for all of them at once."""
+        if not markers:
+            return
+        commit = storage.fresh_path("_commits", "commit")
+        for name, marker in markers.items():
+            both = {"before": self._marker(name), "after": marker, "commit": commit}
+            storage.write_marker(self.spark, f"{self.root}/_tables/{name}.json", json.dumps(both))
+        storage.write_marker(self.spark, f"{self.root}/{commit}", json.dumps(list(markers)))
+        for name in markers:
+            if name.partition("_")[0] in LAYERS:
+                self.register(name)
+
+
+class _Draft(Warehouse):
+    """Keeps its markers in memory, in front of those of the warehouse that it was taken from."""
+
+    def __init__(self, base: Warehouse):
+        self.spark, self.root, self._base = base.spark, base.root, base
+        self.changes: dict[str, dict] = {}
+
+    def _marker(self, name: str) -> dict:
+        return self.changes[name] if name in self.changes else self._base._marker(name)
 
-    def _create_namespace(self, table: str) -> None:
-        location = literal(f"{self.root}/{_layer(table)}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(table)} LOCATION {location}")
+    def _switch(self, markers: Mapping[str, dict]) -> None:
+        self.changes.update(markers)
 
-    def _marker(self, table: str) -> dict:
-        return json.loads(storage.read_marker(self.spark, f"{self.root}/_tables/{table}.json") or "{}")
 
-    def _mark(self, table: str, marker: dict) -> None:
-        storage.write_marker(self.spark, f"{self.root}/_tables/{table}.json", json.dumps(marker))
+def _schema(df: DataFrame) -> str:
+    return ", ".join(f"{identifier(name)} {data_type}" for name, data_type in df.dtypes)
 
 
 def _layer(table: str) -> str:
@@ -161,7 +210,7 @@ def _layer(table: str) -> str:
 
 
 def _plain(name: str) -> str:
-    """Names become folders that are overwritten, so they must not be able to point anywhere else."""
+    """Names become folders, so they must not be able to point anywhere else."""
     if not re.fullmatch("[a-z][0-9a-z_]*", name):
         raise ValueError(f"Names are lower snake case, unlike {name!r}.")
     return name

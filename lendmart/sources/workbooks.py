@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
@@ -10,33 +11,38 @@ from pyspark.sql import DataFrame
 
 from lendmart.shipping import ship_with_tasks
 from lendmart.sources import xls, xlsx
+from lendmart.sources.deliveries import deal_out
 
-_DECODED = "workbook_id bigint, row_idx bigint, col_idx int, kind string, value string, error string"
+_CELL = "struct<col_idx: int, kind: string, value: string>"
+_DECODED = f"workbook_id bigint, row_idx bigint, row_cells array<{_CELL}>, error string"
 _DECODED_ARROW = pa.schema(
     {
         "workbook_id": pa.int64(),
         "row_idx": pa.int64(),
-        "col_idx": pa.int32(),
-        "kind": pa.string(),
-        "value": pa.string(),
+        "row_cells": pa.list_(pa.struct({"col_idx": pa.int32(), "kind": pa.string(), "value": pa.string()})),
         "error": pa.string(),
     }
 )
-_CELLS_PER_BATCH = 50_000
+_ROWS_PER_BATCH = 5000
 
 
 def decode(workbooks: DataFrame) -> DataFrame:
-    """One row per filled cell of each workbook's first sheet; an unreadable file gives one row with an ``error``.
+    """One row per filled row of each workbook's first sheet; an unreadable file gives one row with an ``error``.
 
     The format, .xlsx or binary .xls, is told from the ``content`` and not from the file's name.
     """
     ship_with_tasks(__name__, xls.__name__, xlsx.__name__)
-    return workbooks.select("workbook_id", "content").mapInArrow(_decode_batches, _DECODED)
+    return deal_out(workbooks.select("workbook_id", "content"), "workbook_id").mapInArrow(_decode_batches, _DECODED)
+
+
+def rows(decoded: DataFrame) -> DataFrame:
+    """The rows of the readable workbooks, with the workbook as ``sheet_id``."""
+    return decoded.where("error IS NULL").drop("error").withColumnRenamed("workbook_id", "sheet_id")
 
 
 def cells(decoded: DataFrame) -> DataFrame:
-    """The cells in the layout that sheet cleaning takes, with the workbook as ``sheet_id``."""
-    return decoded.where("error IS NULL").selectExpr("workbook_id AS sheet_id", "row_idx", "col_idx", "kind", "value")
+    """One row per cell, in the layout of ``sheet_cells``."""
+    return rows(decoded).selectExpr("sheet_id", "row_idx", "inline(row_cells)")
 
 
 def unreadable(decoded: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -45,22 +51,27 @@ def unreadable(decoded: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
+    decoded = (
         row
         for batch in batches
         for workbook_id, content in zip(*batch.columns)
         for row in _decode_workbook(workbook_id.as_py(), content.as_py())
     )
-    while chunk := list(islice(rows, _CELLS_PER_BATCH)):
+    while chunk := list(islice(decoded, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), schema=_DECODED_ARROW)
 
 
-def _decode_workbook(workbook_id: int, content: bytes) -> list[tuple]:
+def _decode_workbook(workbook_id: int, content: bytes | None) -> list[tuple]:
+    if content is None:
+        return [(workbook_id, None, None, "The file cannot be read.")]
     read = xls.first_sheet_cells if content.startswith(xls.SIGNATURE) else xlsx.first_sheet_cells
     try:
         filled = {(row, column): (kind, value) for row, column, kind, value in read(content) if value}
     except MemoryError:
         raise
     except Exception as error:  # Damage can surface as nearly any error, and must not stop the other files.
-        return [(workbook_id, None, None, None, None, f"{type(error).__name__}: {error}")]
-    return [(workbook_id, *position, *cell, None) for position, cell in filled.items()]
+        return [(workbook_id, None, None, f"{type(error).__name__}: {error}")]
+    by_row = defaultdict(list)
+    for (row, column), cell in filled.items():
+        by_row[row].append((column, *cell))
+    return [(workbook_id, row, row_cells, None) for row, row_cells in by_row.items()]

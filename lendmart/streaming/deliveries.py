@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.concurrency import map_concurrently, run_concurrently
 from lendmart.datasets import DATASETS, Dataset
 from lendmart.functions.sql import named
+from lendmart.jobs.layers import RECEIPT_COLUMNS, STAGED_FILES
 from lendmart.operators import observations, quotes, sheets
 from lendmart.operators.frames import stack, with_audit
 from lendmart.operators.quality import COERCION_FAILED
@@ -17,39 +20,54 @@ from lendmart.sources.deliveries import STATISTICS, WORKBOOKS
 from lendmart.sources.warehouse import Warehouse
 from lendmart.streaming.runner import StreamJob, add_counts, append_unseen, fold_into
 
-SET_ASIDE_FILES = "raw_malformed_files"
-SET_ASIDE_WORKBOOKS = "raw_unreadable_workbooks"
+STAGED_COUNTS = "rpt_staged_by_year"
+SET_ASIDE_FILES = "rpt_malformed_files"
+SET_ASIDE_WORKBOOKS = "rpt_set_aside_workbooks"
 
 
 def statistics_job(warehouse: Warehouse, files: DataFrame) -> StreamJob:
-    """Append each file's records to its staged table and keep running quality counts. Resent files load once."""
-    table = "rpt_staged_by_year"
-    flags = named(row_count="1", null_values="int(obs_value IS NULL)", coercion_failures=f"int({COERCION_FAILED})")
+    """Append each file's records to its staged table and keep running quality counts.
+
+    The tables may come from a batch build. A file that is resent, or that such a build has staged, is not added again.
+    """
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        digest = F.expr("concat(sha2(content, 256), dataset)")
-        described = csv_files.with_headers(batch.withColumn("digest", digest))
-        receipts = described.select("digest", "file_id", "dataset", "file_name", "status")
-        first_copies = append_unseen(warehouse, "rpt_received_files", receipts, "digest", batch_id)
+    def apply_batch(draft: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        _recount_if_rebuilt(draft)
+        receipts = csv_files.with_headers(csv_files.with_digest(batch)).select(*RECEIPT_COLUMNS)
+        first_copies = append_unseen(draft, STAGED_FILES, receipts, "digest", batch_id)
 
         def with_status(status: str) -> DataFrame:
             return batch.join(first_copies.where(F.col("status") == status), "file_id", "left_semi")
 
-        def stage(dataset: Dataset) -> DataFrame:
+        def stage(dataset: Dataset) -> tuple[Dataset, DataFrame]:
             staged = observations.stage(csv_files.read_dataset(sound, dataset), dataset)
-            appended = warehouse.append_batch(dataset.staged_table, with_audit(staged, "staged_at"), batch_id)
-            return appended.select("period_year", *flags)
+            return dataset, draft.append_batch(dataset.staged_table, with_audit(staged, "staged_at"), batch_id)
 
         sound = with_status(csv_files.OK)
-        counts, _ = run_concurrently(
-            warehouse.spark,
-            lambda: map_concurrently(warehouse.spark, stage, DATASETS),
-            lambda: warehouse.append_batch(SET_ASIDE_FILES, with_status(csv_files.MALFORMED), batch_id),
+        appended, _ = run_concurrently(
+            draft.spark,
+            lambda: map_concurrently(draft.spark, stage, DATASETS),
+            lambda: draft.append_batch(SET_ASIDE_FILES, with_status(csv_files.MALFORMED), batch_id),
         )
-        by_dataset = stack({dataset.name: rows for dataset, rows in zip(DATASETS, counts)}, "dataset")
-        add_counts(warehouse, table, by_dataset, ["dataset", "period_year"], batch_id)
+        _count(draft, dict(appended))
 
-    return StreamJob(warehouse, table, files, apply_batch)
+    _recount_if_rebuilt(warehouse)
+    return StreamJob(warehouse, STAGED_COUNTS, files, apply_batch)
+
+
+def _count(warehouse: Warehouse, staged: Mapping[Dataset, DataFrame]) -> None:
+    flags = named(row_count="1", null_values="int(obs_value IS NULL)", coercion_failures=f"int({COERCION_FAILED})")
+    rows = stack({dataset.name: df.select("period_year", *flags) for dataset, df in staged.items()}, "dataset")
+    add_counts(warehouse, STAGED_COUNTS, rows, ["dataset", "period_year"])
+
+
+def _recount_if_rebuilt(warehouse: Warehouse) -> None:
+    """Start the running counts from the stored tables, if a batch job has replaced any of them."""
+    stored = [dataset for dataset in DATASETS if warehouse.has(dataset.staged_table)]
+    if not all(warehouse.is_appended(dataset.staged_table) for dataset in stored):
+        with warehouse.transaction() as draft:
+            draft.retire(STAGED_COUNTS)
+            _count(draft, {dataset: draft.read(dataset.staged_table) for dataset in stored})
 
 
 def quotes_job(warehouse: Warehouse, files: DataFrame) -> StreamJob:
@@ -59,13 +77,14 @@ def quotes_job(warehouse: Warehouse, files: DataFrame) -> StreamJob:
     def combine(reported: DataFrame) -> DataFrame:
         return quotes.latest_quotes(reported).withColumn(partition, F.year("rate_date"))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = warehouse.append_batch("raw_streamed_workbook_cells", workbooks.decode(batch), batch_id)
-        reported = sheets.to_long(quotes.with_delivery(sheets.clean_rows(workbooks.cells(decoded)), batch))
+    def apply_batch(draft: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        read = sheets.with_readings(workbooks.decode(batch))
+        decoded = draft.append_batch("stg_streamed_workbook_rows", read, batch_id)
+        reported = sheets.to_long(quotes.with_delivery(sheets.clean_read_rows(workbooks.rows(decoded)), batch))
         run_concurrently(
-            warehouse.spark,
-            lambda: fold_into(warehouse, table, combine(reported), combine, batch_id, partition),
-            lambda: warehouse.append_batch(SET_ASIDE_WORKBOOKS, workbooks.unreadable(decoded, batch), batch_id),
+            draft.spark,
+            lambda: fold_into(draft, table, combine(reported), combine, partition),
+            lambda: draft.append_batch(SET_ASIDE_WORKBOOKS, workbooks.unreadable(decoded, batch), batch_id),
         )
 
     return StreamJob(warehouse, table, files, apply_batch)

@@ -3,29 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_floor
 from lendmart.functions.sql import named
 from lendmart.jobs.layers import PORTFOLIO_MART, store_mart
+from lendmart.jobs.merges import with_late_rates
 from lendmart.operators import fx, marts
 from lendmart.operators.frames import union_all, without_audit
 from lendmart.operators.loans import latest_updates
 from lendmart.plans.inputs import Inputs
 from lendmart.schemas import LOAN_COLUMNS
 from lendmart.sources.warehouse import Warehouse
-from lendmart.streaming.runner import StreamJob, add_counts, append_unseen, first_arrivals, fold_into
+from lendmart.streaming.runner import StreamJob, add_counts, append_unseen, first_arrivals
 
-# Current loans are stored in runs of neighbouring keys, so a batch of changes to recent loans rewrites few of them.
-KEY_BLOCK = "key_block"
-_KEY_BLOCK = "int(pmod(loan_key div 4000000, 4096))"
+# Holds each batch's summary of the loans that it changed. ``current_loans`` reduces them to one row per loan.
+LOAN_STATES = "fct_loan_state"
 
 
 def portfolio_job(warehouse: Warehouse, loans: DataFrame, daily_rates: DataFrame) -> StreamJob:
     """Keep the portfolio mart current. Its state is one row of totals per issue month, and no month is ever closed."""
 
-    def apply_batch(totals: DataFrame, _: int) -> None:
-        store_mart(warehouse, PORTFOLIO_MART, marts.portfolio_from_totals(totals, fx.monthly_rates(daily_rates)))
+    def apply_batch(draft: Warehouse, totals: DataFrame, _: int) -> None:
+        rates = with_late_rates(draft, fx.monthly_rates(daily_rates))
+        store_mart(draft, PORTFOLIO_MART, marts.portfolio_from_totals(totals, rates))
 
     running_totals = marts.portfolio_totals(loans)
     return StreamJob(warehouse, PORTFOLIO_MART, running_totals, apply_batch, "complete", state_partitions=4)
@@ -36,31 +36,34 @@ def conversion_job(warehouse: Warehouse, updates: DataFrame, daily_rates: DataFr
     table = "fct_loan_changes_aud"
     kept = ["update_id", "changed_at", "loan_key", "issue_month", "loan_amount_usd"]
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(draft: Warehouse, batch: DataFrame, batch_id: int) -> None:
         amounts = batch.select(*kept, "estimated_revenue_usd", "estimated_risk_amount_usd")
-        changes = first_arrivals(warehouse, table, amounts, "update_id", batch_id)
-        converted = fx.convert_loans(changes, fx.monthly_rates(daily_rates))
-        warehouse.append_batch(table, converted.selectExpr(*kept, *fx.CONVERSION_COLUMNS), batch_id)
+        changes = first_arrivals(draft, table, amounts, "update_id")
+        converted = fx.convert_loans(changes, with_late_rates(draft, fx.monthly_rates(daily_rates)))
+        draft.append_batch(table, converted.selectExpr(*kept, *fx.CONVERSION_COLUMNS), batch_id)
 
     return StreamJob(warehouse, table, updates, apply_batch)
 
 
+def current_loans(states: DataFrame) -> DataFrame:
+    """One row per loan from any rows of ``LOAN_STATES``, in the same layout."""
+    return latest_updates(states, update_count="sum(update_count)", first_default_at="min(first_default_at)")
+
+
 def loan_state_job(warehouse: Warehouse, updates: DataFrame) -> StreamJob:
-    """Keep each loan's latest image, its number of changes, and when it was first reported as defaulted."""
-    table = "fct_loan_state"
+    """Keep each loan's latest image, its number of changes, and when it was first reported as defaulted.
 
-    def combine(states: DataFrame) -> DataFrame:
-        latest = latest_updates(states, update_count="sum(update_count)", first_default_at="min(first_default_at)")
-        return latest.withColumn(KEY_BLOCK, F.expr(_KEY_BLOCK))
+    A batch writes only the loans that it changes, and compaction now and then merges a loan's rows.
+    """
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = append_unseen(warehouse, "stg_loan_changes", batch, "update_id", batch_id)
+    def apply_batch(draft: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        changes = append_unseen(draft, "stg_loan_changes", batch, "update_id", batch_id)
         states = changes.selectExpr(
             "*", "1L AS update_count", "if(default_flag = 1, changed_at, NULL) AS first_default_at"
         )
-        fold_into(warehouse, table, combine(states), combine, batch_id, KEY_BLOCK)
+        draft.append_batch(LOAN_STATES, current_loans(states), batch_id, merge=current_loans)
 
-    return StreamJob(warehouse, table, updates, apply_batch)
+    return StreamJob(warehouse, LOAN_STATES, updates, apply_batch)
 
 
 def feed_monitor_job(warehouse: Warehouse, updates: DataFrame, daily_rates: DataFrame) -> StreamJob:
@@ -68,18 +71,18 @@ def feed_monitor_job(warehouse: Warehouse, updates: DataFrame, daily_rates: Data
     table, keys = "rpt_feed_monitor", ["change_date", "source_system"]
     quoted_months = daily_rates.select(month_floor("rate_date").alias("rate_month")).distinct()
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(draft: Warehouse, batch: DataFrame, batch_id: int) -> None:
         rows = fx.attach_rates(batch, quoted_months).selectExpr(
             "update_id", "date(changed_at) AS change_date", "source_system", "default_flag", "fx_match_status"
         )
-        changes = append_unseen(warehouse, "stg_monitored_changes", rows, "update_id", batch_id)
+        changes = append_unseen(draft, "stg_monitored_changes", rows, "update_id", batch_id)
         once_each = named(
             updates="1",
             bad_updates="int(default_flag = 1)",
             missing_rate_updates=f"int(fx_match_status = '{fx.RATE_MISSING}')",
         )
         counts = union_all([rows.selectExpr(*keys, "1 AS received"), changes.select(*keys, *once_each)])
-        add_counts(warehouse, table, counts, keys, batch_id)
+        add_counts(draft, table, counts, keys)
 
     return StreamJob(warehouse, table, updates, apply_batch)
 
@@ -99,7 +102,7 @@ def stream_fx_enrich(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def stream_loan_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply the newly arrived changes, in whatever order they came, and return each loan's latest state."""
     warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
-    state = loan_state_job(warehouse, inputs.table_stream("loan_updates")).catch_up()
+    state = current_loans(loan_state_job(warehouse, inputs.table_stream("loan_updates")).catch_up())
     return state.selectExpr(*LOAN_COLUMNS, "update_id", "changed_at", "update_count", "first_default_at")
 
 

@@ -12,21 +12,26 @@ from pyspark.sql.streaming import StreamingQuery
 from lendmart.functions.sql import named
 from lendmart.operators.frames import distinct_values
 from lendmart.sources.storage import checkpoint
-from lendmart.sources.warehouse import BATCH_COLUMN, Warehouse
+from lendmart.sources.warehouse import Warehouse
 
 MAX_BROADCAST_KEYS = 1_000_000
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The number of the empty batch that creates a stream's tables if nothing has arrived yet.
+_NO_BATCH = -2
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and how each of its micro-batches updates ``table``. Applying a batch twice must do no harm."""
+    """A stream, and how each of its micro-batches updates ``table`` and any others in a draft of the warehouse.
+
+    All that a batch writes is published together with its number, so a replayed batch is recognised and skipped.
+    """
 
     warehouse: Warehouse
     table: str
     stream: DataFrame
-    apply_batch: Callable[[DataFrame, int], object]
+    apply_batch: Callable[[Warehouse, DataFrame, int], object]
     output_mode: str = "append"
     state_partitions: int | None = None
 
@@ -34,7 +39,7 @@ class StreamJob:
         """Start or resume the job with a trigger such as ``processingTime="5 minutes"``."""
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._apply_once)
             .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.table}")
             .trigger(**trigger)
         )
@@ -53,17 +58,25 @@ class StreamJob:
         """Process all that has arrived since the last run, stop, and return the table."""
         self.start(availableNow=True).awaitTermination()
         if not self.warehouse.has(self.table):
-            self.apply_batch(self.warehouse.spark.createDataFrame([], self.stream.schema), -1)
-        return self.warehouse.read(self.table).drop(BATCH_COLUMN)
+            self._apply_once(self.warehouse.spark.createDataFrame([], self.stream.schema), _NO_BATCH)
+        return self.warehouse.read(self.table)
+
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        # A complete result replaces its table, so a replay does no harm, and Spark needs it computed to save its state.
+        if self.warehouse.last_batch(self.table) != batch_id or self.output_mode == "complete":
+            with self.warehouse.transaction() as draft:
+                self.apply_batch(draft, batch, batch_id)
+                draft.record_batch(self.table, batch_id)
 
 
 def append_unseen(warehouse: Warehouse, table: str, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-    """Append a batch's ``first_arrivals`` to the table, and return them."""
-    return warehouse.append_batch(table, first_arrivals(warehouse, table, rows, key, batch_id), batch_id)
+    """Append a batch's ``first_arrivals`` to the table, and return them. Compaction sorts the history by ``key``."""
+    unseen = first_arrivals(warehouse, table, rows, key)
+    return warehouse.append_batch(table, unseen, batch_id, merge=lambda history: history.orderBy(key))
 
 
-def first_arrivals(warehouse: Warehouse, table: str, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-    """One row for each ``key`` that no earlier batch has added to the table.
+def first_arrivals(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key`` that the table does not hold yet.
 
     Only the key column of the history is read, and only within the batch's range of keys. For a batch of ordinary
     size the history is filtered where it lies; only a very large batch has it shuffled.
@@ -71,7 +84,7 @@ def first_arrivals(warehouse: Warehouse, table: str, rows: DataFrame, key: str,
     unseen = rows.dropDuplicates([key])
     if warehouse.has(table):
         size, lowest, highest = rows.agg(F.count("*"), F.min(key), F.max(key)).first()
-        earlier = warehouse.read(table).where((F.col(BATCH_COLUMN) < batch_id) & F.col(key).between(lowest, highest))
+        earlier = warehouse.read(table).where(F.col(key).between(lowest, highest))
         if size <= MAX_BROADCAST_KEYS:
             earlier = F.broadcast(earlier.join(F.broadcast(rows.select(key)), key, "left_semi").select(key))
         unseen = unseen.join(earlier, key, "left_anti").select(*rows.columns)
@@ -83,10 +96,9 @@ def fold_into(
     table: str,
     delta: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
-    batch_id: int,
     partition_by: str | None = None,
 ) -> None:
-    """Merge a batch's own result into a table exactly once, rewriting only the partitions that it touches.
+    """Merge a batch's own result into a table that the calendar bounds, rewriting only the partitions that it touches.
 
     ``combine`` reduces stored rows and ``delta`` rows, which have the same layout, to one row per key.
     """
@@ -96,21 +108,21 @@ def fold_into(
         return rows.hint("rebalance", partition_by) if partition_by else rows
 
     if not warehouse.has(table):
-        warehouse.publish(table, clustered(delta), partition_by, batch_id)
-    elif warehouse.last_batch(table) < batch_id:
-        stored, touched = warehouse.read(table), []
-        if partition_by:
-            delta = checkpoint(delta)
-            touched = distinct_values(delta, partition_by)
-            stored = stored.where(F.col(partition_by).isin(touched))
-        warehouse.rewrite(table, clustered(combine(stored.unionByName(delta))), touched, batch_id)
-
-
-def add_counts(warehouse: Warehouse, table: str, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add a batch's counts to a table of running totals exactly once."""
+        warehouse.publish(table, clustered(delta), partition_by)
+    elif not partition_by:
+        warehouse.publish(table, combine(warehouse.read(table).unionByName(delta)))
+    else:
+        delta = checkpoint(delta)
+        touched = distinct_values(delta, partition_by)
+        merged = combine(warehouse.read(table, touched).unionByName(delta))
+        warehouse.replace_partitions(table, clustered(merged), touched)
+
+
+def add_counts(warehouse: Warehouse, table: str, counts: DataFrame, keys: Sequence[str]) -> None:
+    """Add a batch's counts to a table of running totals."""
     totals = {column: f"coalesce(sum({column}), 0)" for column in counts.columns if column not in keys}
 
     def total(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*named(**totals))
 
-    fold_into(warehouse, table, total(counts), total, batch_id)
+    fold_into(warehouse, table, total(counts), total)

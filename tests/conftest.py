@@ -41,5 +41,12 @@ def small_dir(data_root) -> str:
 
 @pytest.fixture
 def warehouse_dir(tmp_path) -> str:
-    """A folder whose name, and so whose catalog namespaces, no other test uses."""
-    return str(tmp_path / tmp_path.name)
+    return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def split_spark(spark):
+    """A session in which even a small table stays in many partitions, as a large one would."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session

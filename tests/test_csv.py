@@ -1,7 +1,6 @@
 """CSV parsing, against a reader that goes character by character. All texts are made up, many deliberately broken."""
 
 import gzip
-import json
 import random
 
 import pytest
@@ -54,7 +53,9 @@ def files_of(spark, texts):
     return spark.createDataFrame([stat_file(*numbered) for numbered in enumerate(texts)], INPUT_SCHEMAS["stat_files"])
 
 
-def test_random_texts_are_read_like_the_slow_reader(spark):
+@pytest.mark.parametrize("records_per_chunk", [2, csv_files.RECORDS_PER_CHUNK])
+def test_random_texts_are_read_like_the_slow_reader(spark, monkeypatch, records_per_chunk):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_CHUNK", records_per_chunk)
     generator = random.Random(3)
     pieces = ["x", "é", " ", ",", ",", "\n", "\r\n", "\r", '"', '""', ',"p,\nq",', '\n"r""s"\n']
     texts = ["a,b,c\n" + "".join(generator.choices(pieces, k=generator.randint(0, 9))) for _ in range(3000)]
@@ -71,6 +72,9 @@ def test_random_texts_are_read_like_the_slow_reader(spark):
         widths = found and [len(record) for record in found[1:]]
         counts = (len(widths), sum(w < 3 for w in widths), sum(w > 3 for w in widths)) if found else (None,) * 3
         assert (audit.status, *audit[3:6]) == ("ok" if found else "malformed", *counts)
+    numbered = ((file_id, *record) for file_id, found in parsed.items() for record in enumerate(found or []))
+    ragged = csv_files.ragged_records(files).select("file_id", "record_number", "fields")
+    assert rows(ragged) == [(file_id, number, len(record)) for file_id, number, record in numbered if len(record) != 3]
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -87,33 +91,32 @@ def test_long_fields_and_files_are_read_whole(spark):
     assert rows(records.groupBy("id", "comment").count()) == [("1", comment, 1), ("2", "x", 100_000)]
 
 
-def test_loading_keeps_every_field_and_reports_rejected_files(spark, tmp_path, warehouse_dir, monkeypatch):
-    monkeypatch.setattr(loading, "MAX_HEADINGS", 2)
+def test_loading_keeps_every_field_and_reports_rejected_files(spark, tmp_path, warehouse_dir):
     files = [
         stat_file(1, "OBS_VALUE,2016 Area\n1,north\n"),
         stat_file(2, "2016 Area,OBS_VALUE,Rare\nsouth,2,kept\n"),
         stat_file(3, 'OBS_VALUE\n"3'),
         stat_file(4, "Shop\nbakery\n", dataset="retail"),
         stat_file(5, ""),
+        stat_file(6, [{f"heading {number}": number for number in range(120)}], dataset="Retail"),
     ]
     data_dir = write_inputs(tmp_path / "in", stat_files=files)
     for _ in range(2):
         report = builds.load_statistics_files(spark, data_dir, warehouse_dir)
-        assert rows(report) == [("labour_force", 3, 1, 2), ("retail", 1, 0, 1)]
+        assert rows(report) == [("Retail", 1, 0, 1), ("labour_force", 3, 1, 2), ("retail", 1, 0, 1)]
 
     warehouse = Warehouse(spark, warehouse_dir)
     loaded = warehouse.read("raw_labour_force")
     assert {data_type for _, data_type in loaded.dtypes} == {"string"}
-    assert rows(loaded.select("obs_value", "col_2016_area", "_other_fields")) == [
-        ("1", "north", None),
-        ("2", "south", '{"rare":"kept"}'),
-    ]
-    assert json.loads(warehouse.read("raw_other_datasets").first()[1]) == {"shop": "bakery"}
+    assert rows(loaded.select("obs_value", "col_2016_area", "rare")) == [("1", "north", None), ("2", "south", "kept")]
+    assert warehouse.read("raw_retail").first().asDict() == {"shop": "bakery"}
+    wide = warehouse.read(loading.raw_table("Retail")).first()
+    assert wide.asDict() == {f"heading_{number}": str(number) for number in range(120)}
     assert rows(warehouse.read("rpt_rejected_files").select("file_id")) == [(3,)]
 
 
 def test_a_dominant_file_is_loaded_by_many_tasks(spark, tmp_path, warehouse_dir, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_files, "RECORDS_PER_CHUNK", 4)
     dominant = stat_file(1, "OBS_COMMENT,OBS_VALUE\n" + '"a,\nb",1\n' * 5000)
     data_dir = write_inputs(tmp_path / "in", stat_files=[dominant, stat_file(2, "OBS_VALUE\n2\n")])
     builds.load_statistics_files(spark, data_dir, warehouse_dir)

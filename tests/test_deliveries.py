@@ -8,6 +8,7 @@ import pytest
 
 from lendmart.plans import builds, files, sheets
 from lendmart.sources.deliveries import STATISTICS, read_deliveries
+from lendmart.sources.warehouse import Warehouse
 from tests.made_up import csv_text
 from tests.support import assert_same, expected, read_rows, rows
 
@@ -54,6 +55,24 @@ def test_without_a_manifest_the_name_and_time_identify_a_file(spark, tmp_path):
     assert found.select("file_id").distinct().count() == 2
 
 
+def test_every_file_of_a_folder_is_loaded_or_reported(spark, tmp_path, warehouse_dir):
+    sound = b"obs_value\n1\n"
+    delivered = {
+        "labour_force.csv.gz": gzip.compress(sound),
+        "2021/labour_force.csv": sound,
+        "_labour_force.csv": sound,
+        "labour_force_cut.csv.gz": gzip.compress(sound * 99)[:-9],  # Damaged on purpose.
+        "_SUCCESS": b"",
+    }
+    (tmp_path / "stat_files/2021").mkdir(parents=True)
+    for name, content in delivered.items():
+        (tmp_path / "stat_files" / name).write_bytes(content)
+
+    assert rows(builds.load_statistics_files(spark, str(tmp_path), warehouse_dir)) == [("labour_force", 2, 2, 2)]
+    rejected = Warehouse(spark, warehouse_dir).read("rpt_rejected_files")
+    assert rows(rejected.select("file_name")) == [("_labour_force.csv",), ("labour_force_cut.csv.gz",)]
+
+
 def test_a_listed_file_must_be_there(spark, tmp_path):
     (tmp_path / "stat_files").mkdir()
     (tmp_path / "stat_files_manifest.csv").write_text("file_name,dataset\nlost.csv,labour_force\n")

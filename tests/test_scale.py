@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from lendmart.datasets import BUSINESS_TURNOVER, TURNOVER_CHANGE
 from lendmart.models.comovement import comovement_groups
-from lendmart.operators import credit, economy, quotes, revisions, skew
+from lendmart.operators import credit, economy, revisions, skew
+from lendmart.operators import sheets as cleaning
 from lendmart.operators.components import lowest_connected
 from lendmart.operators.ranking import with_total_before
 from lendmart.plans import credit as credit_plans
 from lendmart.plans import economy as economy_plans
 from lendmart.plans import files, merges, portfolio, quality, sheets, statistics
 from lendmart.plans.inputs import Inputs, delivered_values
-from lendmart.session import TUNING
+from lendmart.sources import workbooks
+from lendmart.sources.storage import checkpoint
 from tests import odd_rows
-from tests.made_up import labour, period, stat_file
+from tests.made_up import labour, loan, period, stat_file, update
 from tests.support import assert_same, expected, read_rows, rows, write_inputs
 
 
@@ -34,19 +36,19 @@ def shuffles(df) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan_of(df), re.MULTILINE))
 
 
-def test_running_totals_in_ranges(spark):
-    df = spark.range(1000).selectExpr("id % 3 AS tie", "id", "id % 7 AS weight")
-    in_one_task, in_ranges = (with_total_before(df, ["tie", "id"], df.weight, 1000, size) for size in (1000, 90))
-    assert_same(in_ranges, in_one_task)
+def test_running_totals_in_ranges(split_spark):
+    df = split_spark.range(1000).selectExpr("id % 3 AS tie", "id", "id % 7 AS weight")
+    in_one_task = df.selectExpr("*", "sum(weight) OVER (ORDER BY tie, id) - weight AS total_before")
+    assert_same(with_total_before(df, ["tie", "id"], F.col("weight")), in_one_task)
 
 
-def test_deciles_when_one_ratio_outgrows_a_task(spark, tiny_dir, tmp_path):
+def test_deciles_when_one_ratio_outgrows_a_task(split_spark, tiny_dir, tmp_path):
     data_dir = write_inputs(tmp_path, loans=odd_rows.LOANS + read_rows(tiny_dir, "loans"))
-    deciles = credit.risk_backtest(Inputs(spark, data_dir).loans(), rows_per_task=1000)
+    deciles = credit.risk_backtest(Inputs(split_spark, data_dir).loans())
     assert_same(deciles, expected(data_dir, "risk_estimate_backtest"))
 
 
-def test_history_stitched_from_eras(spark, tmp_path):
+def test_histories_stitched_from_eras(split_spark, tmp_path):
     generator = random.Random(6)
 
     def reports():
@@ -54,16 +56,17 @@ def test_history_stitched_from_eras(spark, tmp_path):
         return [labour("2019-12", 1), *(labour(period, generator.choice([1, 1, 1, 2, None])) for period in held)]
 
     deliveries = [stat_file(file_id, reports(), day=generator.randint(0, 9)) for file_id in range(40)]
-    data_dir = write_inputs(tmp_path, stat_files=deliveries)
-    delivered = Inputs(spark, data_dir).statistics_files()
-    history = revisions.history(delivered_values(delivered), delivered, files_per_task=3)
+    changes = [update(at, generator.randint(0, 30), 1, amount=generator.choice([1, 1, 1, None])) for at in range(200)]
+    data_dir = write_inputs(tmp_path, stat_files=deliveries, loans=[loan(1, amount=1)], loan_updates=changes * 2)
+    history = revisions.history(delivered_values(Inputs(split_spark, data_dir).statistics_files()))
     assert_same(history, expected(data_dir, "observation_revisions"))
+    for plan in (files.macro_mart_as_known, merges.loan_fact_history):
+        assert_same(plan(split_spark, data_dir), expected(data_dir, plan.__name__))
 
 
-def test_reconciling_with_a_rate_table_too_large_to_broadcast(spark, small_dir):
-    daily = Inputs(spark, small_dir).daily_rates()
-    report = quotes.reconcile(sheets.sheet_to_wide(spark, small_dir), daily, max_broadcast_days=0)
-    assert_same(report, expected(small_dir, "rate_reconciliation"))
+def test_reconciling_with_a_rate_table_too_large_to_broadcast(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ENTRIES", 0)
+    assert_same(sheets.rate_reconciliation(spark, small_dir), expected(small_dir, "rate_reconciliation"))
 
 
 def test_merging_a_feed_too_large_to_broadcast(spark, tiny_dir, monkeypatch):
@@ -168,11 +171,24 @@ def test_no_outlier_is_dismissed_early(spark, tmp_path):
     assert_same(statistics.series_outliers(spark, data_dir), wanted)
 
 
-def test_tuning_leaves_chosen_settings_alone(spark, tiny_dir):
-    session, (chosen, unset) = spark.newSession(), TUNING
-    session.conf.set(chosen, "7m")
-    Inputs(session, tiny_dir)
-    assert (session.conf.get(chosen), session.conf.get(unset)) == ("7m", TUNING[unset])
+def test_opening_the_inputs_changes_no_setting(spark, tiny_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    before = session.conf.getAll
+    Inputs(session, tiny_dir).loans()
+    assert session.conf.getAll == before
+
+
+def test_cleaning_workbooks_shuffles_no_cell(spark, tiny_dir):
+    decoded = checkpoint(cleaning.with_readings(workbooks.decode(Inputs(spark, tiny_dir).workbooks())))
+    plan = plan_of(cleaning.clean_read_rows(workbooks.rows(decoded)))
+    assert len(re.findall(r"\) Exchange\nInput .*\bcells#", plan)) == 1
+    assert not re.search(r"hashpartitioning\(.*row_idx", plan)
+
+
+def test_track_records_are_accumulated_once_per_profile_and_month(spark, tiny_dir):
+    plan = plan_of(credit_plans.profile_track_record(spark, tiny_dir))
+    assert set(re.findall(r"Keys \[(\d+)\]", plan)) == {"2"}
 
 
 def lose_executor(spark) -> None:
@@ -186,7 +202,7 @@ def lose_executor(spark) -> None:
 
 def test_results_outlive_the_executor_that_computed_them(spark, tiny_dir):
     results = {
-        "risk_estimate_backtest": credit.risk_backtest(Inputs(spark, tiny_dir).loans(), rows_per_task=100),
+        "risk_estimate_backtest": credit.risk_backtest(Inputs(spark, tiny_dir).loans()),
         "industry_comovement_groups": economy_plans.industry_comovement_groups(spark, tiny_dir),
         "mart_qa_report": quality.mart_qa_report(spark, tiny_dir),
     }

@@ -1,14 +1,18 @@
 """Streams give the batch answer whatever the arrival order, and lose and repeat nothing across a stop."""
 
+import gzip
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lendmart.plans import builds
 from lendmart.sources.tables import stream_table
 from lendmart.sources.warehouse import Warehouse
 from lendmart.streaming import deliveries, loans, runner
-from tests.made_up import csv_text, labour, update
+from tests.made_up import csv_text, labour, stat_file, update
 from tests.support import assert_same, expected, read_rows, rows, stop, write_inputs, write_rows
 
 STREAMS = [
@@ -35,6 +39,11 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, small_dir, tmp_path, ware
         patch.setattr(f"{stream.__module__}.StreamJob", job_that_stops_before_committing)
         stream(spark, data_dir, warehouse_dir)
 
+    apply_once = runner.StreamJob._apply_once
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(runner.StreamJob, "_apply_once", lambda *published: stop(apply_once(*published)))
+        stream(spark, data_dir, warehouse_dir)
+
     write_rows(tmp_path / "in", table, arrivals[2::3], "2")
     assert_same(stream(spark, data_dir, warehouse_dir), expected(small_dir, stream.__name__))
 
@@ -46,7 +55,7 @@ def test_late_changes_and_resends(spark, tmp_path, warehouse_dir, monkeypatch, m
     for part, changes in enumerate([[newer, newer], [older, update(3, 1, 10**9)], [newer]]):
         write_rows(tmp_path / "in", "loan_updates", changes, str(part))
     feed = stream_table(spark, str(tmp_path / "in"), "loan_updates", maxFilesPerTrigger=1)
-    state = loans.loan_state_job(Warehouse(spark, warehouse_dir), feed).catch_up()
+    state = loans.current_loans(loans.loan_state_job(Warehouse(spark, warehouse_dir), feed).catch_up())
     assert rows(state.select("loan_key", "loan_amount_usd", "update_count", "first_default_at")) == [
         (7, 2, 2, older["changed_at"]),
         (10**9, 1000, 1, None),
@@ -62,6 +71,7 @@ def test_files_landing_in_a_folder(spark, tmp_path, warehouse_dir):
     (folder / "labour_force_1.csv").write_text(delivery)
     # Made up to be malformed.
     (folder / "labour_force_2.csv").write_text('obs_value\n"1')
+    (folder / "labour_force_3.csv.gz").write_bytes(gzip.compress(delivery.encode())[:-9])
     deliveries.stream_statistics_files(spark, str(tmp_path), warehouse_dir)
     (folder / "labour_force_resent.csv").write_text(delivery)
     counts = deliveries.stream_statistics_files(spark, str(tmp_path), warehouse_dir)
@@ -69,11 +79,27 @@ def test_files_landing_in_a_folder(spark, tmp_path, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     assert rows(counts) == [("labour_force", 2020, 3, 2, 1)]
     assert spark.table(warehouse.sql_name("stg_labour_force")).count() == 3
-    assert rows(warehouse.read("raw_malformed_files").select("file_name")) == [("labour_force_2.csv",)]
-
-
-def test_a_stream_does_not_append_to_a_table_of_a_batch_job(spark, warehouse_dir):
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.publish("stg_x", spark.range(1))
-    with pytest.raises(ValueError, match="batch job"):
-        warehouse.append_batch("stg_x", spark.range(1), 0)
+    set_aside = warehouse.read(deliveries.SET_ASIDE_FILES).select("file_name")
+    assert rows(set_aside) == [("labour_force_2.csv",), ("labour_force_3.csv.gz",)]
+
+
+def test_a_stream_continues_from_a_built_warehouse(spark, tmp_path, warehouse_dir):
+    data_dir = write_inputs(tmp_path / "in", stat_files=[stat_file(1, [labour("2020-01", 5)])])
+    builds.load_statistics_files(spark, data_dir, warehouse_dir)
+    builds.build_staging(spark, data_dir, warehouse_dir)
+    write_rows(tmp_path / "in", "stat_files", [stat_file(2, [labour("2020-02", None)])], "later")
+
+    assert rows(deliveries.stream_statistics_files(spark, data_dir, warehouse_dir)) == [("labour_force", 2020, 2, 1, 0)]
+    staged = spark.table(Warehouse(spark, warehouse_dir).sql_name("stg_labour_force"))
+    assert rows(staged.select("time_period")) == [("2020-01",), ("2020-02",)]
+
+
+def test_a_small_batch_writes_only_its_own_loans_until_parts_are_merged(spark, tmp_path, warehouse_dir, monkeypatch):
+    monkeypatch.setattr("lendmart.sources.warehouse.PARTS_PER_MERGE", 3)
+    warehouse, sizes = Warehouse(spark, warehouse_dir), []
+    for part, keys in enumerate([range(50), [7], [7]]):
+        write_rows(tmp_path / "in", "loan_updates", [update(100 * part + key, part, key) for key in keys], str(part))
+        state = loans.stream_loan_state(spark, str(tmp_path / "in"), warehouse_dir)
+        sizes.append([pq.read_table(Path(folder)).num_rows for folder in warehouse.folders(loans.LOAN_STATES)])
+    assert sizes == [[50], [50, 1], [50]]
+    assert rows(state.where("update_count > 1").select("loan_key", "update_id", "update_count")) == [(7, 207, 3)]

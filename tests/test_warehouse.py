@@ -6,16 +6,18 @@ from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from lendmart.jobs import layers, loading
+from lendmart.jobs import layers, loading, publishing
 from lendmart.jobs.rebuild import Progress
-from lendmart.operators import fx
+from lendmart.operators import fx, marts
 from lendmart.operators.quality import QualityError
-from lendmart.plans import builds, credit, merges
+from lendmart.plans import builds, credit, merges, quality
 from lendmart.plans.inputs import Inputs
+from lendmart.sources import storage
 from lendmart.sources.warehouse import Warehouse
-from tests.made_up import loan, rate, sheet, update
+from tests.made_up import labour, loan, rate, sheet, stat_file, update
 from tests.support import Stopped, assert_same, expected, read_rows, rows, stop, write_inputs, write_rows
 
 
@@ -40,13 +42,38 @@ def test_a_warehouse_may_be_named_by_a_relative_path(spark, warehouse_dir):
     assert data_files(f"{warehouse_dir} b/marts/mart_x")
 
 
-def test_a_failed_write_is_not_taken_for_a_table(spark, warehouse_dir):
+def test_a_failed_write_leaves_the_old_table(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.publish("mart_x", spark.range(3))
     with pytest.raises(Exception, match="on purpose"):
         warehouse.publish("mart_x", spark.range(3).selectExpr("if(id = 2, raise_error('on purpose'), id) AS id"))
-    with pytest.raises(FileNotFoundError):
-        warehouse.read("mart_x")
+    assert rows(warehouse.read("mart_x")) == rows(spark.table(warehouse.sql_name("mart_x"))) == [(0,), (1,), (2,)]
+
+
+def test_warehouses_whose_folders_end_alike_never_mix(spark, tmp_path):
+    prod, test = (Warehouse(spark, f"{tmp_path}/{name}/wh") for name in ("prod", "test"))
+    prod.publish("mart_x", spark.range(1))
+    test.publish("mart_x", spark.range(2))
+    assert [spark.table(warehouse.sql_name("mart_x")).count() for warehouse in (prod, test, prod)] == [1, 2, 1]
+
+
+def stop_before_committing(patch, table):
+    """Stop at the worst moment: all rows and all markers are written, and only the commit file is not."""
+    write_marker = storage.write_marker
+
+    def write_unless_commit(spark, location, text):
+        (stop if "/_commits/" in location and table in text else write_marker)(spark, location, text)
+
+    patch.setattr(storage, "write_marker", write_unless_commit)
+
+
+def test_tables_are_published_together_or_not_at_all(spark, warehouse_dir, monkeypatch):
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.publish("mart_x", spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_committing(patch, "mart_y")
+        warehouse.publish_all({"mart_x": spark.range(2), "mart_y": spark.range(2)})
+    assert warehouse.read("mart_x").count() == 1 and not warehouse.has("mart_y")
 
 
 @pytest.mark.parametrize("name", ["loans", "raw_../x", "raw_A"])
@@ -59,10 +86,16 @@ def test_a_rebuild_resumes_after_its_finished_layers(spark, tiny_dir, warehouse_
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(layers, "build_marts", stop)
         builds.rebuild_warehouse(spark, tiny_dir, warehouse_dir)
-    finished = data_files(warehouse_dir)
 
-    assert_same(builds.rebuild_warehouse(spark, tiny_dir, warehouse_dir), expected(tiny_dir, "rebuild_warehouse"))
-    assert finished < data_files(warehouse_dir)
+    with monkeypatch.context() as patch:
+        patch.setattr(loading, "load_deliveries", pytest.fail)
+        for finished in ("build_staging", "build_dimensions", "build_loan_fact"):
+            patch.setattr(layers, finished, pytest.fail)
+        with monkeypatch.context() as last_step, pytest.raises(Stopped):
+            last_step.setattr(layers, "inventory", stop)
+            builds.rebuild_warehouse(spark, tiny_dir, warehouse_dir)
+        patch.setattr(layers, "build_marts", pytest.fail)
+        assert_same(builds.rebuild_warehouse(spark, tiny_dir, warehouse_dir), expected(tiny_dir, "rebuild_warehouse"))
     warehouse = Warehouse(spark, warehouse_dir)
     assert warehouse.read("rpt_loan_sample").count() == warehouse.read("rpt_executive_preview").count() == 20
     assert_same(warehouse.read("rpt_fx_coverage"), expected(tiny_dir, "fx_qa_report"))
@@ -98,11 +131,33 @@ def test_a_failed_build_leaves_the_last_mart_readable(spark, tmp_path, warehouse
     assert rows(Warehouse(spark, warehouse_dir).read(layers.PORTFOLIO_MART).drop("mart_loaded_at")) == before
 
 
-def test_a_conversion_that_multiplies_loans_fails_the_build(spark, tiny_dir, monkeypatch):
+def test_a_zero_rate_or_multiplied_loans_leave_the_old_rates_and_fact(spark, tmp_path, warehouse_dir, monkeypatch):
+    data_dir = write_inputs(tmp_path / "in", loans=[loan(1)], fx_daily=[rate("2015-03-02", 0.5)])
+    warehouse, tables = Warehouse(spark, warehouse_dir), (layers.STAGED_RATES, layers.LOAN_FACT)
+    builds.build_aud_loan_fact(spark, data_dir, warehouse_dir)
+    before = [rows(warehouse.read(table)) for table in tables]
+
     monthly_rates = fx.monthly_rates
     monkeypatch.setattr(fx, "monthly_rates", lambda daily: monthly_rates(daily).union(monthly_rates(daily)))
     with pytest.raises(QualityError, match="grain_kept"):
-        builds.build_aud_loan_fact(spark, tiny_dir)
+        builds.build_aud_loan_fact(spark, data_dir, warehouse_dir)
+    write_rows(tmp_path / "in", "fx_daily", [rate("2015-03-03", 0)], "late")
+    inputs = Inputs(spark, data_dir)
+    outcome, cause = publishing.try_release(warehouse, 1, inputs.loans(), inputs.daily_rates())
+    assert outcome == publishing.BUILD_FAILED and "rate of zero" in cause
+    assert [rows(spark.table(warehouse.sql_name(table))) for table in tables] == before
+
+
+def test_the_checks_read_what_a_load_stored(spark, tmp_path, warehouse_dir):
+    copied = [labour("2020-01", 5), labour("2020-01", 5), labour("2020-02", None)]
+    data_dir = write_inputs(tmp_path / "in", stat_files=[stat_file(1, copied)])
+    audit = builds.audit_stored_tables(spark, data_dir, warehouse_dir)
+    of_values = "table_name LIKE '%labour_force' AND column_name = 'obs_value'"
+    tables = ("raw_labour_force", "stg_labour_force")
+    assert rows(audit.where(of_values)) == [(table, "obs_value", 1, 1, 3, 1) for table in tables]
+    profile = quality.profile_raw_tables(spark, data_dir, warehouse_dir)
+    assert rows(profile.where(of_values)) == [("raw_labour_force", "obs_value", 1, 1)]
+    assert rows(quality.check_staged_duplicates(spark, data_dir, warehouse_dir))[-1] == ("labour_force", 3, 2, 1)
 
 
 def test_quarantine_stores_every_loan_once(spark, tiny_dir, warehouse_dir):
@@ -113,21 +168,20 @@ def test_quarantine_stores_every_loan_once(spark, tiny_dir, warehouse_dir):
 
 
 @pytest.mark.parametrize(
-    "merge", [merges.loan_fact_upsert, merges.fx_backfill, merges.rate_table_upsert, merges.observation_upsert]
+    "merge, last_table",
+    [
+        (merges.loan_fact_upsert, "stg_changed_months"),
+        (merges.fx_backfill, "stg_changed_months"),
+        (merges.rate_table_upsert, "fct_daily_rates"),
+        (merges.observation_upsert, "fct_current_observations"),
+    ],
 )
-def test_a_merge_survives_a_stop_and_a_repeat(spark, small_dir, warehouse_dir, monkeypatch, merge):
-    def stop_while_swapping(warehouse, table, marker):
-        """Stop at the worst moment: the old rows are gone, and the new ones are not in place yet."""
-        folders = [f"{marker['partition_by']}={value}" for value in marker["pending"]["partitions"]] or [""]
-        for folder in folders:
-            for file in data_files(Path(warehouse.path(table), folder)):
-                file.unlink()
-        stop()
-
+def test_a_merge_survives_a_stop_and_a_repeat(spark, tiny_dir, warehouse_dir, monkeypatch, merge, last_table):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Warehouse, "_finish_rewrite", stop_while_swapping)
-        merge(spark, small_dir, warehouse_dir)
-    assert_same(merge(spark, small_dir, warehouse_dir), expected(small_dir, merge.__name__))
+        stop_before_committing(patch, last_table)
+        merge(spark, tiny_dir, warehouse_dir)
+    for _ in range(2):
+        assert_same(merge(spark, tiny_dir, warehouse_dir), expected(tiny_dir, merge.__name__))
 
 
 def test_a_loan_merge_rewrites_only_touched_years(spark, tmp_path, warehouse_dir):
@@ -136,7 +190,7 @@ def test_a_loan_merge_rewrites_only_touched_years(spark, tmp_path, warehouse_dir
     data_dir = write_inputs(tmp_path / "in", loans=loans, loan_updates=updates, fx_daily=[rate("2016-01-04", 0.5)])
     warehouse = Warehouse(spark, warehouse_dir)
     builds.unconverted_loans(spark, data_dir, warehouse_dir)
-    untouched = data_files(f"{warehouse.path(layers.LOAN_FACT)}/issue_year=2014")
+    untouched = warehouse.read(layers.LOAN_FACT, [0, 2014]).inputFiles()
     merges.loan_fact_upsert(spark, data_dir, warehouse_dir)
 
     write_rows(tmp_path / "in", "loan_updates", [update(12, 4, 2, amount=1), update(13, 6, 4, "2016-01-01", 9)])
@@ -147,9 +201,10 @@ def test_a_loan_merge_rewrites_only_touched_years(spark, tmp_path, warehouse_dir
         (3, None, "untouched"),
         (4, 18, "inserted"),
     ]
-    assert untouched and untouched <= data_files(warehouse_dir)
+    assert untouched and set(untouched) <= set(warehouse.read(layers.LOAN_FACT).inputFiles())
     assert spark.table(warehouse.sql_name(layers.LOAN_FACT)).count() == 4
-    assert not data_files(f"{warehouse_dir}/_pending")
+    ever_written = sum(pq.read_metadata(file).num_rows for file in data_files(warehouse.path(layers.LOAN_FACT)))
+    assert ever_written == 3 + 2 + 2
 
 
 def test_a_merge_that_would_lose_loans_leaves_the_fact_alone(spark, tiny_dir, warehouse_dir, monkeypatch):
@@ -174,6 +229,39 @@ def test_a_backfill_leaves_all_other_loans_alone(spark, tmp_path, warehouse_dir)
     assert rows(warehouse.read(layers.LOAN_FACT).where("loan_key <> 2")) == others
 
 
+@pytest.fixture
+def late_month(tmp_path):
+    """March has a rate of 0.25 only in a report. Of its two loans one is corrected, and a third moves in from May."""
+    return write_inputs(
+        tmp_path / "in",
+        loans=[loan(1), loan(2), loan(3, "2015-05-01")],
+        loan_updates=[update(10, 1, 2, amount=500), update(11, 1, 3, amount=100)],
+        sheet_cells=sheet(1, {0: ["Series ID", "FXRUSD"], 1: [date(2015, 3, 2), 0.25]}),
+        raw_labour_force=[labour("2015-03", 6), labour("2015-03", 60, "Participation rate")],
+        stat_files=[stat_file(1, [labour("2015-03", 5), labour("2015-03", None, "Participation rate")], day=9)],
+    )
+
+
+def test_later_merges_keep_backfilled_rates(spark, late_month, warehouse_dir):
+    for job in (merges.fx_backfill, builds.build_marts, merges.loan_fact_upsert, merges.portfolio_incremental_refresh):
+        job(spark, late_month, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    mart = warehouse.read(layers.PORTFOLIO_MART).drop("mart_loaded_at")
+    assert rows(mart.select("loan_count", "total_loan_amount_aud", "missing_exchange_rate_count")) == [(3, 6400, 0)]
+    assert_same(mart, marts.portfolio_from_fact(warehouse.read(layers.LOAN_FACT)))
+
+
+def test_a_refresh_gives_the_same_mart_in_any_order_and_ignores_older_files(spark, late_month, warehouse_dir):
+    builds.build_marts(spark, late_month, warehouse_dir)
+    merges.loan_fact_upsert(spark, late_month, warehouse_dir)
+    older = stat_file(2, [labour("2015-03", 7), labour("2015-03", 70, "Participation rate")], day=1)
+    for _ in range(2):
+        mart = merges.refresh_warehouse(spark, late_month, warehouse_dir)
+        figures = mart.select("issue_month", "total_loan_amount_aud", "unemployment_rate", "participation_rate")
+        assert rows(figures) == [(date(2015, 3, 1), 6400, 5, None)]
+        write_rows(Path(late_month), "stat_files", [older])
+
+
 def test_a_repeated_refresh_leaves_the_same_mart(spark, tiny_dir, warehouse_dir):
     wanted = expected(tiny_dir, "portfolio_incremental_refresh")
     for _ in range(2):

@@ -91,7 +91,7 @@ def test_streamed_workbooks_leave_the_latest_quotes(spark, known, tmp_path, ware
         current = stream_workbook_rates(spark, str(tmp_path / "in"), warehouse_dir)
     columns = "rate_date, series, value, workbook_id"
     assert_same(current, latest(known, "sheet_clean", columns, "rate_date, series", "value IS NOT NULL"))
-    set_aside = Warehouse(spark, warehouse_dir).read("raw_unreadable_workbooks")
+    set_aside = Warehouse(spark, warehouse_dir).read("rpt_set_aside_workbooks")
     assert rows(set_aside.select("content")) == sorted((file["content"],) for file in DAMAGED)
 
 
