@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendmart.llm.batches import list_array, offsets_of, ranges, slices, text_slices, utf8_bytes
 from lendmart.llm.corpus import whole_text
@@ -59,9 +60,10 @@ class Template:
 
     def __post_init__(self) -> None:
         controls = self.controls()
-        overlap = any(other.startswith(one[cut:]) for one in controls for other in controls for cut in range(1, len(one)))
+        endings = tuple(one[cut:] for one in controls for cut in range(1, len(one)))
+        overlap = any(one.startswith(endings) for one in controls)
         if len(self.escape) != 1 or overlap or any(len(one) < 2 or self.escape in one for one in controls):
-            raise ValueError("Control strings need two characters or more, must not overlap, and must not hold the escape.")
+            raise ValueError("Control strings need two characters or more, and must not overlap or hold the escape.")
 
     def controls(self) -> tuple[str, ...]:
         return (self.turn_start, self.role_end, self.turn_end, *self.reserved)
@@ -128,8 +130,7 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
         yield pa.RecordBatch.from_pylist(audits, _AUDIT)
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    columns = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return ordered.mapInArrow(audit, columns)
+    return ordered.mapInArrow(audit, from_arrow_schema(_AUDIT))
 
 
 def _assemble(batch: pa.RecordBatch, template: Template) -> pa.RecordBatch:

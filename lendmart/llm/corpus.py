@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.operators.skew import STRIPE, with_stripe
-
-# Lookup tables hold a few fixed-width columns, so this many rows take some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
+from lendmart.operators import skew
 
 
 def document_id() -> Column:
@@ -35,17 +32,10 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def join_by_row(rows: DataFrame, table: DataFrame, entries: int, how: str) -> DataFrame:
-    """Join on ``row_key`` to a table that holds ``entries`` narrow entries, without moving ``rows`` if those are few."""
-    return rows.join(table.hint("broadcast" if entries <= BROADCAST_ROWS else "merge"), "row_key", how)
+    """Join on ``row_key`` to a table with that many narrow ``entries``, without moving ``rows`` if they are few."""
+    return rows.join(table.hint("broadcast" if entries <= skew.MAX_BROADCAST_ENTRIES else "merge"), "row_key", how)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-    """Inner-join ``rows`` to a checkpointed ``table`` that has one narrow row per ``key``.
-
-    A table that proves small is broadcast. Otherwise the rows of each key are dealt into stripes by ``spread_by``.
-    """
-    if table.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key)
-    striped = with_stripe(rows, spread_by)
-    copies = striped.select(key, STRIPE).distinct().join(table.hint("merge"), key)
-    return striped.join(copies.hint("merge"), [key, STRIPE]).drop(STRIPE)
+    """Inner-join ``rows`` to a checkpointed ``table`` that has one narrow row per ``key``, however hot a key is."""
+    return skew.look_up(rows, table, table.count(), [key], spread_by, "inner")

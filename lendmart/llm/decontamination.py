@@ -11,7 +11,7 @@ Case and punctuation are ignored. Documents are not shuffled: the index travels
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -155,8 +155,8 @@ class _Shard:
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for row, item, start in sorted(self._candidates(words)):
             known, _ = best.get((row, item), (0.0, 0))
-            if known < 1 and (similarity := self._similarity(words, row, item, start)) > known:
-                best[row, item] = (similarity, max(start, 0))
+            if known < 1 and (passage := self._verify(words, row, item, start))[0] > known:
+                best[row, item] = passage
         found = ((row, self._items[item][0], *passage) for (row, item), passage in best.items())
         return [leak for leak in found if leak[2] >= self._search.min_similarity]
 
@@ -171,18 +171,20 @@ class _Shard:
                 candidates.update(zip(*found[:, is_whole].tolist()))
         return candidates
 
-    def _similarity(self, words: Words, row: int, item: int, start: int) -> float:
-        """The share of the item's weight in the passage at ``start``, with a little room for inserted words."""
+    def _verify(self, words: Words, row: int, item: int, start: int) -> tuple[float, int]:
+        """The share of the item's weight at ``start``, with some room for inserted words, and its first word there."""
         _, text, weights = self._items[item]
         item_words, room = text.split(" "), self._search.shingle_words
-        uses = words.uses[words.offsets[row] : words.offsets[row + 1]]
-        passage = words.vocabulary.take(uses[max(start - room, 0) : start + len(item_words) + room])
-        available, shared = Counter(self._shingles(passage.to_numpy(zero_copy_only=False))), 0.0
+        low, high = max(start - room, 0), start + len(item_words) + room
+        passage = words.vocabulary.take(words.uses[words.offsets[row] : words.offsets[row + 1]][low:high])
+        places = defaultdict(deque)
+        for place, shingle in enumerate(self._shingles(passage.to_numpy(zero_copy_only=False)), low):
+            places[shingle].append(place)
+        shared, first = 0.0, high
         for shingle, weight in zip(self._shingles(item_words), weights):
-            if available[shingle]:
-                available[shingle] -= 1
-                shared += weight
-        return round(shared / sum(weights), 9)
+            if places[shingle]:
+                shared, first = shared + weight, min(first, places[shingle].popleft())
+        return round(shared / sum(weights), 9), first
 
     def _shingles(self, words: Sequence[str]) -> Iterator[tuple[str, ...]]:
         return zip(*(words[ahead:] for ahead in range(self._search.shingle_words)))
@@ -226,7 +228,7 @@ def _shards(items: DataFrame, search: LeakSearch) -> Iterator[list[tuple]]:
 def _leaks(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     keyed = docs.select(row_key(), whole_text().alias("text")).select("row_key.*", "text")
     found = reduce(DataFrame.union, (_search_shard(keyed, shard, search) for shard in _shards(items, search)))
-    return checkpoint(found.select(F.struct("doc_id", "digest").alias("row_key"), "item_id", "similarity", "first_word"))
+    return checkpoint(found.withColumn("row_key", F.struct("doc_id", "digest")).drop("doc_id", "digest"))
 
 
 def _search_shard(keyed: DataFrame, items: list[tuple], search: LeakSearch) -> DataFrame:
@@ -237,7 +239,8 @@ def _search_shard(keyed: DataFrame, items: list[tuple], search: LeakSearch) -> D
         for batch in text_slices(batches):
             if leaks := shard.leaks(split_words(batch["text"])):
                 rows, item_ids, similarities, first_words = map(list, zip(*leaks))
-                found = {"item_id": pa.array(item_ids, pa.int64()), "similarity": similarities, "first_word": first_words}
+                item_ids = pa.array(item_ids, pa.int64())
+                found = {"item_id": item_ids, "similarity": similarities, "first_word": first_words}
                 yield pa.record_batch({name: batch[name].take(rows) for name in ("doc_id", "digest")} | found)
 
     return keyed.mapInArrow(scan, _LEAKS)

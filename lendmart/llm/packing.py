@@ -58,9 +58,13 @@ def packed_sequences(
 
 
 def cut_pieces(
-    docs: DataFrame, capacity: int = CAPACITY, end_id: int = 0, tokenizer_path: str | None = None, with_ids: bool = False
+    docs: DataFrame,
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    tokenizer_path: str | None = None,
+    with_ids: bool = False,
 ) -> DataFrame:
-    """Tokenize each row, append ``end_id``, and cut it into pieces of ``capacity`` ids, of which the first may be short.
+    """Tokenize each row, append ``end_id``, and cut it into pieces of ``capacity`` ids; the first may be shorter.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and on request ``ids``. A null or empty text is
     one piece of one id, and a repeated row gives its pieces again.

@@ -122,7 +122,8 @@ def _scan(docs: DataFrame) -> DataFrame:
     text = whole_text()
 
     def trimmed(match: Column) -> Column:
-        return finding(match["start"], match["start"] + F.length(F.rtrim(match["value"], F.lit("./+-"))), DISCOVERED_KIND)
+        length = F.length(F.rtrim(match["value"], F.lit("./+-")))
+        return finding(match["start"], match["start"] + length, DISCOVERED_KIND)
 
     def with_candidates(seeds: Column) -> Column:
         tokens = F.transform(matches(text, _CANDIDATE), trimmed)
@@ -152,7 +153,9 @@ def _pattern_uses(scanned: DataFrame) -> DataFrame:
 
     left = [F.try_element_at("before", F.lit(place)) for place in (-2, -1)]
     right = [F.try_element_at("after", F.lit(place)) for place in (1, 2)]
-    patterns = F.array(pattern("%s _", *left), pattern("%s _", left[1]), pattern("_ %s", right[0]), pattern("_ %s", *right))
+    patterns = F.array(
+        pattern("%s _", *left), pattern("%s _", left[1]), pattern("_ %s", right[0]), pattern("_ %s", *right)
+    )
     return (
         scanned.select("row_key", F.inline("mentions"))
         .withColumns({side: _context_words(F.col(side)) for side in ("before", "after")})
@@ -180,7 +183,8 @@ def _specific_edges(docs: DataFrame, uses: DataFrame, settings: Bootstrap) -> Da
     totals = edges.groupBy("pattern", "phrase").agg(F.count("*").alias("n"), F.sum("mentions").alias("mentions"))
     supported = checkpoint(totals.where(F.col("n") / (F.col("n") + settings.doubt) >= settings.min_confidence))
     counts = _phrase_counts(docs, checkpoint(supported.select("phrase").distinct()))
-    specific = supported.join(counts, "phrase").where(F.col("mentions") >= settings.min_specificity * F.col("occurrences"))
+    is_specific = F.col("mentions") >= settings.min_specificity * F.col("occurrences")
+    specific = supported.join(counts, "phrase").where(is_specific)
     kept = look_up(edges, checkpoint(specific.select("pattern")), "pattern", "instance")
     return checkpoint(kept.select("pattern", "instance", "is_seed"))
 
@@ -197,7 +201,8 @@ def _bootstrap(docs: DataFrame, uses: DataFrame, settings: Bootstrap) -> DataFra
 
     def score_instances(patterns: DataFrame) -> DataFrame:
         score = settings.decay * (1 - F.product(1 - F.col("confidence")))
-        return checkpoint(look_up(unknown, patterns, "pattern", "instance").groupBy("instance").agg(score.alias("score")))
+        vouched = look_up(unknown, patterns, "pattern", "instance")
+        return checkpoint(vouched.groupBy("instance").agg(score.alias("score")))
 
     trusted, n_trusted = score_patterns(seed_scores), 0
     for _ in range(settings.max_hops - 1):
@@ -214,4 +219,5 @@ def _with_discoveries(rows: DataFrame, docs: DataFrame, scanned: DataFrame, sett
     candidates = uses.where(F.col("span.kind") == DISCOVERED_KIND).select("row_key", "span", "pattern")
     marked = checkpoint(look_up(candidates, _bootstrap(docs, uses, settings), "pattern", "row_key"))
     by_row = marked.groupBy("row_key").agg(F.sort_array(F.collect_set("span")).alias("discovered"))
-    return join_by_row(rows, by_row, marked.count(), "left").withColumn("discovered", F.coalesce("discovered", F.array()))
+    joined = join_by_row(rows, by_row, marked.count(), "left")
+    return joined.withColumn("discovered", F.coalesce("discovered", F.array()))

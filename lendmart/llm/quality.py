@@ -35,7 +35,7 @@ _PRIOR_RIGHT, _PRIOR_WRONG = 2.0, 0.5
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes on a ``measure`` of the signals: good up to ``good``, bad beyond ``bad``, and else or on null not at all."""
+    """Votes on a ``measure`` of the signals: good up to ``good``, bad beyond ``bad``, and otherwise not at all."""
 
     name: str
     measure: Callable[[Column], Column]

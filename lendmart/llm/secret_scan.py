@@ -64,7 +64,8 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
 
     def slide_over(symbols: Column) -> Column:
         def slide(before: Column, at: Column) -> Column:
-            counts, entering, leaving = before["counts"], symbols[at], F.coalesce(F.get(symbols, at - window), F.lit(-1))
+            counts, entering = before["counts"], symbols[at]
+            leaving = F.coalesce(F.get(symbols, at - window), F.lit(-1))
             lost = F.when(leaving >= 0, gains[counts[leaving] - 1]).otherwise(0)
             weight = before["weight"] + F.when(entering != leaving, gains[counts[entering]] - lost).otherwise(0)
             moved = F.transform(counts, lambda n, own: n + (own == entering).cast("int") - (own == leaving).cast("int"))

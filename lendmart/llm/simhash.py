@@ -74,7 +74,9 @@ def drop_near_duplicates(
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE) -> DataFrame:
+def link_fingerprints(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Links (node, parent) that connect different ``fingerprint`` values just as all their close pairs would."""
     masks = _cell_masks(fingerprints.count(), max_distance, tile_size)
     cells = F.array(*(F.xxhash64(F.lit(at), F.col("fingerprint").bitwiseAND(mask)) for at, mask in enumerate(masks)))

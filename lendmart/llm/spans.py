@@ -146,7 +146,8 @@ def placeholder(span: Column) -> Column:
 
 def describe(found: Column) -> Column:
     """Findings as text: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(found, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(found, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
 
 
 def _reach(ordered: Column) -> Column:

@@ -26,7 +26,8 @@ MAX_SEGMENTS_PER_LEAF = 64
 
 _CHARS, _TOKENS = 0, 1
 _EDITS = "array<struct<start:long,end:long,replacement:string>>"
-_RESULT = "doc_id long, text string, tree binary, n_tokens long, n_tokens_before long, n_edits long, reencoded_chars long"
+_COUNTS = "n_tokens long, n_tokens_before long, n_edits long, reencoded_chars long"
+_RESULT = f"doc_id long, text string, tree binary, {_COUNTS}"
 
 
 class Edit(NamedTuple):
