@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lendmart.llm.corpus import join_by_row, keyed_rows, look_up, row_key, whole_text
 from lendmart.llm.spans import excerpt, finding, findings, fixed_width, let, matches, replace_findings, tail, uncovered
+from lendmart.operators import skew
 from lendmart.sources.storage import checkpoint
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -166,14 +167,16 @@ def _pattern_uses(scanned: DataFrame) -> DataFrame:
 
 
 def _phrase_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How often each wanted ``phrase`` of one or two words occurs in the whole corpus."""
+    """How often each ``phrase`` of one or two words occurs in the whole corpus; just the ``wanted``, if few."""
 
     def phrases(words: Column) -> Column:
         return F.concat(words, F.zip_with(words, tail(words), lambda one, later: F.concat(one, F.lit(" "), later)))
 
-    every = docs.select("doc_id", F.explode_outer(let(_context_words(whole_text()), phrases)).alias("words"))
-    hashed = every.select("doc_id", F.xxhash64("words").alias("phrase"))
-    return look_up(hashed, wanted, "phrase", "doc_id").groupBy("phrase").agg(F.count("*").alias("occurrences"))
+    every = docs.select(F.explode_outer(let(_context_words(whole_text()), phrases)).alias("words"))
+    hashed = every.select(F.xxhash64("words").alias("phrase"))
+    if wanted.count() <= skew.MAX_BROADCAST_ENTRIES:
+        hashed = hashed.join(F.broadcast(wanted.select("phrase")), "phrase", "left_semi")
+    return hashed.groupBy("phrase").agg(F.count("*").alias("occurrences"))
 
 
 def _specific_edges(docs: DataFrame, uses: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -182,7 +185,7 @@ def _specific_edges(docs: DataFrame, uses: DataFrame, settings: Bootstrap) -> Da
     edges = checkpoint(uses.groupBy("pattern", "phrase", "instance").agg(is_seed, F.count("*").alias("mentions")))
     totals = edges.groupBy("pattern", "phrase").agg(F.count("*").alias("n"), F.sum("mentions").alias("mentions"))
     supported = checkpoint(totals.where(F.col("n") / (F.col("n") + settings.doubt) >= settings.min_confidence))
-    counts = _phrase_counts(docs, checkpoint(supported.select("phrase").distinct()))
+    counts = _phrase_counts(docs, supported)
     is_specific = F.col("mentions") >= settings.min_specificity * F.col("occurrences")
     specific = supported.join(counts, "phrase").where(is_specific)
     kept = look_up(edges, checkpoint(specific.select("pattern")), "pattern", "instance")
