@@ -63,12 +63,14 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark, characters):
 
 def test_random_strings_are_found_even_inside_regular_ones(spark):
     secrets = [RANDOM_KEY + "==", RANDOM_KEY.center(432, "A"), "9F3A7C1E5B08D264E7A1C93B", "K7QZ2MXW4TB9RJ5NHV3D"]
+    secrets.append("live_qZpLxVmKdTfBwRnYhCsJgUeA")
     assert discoveries(spark, [f"use {secret} now" for secret in secrets]) == [[secret] for secret in secrets]
 
 
 def test_the_allow_list_suppresses_look_alikes(spark):
     harmless = [
         "Donaudampfschifffahrtsgesellschaftskapitaen",
+        "getXMLHttpRequest2FromUrlById",
         "3f2b8c1e-9d47-4a65-b0e3-7c5d1f8a2e96",
         f"sha256-{RANDOM_KEY}",
         "docs/v2/quick-jumping_wolves/2019/ZebraMix7",
