@@ -7,10 +7,13 @@ repeated rows in the second; nulls in other columns, and further columns, pass t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.llm import decontamination, packing, pii, quality, simhash
+from lendmart.session import session_builder
 from lendmart.sources.storage import fresh_path, shared_folder
 from lendmart.sources.tables import read_table_as_stored
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{output_dir}/{name}", compression="zstd")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for each stage's result")
+    arguments = parser.parse_args()
+    run(session_builder().getOrCreate(), arguments.data, arguments.output).show()
