@@ -50,6 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--warehouse", required=True)
     show.add_argument("--rows", type=int, default=20, help="how many rows to show")
     show.set_defaults(command=_show)
+
+    superseded = commands.add_parser("superseded", help="list the folders that a stored table no longer uses")
+    superseded.add_argument("table")
+    superseded.add_argument("--warehouse", required=True)
+    superseded.set_defaults(command=_superseded)
     return parser
 
 
@@ -85,5 +90,10 @@ def _show(args: argparse.Namespace) -> None:
     Warehouse(session_builder().getOrCreate(), args.warehouse).read(args.table).show(args.rows, truncate=40)
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    for folder in Warehouse(session_builder().getOrCreate(), args.warehouse).superseded(args.table):
+        print(folder)
+
+
 if __name__ == "__main__":
     main()

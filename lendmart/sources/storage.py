@@ -61,7 +61,7 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def matching(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The names in a small folder that start with ``prefix``."""
     file_system, path = _resolve(spark, folder)
     names = (status.getPath().getName() for status in file_system.listStatus(path))

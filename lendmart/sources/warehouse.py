@@ -74,9 +74,15 @@ class Warehouse:
         self._switch({f"stream_{stream}": {"batch_id": batch_id}})
 
     def folders(self, table: str) -> list[str]:
-        """The folders that make up a table now. Any other under its ``path`` is superseded."""
+        """The folders that make up a table now."""
         return [f"{self.path(table)}/{part.folder}" for part in self._parts(table)]
 
+    def superseded(self, table: str) -> list[str]:
+        """The writes of a table that it no longer uses. They can be deleted while no job or old reader is running."""
+        used = {part.folder.partition("/")[0] for part in self._parts(table)}
+        versions = storage.names_in(self.spark, self.path(table))
+        return [f"{self.path(table)}/{version}" for version in versions if version not in used]
+
     def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now. Later writes do not change the result."""
         marker = self._marker(table)
@@ -153,7 +159,7 @@ class Warehouse:
             return [Part(version)]
         # The files keep the column as well, so that folders from different writes can be read as one table.
         df.withColumn(_FOLDER_COLUMN, F.col(partition_by)).write.parquet(folder, partitionBy=_FOLDER_COLUMN)
-        names = storage.matching(self.spark, folder, f"{_FOLDER_COLUMN}=")
+        names = storage.names_in(self.spark, folder, f"{_FOLDER_COLUMN}=")
         return [Part(f"{version}/{name}", int(name.partition("=")[2])) for name in names]
 
     def _parts(self, table: str) -> list[Part]:

@@ -32,6 +32,9 @@ def test_publishing_replaces_and_is_readable_by_name(spark, warehouse_dir):
         warehouse.publish("mart_x", spark.range(size).selectExpr("id", "int(id % 3) AS part"), "part")
     assert rows(spark.table(warehouse.sql_name("mart_x"))) == [(0, 0), (1, 1)]
 
+    [first_write] = warehouse.superseded("mart_x")
+    assert spark.read.parquet(first_write).count() == 5
+
     spark.sql(f"DROP TABLE {warehouse.sql_name('mart_x')}")
     assert rows(spark.table(Warehouse(spark, warehouse_dir).register("mart_x"))) == [(0, 0), (1, 1)]
 
