@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lendmart.llm.batches import list_array, offsets_of, ranges, text_slices
 from lendmart.llm.corpus import texts
-from lendmart.llm.tokenizer import Encoder, checksums, share_tokenizer
+from lendmart.llm.tokenizer import checksums, encoder_for, share_tokenizer
 from lendmart.shipping import ship_with_tasks
 from lendmart.sources.storage import checkpoint
 
@@ -69,13 +69,11 @@ def cut_pieces(
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and on request ``ids``. A null or empty text is
     one piece of one id, and a repeated row gives its pieces again.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"]).ended_by(end_id)
+            ids, offsets = encoder_for(tokenizer).encode(batch["text"]).ended_by(end_id)
             more_pieces, first_extra = np.divmod(np.diff(offsets) - 1, capacity)
             row = np.repeat(np.arange(batch.num_rows), more_pieces + 1)
             piece = ranges(np.zeros_like(more_pieces), more_pieces + 1).astype(np.int32)

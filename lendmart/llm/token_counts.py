@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendmart.llm.batches import text_slices, utf8_bytes
 from lendmart.llm.corpus import document_id, whole_text
-from lendmart.llm.tokenizer import CUT_CONTEXT, Encoder, share_tokenizer
+from lendmart.llm.tokenizer import CUT_CONTEXT, Encoder, encoder_for, share_tokenizer
 from lendmart.shipping import ship_with_tasks
 
 SEGMENTS_PER_LEAF = 16
@@ -135,13 +135,11 @@ def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_path: str | None
 
 
 def _update(rows: DataFrame, tree: Column, edits: Column, tokenizer_path: str | None) -> DataFrame:
-    definition = share_tokenizer(rows.sparkSession, tokenizer_path)
+    tokenizer = share_tokenizer(rows.sparkSession, tokenizer_path)
 
     def update_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or Encoder(definition.value)
-            yield _update_batch(batch, encoder)
+            yield _update_batch(batch, encoder_for(tokenizer))
 
     columns = (whole_text().alias("text"), tree.cast("binary").alias("tree"), edits.cast(_EDITS).alias("edits"))
     return rows.select(document_id(), *columns).mapInArrow(update_partition, _RESULT)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lendmart.llm.batches import list_array, offsets_of, text_slices
 from lendmart.llm.corpus import texts
 from lendmart.llm.rans import Coder, quantize
-from lendmart.llm.tokenizer import Encoder, checksums, share_tokenizer
+from lendmart.llm.tokenizer import checksums, encoder_for, share_tokenizer
 from lendmart.shipping import ship_with_tasks
 from lendmart.sources.storage import shared_folder, work_folder
 
@@ -94,13 +94,13 @@ def read_token_store(
 
 def _plain_blocks(docs: DataFrame, end_id: int, tokenizer_path: str | None, block_tokens: int) -> DataFrame:
     """Sort the documents into ranges and tokenize each range into blocks, which count the ids that they hold."""
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, n_held, offset = None, [], 0, 0
+        held, n_held, offset = [], 0, 0
         for batch in text_slices(batches):
-            encoder, range_id = encoder or Encoder(definition.value), batch["range_id"][0].as_py()
-            ids, bounds = encoder.encode(batch["text"]).ended_by(end_id)
+            range_id = batch["range_id"][0].as_py()
+            ids, bounds = encoder_for(tokenizer).encode(batch["text"]).ended_by(end_id)
             for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):
                 if held and n_held + len(own) > block_tokens:
                     yield _plain_block(range_id, offset, held)

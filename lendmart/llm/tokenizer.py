@@ -2,7 +2,7 @@
 
 Such a tokenizer first splits a text into pre-tokens and never merges across them. Texts are cut here at places where
 that split is certain to fall, whatever the rest of the text holds. The library encodes the *segments* between the cuts
-that a task has not met before, and the ids are exactly those that it gives for the whole text.
+that a worker has not met before, and the ids are exactly those that it gives for the whole text.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from lendmart.shipping import ship_with_tasks
 DEFAULT_FILE = "byte_bpe_50k.json"
 # Whether a cut is made depends on no more than this many characters on either side of it.
 CUT_CONTEXT = 2
-# A task forgets the segments that it has met once they take about this many bytes.
+# A worker forgets the segments that it has met once they take about this many bytes.
 MEMORY_BYTES = 100 << 20
 _BYTES_PER_ENTRY = 130
 _SEGMENTS_PER_CALL = 64
@@ -95,7 +95,14 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         or len(cut_points(data, offsets)) > len(offsets)
     ):
         raise ValueError("Only byte-level BPE tokenizers that leave the text as it is are supported.")
-    return spark.sparkContext.broadcast(definition)
+    return spark.sparkContext.broadcast({"definition": definition})
+
+
+def encoder_for(shared: Broadcast) -> Encoder:
+    """The encoder of this worker process. It is kept with the broadcast, so later tasks find its memory filled."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
 
 
 class Encoded(NamedTuple):
