@@ -46,7 +46,7 @@ CHARACTER_CLASSES = (
 
 ALLOWED = (
     r"^(?:[A-Z]?[a-z/_-]*+[0-9]*+[a-z/_-]*+|[A-Z/_-]*+[0-9]*+)$",  # words in one case, with at most one number
-    r"^(?:[A-Z]{0,5}+[a-z]{3,}+[0-9]*+|As|By|Id|In|Is|Of|On|To)++$",  # names in camel case
+    r"^(?:[A-Z]{0,5}+[a-z]{2,}+[0-9]*+|As|By|Id|In|Is|Of|On|To)++$",  # names in camel case
     r"^/*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++)(?:[/_+-]++[A-Z]*+[a-z]*+[0-9]*+|[A-Z][a-z]{2,}+[0-9]*+)++$",  # paths
     r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
     r"^sha(?:1|256|384|512)-",  # integrity hashes of web resources
