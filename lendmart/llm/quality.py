@@ -27,6 +27,7 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _REPEAT_WINDOW = 3
+_PLACE_BITS = 31
 _MAX_STEPS = 500
 _TOLERANCE = 1e-7
 # Before any evidence, a rule counts as having cast this many right and wrong votes on each class of documents.
@@ -53,9 +54,9 @@ def _ratio(part: str, whole: str) -> Callable[[Column], Column]:
 
 RULES = (
     Rule("symbols", _ratio("n_symbols", "n_words"), good=0.02, bad=0.1),
-    Rule("non_letters", lambda signals: 1 - _ratio("n_letters", "word_chars")(signals), good=0.1, bad=0.2),
+    Rule("non_letters", _ratio("n_non_letters", "word_chars"), good=0.1, bad=0.2),
     Rule("letterless_words", _ratio("n_letterless_words", "n_words"), good=0.05, bad=0.2),
-    Rule("capitals", _ratio("n_capitals", "n_letters"), good=0.1, bad=0.3),
+    Rule("capitals", _ratio("n_capitals", "word_chars"), good=0.1, bad=0.3),
     Rule("punctuation_runs", _ratio("n_punctuation_runs", "n_words"), good=0.02, bad=0.1),
     Rule("repeated_phrases", _ratio("n_repeat_words", "n_words"), good=0.1, bad=0.3),
     Rule("stuttering", _ratio("n_stutters", "n_words"), good=0.05, bad=0.15),
@@ -68,10 +69,11 @@ RULES = (
 def text_signals(text: Column) -> Column:
     """A struct of counts over a non-null text. Words are runs of anything but ASCII white space."""
 
-    def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def measure(parts: Column) -> Column:
+        def occurrences(pattern: str) -> Column:
+            return F.regexp_count(parts["outline"], F.lit(pattern))
 
-    def measure(words: Column, lines: Column) -> Column:
+        words, lines = parts["words"], parts["lines"]
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -79,42 +81,56 @@ def text_signals(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
-            "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
+            "n_non_letters": occurrences(r"[^\s\p{L}\p{M}]"),
             "n_capitals": occurrences(r"\p{Lu}"),
             "n_letterless_words": occurrences(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
             "n_punctuation_runs": occurrences(r"[!?#*$%&|<>]{2,}"),
             "n_sentences": occurrences(r"[.!?](?!\S)"),
-            "n_stutters": F.size(F.array_remove(F.zip_with(words, tail(words), lambda a, b: a.eqNullSafe(b)), False)),
+            "n_stutters": F.size(F.filter(tail(words), lambda word, at: word == words[at])),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return let(all_words, lambda words: let(all_lines, lambda lines: measure(words, lines)))
+    all_parts = F.struct(
+        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(" \t\v\f\r")) != "").alias("lines"),
+        # Each run of plain lower-case words shrinks to one letter, which leaves the patterns far less to search.
+        F.regexp_replace(text, "[a-z][a-z ]*[a-z]", "a").alias("outline"),
+    )
+    return let(all_parts, measure)
 
 
 def _repeat_words(words: Column) -> Column:
-    """The number of words that lie in a three-word window which the text holds more than once."""
+    """The number of words that lie in a three-word window which the text holds more than once.
 
-    def entry(word: Column, place: Column) -> Column:
-        following = (words[place + ahead] for ahead in range(1, _REPEAT_WINDOW))
-        return F.concat_ws(" ", word, *following, place.cast("string"))
-
-    def repeated_places(entries: Column) -> Column:
-        def with_twin(windows: Column) -> Column:
-            return F.filter(
-                entries, lambda _, at: (windows[at] == F.get(windows, at - 1)) | (windows[at] == F.get(windows, at + 1))
-            )
+    Windows are first compared by a hash, packed above their place. Only those that share one are compared as text.
+    """
 
-        twins = let(F.transform(entries, lambda one: F.substring_index(one, " ", _REPEAT_WINDOW)), with_twin)
-        return F.sort_array(F.transform(twins, lambda one: F.substring_index(one, " ", -1).cast("int")))
+    def window(place: Column) -> list[Column]:
+        return [words[place], *(words[place + ahead] for ahead in range(1, _REPEAT_WINDOW))]
 
     def covered(places: Column) -> Column:
         new_words = F.zip_with(places, tail(places), lambda one, later: F.least(later - one, F.lit(_REPEAT_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
-    return let(let(F.sort_array(F.transform(first_words, entry)), repeated_places), covered)
+    starts = tail(words, _REPEAT_WINDOW - 1)
+    packed = F.transform(starts, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), _PLACE_BITS) + at)
+    alike = _with_twin(packed, lambda entry: F.shiftright(entry, _PLACE_BITS))
+    suspects = F.transform(alike, lambda entry: entry.bitwiseAND(2**_PLACE_BITS - 1).cast("int"))
+    spelled = F.transform(suspects, lambda at: F.concat_ws(" ", *window(at), at.cast("string")))
+    equal = _with_twin(spelled, lambda entry: F.substring_index(entry, " ", _REPEAT_WINDOW))
+    return let(F.sort_array(F.transform(equal, lambda entry: F.substring_index(entry, " ", -1).cast("int"))), covered)
+
+
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key, which must be a leading part of them, with another."""
+
+    def among(ordered: Column) -> Column:
+        def by_neighbours(keys: Column) -> Column:
+            return F.filter(ordered, lambda _, at: keys[at].isin(F.get(keys, at - 1), F.get(keys, at + 1)))
+
+        return let(F.transform(ordered, key), by_neighbours)
+
+    return let(F.sort_array(entries), among)
 
 
 @dataclass(frozen=True)
