@@ -23,7 +23,8 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """A join key that is never null, and that tells apart different texts under one id."""
-    return F.struct(document_id(), F.xxhash64(whole_text()).alias("digest")).alias("row_key")
+    # A join would cast keys that differ in nullability, and Spark would then not know how its result is partitioned.
+    return F.struct(document_id(), F.xxhash64(whole_text())).cast("struct<doc_id:long,digest:long>").alias("row_key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -60,6 +60,11 @@ def test_one_row_of_each_group_stays(spark, rows, expected):
     assert bag(simhash.drop_near_duplicates(documents(spark, rows))) == bag(documents(spark, keepers))
 
 
+def test_texts_are_shuffled_only_once(spark, capsys):
+    simhash.drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")]).checkpoint()).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|row)#", capsys.readouterr().out)) == 1
+
+
 @pytest.mark.parametrize(("max_distance", "tile_size"), [(4, 512), (4, 16), (2, 16), (0, 16)])
 def test_no_link_is_lost_in_a_crowded_cell(spark, max_distance, tile_size):
     draw = random.Random(4)
