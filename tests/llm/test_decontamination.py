@@ -1,5 +1,6 @@
 """Leaked items are found wherever and however they stand, and clean documents are left alone."""
 
+import random
 import re
 from collections import Counter
 
@@ -81,6 +82,19 @@ def test_copies_and_near_copies_are_leaks(spark, shard_words):
     ]
 
 
+def test_nearly_all_edited_copies_that_are_similar_enough_are_found(spark):
+    draw, originals, edited = random.Random(8), [prose(20 + seed % 60, seed) for seed in range(300)], []
+    for original in originals:
+        words, at = original.split(), draw.randrange(20)
+        words[at : at + draw.randint(0, 2)] = ["other"] * draw.randint(0, 2)
+        edited.append(" ".join([prose(30, 1000 + at), *words, prose(30, 2000 + at)]))
+    pairs = enumerate(zip(map(shingles, originals), map(shingles, edited)))
+    similar = {at for at, (item, text) in pairs if len(item & text) / len(item) >= 0.8}
+    leaks = decontamination.find_leaks(numbered(spark, edited), items(spark, originals))
+    found = {leak.doc_id for leak in leaks.collect()}
+    assert found <= similar and len(found) >= 0.95 * len(similar) > 200
+
+
 def test_wording_that_all_items_share_is_no_leak(spark):
     preamble = prose(60, 1)
     benchmark = items(spark, [f"{preamble} {prose(10, seed)}" for seed in range(10, 30)])

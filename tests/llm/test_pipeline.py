@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from lendmart.llm import pii, quality, queries, secret_scan
 from tests.llm.samples import ODD_DOCUMENTS, bag, by_id, documents, numbered, prose
+from tests.test_scale import lose_executor
 
 QUERIES = [
     queries.personal_data,
@@ -72,3 +73,11 @@ def test_an_empty_table_gives_an_empty_result(spark, tmp_path, query):
 def test_native_operators_neither_shuffle_texts_nor_run_python(spark, capsys, operator):
     operator(numbered(spark, [prose(60, 1)])).explain("formatted")
     assert not re.search(r"\) Exchange\nInput .*\b(text|row)#|Python|Pandas|MapInArrow", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.contamination], ids=lambda query: query.__name__)
+def test_results_outlive_the_executor_that_computed_them(spark, tiny_dir, query):
+    result = query(spark, tiny_dir)
+    before = Counter(result.collect())
+    lose_executor(spark)
+    assert Counter(result.collect()) == before
