@@ -80,4 +80,4 @@ def test_the_allow_list_suppresses_look_alikes(spark):
     ]
     assert discoveries(spark, harmless) == [[]] * len(harmless)
     assert discoveries(spark, [RANDOM_KEY], allowed=["^q7Zp"]) == [[]]
-    assert discoveries(spark, harmless[2:3], allowed=[]) == [harmless[2:3]]
+    assert discoveries(spark, [f"sha256-{RANDOM_KEY}"], allowed=[]) == [[f"sha256-{RANDOM_KEY}"]]
