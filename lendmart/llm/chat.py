@@ -90,7 +90,7 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
     conversation is formatted by several tasks into several rows, which join up in the order of section and part.
 
     A null role or text is empty, and null ids form one conversation. Turns without a number come last, turns with the
-    same number go by role and text, and repeated rows are all kept.
+    same number go by role and text, and repeated rows are all kept. Other columns are ignored; no rows give no rows.
     """
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("")), whole_text()
     rows = turns.select(

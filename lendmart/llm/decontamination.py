@@ -69,7 +69,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
 def flag_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """For each row: ``doc_id``, ``contaminated``, ``n_items``, and the ``similarity`` and ``item_id`` of its best leak.
 
-    Ties go to the least item. A clean row, as any null or empty text is, has similarity 0 and no item.
+    Ties go to the least item. A clean row, as any null or empty text is, has similarity 0 and no item. Rows with a
+    null or repeated id are each answered, other columns are ignored, and without items every row is clean.
     """
     leaks = _leaks(docs, items, search)
     best = leaks.distinct().groupBy("row_key").agg(

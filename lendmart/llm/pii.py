@@ -80,6 +80,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
     """For each row: ``doc_id``, the ``known`` seeds, and the identifiers ``discovered`` by trusted patterns.
 
     Both are arrays of (start, end, kind), empty for a null or empty text. Copies of a text lend a pattern no support.
+    Rows with a null or repeated id are each answered, other columns are ignored, and no rows give no rows.
     """
     scanned = _scan(docs)
     seeds = F.filter(F.col("mentions.span"), lambda span: span["kind"] != DISCOVERED_KIND)
@@ -88,7 +89,10 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 
 
 def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """All rows, with ``[EMAIL]`` and the like in the place of each finding. A null text stays null."""
+    """All rows, with ``[EMAIL]`` and the like in the place of each finding.
+
+    A null text stays null, overlapping findings become one placeholder, and repeated rows and other columns stay.
+    """
     rows = _with_discoveries(keyed_rows(docs), docs, _scan(docs), settings)
     text = F.col("row.text")
     redacted = replace_findings(text, F.concat(seed_findings(text), "discovered"))

@@ -189,7 +189,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
     """For each row: ``doc_id``, its signals, ``base_failed``, ``kept``, ``quality`` and the ``objections`` of rules.
 
     A text fails the base test, whatever the votes, if it has under 50 words or more than half of them lie in repeated
-    three-word windows; so null and empty texts fail. Repeated rows count as often as they occur.
+    three-word windows; so null and empty texts fail. A posterior of exactly ``min_probability`` is kept. Rows with a
+    null or repeated id are each answered and each count in the fit. Other columns are ignored; no rows give no rows.
     """
     measured = checkpoint(docs.select(document_id(), text_signals(whole_text()).alias("signals")))
     signals = F.col("signals")

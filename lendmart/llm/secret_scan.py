@@ -122,6 +122,7 @@ def find_secrets(
     """For each row: ``doc_id``, the ``known`` secrets, and those ``discovered`` by entropy beyond them.
 
     Both are arrays of (start, end, kind), empty for a null or empty text. The allow-list never hides a known form.
+    Rows with a null or repeated id are each answered, other columns are ignored, and no rows give no rows.
     """
     text = whole_text()
 

@@ -58,7 +58,8 @@ def group_near_duplicates(
     """For each row: ``doc_id``, its ``fingerprint`` as a signed long, and ``component_id``, the least id in its group.
 
     Groups are connected by fingerprints that differ in at most ``max_distance`` bits. Null, empty and blank texts share
-    the fingerprint 0. ``component_id`` is null only if all ids in the group are.
+    the fingerprint 0. ``component_id`` is null only if all ids in the group are. Repeated rows are each answered,
+    other columns are ignored, and no rows give no rows.
     """
     grouped = _with_keepers(docs, shingle_words, max_distance)
     return grouped.select("row_key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))

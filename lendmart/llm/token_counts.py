@@ -115,7 +115,8 @@ def count_tokens(docs: DataFrame, edits: Column | None = None, tokenizer_path: s
     """Build each row's tree and apply its ``edits``, if any: an array of (start, end, replacement) in code points.
 
     Returns ``doc_id``, the edited ``text`` with its ``tree`` and ``n_tokens``, ``n_tokens_before``, ``n_edits`` and
-    ``reencoded_chars``. Store it to ``apply_edits`` later. A null or empty text has no tokens.
+    ``reencoded_chars``. Store it to ``apply_edits`` later. A null or empty text has no tokens. Rows with a null or
+    repeated id are each answered, other columns are ignored, and no rows give no rows.
 
     All positions refer to the text before the edits and are clipped to it. Edits apply in the order of start, end and
     replacement; one that overlaps an earlier one starts where that ends. A null replacement deletes, and an edit with

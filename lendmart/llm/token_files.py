@@ -39,6 +39,8 @@ def write_token_store(
     """Tokenize every row, append ``end_id``, and write a new store at ``path``. It fails if one is there.
 
     A null or empty text is just the end id. Null ids come first, and rows with one id go by a hash of their text.
+    A document longer than ``block_tokens`` is a block of its own, repeated rows are all stored, other columns are
+    ignored, and no rows give an empty store.
     """
     spark = docs.sparkSession
     with work_folder(spark, shared_folder(spark), "plain_ids") as folder:

@@ -97,7 +97,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row: ``doc_id`` and a ``score`` from 0 to 1 that depends on the text alone; lowest if it is empty."""
+    """For each row: ``doc_id`` and a ``score`` from 0 to 1 that depends on the whole text and nothing else.
+
+    A null or empty text gets the model's lowest score. Rows with a null or repeated id are each answered, other columns
+    are ignored, and no rows give no rows.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
