@@ -123,7 +123,8 @@ class _Run:
     first_position: int
     n_rows: int
     height: int = 0  # of the stack before the run
-    lowest_later: int = 0  # the least height after it
+    excursion: int = 0  # how often it has been empty until then
+    lowest_later: int = 0  # its least height after the run
     slots: int = 0  # how often each gap is pushed
     unmatched: int = 0  # pieces that find the stack empty
     per_sequence: int = 0  # how many of those share a new sequence; 0 if they wait
@@ -147,9 +148,10 @@ def _runs(state: DataFrame) -> list[_Run]:
 def _carry_stack(runs: list[_Run]) -> None:
     """Carry the stack's height from run to run. A gap is pushed once for each piece that it is sure to hold."""
     longest = max(run.size for run in runs if not run.is_gap)
-    height = 0
+    height = excursion = 0
     for run in runs:
-        run.height = height
+        excursion += height == 0
+        run.height, run.excursion = height, excursion
         if run.is_gap:
             run.slots = max(1, run.size // longest)
             height += run.slots * run.n_rows
@@ -189,8 +191,8 @@ def _with_carries(state: DataFrame, runs: list[_Run]) -> DataFrame:
 
 def _place(ranked: DataFrame, capacity: int) -> DataFrame:
     """The pieces placed in this superstep. The last one in each sequence carries the ``gap`` that is left."""
-    # At one height, pushes and pops alternate, and each size occurs at most once as either.
-    at_height = Window.partitionBy("level").orderBy("position")
+    # No match reaches past an empty stack. At one height pushes and pops alternate, at most one of each per size.
+    at_height = Window.partitionBy("excursion", "level").orderBy("position")
     meeting = ranked.where("low <= high").withColumn("level", F.explode(F.sequence("low", "high")))
     partner = {"sequence_id": F.lag("sequence_id").over(at_height), "used": capacity - F.lag("size").over(at_height)}
     matched = meeting.withColumns(partner).where("NOT is_gap")
