@@ -39,7 +39,11 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def pack_documents(
     docs: DataFrame, capacity: int = CAPACITY, end_id: int = 0, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """The packing plan: the rows of ``cut_pieces``, each with its ``sequence_id`` and its ``offset`` there."""
+    """The packing plan: the rows of ``cut_pieces``, each with its ``sequence_id`` and its ``offset`` there.
+
+    A null or empty text takes one place. Rows with a null or repeated id are all packed, pieces of equal length go by
+    id, other columns are ignored, and no rows give no sequences.
+    """
     return pack_pieces(cut_pieces(docs, capacity, end_id, tokenizer_path), capacity)
 
 
