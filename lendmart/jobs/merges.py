@@ -124,7 +124,8 @@ def store_current_observations(warehouse: Warehouse, values: DataFrame) -> DataF
 
 def merge_observations(warehouse: Warehouse, values: DataFrame) -> DataFrame:
     """Merge delivered values into the stored current observations, and return those."""
-    incoming = checkpoint(_current_by_year(values))
+    parsed = checkpoint(values)  # They are counted before they are reduced, and parsing files twice is slow.
+    incoming = checkpoint(_current_by_year(parsed))
     years = distinct_values(incoming, OBSERVATION_PARTITION)
     merged = _current_by_year(warehouse.read(CURRENT_OBSERVATIONS, years).unionByName(incoming))
     return warehouse.replace_partitions(CURRENT_OBSERVATIONS, merged, years)

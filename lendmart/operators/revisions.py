@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendmart.functions.numbers import to_decimal
 from lendmart.functions.sql import named
 from lendmart.operators.observations import series_key
+from lendmart.operators.skew import reduce_groups
 from lendmart.operators.versions import number_versions
 
 OBSERVATION = ["dataset", "series_key", "time_period"]
@@ -50,7 +51,8 @@ def current_values(values: DataFrame) -> DataFrame:
     The result has the layout of the input, so it can be merged with later values in any order, any number of times.
     """
     precedence = ", ".join([*DELIVERY, "revised", "obs_value"])
-    winners = values.groupBy(*OBSERVATION).agg(*named(best=f"max(struct({precedence}))"))
+    best = named(best=f"max(struct({precedence}))")
+    winners = reduce_groups(values, OBSERVATION, lambda some: some.groupBy(*OBSERVATION).agg(*best))
     return winners.select(*OBSERVATION, "best.*")
 
 

@@ -7,7 +7,7 @@ a huge one is shared by up to ``STRIPES`` tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ STRIPES = 1024
 STRIPE = "_stripe"
 # Lookup tables hold a few fixed-width columns, so this many entries take some tens of megabytes.
 MAX_BROADCAST_ENTRIES = 1_000_000
+# Sorting or hashing this many narrow rows takes a few hundred megabytes.
+ROWS_PER_TASK = 400_000
+
+_KEY_BUCKETS = 4096
 
 
 def with_stripe(df: DataFrame, spread_by: Column | str) -> DataFrame:
@@ -43,6 +47,24 @@ def with_group_aggregates(
     return join_summaries(striped, summarize_groups(striped, keys, *aggregates), keys)
 
 
+def reduce_groups(df: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same as ``reduce(df)``, which aggregates by ``keys``, in tasks of about ``ROWS_PER_TASK`` rows.
+
+    Where most groups have one row, a task holds all that it reads, and Spark, going by compressed size, gives it
+    millions. So the rows are first counted by hash of key, which reads ``df`` once more. Keys that hash to a crowded
+    bucket are reduced where they are read instead, so that a huge group is not sent to one task.
+    """
+    bucket = F.xxhash64(*keys).bitwiseAND(_KEY_BUCKETS - 1)
+    sizes = dict(df.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-total // ROWS_PER_TASK))
+    crowded = [number for number, size in sizes.items() if size > total / _KEY_BUCKETS + ROWS_PER_TASK]
+    if not crowded:
+        return reduce(df.repartition(tasks, *keys))
+    is_crowded = bucket.isin(crowded)
+    return reduce(df.where(~is_crowded).repartition(tasks, *keys)).unionByName(reduce(df.where(is_crowded)))
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, entries: int, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:

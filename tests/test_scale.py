@@ -113,6 +113,39 @@ def test_a_dominant_group_is_joined_in_many_tasks(spark):
     assert max(count for _, count in rows(sized.groupBy(F.spark_partition_id()).count())) < 6000
 
 
+@pytest.fixture
+def many_observations(tmp_path, monkeypatch) -> str:
+    """Far more observations than one task is to hold, with two values each, and one that has most of the rows."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    usual = [labour(period(at % 12), value, region=f"R{at // 12}") for at in range(2400) for value in (at, -1)]
+    dominant = [labour(None, at % 900 or None, region=None) for at in range(6000)]
+    deliveries = [stat_file(1, [labour(period(0), 7, region="R0"), labour(period(1), None, region="R0")])]
+    return write_inputs(tmp_path, raw_labour_force=usual + dominant, stat_files=deliveries)
+
+
+def largest_share(df, holder) -> int:
+    return max(count for _, count in rows(df.groupBy(holder).count()))
+
+
+def test_current_observations_are_settled_in_small_tasks(spark, many_observations):
+    current = merges.observation_upsert(spark, many_observations)
+    assert_same(current, expected(many_observations, "observation_upsert"))
+    assert largest_share(current, F.input_file_name()) <= 500
+
+
+def test_a_dominant_group_is_reduced_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000)
+    df = spark.range(30_000, numPartitions=15).selectExpr("if(id % 10 > 0, NULL, id) AS key")
+
+    def count_rows_and_tasks(some):
+        placed = some.withColumn("task", F.spark_partition_id())
+        return placed.groupBy("key").agg(F.count("*").alias("size"), F.count_distinct("task").alias("tasks"))
+
+    counted = skew.reduce_groups(df, ["key"], count_rows_and_tasks)
+    assert rows(counted.groupBy("size", "tasks").count()) == [(1, 1, 3000), (27_000, 15, 1)]
+    assert skew.reduce_groups(df.limit(0), ["key"], count_rows_and_tasks).isEmpty()
+
+
 @pytest.mark.parametrize("query", [statistics.stage_labour_force, statistics.dim_business_turnover])
 def test_typing_needs_no_shuffle(spark, tiny_dir, query):
     assert shuffles(query(spark, tiny_dir)) == 0
