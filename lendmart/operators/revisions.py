@@ -35,14 +35,18 @@ def keyed_values(records: DataFrame, codes: Sequence[str]) -> DataFrame:
 
 def conflicts(values: DataFrame) -> DataFrame:
     """The observations that hold two or more different numbers, which a mart would silently blend."""
-    distinct = values.groupBy(*OBSERVATION, "obs_value").agg(*named(copies="count(obs_value)"))
     spread = named(
         row_count="sum(copies)",
         distinct_values="count(obs_value)",
         min_value="min(obs_value)",
         max_value="max(obs_value)",
     )
-    return distinct.groupBy(*OBSERVATION).agg(*spread).where("distinct_values > 1")
+
+    def describe(some: DataFrame) -> DataFrame:
+        distinct = some.groupBy(*OBSERVATION, "obs_value").agg(*named(copies="count(obs_value)"))
+        return distinct.groupBy(*OBSERVATION).agg(*spread)
+
+    return reduce_groups(values, OBSERVATION, describe).where("distinct_values > 1")
 
 
 def current_values(values: DataFrame) -> DataFrame:

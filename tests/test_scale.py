@@ -133,6 +133,12 @@ def test_current_observations_are_settled_in_small_tasks(spark, many_observation
     assert largest_share(current, F.input_file_name()) <= 500
 
 
+def test_conflicts_are_found_in_small_tasks(spark, many_observations):
+    found = statistics.observation_conflicts(spark, many_observations)
+    assert_same(found, expected(many_observations, "observation_conflicts"))
+    assert largest_share(found, F.spark_partition_id()) <= 500
+
+
 def test_a_dominant_group_is_reduced_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000)
     df = spark.range(30_000, numPartitions=15).selectExpr("if(id % 10 > 0, NULL, id) AS key")
