@@ -32,7 +32,9 @@ def decode(workbooks: DataFrame) -> DataFrame:
     The format, .xlsx or binary .xls, is told from the ``content`` and not from the file's name.
     """
     ship_with_tasks(__name__, xls.__name__, xlsx.__name__)
-    return deal_out(workbooks.select("workbook_id", "content"), "workbook_id").mapInArrow(_decode_batches, _DECODED)
+    files = deal_out(workbooks.select("workbook_id", "content"), "workbook_id")
+    # Grouping hands a Python worker one workbook at a time. Ungrouped, it would get thousands in a batch.
+    return files.groupBy("workbook_id").applyInArrow(_decode_batches, _DECODED)
 
 
 def rows(decoded: DataFrame) -> DataFrame:

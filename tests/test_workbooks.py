@@ -1,6 +1,7 @@
 """Workbook jobs, checked by writing known cells into files and comparing with what SQL makes of those cells."""
 
 import csv
+from collections.abc import Iterator
 from datetime import date
 from itertools import groupby
 from pathlib import Path
@@ -11,7 +12,7 @@ import pytest
 
 from lendmart import crosscheck
 from lendmart.plans import sheets
-from lendmart.sources import xls, xlsx
+from lendmart.sources import workbooks, xls, xlsx
 from lendmart.sources.warehouse import Warehouse
 from lendmart.streaming.deliveries import stream_workbook_rates
 from tests import odd_rows
@@ -56,6 +57,36 @@ def test_decoding_returns_the_cells_and_reports_damaged_files(spark, known, ware
     assert rows(unreadable.where("error <> ''").select("workbook_id")) == [(-4,), (-3,), (-2,), (-1,)]
 
 
+def xls_with_number(number: float) -> bytes:
+    return xls_from_records([record(0x0203, pack("<HHHd", 0, 0, 0, number))])
+
+
+def test_a_worker_holds_one_workbook_at_a_time(spark, tmp_path, monkeypatch):
+    decode = workbooks._decode_batches
+
+    def alone(batch):
+        if batch.num_rows > 1:
+            raise ValueError(f"a worker was handed {batch.num_rows} workbooks at once")
+        return batch
+
+    def watched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return decode(map(alone, batches))
+
+    monkeypatch.setattr(workbooks, "_decode_batches", watched)
+    data_dir = write_inputs(tmp_path, workbooks=[workbook(number, xls_with_number(number)) for number in range(500)])
+    wanted = [(number, 0, 0, "number", str(number)) for number in range(500)]
+    assert rows(sheets.workbook_scan(spark, data_dir)) == wanted
+
+
+def test_workbooks_that_share_an_id_or_have_none_are_all_decoded(spark):
+    files = [(workbook_id, xls_with_number(number)) for number, workbook_id in enumerate([None, None, 1, 1])]
+    without_cells, unread = (2, xls_from_records([])), (3, None)
+    delivered = spark.createDataFrame([*files, without_cells, unread], "workbook_id bigint, content binary")
+    decoded = workbooks.decode(delivered)
+    assert rows(workbooks.cells(decoded).select("sheet_id", "value")) == [(None, "0"), (None, "1"), (1, "2"), (1, "3")]
+    assert rows(workbooks.unreadable(decoded, delivered)) == [(*unread, "The file cannot be read.")]
+
+
 def test_each_workbook_becomes_one_clean_csv(spark, known, tiny_dir, warehouse_dir):
     sheets.clean_rate_workbooks(spark, tiny_dir, warehouse_dir)
     written = sheets.clean_rate_workbooks(spark, known, warehouse_dir)
