@@ -38,7 +38,8 @@ def refresh(
         def refresh_lending() -> None:
             merges.backfill_rates(draft, late_rates)
             fact = merges.merge_loans(draft, updates, daily_rates)
-            _check_lending(fact, _refresh_portfolio(draft))
+            totals = _monthly_totals(fact)
+            _check_lending(fact, totals, _refresh_portfolio(draft, totals))
 
         statistics = (partial(merge_statistics, draft, *delivery) for delivery in delivered.items())
         _, *touched = run_concurrently(draft.spark, refresh_lending, *statistics)
@@ -76,16 +77,21 @@ def merge_statistics(warehouse: Warehouse, dataset: Dataset, staged: DataFrame)
     return months
 
 
-def _refresh_portfolio(warehouse: Warehouse) -> DataFrame:
+def _monthly_totals(fact: DataFrame) -> DataFrame:
+    """Each month's totals and range of rates. The checks need every month, so the touched ones share their scan."""
+    rates = {"lowest_rate": "min(usd_to_aud)", "highest_rate": "max(usd_to_aud)", "rated_count": "count(usd_to_aud)"}
+    return checkpoint(marts.portfolio_from_fact(fact, **rates))
+
+
+def _refresh_portfolio(warehouse: Warehouse, totals: DataFrame) -> DataFrame:
     stored = warehouse.read(layers.PORTFOLIO_MART)
     if not warehouse.has(merges.CHANGED_MONTHS):
         return stored
     months = distinct_values(warehouse.read(merges.CHANGED_MONTHS), "issue_month")
     warehouse.retire(merges.CHANGED_MONTHS)
     is_touched = is_among("issue_month", months)
-    fact = warehouse.read(layers.LOAN_FACT, {month.year if month else layers.UNDATED_YEAR for month in months})
     kept = without_audit(stored).where(~is_touched.eqNullSafe(True))
-    recomputed = marts.portfolio_from_fact(fact.where(is_touched))
+    recomputed = totals.where(is_touched).select(*marts.PORTFOLIO_COLUMNS)
     return layers.store_mart(warehouse, layers.PORTFOLIO_MART, kept.unionByName(recomputed))
 
 
@@ -99,14 +105,16 @@ def _refresh_macro(warehouse: Warehouse, months: list[date | None]) -> DataFrame
     return layers.store_mart(warehouse, layers.MACRO_MART, kept.unionByName(marts.macro_mart(turnover, labour)))
 
 
-def _check_lending(fact: DataFrame, portfolio: DataFrame) -> None:
-    rate = "struct(usd_to_aud, fx_match_status)"
-    rates = fact.groupBy("issue_month").agg(*named(lowest_rate=f"min({rate})", highest_rate=f"max({rate})"))
-    both = without_audit(portfolio).unionByName(marts.portfolio_from_fact(fact))
+def _check_lending(fact: DataFrame, totals: DataFrame, portfolio: DataFrame) -> None:
+    # Having a rate, like each match status, must hold for all loans of a month or for none.
+    counts = ("rated_count", "actual_rba_rate_used_count", "missing_exchange_rate_count")
+    one_rate = " AND ".join(["lowest_rate <=> highest_rate", *(f"{count} IN (0, loan_count)" for count in counts)])
+    rates = totals.select("issue_month", "lowest_rate", "highest_rate", "loan_count", *counts)
+    both = without_audit(portfolio).unionByName(totals.select(*marts.PORTFOLIO_COLUMNS))
     months = both.groupBy(*marts.PORTFOLIO_COLUMNS).agg(*named(mart_matches_fact="count(*) = 2"))
     run_concurrently(
         fact.sparkSession,
         lambda: layers.require_one_row_per_loan(fact),
-        lambda: quality.require(rates, "lowest_rate = highest_rate"),
+        lambda: quality.require(rates, one_rate),
         lambda: quality.require(months, "mart_matches_fact"),
     )

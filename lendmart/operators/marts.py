@@ -72,16 +72,17 @@ def portfolio_mart(loans: DataFrame, monthly_rates: DataFrame) -> DataFrame:
     return portfolio_from_totals(portfolio_totals(loans), monthly_rates)
 
 
-def portfolio_from_fact(fact: DataFrame) -> DataFrame:
-    """The portfolio mart of loans that are already converted, at whatever rates they were stored with."""
+def portfolio_from_fact(fact: DataFrame, **aggregates: str) -> DataFrame:
+    """The portfolio mart of converted loans, at the rates they were stored with, beside any SQL ``aggregates``."""
     measures = named(
         **_USD_MEASURES,
         **{f"total_{amount}_aud": f"sum({amount}_aud)" for amount in AMOUNTS},
         avg_applied_usd_to_aud="double(avg(usd_to_aud))",
         actual_rba_rate_used_count=f"count_if(fx_match_status = '{RATE_FOUND}')",
         missing_exchange_rate_count=f"count_if(fx_match_status = '{RATE_MISSING}')",
+        **aggregates,
     )
-    return fact.groupBy("issue_month").agg(*measures).selectExpr(*PORTFOLIO_COLUMNS)
+    return fact.groupBy("issue_month").agg(*measures).selectExpr(*PORTFOLIO_COLUMNS, *aggregates)
 
 
 def measure_columns(measures: Mapping[str, str], aggregate: Callable[[Column], Column]) -> list[Column]:

@@ -5,14 +5,16 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lendmart.jobs import layers, loading, publishing
 from lendmart.jobs.rebuild import Progress
 from lendmart.operators import fx, marts
-from lendmart.operators.quality import QualityError
+from lendmart.operators.quality import QualityError, require
 from lendmart.plans import builds, credit, merges, quality
 from lendmart.plans.inputs import Inputs
 from lendmart.sources import storage
@@ -265,6 +267,51 @@ def test_a_refresh_gives_the_same_mart_in_any_order_and_ignores_older_files(spar
         write_rows(Path(late_month), "stat_files", [older])
 
 
+def test_a_refresh_totals_the_fact_once_for_the_mart_and_its_checks(spark, late_month, warehouse_dir, monkeypatch):
+    builds.build_marts(spark, late_month, warehouse_dir)
+    totalled, checked = Mock(wraps=marts.portfolio_from_fact), Mock(wraps=require)
+    monkeypatch.setattr(marts, "portfolio_from_fact", totalled)
+    monkeypatch.setattr("lendmart.operators.quality.require", checked)
+    merges.refresh_warehouse(spark, late_month, warehouse_dir)
+    assert totalled.call_count == 1
+    checks = (call.args for call in checked.call_args_list)
+    scanning = {condition for report, condition in checks if layers.LOAN_FACT in " ".join(report.inputFiles())}
+    assert scanning == {"stored + added = rewritten", "row_count = loans"}
+
+
+def test_a_refresh_keeps_undated_and_unquoted_months_and_drops_emptied_ones(spark, tmp_path):
+    months = [None, None, "2015-03-15", "2015-03-01", "2015-04-01", "2016-01-01"]
+    moved = update(10, 1, 5, "2015-04-01")
+    data_dir = write_inputs(
+        tmp_path,
+        loans=[loan(key, month) for key, month in enumerate(months)],
+        loan_updates=[moved, moved, update(11, 1, 0, None, None)],
+        fx_daily=[rate("2015-03-02", 0.5), rate("2015-04-02", None)],
+    )
+    assert_same(merges.refresh_warehouse(spark, data_dir), expected(data_dir, "refresh_warehouse"))
+
+
+@pytest.mark.parametrize(
+    "column, value, failed_check",
+    [
+        ("usd_to_aud", "3", "lowest_rate"),
+        ("usd_to_aud", "NULL", "lowest_rate"),
+        ("fx_match_status", f"'{fx.RATE_MISSING}'", "lowest_rate"),
+        ("loan_amount_aud", "1", "mart_matches_fact"),
+        ("loan_key", "1", "row_count = loans"),
+    ],
+)
+def test_a_refresh_finds_damage_in_an_untouched_month(spark, tmp_path, warehouse_dir, column, value, failed_check):
+    data_dir = write_inputs(tmp_path / "in", loans=[loan(1), loan(2)], fx_daily=[rate("2015-03-02", 0.5)])
+    builds.build_marts(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    # The damage to one stored loan is made up for the test.
+    damaged = warehouse.read(layers.LOAN_FACT).withColumn(column, F.expr(f"if(loan_key = 2, {value}, {column})"))
+    warehouse.publish(layers.LOAN_FACT, damaged, layers.FACT_PARTITION)
+    with pytest.raises(QualityError, match=failed_check):
+        merges.refresh_warehouse(spark, data_dir, warehouse_dir)
+
+
 def test_a_repeated_refresh_leaves_the_same_mart(spark, tiny_dir, warehouse_dir):
     wanted = expected(tiny_dir, "portfolio_incremental_refresh")
     for _ in range(2):
