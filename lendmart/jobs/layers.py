@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendmart.concurrency import map_concurrently, run_concurrently
@@ -145,18 +145,29 @@ def store_loan_fact(warehouse: Warehouse, loans: DataFrame, daily_rates: DataFra
         return draft.publish(LOAN_FACT, fact, FACT_PARTITION)
 
 
-def build_loan_fact(warehouse: Warehouse, loans: DataFrame, daily_rates: DataFrame) -> DataFrame:
-    """Stage the rates, publish the loans in AUD and return them. Fails if conversion changed the number of loans."""
+def build_loan_fact(
+    warehouse: Warehouse, loans: DataFrame, daily_rates: DataFrame, unique_keys: bool = False
+) -> DataFrame:
+    """Stage the rates, publish the loans in AUD and return them. Fails if conversion changed the number of loans.
+
+    With ``unique_keys`` it also fails if the stored fact repeats a loan. Only a fact that passes is reported on.
+    """
+    # The loans may be costly to compute, so the tasks that write them count them too. A retried one counts once.
+    given = Observation()
+    counted = loans.observe(given, *named(row_count="count(*)"))
     with warehouse.transaction() as draft:
         staged_rates = draft.publish(STAGED_RATES, with_audit(fx.stage_rates(daily_rates), "staged_at"))
-        fact = store_loan_fact(draft, loans, staged_rates).selectExpr(*FACT_COLUMNS)
-        counts = profiling.row_counts(rows_before=loans, rows_after=fact)
+        fact = store_loan_fact(draft, counted, staged_rates).selectExpr(*FACT_COLUMNS)
+        counts = profiling.row_counts(rows_after=fact).select(*named(rows_before=f"{given.get['row_count']}L"), "*")
+        grain = draft.publish("rpt_loan_grain", counts.selectExpr("*", "rows_before = rows_after AS grain_kept"))
+        quality.require(grain, "grain_kept")
+        if unique_keys:
+            require_one_row_per_loan(fact)
         reports = {
-            "rpt_loan_grain": counts.selectExpr("*", "rows_before = rows_after AS grain_kept"),
             "rpt_fx_coverage": quality.fx_report(staged_rates, fact),
             "rpt_loan_sample": sampling.sample_rows(fact, "loan_key", SAMPLED_LOANS),
         }
-        quality.require(draft.publish_all(reports)["rpt_loan_grain"], "grain_kept")
+        draft.publish_all(reports)
     return fact
 
 

@@ -38,8 +38,7 @@ def try_release(warehouse: Warehouse, release: int, loans: DataFrame, daily_rate
     """Replace all three tables or none. Faulty data is reported, not raised, and leaves the last release in place."""
     try:
         with warehouse.transaction() as draft:
-            fact = layers.build_loan_fact(draft, loans, daily_rates)
-            layers.require_one_row_per_loan(fact)
+            fact = layers.build_loan_fact(draft, loans, daily_rates, unique_keys=True)
             layers.store_mart(draft, layers.PORTFOLIO_MART, marts.portfolio_from_fact(fact))
             draft.publish(RELEASE, draft.spark.sql("SELECT int(?) AS release", [release]))
     except (QualityError, PySparkException) as error:

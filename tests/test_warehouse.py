@@ -153,6 +153,42 @@ def test_a_zero_rate_or_multiplied_loans_leave_the_old_rates_and_fact(spark, tmp
     assert [rows(spark.table(warehouse.sql_name(table))) for table in tables] == before
 
 
+def test_a_release_computes_its_loans_once(spark, tmp_path, warehouse_dir):
+    loans = [loan(1), loan(2, None), loan(3, "2015-03-15", None)]
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", loans=loans, fx_daily=[rate("2015-03-02", 0.5)]))
+    warehouse, computed = Warehouse(spark, warehouse_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    watched = inputs.loans().mapInArrow(count, inputs.loans().schema)
+    assert publishing.try_release(warehouse, 1, watched, inputs.daily_rates()).outcome == publishing.PUBLISHED
+    assert computed.value == 3
+    assert rows(warehouse.read("rpt_loan_grain")) == [(3, 3, True)]
+    assert warehouse.read("rpt_loan_sample").count() == 3
+    assert_same(warehouse.read("rpt_fx_coverage"), expected(inputs.data_dir, "fx_qa_report"))
+
+
+@pytest.mark.parametrize("second_key", [1, None])
+def test_a_repeated_or_null_key_stops_a_release_before_its_reports(spark, tmp_path, warehouse_dir, second_key):
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", loans=[loan(1), loan(second_key)]))
+    warehouse = Warehouse(spark, warehouse_dir)
+    outcome, cause = publishing.try_release(warehouse, 1, inputs.loans(), inputs.daily_rates())
+    assert outcome == publishing.CHECK_FAILED and "row_count = loans" in cause
+    assert not any(map(warehouse.has, [*publishing.CONTROL_COLUMNS, "rpt_loan_grain"]))
+    assert not any(data_files(warehouse.path(report)) for report in ("rpt_fx_coverage", "rpt_loan_sample"))
+
+
+def test_a_release_without_loans_is_published(spark, tiny_dir, tmp_path, warehouse_dir):
+    warehouse, empty = Warehouse(spark, warehouse_dir), Inputs(spark, write_inputs(tmp_path / "in"))
+    book = Inputs(spark, tiny_dir).loans()
+    for loans in (empty.loans(), book.limit(0), book.join(book.hint("merge"), "loan_key", "left_anti")):
+        assert publishing.try_release(warehouse, 1, loans, empty.daily_rates()).outcome == publishing.PUBLISHED
+        assert rows(warehouse.read("rpt_loan_grain")) == [(0, 0, True)]
+
+
 def test_the_checks_read_what_a_load_stored(spark, tmp_path, warehouse_dir):
     copied = [labour("2020-01", 5), labour("2020-01", 5), labour("2020-02", None)]
     data_dir = write_inputs(tmp_path / "in", stat_files=[stat_file(1, copied)])
