Run less Python for each workbook cell

Symptom: clean_rate_workbooks spent about a quarter of its CPU in the Python workers that decode workbooks.
Evidence: 3,000 workbooks took 7.1 and 6.5 s of Python CPU in two passes. A profile showed an extra call for each XML element, column letters converted anew for each cell, and all cells grouped twice.
Fix: The decoder reads the streaming parser's events directly, converts each column's letters once per sheet, and puts cells straight into their rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 951 -> 817 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.30 GB, longest task 55 -> 38 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4229 -> 3269 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.10 GB, longest task 381 -> 243 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 1004 -> 776 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.30 GB, longest task 60 -> 34 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -67,13 +67,13 @@ def _decode_workbook(workbook_id: int, content: bytes | None) -> list[tuple]:
     if content is None:
         return [(workbook_id, None, None, "The file cannot be read.")]
     read = xls.first_sheet_cells if content.startswith(xls.SIGNATURE) else xlsx.first_sheet_cells
+    by_row = defaultdict(dict)
     try:
-        filled = {(row, column): (kind, value) for row, column, kind, value in read(content) if value}
+        for row, column, kind, value in read(content):
+            if value:
+                by_row[row][column] = (column, kind, value)
     except MemoryError:
         raise
     except Exception as error:  # Damage can surface as nearly any error, and must not stop the other files.
         return [(workbook_id, None, None, f"{type(error).__name__}: {error}")]
-    by_row = defaultdict(list)
-    for (row, column), cell in filled.items():
-        by_row[row].append((column, *cell))
-    return [(workbook_id, row, row_cells, None) for row, row_cells in by_row.items()]
+    return [(workbook_id, row, list(row_cells.values()), None) for row, row_cells in by_row.items()]

@@ -12,6 +12,7 @@ from xml.etree.ElementTree import Element
 # A cell's stored type and its kind. Error cells (``e``) hold no value.
 _KINDS = {"n": "number", "d": "date", "b": "bool", "s": "text", "str": "text", "inlineStr": "text"}
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
+_CHUNK_BYTES = 16 * 1024
 
 
 def first_sheet_cells(content: bytes) -> Iterator[tuple[int, int, str, str]]:
@@ -28,18 +29,24 @@ def first_sheet_cells(content: bytes) -> Iterator[tuple[int, int, str, str]]:
 
 
 def _cells(rows: Iterator[Element], shared: list[str]) -> Iterator[tuple[int, int, str, str]]:
-    row_idx = -1
+    row_idx, columns = -1, {}
     for row in rows:
         namespace = row.tag.removesuffix("row")
+        value_tag = namespace + "v"
         # A row or cell without an address follows the one before it.
         row_idx, col_idx = int(row.get("r", row_idx + 2)) - 1, -1
         for cell in row.findall(namespace + "c"):
-            address = cell.get("r")
-            row_idx, col_idx = _position(address) if address else (row_idx, col_idx + 1)
+            if address := cell.get("r"):
+                letters = address.rstrip("0123456789")
+                if letters not in columns:
+                    columns[letters] = _column(letters)
+                row_idx, col_idx = int(address.removeprefix(letters)) - 1, columns[letters]
+            else:
+                col_idx += 1
             if not (0 <= row_idx < _MAX_ROWS and 0 <= col_idx < _MAX_COLUMNS):
                 raise ValueError(f"cell {address} lies outside the sheet")
             stored = cell.get("t", "n")
-            value = _text(cell.find(namespace + "is")) if stored == "inlineStr" else cell.findtext(namespace + "v")
+            value = _text(cell.find(namespace + "is")) if stored == "inlineStr" else cell.findtext(value_tag)
             if not value or stored not in _KINDS:
                 continue
             if stored == "s":
@@ -49,12 +56,11 @@ def _cells(rows: Iterator[Element], shared: list[str]) -> Iterator[tuple[int, in
             yield row_idx, col_idx, _KINDS[stored], value
 
 
-def _position(address: str) -> tuple[int, int]:
-    letters = address.rstrip("0123456789")
+def _column(letters: str) -> int:
     column = 0
     for letter in letters.upper():
         column = column * 26 + ord(letter) - ord("A") + 1
-    return int(address[len(letters) :]) - 1, column - 1
+    return column - 1
 
 
 def _text(item: Element | None) -> str:
@@ -67,12 +73,18 @@ def _text(item: Element | None) -> str:
 
 def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
     """Stream a part's elements of one name, freeing each after use."""
-    qualified = "}" + name
+    # ``iterparse`` wraps this parser, at the price of a new class for each part and one more call for each element.
+    parser, chunk = ElementTree.XMLPullParser(), None
     with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(qualified) or element.tag == name:
-                yield element
-                element.clear()
+        while chunk != b"":
+            if chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+            else:
+                parser.close()
+            for _, element in parser.read_events():
+                if element.tag.endswith(name) and element.tag.rpartition("}")[2] == name:
+                    yield element
+                    element.clear()
 
 
 def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:

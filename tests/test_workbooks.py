@@ -2,6 +2,7 @@
 
 import csv
 from collections.abc import Iterator
+from cProfile import Profile
 from datetime import date
 from itertools import groupby
 from pathlib import Path
@@ -142,6 +143,30 @@ def test_xlsx_cell_types_and_positions():
     ]
 
 
+def test_decoding_a_long_sheet_takes_few_python_calls_per_cell():
+    cells = sheet(1, {row_idx: range(row_idx, row_idx + 20) for row_idx in range(500)})
+    content = xlsx_from_cells(cells)
+    with Profile(builtins=False) as profile:
+        decoded = list(xlsx.first_sheet_cells(content))
+    assert decoded == [(cell["row_idx"], cell["col_idx"], cell["kind"], cell["value"]) for cell in cells]
+    assert sum(function.callcount for function in profile.getstats()) < 5 * len(cells)
+
+
+def test_repeated_and_stray_cells_are_placed_by_address_and_an_unfinished_sheet_is_unreadable(spark):
+    # Both workbooks are made up for the test, and deliberately malformed.
+    untidy = xlsx_from_xml(
+        '<row r="1"><c r="B1"><v>1</v></c><c r="a3"><v>2</v></c><c><v>3</v></c></row><row/>'
+        '<narrow><c r="C1"><v>9</v></c></narrow>'
+        '<row r="1"><c r="A1"><v>4</v></c><c r="B1" t="str"><v>5</v></c><c r="B1" t="s"><v>0</v></c></row>',
+        "<si><t/></si>",
+    )
+    unfinished = xlsx_from_xml("<row><c><v>1</v></c></row><!--")
+    decoded = workbooks.decode(spark.createDataFrame([(1, untidy), (2, unfinished)], ["workbook_id", "content"]))
+    placed = workbooks.cells(decoded).select("row_idx", "col_idx", "kind", "value")
+    assert rows(placed) == [(0, 0, "number", "4"), (0, 1, "text", "5"), (2, 0, "number", "2"), (2, 1, "number", "3")]
+    assert rows(decoded.where("error LIKE 'ParseError%'").select("workbook_id")) == [(2,)]
+
+
 def test_xls_cell_types():
     def cell(kind, row, column, layout, *values):
         return record(kind, pack("<HHH" + layout, row, column, 0, *values))
