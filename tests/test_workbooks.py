@@ -111,6 +111,17 @@ def test_each_workbook_becomes_one_clean_csv(spark, known, tiny_dir, warehouse_d
     assert awkward.read_text() == 'rate_date,"a,""b""","#c\\\nd"\n2014-01-02,,2.0\n2014-01-03,1.0E-7,\n'
 
 
+def test_an_export_creates_one_file_per_workbook_and_tables_keep_their_checksums(spark, tmp_path, warehouse_dir):
+    content = xlsx_from_cells(sheet(1, {0: ["Series ID", "FXRUSD"], 1: [date(2015, 3, 2), 0.25]}))
+    data_dir = write_inputs(tmp_path / "in", workbooks=[workbook(1, content), workbook(2, content)])
+    sheets.clean_rate_workbooks(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    files = Path(warehouse.export_path("clean_rates")).glob("sheet_id=*/*")
+    assert [file.read_bytes() for file in files] == [b"rate_date,FXRUSD\n2015-03-02,0.25\n"] * 2
+    warehouse.publish("mart_x", spark.range(1))
+    assert list(Path(warehouse.path("mart_x")).rglob("*.parquet.crc"))
+
+
 def test_the_portfolio_is_converted_at_the_latest_delivered_rates(spark, known):
     rates = latest(known, "sheet_to_wide", "rate_date, aud_to_usd", "rate_date", "aud_to_usd > 0")
     assert_same(sheets.workbooks_to_portfolio(spark, known), expected(known, "portfolio_monthly", fx_daily=rates))
