Do the clean CSV's header work once per workbook

Symptom: To compose its CSV lines, clean_rate_workbooks worked out every sheet's outline a second time for the header, and ran the header's quoting on every date and number too.
Evidence: For 3,000 workbooks the export read 177,450 rows in four stages to write 52,452 lines; the whole job read 773,610 rows with 15 exchanges.
Fix: The report and the headers share one outline per sheet, and only headers are searched for characters that need quotes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 951 -> 817 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.30 GB, longest task 55 -> 38 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4229 -> 3269 s, shuffle 0.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.10 GB, longest task 381 -> 243 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 1004 -> 776 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.30 GB, longest task 60 -> 34 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from lendmart.concurrency import run_concurrently
 from lendmart.operators import sampling, sheets
 from lendmart.sources import csv_export, workbooks
+from lendmart.sources.storage import checkpoint
 from lendmart.sources.warehouse import Warehouse
 
 DECODED_WORKBOOKS = "stg_workbook_rows"
@@ -26,7 +27,7 @@ def export_clean_rates(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Write one clean CSV per workbook, with reports on each file's extent and outer rows. Returns their rows."""
     decoded = _store_rows(warehouse, files)
     rows = warehouse.publish("stg_clean_rates", sheets.clean_read_rows(workbooks.rows(decoded)))
-    outlines = sheets.outline(rows, workbooks.rows(decoded))
+    outlines = checkpoint(sheets.outline(rows, workbooks.rows(decoded)))  # The report and the CSV headers share them.
     reports = {
         UNREADABLE_WORKBOOKS: workbooks.unreadable(decoded, files.drop("content")),
         "rpt_clean_rates": sheets.summarize(outlines),

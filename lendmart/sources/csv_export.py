@@ -47,10 +47,11 @@ def export_sheets(warehouse: Warehouse, name: str, outlines: DataFrame, cleaned_
     folder = warehouse.export_path(name)
     headers = outlines.selectExpr("sheet_id", "array_prepend(series, 'rate_date') AS fields")
     values = F.array_prepend(F.col("quotes").cast("array<string>"), iso_date("rate_date"))
-    days = cleaned_rows.select("sheet_id", "rate_date", "row_idx", values.alias("fields"))
+    # Dates and numbers never need quotes, so only the headers are searched for what does.
+    days = cleaned_rows.select("sheet_id", "rate_date", "row_idx", F.array_join(values, ",", "").alias("line"))
     # A series name may hold a line break, which the writer accepts only as the end of a line.
     line = F.posexplode(F.split(delimited.join_fields("fields"), "\n")).alias("part", "line")
-    lines = days.unionByName(headers, allowMissingColumns=True).select("sheet_id", "rate_date", "row_idx", line)
+    lines = days.unionByName(headers.select("sheet_id", line), allowMissingColumns=True)
     tasks = max(warehouse.spark.sparkContext.defaultParallelism, cleaned_rows.rdd.getNumPartitions())
     ordered = lines.repartition(tasks, "sheet_id").sortWithinPartitions("sheet_id", "rate_date", "row_idx", "part")
     writer = ordered.select("sheet_id", "line").write.partitionBy("sheet_id")

@@ -10,6 +10,7 @@ from struct import pack
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lendmart import crosscheck
 from lendmart.plans import sheets
@@ -122,6 +123,14 @@ def test_an_export_creates_one_file_per_workbook_and_tables_keep_their_checksums
     assert list(Path(warehouse.path("mart_x")).rglob("*.parquet.crc"))
 
 
+def test_an_export_scans_the_cleaned_rows_once_and_quotes_only_headers(spark, tiny_dir, monkeypatch, capsys):
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda writer, *_, **__: writer._df.explain())
+    sheets.clean_rate_workbooks(spark, tiny_dir)
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan parquet") == 1
+    assert plan.index("RLIKE") > plan.index("FileScan parquet") > plan.index("Union")
+
+
 def test_the_portfolio_is_converted_at_the_latest_delivered_rates(spark, known):
     rates = latest(known, "sheet_to_wide", "rate_date, aud_to_usd", "rate_date", "aud_to_usd > 0")
     assert_same(sheets.workbooks_to_portfolio(spark, known), expected(known, "portfolio_monthly", fx_daily=rates))
